@@ -1,0 +1,101 @@
+"""The shared folder that holds intermediate tables and default outputs, and access to folders."""
+
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyworks.errors import TallyError
+
+log = logging.getLogger(__name__)
+
+# Options for streams of files. By default, a file that lands with a week-old timestamp is skipped.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which MLlib is told to use as well.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise TallyError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="tallyworks-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: ``output_dir`` if given, else a new folder in the shared one."""
+    folder = output_dir or f"{shared_folder(spark)}/tallyworks-output/{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return qualified(spark, folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one, to be removed when the application ends."""
+    folder = f"{shared_folder(spark)}/tallyworks-scratch/{uuid.uuid4().hex}"
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return filesystem.makeQualified(path).toString()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder, and read that table.
+
+    This cuts the lineage, outlives any executor, and tells the planner the true size of the rows.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path)
+
+
+def glob(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    filesystem, path = _locate(spark, pattern)
+    return sorted(
+        status.getPath().toString()
+        for status in filesystem.globStatus(path) or []
+        if not folders_only or status.isDirectory()
+    )
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, path = _locate(spark, location)
+    filesystem.mkdirs(path)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create a new, empty file."""
+    filesystem, path = _locate(spark, location)
+    filesystem.create(path, False).close()
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
