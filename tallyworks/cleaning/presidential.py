@@ -16,8 +16,10 @@ from tallyworks.operators.frames import require_columns
 from tallyworks.operators.joins import last_per_key
 from tallyworks.operators.numbering import number_within
 from tallyworks.operators.slots import (
+    SLOT_FIELDS,
     any_slot,
     for_each_slot,
+    pivot_slots,
     slot_columns,
     slots_of,
     unpivot_slots,
@@ -53,17 +55,17 @@ def turnout_totals() -> list[Column]:
 
 
 def district_extracts(stations: DataFrame, rules: DataFrame) -> DataFrame:
-    """Sum complete stations per round, place and line-up; one row per such sum and used slot.
+    """Sum complete stations per round, place and line-up, and give each slot its party as ``bord``.
 
-    ``row_index`` numbers a round's sums by place and then by the names as they were written.
+    The rows stay slot-wide. ``row_index`` numbers a round's rows by place, and then by the names
+    as they were written.
     """
-    complete = stations.where(_incompleteness(stations).isNull())
-    order = [*PLACE, *slot_columns(("nom", "prenom"), slots_of(stations))]
+    complete, slots = stations.where(_incompleteness(stations).isNull()), slots_of(stations)
+    order = [*PLACE, *slot_columns(("nom", "prenom"), slots)]
     numbered = number_within(_sum_line_ups(complete, [*ROUND, *PLACE]), "row_index", ROUND, order)
-    slots = unpivot_slots(numbered, [*ROUND, "row_index", *PLACE, *TURNOUT_COUNTS])
-    return apply_surname_rules(slots, rules, "bord").select(
-        *ROUND, "row_index", "slot", *PLACE, "nom", "prenom", "bord", "voix", *TURNOUT_COUNTS
-    )
+    keep = [*ROUND, "row_index", *PLACE, *TURNOUT_COUNTS]
+    entries = apply_surname_rules(unpivot_slots(numbered, keep, always_first=True), rules, "bord")
+    return pivot_slots(entries, [*SLOT_FIELDS, "bord"], slots)
 
 
 def district_results(stations: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,25 +79,20 @@ def district_results(stations: DataFrame, rules: DataFrame) -> DataFrame:
         "district_code", district_number("libelle_circonscription")
     )
     line_ups = _sum_line_ups(accepted, district)
-
-    # A line-up's counts ride on its first used slot alone, so that the district gets them once.
-    slots = slots_of(stations)
-    cases = zip(for_each_slot("WHEN {used}", slots), slots)
-    first_slot = F.expr(f"CASE {' '.join(f'{case} THEN {slot}' for case, slot in cases)} END")
-    entries = unpivot_slots(
-        line_ups.withColumn("first_slot", first_slot), [*district, *TURNOUT_COUNTS, "first_slot"]
-    )
+    # A line-up's counts are taken from its first slot alone, so that the district gets them once.
+    entries = unpivot_slots(line_ups, [*district, *TURNOUT_COUNTS], always_first=True)
     candidates = (
         apply_surname_rules(entries, rules, "bord_pol")
         .groupBy(*district, "nom", "prenom", "bord_pol")
         .agg(
             F.sum("voix").alias("voix"),
-            *(F.expr(f"sum(IF(slot = first_slot, {n}, 0)) AS {n}") for n in TURNOUT_COUNTS),
+            *(F.expr(f"sum(IF(slot = 1, {count}, 0)) AS {count}") for count in TURNOUT_COUNTS),
         )
     )
     # By now a district is down to one row per name on its ballots.
     ballot = Window.partitionBy(*district)
-    return candidates.withColumns({count: F.sum(count).over(ballot) for count in TURNOUT_COUNTS})
+    counts = {count: F.sum(count).over(ballot) for count in TURNOUT_COUNTS}
+    return candidates.withColumns(counts).where("nom IS NOT NULL")
 
 
 def rejected_stations(stations: DataFrame) -> DataFrame:

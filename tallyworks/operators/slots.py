@@ -51,16 +51,22 @@ def any_slot(template: str, slots: Sequence[int]) -> Column:
 
 
 def unpivot_slots(
-    rows: DataFrame, keep: Sequence[str], extra_fields: Sequence[str] = ()
+    rows: DataFrame,
+    keep: Sequence[str],
+    extra_fields: Sequence[str] = (),
+    always_first: bool = False,
 ) -> DataFrame:
-    """One row per used slot: the ``keep`` columns, ``slot`` and the slot's fields."""
+    """One row per used slot: the ``keep`` columns, ``slot`` and the slot's fields.
+
+    With ``always_first``, slot 1 stays even if it is unused, so that no wide row disappears.
+    """
     fields = [*SLOT_FIELDS, *extra_fields]
     entries = (
         f"struct({slot} AS slot, {', '.join(f'{slot_column(f, slot)} AS {f}' for f in fields)})"
         for slot in slots_of(rows)
     )
     long = rows.selectExpr(*keep, f"inline(array({', '.join(entries)}))")
-    return long.where(any_slot("{used}", [1]))
+    return long.where(any_slot("slot = 1 OR {used}" if always_first else "{used}", [1]))
 
 
 def pivot_slots(rows: DataFrame, fields: Sequence[str], slots: Sequence[int]) -> DataFrame:

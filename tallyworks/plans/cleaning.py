@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cleaning import municipal, presidential
+from tallyworks.cleaning.presidential import PLACE, ROUND
 from tallyworks.operators.numbering import number_rows
-from tallyworks.operators.slots import slot_column, slots_of
+from tallyworks.operators.slots import slot_column, slots_of, unpivot_slots
 from tallyworks.operators.statistics import correlation_matrix
 from tallyworks.plans.inputs import DEFAULT_DEPARTMENT, Inputs
 from tallyworks.session import run_together
@@ -34,7 +35,10 @@ def clean_presidential_extracts(
     stations = presidential.in_department(inputs.table("presidential_stations"), department)
     extracts = materialize(presidential.district_extracts(stations, inputs.table("surname_rules")))
     exports.write_extracts(extracts, f"{output_folder(spark, output_dir)}/extracts")
-    return extracts
+    row = [*ROUND, "row_index"]
+    return unpivot_slots(extracts, [*row, *PLACE, *TURNOUT_COUNTS], ["bord"]).select(
+        *row, "slot", *PLACE, "nom", "prenom", "bord", "voix", *TURNOUT_COUNTS
+    )
 
 
 def clean_presidential_results(
@@ -113,6 +117,6 @@ def extract_correlation_matrix(
     numeric = saved.selectExpr(
         *TURNOUT_COUNTS,
         *(f"{column if column in present else 'NULL'} AS {name}" for name, column in votes.items()),
-        *presidential.ROUND,
+        *ROUND,
     )
     return correlation_matrix(numeric, numeric.columns)

@@ -86,9 +86,9 @@ def ingest_all(
 def ingest_all_summed_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Like ``ingest_all``, but a municipal district gets the counts of all its files.
+    """Like ``ingest_all``, but a municipal district's counts are summed over its files.
 
-    Its votes come from all files in any case, so this is what keeps its shares within 1.
+    Counts and votes then come from the same files, which keeps the district's shares within 1.
     """
     return ingest_all(spark, data_dir, output_dir, district_counts="sum")
 

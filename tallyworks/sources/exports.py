@@ -6,12 +6,14 @@ sorted across their part files, taken in name order.
 """
 
 import re
+from collections.abc import Sequence
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import collect_few, quoted, require_columns
-from tallyworks.operators.slots import pivot_slots, slot_column
+from tallyworks.operators.slots import for_each_slot, slot_column, slots_of
 from tallyworks.session import map_together
 from tallyworks.sources.station_files import STATION_HEADERS
 from tallyworks.sources.versions import VersionedFolder
@@ -33,7 +35,6 @@ EXTRACT_HEADERS = {
     "annee": "Annee",
     "tour": "Tour",
 }
-EXTRACT_SLOT_FIELDS = ("nom", "prenom", "voix", "bord")
 
 _EXTRACT_SLOT_HEADER = re.compile(r"(Nom|Prenom|Voix|Bord)([0-9]+)")
 _EXTRACT_TYPES = {
@@ -70,23 +71,21 @@ def read_name_list(spark: SparkSession, path: str) -> DataFrame:
 def write_extracts(extracts: DataFrame, folder: str) -> str:
     """Export one slot-wide extract per election round, into ``<year>/<round>`` under the result.
 
-    ``extracts`` has a row per extract row and slot. A round gets only the slots that it uses.
+    A round gets only the slots that it uses.
     """
-    spark = extracts.sparkSession
-    layouts = extracts.groupBy("annee", "tour").agg(F.max("slot"))
+    spark, slots = extracts.sparkSession, slots_of(extracts)
+    in_use = map(F.expr, for_each_slot("any({used})", slots))
+    layouts = collect_few(extracts.groupBy("annee", "tour").agg(*in_use), "election rounds")
     with VersionedFolder(spark, folder).new_version() as path:
 
-        def write_round(layout: tuple[int, int, int]) -> None:
-            year, tour, n_slots = layout
-            slots = range(1, n_slots + 1)
-            rows = extracts.where((F.col("annee") == year) & (F.col("tour") == tour))
-            wide = pivot_slots(rows, EXTRACT_SLOT_FIELDS, slots).orderBy("row_index")
-            headers = _extract_layout(slots)
-            wide.selectExpr(*headers).toDF(*headers.values()).write.csv(
-                f"{path}/{year}/{tour}", **_CSV_OPTIONS
-            )
-
-        map_together(spark, write_round, collect_few(layouts, "election rounds"))
+        def write_round(layout: Row) -> None:
+            year, tour, _, *used = layout
+            headers = _extract_layout([1, *compress(slots[1:], used)])
+            rows = extracts.where(f"annee = {year} AND tour = {tour}").orderBy("row_index")
+            headed = rows.selectExpr(*headers).toDF(*headers.values())
+            headed.write.csv(f"{path}/{year}/{tour}", **_CSV_OPTIONS)
+
+        map_together(spark, write_round, layouts)
     return path
 
 
@@ -104,10 +103,10 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
             role = name = known.get(header, header)
         data_type = _EXTRACT_TYPES.get(role, "string")
         columns.append(f"cast({quoted(header)} AS {data_type}) AS {quoted(name)}")
-    return require_columns(text.selectExpr(*columns), _extract_layout(range(1, 2)), path)
+    return require_columns(text.selectExpr(*columns), _extract_layout([1]), path)
 
 
-def _extract_layout(slots: range) -> dict[str, str]:
+def _extract_layout(slots: Sequence[int]) -> dict[str, str]:
     """The columns of an extract in file order, with their headers."""
 
     def plain(*names: str) -> dict[str, str]:

@@ -109,7 +109,7 @@ def load_results(
     Rows of a candidate who is not stored and never has a party go to ``rejected_votes``.
     """
     turnout = district_turnout(rows, district_counts)
-    loader = Loader(warehouse)
+    spark, loader = warehouse.spark, Loader(warehouse)
 
     def add_people() -> DataFrame:
         loader.add_parties(rows)
@@ -121,10 +121,10 @@ def load_results(
         return save_table(rejected, f"{warehouse.location}/rejected_votes")
 
     def add_contests() -> None:
-        loader.add_elections_and_districts(rows)
+        run_together(spark, lambda: loader.add_elections(rows), lambda: loader.add_districts(rows))
         loader.add_turnout(turnout)
 
-    rejected, _ = run_together(warehouse.spark, add_people, add_contests)
+    rejected, _ = run_together(spark, add_people, add_contests)
     loader.add_votes(rows)
     return LoadReport(loader.last_ids, rejected)
 
@@ -155,7 +155,7 @@ class Loader:
             .agg(F.min("bord_pol").alias("label"))
         )
         stored = keys.parties_by_key(self.warehouse.tables([PARTIES]))
-        self._insert(PARTIES, labels.join(stored, "party_key", "left_anti"))
+        self.insert(PARTIES, labels.join(stored, "party_key", "left_anti"))
 
     def add_candidates(self, rows: DataFrame) -> None:
         """Add unknown candidates, with the spelling and party of their first row that has one."""
@@ -167,33 +167,25 @@ class Loader:
             keys.with_name_key(tables[CANDIDATES]), list(NAME_KEY), "left_anti"
         )
         linked = join_lookup(new, keys.parties_by_key(tables), "party_key")
-        self._insert(CANDIDATES, linked, order_by=["precedence"])
-
-    def add_elections_and_districts(self, rows: DataFrame) -> None:
-        """Add unknown election rounds and district codes."""
-        tables = self.warehouse.tables([ELECTIONS, DISTRICTS])
-        elections = (
-            rows.groupBy(*ELECTION_KEY)
-            .agg(F.min("election_type").alias("type"))
-            .join(keys.elections_by_key(tables), list(ELECTION_KEY), "left_anti")
-        )
-        districts = (
-            rows.selectExpr("district_code AS code")
-            .distinct()
-            .join(tables[DISTRICTS], "code", "left_anti")
-        )
-        run_together(
-            self.warehouse.spark,
-            lambda: self._insert(ELECTIONS, elections),
-            lambda: self._insert(DISTRICTS, districts),
-        )
+        self.insert(CANDIDATES, linked, order_by=["precedence"])
+
+    def add_elections(self, rows: DataFrame) -> None:
+        """Add unknown election rounds."""
+        elections = rows.groupBy(*ELECTION_KEY).agg(F.min("election_type").alias("type"))
+        stored = keys.elections_by_key(self.warehouse.tables([ELECTIONS]))
+        self.insert(ELECTIONS, elections.join(stored, list(ELECTION_KEY), "left_anti"))
+
+    def add_districts(self, rows: DataFrame) -> None:
+        """Add unknown district codes."""
+        codes = rows.selectExpr("district_code AS code").distinct()
+        self.insert(DISTRICTS, codes.join(self.warehouse.read(DISTRICTS), "code", "left_anti"))
 
     def add_turnout(self, turnout: DataFrame) -> None:
         """Add the rows of :func:`district_turnout` whose round and district have none stored."""
         tables = self.warehouse.tables([ELECTIONS, DISTRICTS, TURNOUT])
         new = turnout.join(keys.keyed_turnout(tables), list(TURNOUT_KEY), "left_anti")
         new = join_lookup(new, keys.elections_by_key(tables), ELECTION_KEY)
-        self._insert(TURNOUT, new.join(keys.districts_by_key(tables), "district_code"))
+        self.insert(TURNOUT, new.join(keys.districts_by_key(tables), "district_code"))
 
     def add_votes(self, rows: DataFrame) -> None:
         """Add each stored candidate's summed votes, unless the turnout row has a fact for them."""
@@ -202,9 +194,10 @@ class Loader:
         facts = join_lookup(rows, keys.candidates_by_key(tables), NAME_KEY)
         facts = join_lookup(facts, keys.turnout_by_key(tables), TURNOUT_KEY)
         summed = facts.groupBy(*pair).agg(F.sum("voix").alias("voix"))
-        self._insert(VOTES, summed.join(tables[VOTES], pair, "left_anti"))
+        self.insert(VOTES, summed.join(tables[VOTES], pair, "left_anti"))
 
-    def _insert(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+    def insert(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Append rows to a table under its next free ids."""
         numbered = number_rows(rows, "id", order_by, start=self.last_ids[name] + 1)
         self.warehouse.append(name, numbered)
         log.info("Loaded %s", name)

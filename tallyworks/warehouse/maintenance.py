@@ -15,8 +15,9 @@ from tallyworks.functions.text import match_key
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.joins import first_per_key, join_lookup
 from tallyworks.operators.numbering import number_rows
+from tallyworks.session import run_together
 from tallyworks.sources.storage import materialize
-from tallyworks.warehouse.keys import TURNOUT_KEY, keyed_turnout
+from tallyworks.warehouse.keys import districts_by_key, keyed_turnout
 from tallyworks.warehouse.load import Loader
 from tallyworks.warehouse.schema import (
     DISTRICTS,
@@ -46,7 +47,8 @@ def delete_rows(tables: Tables, requests: Mapping[str, DataFrame]) -> Tables:
     for name, wanted in requests.items():
         ids = tables[name].select("id").join(wanted.select("id"), "id", "left_semi")
         for key in _references_to(name, cascades=False):
-            ids = ids.join(tables[key.child].selectExpr(f"{key.column} AS id").distinct(), "id", "left_anti")
+            in_use = tables[key.child].selectExpr(f"{key.column} AS id").distinct()
+            ids = ids.join(in_use, "id", "left_anti")
         remove(name, "id", ids)
         for key in _references_to(name, cascades=True):
             remove(key.child, key.column, ids)
@@ -177,22 +179,32 @@ def upsert_turnout(warehouse: Warehouse, figures: DataFrame, election_type: str)
     )
     changes = materialize(figures.join(matches, key, "left").withColumn("action", action))
 
-    updates = changes.where("action = 'updated'").select("id", F.struct(*TURNOUT_COUNTS).alias("new"))
-    merged = (
+    counts = F.struct(*TURNOUT_COUNTS).alias("new")
+    updated = (
         tables[TURNOUT]
-        .join(updates, "id", "left")
+        .join(changes.where("action = 'updated'").select("id", counts), "id", "left")
         .withColumns({count: F.coalesce(f"new.{count}", count) for count in TURNOUT_COUNTS})
     )
-    inserts = changes.where("action = 'inserted'").withColumn("election_type", F.lit(election_type))
-    inserts = inserts.withColumn("type_key", match_key("election_type"))
-
     loader = Loader(warehouse)
-    loader.add_elections_and_districts(inserts)
-    warehouse.replace({TURNOUT: merged})
-    loader.add_turnout(inserts.select(*TURNOUT_KEY, *TURNOUT_COUNTS))
+    inserted = _with_parents(loader, changes.where("action = 'inserted'").drop("id"), election_type)
+    warehouse.replace({TURNOUT: updated})
+    loader.insert(TURNOUT, inserted)
     return changes.selectExpr(*key, "action", "old.votants AS old_votants", *TURNOUT_COUNTS)
 
 
+def _with_parents(loader: Loader, turnout: DataFrame, election_type: str) -> DataFrame:
+    """Store the missing elections, of exactly this type, and districts; then add their ids."""
+    warehouse, election = loader.warehouse, ["type", "annee", "tour"]
+    rows = turnout.withColumn("type", F.lit(election_type))
+    new = rows.select(election).distinct().join(warehouse.read(ELECTIONS), election, "left_anti")
+    run_together(
+        warehouse.spark, lambda: loader.insert(ELECTIONS, new), lambda: loader.add_districts(rows)
+    )
+    tables = warehouse.tables([ELECTIONS, DISTRICTS])
+    elections = tables[ELECTIONS].groupBy(election).agg(F.min("id").alias("id_scrutin"))
+    return join_lookup(rows, elections, election).join(districts_by_key(tables), "district_code")
+
+
 def _references_to(parent: str, cascades: bool) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if (key.parent, key.cascades) == (parent, cascades)]
 
