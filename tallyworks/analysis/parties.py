@@ -65,7 +65,8 @@ def runoff_transfers(results: DataFrame) -> DataFrame:
         rates = fit_transfer_rates(products, len(sources))
         transfers = [
             (source, finalist, n_districts, totals[row], float(rates[row, column]))
-            for (row, source), (column, finalist) in product(enumerate(sources), enumerate(finalists))
+            for row, source in enumerate(sources)
+            for column, finalist in enumerate(finalists)
         ]
     return local_frame(
         results.sparkSession,
@@ -111,7 +112,7 @@ def _nearest_valid_rates(rates: np.ndarray) -> np.ndarray:
 
 
 def _party_columns(results: DataFrame, side: str, value: str) -> tuple[DataFrame, dict]:
-    """One row per district with a column per side and party, and those columns by side and party."""
+    """One row per district with a column per side and party; and the columns' names by both."""
     present = results.select(side, "party_label").distinct()
     pairs = sorted(collect_few(present, "parties", MAX_PARTY_COLUMNS))
     columns: dict = {}
@@ -126,10 +127,10 @@ def _party_columns(results: DataFrame, side: str, value: str) -> tuple[DataFrame
 def _moments(wide: DataFrame, columns: Sequence[str]) -> tuple[int, list[int], np.ndarray]:
     """The row count, the column sums and the matrix of summed products; nulls count as 0."""
     sums = ", ".join(f"sum({column})" for column in columns)
-    products = ", ".join(
-        f"coalesce(sum(double({a}) * {b}), 0D)" for a, b in combinations_with_replacement(columns, 2)
-    )
-    n_rows, totals, upper = wide.selectExpr("count(*)", f"array({sums})", f"array({products})").first()
+    triangle = combinations_with_replacement(columns, 2)
+    products = ", ".join(f"coalesce(sum(double({a}) * {b}), 0D)" for a, b in triangle)
+    figures = wide.selectExpr("count(*)", f"array({sums})", f"array({products})")
+    n_rows, totals, upper = figures.first()
     matrix = np.zeros((len(columns), len(columns)))
     matrix[np.triu_indices(len(columns))] = upper
     return n_rows, totals, matrix + np.triu(matrix, 1).T

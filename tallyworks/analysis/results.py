@@ -64,7 +64,7 @@ def district_winners(results: DataFrame) -> DataFrame:
             *CONTEST,
             "winner.election_round AS final_round",
             "winner.party_label AS winner_party",
-            *("winner.votes", "winner.vote_share", "winner.turnout"),
+            "winner.votes", "winner.vote_share", "winner.turnout",
             "rival != winner.party_label AS tied",
         )
     )
@@ -111,7 +111,7 @@ def party_swing(results: DataFrame) -> DataFrame:
         .withColumn("in_both", F.least(*(F.count(c).over(district) for c in ("now", "before"))) > 0)
         .where("in_both")
         .selectExpr(
-            *(*CONTEST, "party_label", "previous_year"),
+            *CONTEST, "party_label", "previous_year",
             "coalesce(now, 0D) AS vote_share",
             "coalesce(before, 0D) AS previous_share",
             "coalesce(now, 0D) - coalesce(before, 0D) AS swing",
@@ -150,9 +150,9 @@ def closest_races(results: DataFrame, top: int) -> DataFrame:
         results.withColumns({"place": F.row_number().over(standings), "second": runner_up})
         .where("place = 1 AND votes > 0 AND second.election_round = election_round")
         .selectExpr(
-            *(*CONTEST, "election_round AS final_round"),
-            *("party_label AS first_party", "second.party_label AS second_party"),
-            *("votes AS first_votes", "second.votes AS second_votes"),
+            *CONTEST, "election_round AS final_round",
+            "party_label AS first_party", "second.party_label AS second_party",
+            "votes AS first_votes", "second.votes AS second_votes",
             "votes - second.votes AS margin",
         )
     )

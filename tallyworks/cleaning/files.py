@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.cleaning import presidential
 from tallyworks.session import run_together
 from tallyworks.sources import workbooks
-from tallyworks.sources.delivery import list_delivery
 from tallyworks.sources.station_files import read_station_files
 from tallyworks.sources.storage import materialize
 from tallyworks.sources.versions import save_table
@@ -43,7 +42,5 @@ def sheet_rows(
     """The sheet rows of the workbooks, each decoded once. Writes ``unreadable_workbooks``."""
     files = workbooks.read_workbook_files(spark, delivery, years, rounds)
     rows = materialize(workbooks.decode_workbooks(files))
-    skipped = workbooks.skipped_workbooks(list_delivery(spark, delivery), years, rounds)
-    unreadable = workbooks.damaged_workbooks(rows).union(skipped)
-    save_table(unreadable, f"{reports_dir}/unreadable_workbooks")
+    save_table(workbooks.damaged_workbooks(rows), f"{reports_dir}/unreadable_workbooks")
     return rows

@@ -87,5 +87,6 @@ def district_results(stations: DataFrame, lookup: DataFrame, rules: DataFrame) -
 
 def candidate_roster(stations: DataFrame) -> DataFrame:
     """The distinct non-empty ``name`` of every header, whatever the rows under it hold."""
-    headers = stations.select(F.explode("candidate_cells.header").alias("header")).distinct()
+    layouts = stations.select(F.col("candidate_cells.header").alias("headers")).distinct()
+    headers = layouts.select(F.explode("headers").alias("header"))
     return headers.select(candidate_name("header").alias("name")).where("name != ''").distinct()

@@ -69,7 +69,7 @@ def given_name(name: Column | str) -> Column:
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.array_remove(F.split(text, r"\p{IsWhite_Space}+"), "")
 
 
 def _in_capitals(word: Column) -> Column:

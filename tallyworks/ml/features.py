@@ -118,7 +118,8 @@ class History:
         for pattern, election in roles.column_patterns().items():
             in_election = election.matches()
             for tour in self.rounds[election] if rounds is None else rounds:
-                share, turnout = (pattern.format(measure=m, tour=tour) for m in ("share", "turnout"))
+                share = pattern.format(measure="share", tour=tour)
+                turnout = pattern.format(measure="turnout", tour=tour)
                 in_round = in_election & F.expr(f"election_round = {tour}")
                 cells.append(F.max(F.when(in_round, F.col("vote_share"))).alias(share))
                 cells.append(F.max(F.when(in_round, F.col("turnout"))).alias(turnout))
@@ -141,7 +142,7 @@ class History:
 
 
 def district_table(features: DataFrame, parties: Sequence[str]) -> DataFrame:
-    """Fold a feature table into one row per district: its winner, turnouts, and every party's shares."""
+    """A feature table folded into one row per district: winner, turnouts, each party's shares."""
     turnouts = [column for column in features.columns if "_turnout_" in column]
     shares = [column for column in features.columns if "_share_" in column]
     party_no = F.array_position(F.lit(list(parties)), F.col("party_label"))

@@ -1,14 +1,11 @@
 """Grouping districts by the shares that the parties get in them."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.ml.fitting import ROWS_PER_TASK
-from tallyworks.ml.training_set import SEED
+from tallyworks.ml.training_set import SEED, training_tasks
 from tallyworks.operators.frames import distinct_values, local_frame
 from tallyworks.operators.joins import join_lookup
 from tallyworks.session import map_together
@@ -35,7 +32,7 @@ def cluster_districts(results: DataFrame, clusters: int, seed: int = SEED) -> Da
     )
     # Placed and ordered by key, so that the seed alone decides the starting points.
     profiles = checkpoint(
-        results.repartition(math.ceil(results.count() / len(parties) / ROWS_PER_TASK), "district_code")
+        results.repartition(training_tasks(results.count() // len(parties)), "district_code")
         .groupBy("district_code")
         .agg(F.array(*shares).alias("profile"))
         .sortWithinPartitions("district_code")
@@ -60,11 +57,11 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
 
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
-    def fit(start: int):
+    def fit(start: int) -> KMeansModel:
         kmeans = KMeans(k=clusters, predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=1e-6)
         return kmeans.setSeed(seed + start).fit(vectors)
 
-    def shortcomings(model) -> tuple[int, float]:
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
         in_use = sum(size > 0 for size in model.summary.clusterSizes)
         # Rounded, so that the order of summing cannot reorder two equally good starts.
         return clusters - in_use, float(f"{model.summary.trainingCost:.9g}")

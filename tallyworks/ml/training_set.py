@@ -19,6 +19,7 @@ SEED = 42
 FOLDS = 5
 TEST_SHARE = 0.2
 UNKNOWN_CLASS = "Unknown"
+MAX_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -123,6 +124,7 @@ def training_set(
     target: str = TARGET,
     row_key: Sequence[str] = ROW_KEY,
     feature_columns: Sequence[str] | None = None,
+    allow_single_class: bool = False,
 ) -> TrainingSet:
     """Check that ``rows`` can train a classifier of ``target``, and number its classes.
 
@@ -139,7 +141,7 @@ def training_set(
         raise TrainingDataError(f"The target column {target!r} holds only nulls")
     if None in sizes:
         sizes[UNKNOWN_CLASS] = sizes.get(UNKNOWN_CLASS, 0) + sizes.pop(None)
-    if len(sizes) < 2:
+    if len(sizes) < 2 and not allow_single_class:
         raise TrainingDataError(f"The target column {target!r} holds a single class")
 
     sizes = dict(sorted(sizes.items()))
@@ -164,8 +166,21 @@ def balanced_weights(class_sizes: Sequence[int]) -> list[float]:
     return [per_class / size if size else 0.0 for size in class_sizes]
 
 
+def training_tasks(n_rows: int, one_task_up_to: int = 15_000) -> int:
+    """Into how many partitions to cut rows that training passes over thousands of times.
+
+    Each task adds a fixed cost to every pass, so the best number grows with the root of the rows,
+    until tasks reach the size that should stay in an executor's memory.
+    """
+    return math.ceil(max(1, math.sqrt(n_rows / one_task_up_to), n_rows / MAX_ROWS_PER_TASK))
+
+
 def _apportion(seats: int, sizes: Sequence[int]) -> list[int]:
-    """Share out ``seats`` in proportion to ``sizes``, by largest remainder."""
+    """Share out ``seats`` in proportion to ``sizes``, by largest remainder.
+
+    A class of one row comes last for a spare seat, so that training gets to see it.
+    """
     quotas, remainders = zip(*(divmod(seats * size, sum(sizes)) for size in sizes))
-    neediest = sorted(range(len(sizes)), key=lambda i: -remainders[i])[: seats - sum(quotas)]
-    return [quota + (i in neediest) for i, quota in enumerate(quotas)]
+    claims = sorted(range(len(sizes)), key=lambda i: (sizes[i] == 1, -remainders[i]))
+    granted = set(claims[: seats - sum(quotas)])
+    return [quota + (i in granted) for i, quota in enumerate(quotas)]

@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.frames import local_frame
 from tallyworks.operators.joins import join_lookup
 from tallyworks.sources.storage import materialize
 
@@ -27,18 +26,11 @@ def number_rows(
         ordered.withColumns({"_partition": F.spark_partition_id(), name: within_partition})
     )
 
-    # One row per partition, whatever the number of rows, so it is safe to fetch and broadcast.
-    sizes = dict(sorted(stored.groupBy("_partition").count().collect()))
-    offsets = local_frame(
-        rows.sparkSession,
-        zip(sizes, accumulate(sizes.values(), initial=start)),
-        "_partition int, _offset bigint",
-    )
-    return (
-        stored.join(F.broadcast(offsets), "_partition")
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_partition", "_offset")
-    )
+    # One figure per partition, whatever the number of rows.
+    sizes = dict(stored.groupBy("_partition").count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    offset = F.expr(f"array({', '.join(f'{first}L' for first in offsets)})[_partition]")
+    return stored.withColumn(name, F.col(name) + offset).drop("_partition")
 
 
 def number_within(

@@ -29,12 +29,11 @@ def within_two_edits(queries: DataFrame, entries: DataFrame, segments: int) -> D
         for changes in (adjacent if second == first + 1 else apart)
     ]
     index = _signatures(entries, "entry", segments, [(*blank, 0, 0) for blank in blanks])
-    # The planner takes an exploded table for as small as its source and would broadcast it.
-    hits = _signatures(queries, "query", segments, probes).hint("shuffle_hash").join(
-        index, "signature"
-    )
+    lookups = _signatures(queries, "query", segments, probes)
+    # The planner takes an exploded table for as small as its source, and would broadcast it.
     return (
-        hits.select("query", "entry", F.levenshtein("query", "entry", 2).alias("distance"))
+        lookups.join(index.hint("merge"), "signature")
+        .select("query", "entry", F.levenshtein("query", "entry", 2).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
@@ -42,7 +41,7 @@ def within_two_edits(queries: DataFrame, entries: DataFrame, segments: int) -> D
 
 def segments_for(n_entries: int) -> int:
     """Finer pieces for a longer list, which keeps the chance hits per query about level."""
-    return max(4, math.ceil(math.log2(n_entries + 1) / 2))
+    return max(4, math.ceil(math.log2(n_entries + 1) / 3))
 
 
 def _signatures(
@@ -84,23 +83,25 @@ def _signatures(
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct values of ``text`` lying one edit apart.
 
-    Texts that differ in one position become equal when that position is deleted. They are all
-    linked to the lowest of them, which connects the same texts as linking each pair would. Such a
-    group has at most one text per letter of the alphabet. An insertion shows as a deletion that
-    gives another text.
+    Every text is filed under itself (position 0) and under each rest that deleting one character
+    leaves. A rest that is a text marks an insertion. Texts that leave the same rest at the same
+    position differ by a replacement; each is linked to the one before it, which connects the same
+    texts as linking every pair would. A rest has at most one text per position and letter.
     """
-    shortened = (
-        _spread(texts.where("text != ''"), "text")
-        .selectExpr("text AS a", "explode(sequence(1, length(text))) AS position")
-        .selectExpr("a", "position", "overlay(a, '', position, 1) AS rest")
-    )
-    replaced = shortened.select(
-        "a", F.min("a").over(Window.partitionBy("rest", "position")).alias("b")
-    ).where("a != b")
-    inserted = shortened.selectExpr("a", "rest AS b").join(
-        texts.selectExpr("text AS b"), "b", "left_semi"
+    same_rest = Window.partitionBy("rest_hash", "rest").orderBy("position", "text")
+    position = F.col("position")
+    inserted = (position > 0) & (F.first(position).over(same_rest) == 0)
+    replaced = position == F.lag(position).over(same_rest)
+    neighbour = F.when(inserted, F.col("rest")).when(replaced, F.lag("text").over(same_rest))
+    return (
+        _spread(texts, "text")
+        .selectExpr("text", "explode(sequence(0, length(text))) AS position")
+        .selectExpr("*", "IF(position = 0, text, overlay(text, '', position, 1)) AS rest")
+        # Sorting by a number first is much faster than comparing texts that begin alike.
+        .withColumn("rest_hash", F.xxhash64("rest"))
+        .select(F.col("text").alias("a"), neighbour.alias("b"))
+        .where("b IS NOT NULL")
     )
-    return replaced.unionByName(inserted)
 
 
 def _spread(texts: DataFrame, column: str) -> DataFrame:

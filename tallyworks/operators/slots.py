@@ -36,7 +36,10 @@ def slots_of(rows: DataFrame) -> list[int]:
 
 
 def for_each_slot(template: str, slots: Sequence[int]) -> list[str]:
-    """Repeat a SQL expression per slot, filling in ``{nom}``, ``{prenom}``, ``{voix}``, ``{used}``."""
+    """Repeat a SQL expression per slot.
+
+    ``{nom}``, ``{prenom}`` and ``{voix}`` stand for the slot's columns, ``{used}`` for its use.
+    """
     expressions = []
     for slot in slots:
         columns = {field: slot_column(field, slot) for field in SLOT_FIELDS}

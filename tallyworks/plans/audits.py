@@ -71,7 +71,9 @@ def missing_station_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.missing_reports(Inputs(spark, data_dir).table("presidential_stations"))
 
 
-def station_turnout_outliers(spark: SparkSession, data_dir: str, max_gap: float = 0.25) -> DataFrame:
+def station_turnout_outliers(
+    spark: SparkSession, data_dir: str, max_gap: float = 0.25
+) -> DataFrame:
     """Find stations whose turnout is so far from their district's median that a typo is likely."""
     rows = Inputs(spark, data_dir).table("presidential_stations")
     return stations.turnout_outliers(rows, max_gap)

@@ -20,7 +20,18 @@ from tallyworks.plans import (
     upkeep,
 )
 
-JOB_MODULES = (cleaning, deliveries, ingest, upkeep, reports, audits, names, features, models, streams)
+JOB_MODULES = (
+    cleaning,
+    deliveries,
+    ingest,
+    upkeep,
+    reports,
+    audits,
+    names,
+    features,
+    models,
+    streams,
+)
 
 _SQL_FOLDER = resources.files(__package__) / "sql"
 

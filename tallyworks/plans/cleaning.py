@@ -81,7 +81,7 @@ def clean_municipal_results(
 def extract_candidate_roster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the distinct candidate names in the municipal sheets' headers, as the text ``roster``."""
+    """Write the distinct candidate names of the municipal sheets to the sorted list ``roster``."""
     names = municipal.candidate_roster(Inputs(spark, data_dir).table("municipal_stations"))
     roster = number_rows(names, "line_no", ["name"], start=1)
     path, n_names = run_together(
@@ -100,7 +100,7 @@ def extract_correlation_matrix(
     year: int = 2022,
     tour: int = 1,
 ) -> DataFrame:
-    """Correlate every two numeric columns of a round's nationwide extract, as saved to ``extracts``.
+    """Save a round's nationwide extract to ``extracts``, and correlate its numeric columns.
 
     It shows which candidates and counts rise and fall together across districts.
     """

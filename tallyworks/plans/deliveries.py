@@ -6,15 +6,13 @@ They take the folder as ``delivery_dir``. Without one, they lay out the ``source
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.cleaning import files
 from tallyworks.operators.slots import unpivot_slots
 from tallyworks.plans.inputs import Inputs
-from tallyworks.session import run_together
+from tallyworks.quality.deliveries import manifest
 from tallyworks.sources import station_files, workbooks
-from tallyworks.sources.delivery import list_delivery
-from tallyworks.sources.storage import materialize, output_folder
+from tallyworks.sources.storage import output_folder
 from tallyworks.sources.workbooks import ROUNDS, YEARS
 
 
@@ -88,29 +86,4 @@ def source_file_manifest(
     spark: SparkSession, data_dir: str, delivery_dir: str | None = None
 ) -> DataFrame:
     """Account for every delivered file: how it is read, if at all, and how much it holds."""
-    delivery = Inputs(spark, data_dir).delivery(delivery_dir)
-    sheet_rows = workbooks.decode_workbooks(workbooks.read_workbook_files(spark, delivery))
-    text_sizes, workbook_sizes = run_together(
-        spark,
-        lambda: station_files.read_station_files(spark, delivery).sizes(),
-        lambda: materialize(workbooks.workbook_sizes(sheet_rows)),
-    )
-    sizes = text_sizes.unionByName(workbook_sizes, allowMissingColumns=True)
-    status = (
-        F.when(F.col("file_path").rlike(station_files.FILE_PATTERN), "results_csv")
-        .when(~workbooks.is_workbook_path(), "ignored")
-        .when(F.col("n_rows").isNull(), "unreadable")
-        .otherwise("workbook")
-    )
-    return (
-        list_delivery(spark, delivery)
-        .join(sizes, "file_path", "left")
-        .withColumn("status", status)
-        .selectExpr(
-            *("file_path", "status", "n_bytes"),
-            *(
-                f"IF(status IN ('results_csv', 'workbook'), coalesce({size}, 0), NULL) AS {size}"
-                for size in ("n_rows", "n_rejected", "n_candidates")
-            ),
-        )
-    )
+    return manifest(spark, Inputs(spark, data_dir).delivery(delivery_dir))

@@ -59,7 +59,7 @@ def ingest_municipal(
     output_dir: str | None = None,
     district_counts: DistrictCounts = "first_file",
 ) -> DataFrame:
-    """Add to the stored warehouse what it lacks of the municipal results; return the added facts."""
+    """Add the municipal results that the stored warehouse lacks, and return the added facts."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     report = _load_municipal(Inputs(spark, data_dir), warehouse, district_counts)
     facts = views.vote_facts(warehouse.tables(), require_party=False)
@@ -159,7 +159,7 @@ def reload_one_election(
 def load_new_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the municipal candidates and parties that the warehouse lacks; return those candidates."""
+    """Add the municipal candidates and parties that the warehouse lacks; return the former."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     rows, _ = run_together(

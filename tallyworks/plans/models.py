@@ -1,14 +1,12 @@
 """Jobs that train, compare and apply the classifiers of district victory."""
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.analysis import results
-from tallyworks.ml import fitting, scores
+from tallyworks.ml import fitting, forecasting, scores
 from tallyworks.ml.classifiers import (
     BoostedTrees,
     CalibratedLogistic,
@@ -19,7 +17,14 @@ from tallyworks.ml.classifiers import (
 from tallyworks.ml.comparison import Comparison, compare_classifiers
 from tallyworks.ml.features import LOST, ROW_KEY, TARGET, WON, district_table
 from tallyworks.ml.profiles import cluster_districts
-from tallyworks.ml.training_set import FOLDS, SEED, TEST_SHARE, TrainingSet, split_name, training_set
+from tallyworks.ml.training_set import (
+    FOLDS,
+    SEED,
+    TEST_SHARE,
+    TrainingSet,
+    split_name,
+    training_set,
+)
 from tallyworks.operators.frames import distinct_values, union_all
 from tallyworks.plans.features import build_feature_table
 from tallyworks.plans.ingest import ingest_all
@@ -29,8 +34,6 @@ from tallyworks.sources.storage import materialize, output_folder
 from tallyworks.sources.versions import save_table
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
-log = logging.getLogger(__name__)
-
 
 def compare_models_cross_validated(
     spark: SparkSession,
@@ -125,8 +128,7 @@ def boosted_trees_holdout(
 ) -> DataFrame:
     """Train boosted trees on a stratified split, and predict victory for the held-out rows."""
     data = _training_set(spark, data_dir)
-    split = data.holdout()
-    rows = fitting.with_predictions(data, split, booster)
+    rows = fitting.with_predictions(data, data.holdout(), booster)
     return rows.select(*ROW_KEY, data.class_name("label").alias(TARGET), split_name(), *_verdict())
 
 
@@ -146,11 +148,12 @@ def predict_winner_directly(spark: SparkSession, data_dir: str, folds: int = FOL
     """Predict each district's winner out of fold, as one multinomial choice among the parties."""
     features = materialize(build_feature_table(spark, data_dir))
     districts = district_table(features, distinct_values(features, "party_label"))
-    inputs = districts.drop("district_code", "winner_party").columns
-    data = training_set(districts, "winner_party", ["district_code"], inputs)
+    key, target = "district_code", "winner_party"
+    columns = districts.drop(key, target).columns
+    data = training_set(districts, target, [key], columns, allow_single_class=True)
     return fitting.predict_held_out(data, data.deal(folds), {"multinomial": Logistic()}).select(
-        "district_code",
-        data.class_name("label").alias("winner_party"),
+        key,
+        data.class_name("label").alias(target),
         "fold",
         data.class_name("prediction").alias("predicted_party"),
     )
@@ -173,7 +176,7 @@ def repeated_cross_validation(
 def tune_logistic_penalty(
     spark: SparkSession, data_dir: str, exponents: Sequence[int] = (-2, -1, 0, 1, 2)
 ) -> DataFrame:
-    """Cross-validate the logistic model with its loss scaled by powers of ten, and pick the best."""
+    """Cross-validate the logistic model with its loss scaled by powers of ten; pick the best."""
     data = _training_set(spark, data_dir)
     settings = {exponent: Logistic(c=10.0**exponent) for exponent in exponents}
     predictions = fitting.predict_held_out(data, data.folds(), settings)
@@ -192,44 +195,19 @@ def calibrate_win_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the previous presidential election, predict the latest, and log the scores.
-
-    Every feature of either predates its election, so this is the accuracy of a real forecast.
-    """
-    history = Inputs(spark, data_dir).history()
-    years = [election.year for election in history.last_two(PRESIDENTIAL)]
-    train, test = (history.feature_table(history.roles(target_year=y, past_only=True)) for y in years)
-    data = training_set(train)
-    model = fitting.encode(data).fit(Logistic())
-    scored = materialize(fitting.predict(model, test, [*ROW_KEY, TARGET]))
-
-    outcomes = scored.selectExpr("'logistic' AS model", f"int({TARGET} = '{WON}') AS label", "prediction")
-    score = scores.rank_models(scores.confusion_matrix(outcomes, data.classes)).first()
-    log.info("On %d: accuracy %.4f, weighted F1 %.4f", years[1], score.accuracy, score.f1_weighted)
-    train_year, test_year = F.lit(years[0]).alias("train_year"), F.lit(years[1]).alias("test_year")
-    return scored.select(*ROW_KEY, TARGET, train_year, test_year, *_verdict())
+    """Train on the previous presidential election, predict the latest, and log the scores."""
+    predictions = forecasting.validate_in_time(Inputs(spark, data_dir).history())
+    return predictions.select(*ROW_KEY, TARGET, "train_year", "test_year", *_verdict())
 
 
 def forecast_next_election(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the latest presidential election, save the ``model``, and score the next one with it.
-
-    For the forecast, the latest election takes the place that the previous one had in training.
-    """
+    """Train on the latest presidential election, save the ``model``, and score the next with it."""
     history = Inputs(spark, data_dir).history()
-    roles = history.roles()
-    folder = f"{output_folder(spark, output_dir)}/model"
-    trained = fitting.encode(training_set(history.feature_table(roles))).fit(Logistic())
-    fitting.save_model(spark, trained, folder)
-
-    upcoming = history.feature_table(replace(roles, target_year_1=roles.target))
-    likeliest = Window.partitionBy("district_code").orderBy(F.desc("probability"), "party_label")
-    return fitting.predict(fitting.load_model(spark, folder), upcoming, ROW_KEY).select(
-        *ROW_KEY,
-        F.col("probability").alias("win_probability"),
-        (F.row_number().over(likeliest) == 1).alias("is_favourite"),
-    )
+    roles, folder = history.roles(), f"{output_folder(spark, output_dir)}/model"
+    fitting.save_model(spark, forecasting.train(history, roles), folder)
+    return forecasting.forecast(history, roles, fitting.load_model(spark, folder))
 
 
 def district_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:

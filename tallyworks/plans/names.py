@@ -33,7 +33,7 @@ def audit_sheet_names(
 
 
 def match_names_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each roster line to stored candidates as the warehouse would: without case or accents."""
+    """Link each roster line to the stored candidates of that name, ignoring case and accents."""
     inputs = Inputs(spark, data_dir)
     return names.match_stored_candidates(_roster(inputs), inputs.warehouse(CANDIDATES)[CANDIDATES])
 
@@ -46,7 +46,7 @@ def candidate_party_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_lookup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each roster name that the lookup lacks, suggest the nearest known spelling and its party."""
+    """Suggest the nearest known spelling, and its party, for each roster name without an entry."""
     inputs = Inputs(spark, data_dir)
     return names.suggest_matches(_roster(inputs), inputs.table("party_lookup"))
 

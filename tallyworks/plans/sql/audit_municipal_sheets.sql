@@ -2,7 +2,8 @@ WITH per_row AS (
     SELECT file_path, count(DISTINCT row_no) AS n_rows, count(*) - n_rows AS repeated_rows,
            count(DISTINCT row_no) FILTER (annee IS NULL OR tour IS NULL OR num_circ IS NULL)
                AS unkeyed_rows,
-           count(DISTINCT row_no) FILTER (NOT starts_with(file_path, 'data/' || annee || '/' || tour || '/'))
+           count(DISTINCT row_no)
+               FILTER (NOT starts_with(file_path, 'data/' || annee || '/' || tour || '/'))
                AS misfiled_rows,
            count(DISTINCT num_circ) AS n_districts
     FROM municipal_stations

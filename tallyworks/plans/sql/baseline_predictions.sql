@@ -7,7 +7,8 @@ WITH rules AS (
     ], recursive := true)
     FROM ${build_feature_table}
 ), winners AS (
-    SELECT * FROM ${district_winners} JOIN ${elections_by_recency} USING (election_type, election_year)
+    SELECT * FROM ${district_winners}
+    JOIN ${elections_by_recency} USING (election_type, election_year)
 )
 SELECT model, winning_party = 'Won' AS won, party_label IS NOT DISTINCT FROM winner_party AS guess
 FROM rules LEFT JOIN winners USING (election_type, recency, district_code)

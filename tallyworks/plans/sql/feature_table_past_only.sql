@@ -7,7 +7,8 @@ WITH targets AS (
     UNION ALL
     SELECT 4 - row_number() OVER (ORDER BY recency) AS role, election_type, election_year
     FROM ${elections_by_recency}
-    WHERE election_type = 'Presidentielle' AND election_year < (SELECT max(election_year) FROM targets)
+    WHERE election_type = 'Presidentielle'
+      AND election_year < (SELECT max(election_year) FROM targets)
     QUALIFY role >= 2
 )
 SELECT * FROM ${role_features}

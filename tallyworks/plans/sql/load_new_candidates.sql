@@ -8,7 +8,8 @@ WITH input AS MATERIALIZED (
     FROM candidats
 ), parties AS (
     SELECT party_key, first(label ORDER BY id NULLS LAST, label) AS party_label
-    FROM (SELECT strip_accents(lower(rtrim(label, ' '))) AS party_key, label, id FROM bords_politiques
+    FROM (SELECT strip_accents(lower(rtrim(label, ' '))) AS party_key, label, id
+          FROM bords_politiques
           UNION ALL
           SELECT party_key, bord_pol, NULL FROM input)
     GROUP BY party_key

@@ -18,5 +18,6 @@ SELECT election_type, election_year, district_code, party_label, previous_year,
        CASE WHEN earlier_share IS NULL THEN 'new' WHEN later_share IS NULL THEN 'gone'
             ELSE 'both' END AS presence
 FROM (SELECT * FROM later SEMI JOIN earlier USING (election_type, election_year, district_code))
-FULL JOIN (SELECT * FROM earlier SEMI JOIN later USING (election_type, election_year, district_code))
+FULL JOIN (SELECT * FROM earlier
+           SEMI JOIN later USING (election_type, election_year, district_code))
     USING (election_type, election_year, previous_year, district_code, party_label)

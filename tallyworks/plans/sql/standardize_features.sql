@@ -4,7 +4,8 @@ WITH cells AS (
     ON COLUMNS(* EXCLUDE (code, party_label, winning_party)) INTO NAME feature VALUE raw_value
 ), scales AS (
     SELECT feature, avg(raw_value) AS mean,
-           CASE WHEN count(DISTINCT raw_value) > 1 THEN stddev_pop(raw_value) ELSE 0 END AS deviation
+           CASE WHEN count(DISTINCT raw_value) > 1 THEN stddev_pop(raw_value) ELSE 0 END
+               AS deviation
     FROM cells
     GROUP BY feature
 )

@@ -13,7 +13,7 @@ from tallyworks.cleaning.presidential import REPORT_ORDER, ROUND, STATION
 from tallyworks.operators.slots import SLOT_FIELDS, slot_columns, slots_of
 from tallyworks.plans.inputs import Inputs
 from tallyworks.sources import workbooks
-from tallyworks.sources.delivery import list_delivery, unpack_delivery
+from tallyworks.sources.delivery import overlooked_files, unpack_delivery
 from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.storage import output_folder
 from tallyworks.sources.versions import save_table
@@ -109,5 +109,6 @@ def stream_workbook_arrivals(
     for delivery in in_order_of_arrival(inputs.table("source_files")):
         unpack_delivery(delivery, landing)
         live.catch_up()
-    save_table(workbooks.skipped_workbooks(list_delivery(spark, landing)), f"{folder}/skipped")
+    unseen = overlooked_files(spark, landing).where(workbooks.is_workbook_path())
+    save_table(unseen.selectExpr("file_path", "length(content) AS n_bytes"), f"{folder}/skipped")
     return live.read()

@@ -71,9 +71,8 @@ def suggest_matches(names: DataFrame, lookup: DataFrame) -> DataFrame:
     ``n_nearest`` counts the entries at that distance; the lowest of them is suggested.
     """
     entries = lookup.selectExpr("full_name AS entry")
-    missing = materialize(
-        names.selectExpr("name AS query").distinct().join(entries.toDF("query"), "query", "left_anti")
-    )
+    listed = names.selectExpr("name AS query").distinct()
+    missing = materialize(listed.join(entries.toDF("query"), "query", "left_anti"))
     per_distance = (
         within_two_edits(missing, entries, segments_for(lookup.count()))
         .groupBy("query", "distance")

@@ -11,7 +11,7 @@ from tallyworks.warehouse.keys import NAME_KEY, with_name_key
 
 
 def audit_sheets(stations: DataFrame) -> DataFrame:
-    """Per file, the counts of everything that would distort cleaning. Copies of a row count once."""
+    """Per file, counts of everything that would distort cleaning. Copies of a row count once."""
     bad_cells = F.filter(
         "candidate_cells",
         lambda c: c["header"].isNotNull() & c["cell"].isNotNull() & vote_count(c["cell"]).isNull(),
@@ -44,12 +44,11 @@ def _name_figures(stations: DataFrame) -> DataFrame:
         .distinct()
         .select("file_path", F.sort_array(F.transform("headers", candidate_name)).alias("names"))
     )
-    entries = "inline(transform(names, (name, i) -> struct(name, name = get(names, i - 1) AS again)))"
     return (
-        layouts.selectExpr("file_path", f"{entries} AS (name, again)")
+        layouts.selectExpr("file_path", "names", "posexplode(names) AS (position, name)")
         .where("name IS NOT NULL")
         .groupBy("file_path", "name")
-        .agg(F.expr("any(again) AS collides"))
+        .agg(F.expr("any(name = get(names, position - 1)) AS collides"))
         .groupBy("file_path")
         .agg(F.count("*").alias("n_names"), F.count_if("collides").alias("colliding_names"))
     )

@@ -44,9 +44,13 @@ def with_broken_rules(stations: DataFrame) -> DataFrame:
 
 def percentage_problems(stations: DataFrame) -> DataFrame:
     """The slots whose published percentage is missing, unreadable, or off by more than 0.01."""
+    computed = "100D * voix / inscrits"
+    # Nearly all slots are right by a clear margin, and are spared the exact arithmetic.
+    plainly_right = rf"""pct_voix_ins RLIKE r'^[0-9]{{1,3}},[0-9]{{1,9}}\z'
+        AND abs(try_cast(replace(pct_voix_ins, ',', '.') AS double) - {computed}) < 0.009"""
     slots = (
         unpivot_slots(stations.where("inscrits > 0"), ["line_id", "inscrits"], ["pct_voix_ins"])
-        .where("voix IS NOT NULL")
+        .where(f"voix IS NOT NULL AND ({plainly_right}) IS NOT TRUE")
         .withColumn("published", decimal_comma(F.col("pct_voix_ins"), "decimal(18, 9)", 9))
     )
     # Compared in whole billionths of a percent, times inscrits, so that nothing is rounded.
@@ -61,7 +65,7 @@ def percentage_problems(stations: DataFrame) -> DataFrame:
             *("line_id", "slot", f"{problem} AS problem"),
             "pct_voix_ins AS published_text",
             "double(published) AS published_pct",
-            "100D * voix / inscrits AS computed_pct",
+            f"{computed} AS computed_pct",
         )
         .where("problem IS NOT NULL")
         .distinct()

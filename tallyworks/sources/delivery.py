@@ -1,9 +1,13 @@
-"""Delivery folders: ``presidential/<year>/<round>/`` text files, ``data/<year>/<round>/`` workbooks."""
+"""Delivery folders of raw files.
+
+Presidential text files lie in ``presidential/<year>/<round>/``, and municipal workbooks in
+``data/<year>/<round>/``.
+"""
 
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -19,6 +23,8 @@ from tallyworks.sources import storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*")
+_ROUND_DEPTH = 3
 
 
 def unpack_delivery(files: DataFrame, folder: str) -> str:
@@ -36,19 +42,16 @@ def unpack_delivery(files: DataFrame, folder: str) -> str:
 
 
 def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``n_bytes`` of every file under ``folder``, one task per round's folder.
+    """``file_path`` and ``n_bytes`` of every file under ``folder``."""
+    return _walk(spark, folder, _sizes, "file_path string, n_bytes bigint")
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``content`` of the files that Spark's file sources pass over in silence.
 
-    Unlike Spark's file sources, the listing includes empty and hidden files.
+    These are the empty ones, and those whose name begins with a dot or an underscore.
     """
-    root = storage.qualified(spark, folder)
-    folders = [
-        (path.removeprefix(root), depth == 3)
-        for depth in range(4)
-        for path in storage.glob(spark, root + "/*" * depth, folders_only=True)
-    ]
-    return local_frame(spark, folders, "folder string, recursive boolean").mapInArrow(
-        partial(_list_files, root), "file_path string, n_bytes bigint"
-    )
+    return _walk(spark, folder, _overlooked_contents, "file_path string, content binary")
 
 
 def path_in_delivery(spark: SparkSession, folder: str) -> Column:
@@ -84,15 +87,36 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"n": pa.array([batch.num_rows], pa.int32())})
 
 
-def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _open_folder(root)
-    for batch in batches:
-        for request in batch.to_pylist():
+def _walk(spark: SparkSession, folder: str, describe: Callable, schema: str) -> DataFrame:
+    """List a delivery in tasks, split by round folder, and ``describe`` each folder's files."""
+    root = storage.qualified(spark, folder)
+    folders = [
+        (path.removeprefix(root), depth == _ROUND_DEPTH)
+        for depth in range(_ROUND_DEPTH + 1)
+        for path in storage.glob(spark, root + "/*" * depth, folders_only=True)
+    ]
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _open_folder(root)
+        for request in (row for batch in batches for row in batch.to_pylist()):
             selector = fs.FileSelector(base + request["folder"], recursive=request["recursive"])
-            files = [entry for entry in filesystem.get_file_info(selector) if entry.is_file]
-            yield pa.record_batch(
-                {
-                    "file_path": pa.array([f.path[len(base) + 1 :] for f in files], pa.string()),
-                    "n_bytes": pa.array([f.size for f in files], pa.int64()),
-                }
-            )
+            entries = filesystem.get_file_info(selector)
+            files = {entry.path[len(base) + 1 :]: entry for entry in entries if entry.is_file}
+            yield from describe(filesystem, files)
+
+    return local_frame(spark, folders, "folder string, recursive boolean").mapInArrow(visit, schema)
+
+
+def _sizes(_: fs.FileSystem, files: Mapping[str, fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+    if files:
+        sizes = [entry.size for entry in files.values()]
+        yield pa.record_batch({"file_path": list(files), "n_bytes": sizes})
+
+
+def _overlooked_contents(
+    filesystem: fs.FileSystem, files: Mapping[str, fs.FileInfo]
+) -> Iterator[pa.RecordBatch]:
+    for name, entry in files.items():
+        if entry.size == 0 or _HIDDEN_NAME.fullmatch(entry.base_name):
+            with filesystem.open_input_stream(entry.path, compression=None) as stream:
+                yield pa.record_batch({"file_path": [name], "content": [stream.read()]})

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import decimal_comma, whole_number
-from tallyworks.operators.frames import distinct_values, local_frame
+from tallyworks.operators.frames import distinct_values
 from tallyworks.operators.joins import first_per_key
 from tallyworks.operators.slots import slot_column
 from tallyworks.sources import storage
-from tallyworks.sources.delivery import path_in_delivery
+from tallyworks.sources.delivery import overlooked_files, path_in_delivery
 
 FILE_PATTERN = r"^presidential/([0-9]{4})/([0-9])/[^/]*\.csv\z"
 
@@ -150,17 +150,20 @@ def read_station_files(spark: SparkSession, folder: str) -> StationFiles:
 
 
 def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    if not storage.exists(spark, f"{folder}/presidential"):
-        return local_frame(spark, [], "file_path string, in_first_block boolean, line string")
-    # The text source drops a byte order mark by itself.
-    text = spark.read.text(
-        f"{folder}/presidential", lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv"
+    """Each ``line`` without its ending or byte order mark, in file order within each task."""
+    text = F.regexp_replace(F.col("content").cast("string"), "^\N{BYTE ORDER MARK}", "")
+    lines = overlooked_files(spark, folder).select(
+        "file_path",
+        F.lit(True).alias("in_first_block"),
+        F.explode(F.split(text, "\n")).alias("line"),
     )
-    return text.select(
-        path_in_delivery(spark, folder).alias("file_path"),
-        F.expr("_metadata.file_block_start = 0 AS in_first_block"),
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-    ).where(F.col("file_path").rlike(FILE_PATTERN))
+    if storage.exists(spark, f"{folder}/presidential"):
+        reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        found = reader.text(f"{folder}/presidential")
+        in_first_block = F.col("_metadata.file_block_start") == 0
+        lines = lines.union(found.select(path_in_delivery(spark, folder), in_first_block, "value"))
+    unended = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    return lines.where(F.col("file_path").rlike(FILE_PATTERN)).withColumn("line", unended)
 
 
 def _split_fields(line: Column) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.errors import NoDataError
 from tallyworks.operators.frames import require_columns
 from tallyworks.sources import storage
+from tallyworks.sources.exports import read_csv
+from tallyworks.warehouse.database import Database
 from tallyworks.warehouse.schema import PARENTS_FIRST, SCHEMAS, Tables
 from tallyworks.warehouse.store import Warehouse
 
@@ -20,24 +22,35 @@ ESSENTIAL_COLUMNS = {
     "roster_lines": ("line_no", "line_text"),
 }
 
+# These lists are kept by hand, so they may be given as ``<name>.csv`` instead.
+HAND_MADE = ("party_lookup", "surname_rules")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}"
+    if storage.exists(spark, f"{path}.parquet"):
+        rows = spark.read.parquet(f"{path}.parquet")
+    elif name in HAND_MADE and storage.exists(spark, f"{path}.csv"):
+        rows = read_csv(spark, f"{path}.csv")
+    else:
+        raise NoDataError(f"There is no table {name} in {data_dir}")
     return require_columns(rows, ESSENTIAL_COLUMNS[name], name)
 
 
 def read_warehouse(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = PARENTS_FIRST
+    spark: SparkSession, location: str, names: Sequence[str] = PARENTS_FIRST
 ) -> Tables:
-    """Read warehouse tables from plain Parquet copies, or from a folder that a load has written."""
-    loaded = Warehouse(spark, data_dir)
+    """Read warehouse tables from a data folder, from a load's output folder or from a JDBC URL."""
+    if str(location).startswith("jdbc:"):
+        return {name: Database(spark, location).read(name) for name in names}
+    loaded = Warehouse(spark, location)
     tables = {}
     for name in names:
-        if storage.exists(spark, f"{data_dir}/{name}.parquet"):
-            tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+        if storage.exists(spark, f"{location}/{name}.parquet"):
+            tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
         elif loaded.exists([name]):
             tables[name] = loaded.read(name)
         else:
-            raise NoDataError(f"There is no table {name} in {data_dir}")
+            raise NoDataError(f"There is no table {name} in {location}")
     return tables

@@ -1,8 +1,8 @@
 """Municipal workbooks, in which every file has its own candidate columns.
 
-Files are decoded in parallel into *sheet rows* of one fixed schema: ``file_path``, ``row_no`` and
-``cells``, an array of ``(col_no, header, value)``. Everything after that is native Spark, and the
-plan does not widen with the number of candidates.
+Files are decoded in parallel into *sheet rows* of one fixed schema: ``file_path``, ``row_no``, and
+the arrays ``headers`` and ``cells``, both by column position. Row 1 has headers only. Everything
+after that is native Spark, and the plan does not widen with the number of candidates.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyworks.functions.numbers import whole_number
-from tallyworks.operators.frames import local_frame, quoted
+from tallyworks.operators.frames import quoted
 from tallyworks.sources import storage, xlsx
-from tallyworks.sources.delivery import path_in_delivery
+from tallyworks.sources.delivery import overlooked_files, path_in_delivery
 
 YEARS = (2014, 2020)
 ROUNDS = (1, 2)
@@ -59,27 +59,28 @@ def read_workbook_files(
     """``file_path`` and ``content`` of a delivery's workbooks. Missing folders are skipped."""
     wanted = (f"{folder}/data/{year}/{tour}" for year in years for tour in rounds)
     present = [path for path in wanted if storage.exists(spark, path)]
-    if not present:
-        return local_frame(spark, [], "file_path string, content binary")
-    files = spark.read.load(present, "binaryFile", **_FILE_OPTIONS)
-    return _wanted_files(files, folder, years, rounds)
+    files = overlooked_files(spark, folder)
+    if present:
+        found = spark.read.load(present, "binaryFile", **_FILE_OPTIONS)
+        files = _located(found, folder).union(files)
+    return files.where(is_workbook_path(years, rounds))
 
 
 def watch_workbook_files(
     spark: SparkSession, folder: str, years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS
 ) -> DataFrame:
-    """:func:`read_workbook_files` as a stream that takes each path once."""
+    """:func:`read_workbook_files` as a stream that takes each path once.
+
+    A file stream cannot see empty or hidden files; ``delivery.overlooked_files`` lists them.
+    """
     storage.make_folder(spark, folder)
     options = _FILE_OPTIONS | storage.WATCH_OPTIONS
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return _wanted_files(files, folder, years, rounds)
+    return _located(files, folder).where(is_workbook_path(years, rounds))
 
 
-def _wanted_files(
-    files: DataFrame, folder: str, years: Sequence[int], rounds: Sequence[int]
-) -> DataFrame:
-    file_path = path_in_delivery(files.sparkSession, folder).alias("file_path")
-    return files.select(file_path, "content").where(is_workbook_path(years, rounds))
+def _located(files: DataFrame, folder: str) -> DataFrame:
+    return files.select(path_in_delivery(files.sparkSession, folder).alias("file_path"), "content")
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -91,17 +92,11 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 def sheet_rows_of(sheet: DataFrame, file_path: str) -> DataFrame:
     """Sheet rows, without ``row_no``, of a sheet that is already a DataFrame of named columns."""
-    cells = (
-        F.struct(
-            F.lit(col_no).alias("col_no"),
-            F.lit(header).alias("header"),
-            F.col(quoted(header)).cast("string").alias("value"),
-        )
-        for col_no, header in enumerate(sheet.columns, start=1)
-    )
+    cells = (F.col(quoted(header)).cast("string") for header in sheet.columns)
     return sheet.select(
         F.lit(file_path).alias("file_path"),
         F.lit(None).cast("int").alias("row_no"),
+        F.lit(sheet.columns).alias("headers"),
         F.array(*cells).alias("cells"),
     )
 
@@ -109,61 +104,38 @@ def sheet_rows_of(sheet: DataFrame, file_path: str) -> DataFrame:
 def filled_cells(sheet_rows: DataFrame) -> DataFrame:
     """One row per filled cell below the headers."""
     return (
-        _below_headers(sheet_rows)
-        .select("file_path", "row_no", F.inline("cells"))
+        sheet_rows.selectExpr("file_path", "row_no", "headers", "posexplode(cells) AS (n, value)")
         .where("value IS NOT NULL")
+        .selectExpr("file_path", "row_no", "n + 1 AS col_no", "get(headers, n) AS header", "value")
     )
 
 
 def station_rows(sheet_rows: DataFrame, known: Sequence[str] = KNOWN_HEADERS) -> DataFrame:
     """Municipal station rows: typed keys and counts, and all other columns as candidate cells."""
-    numbers = (
-        whole_number(
-            F.expr(f"get(cells.value, int(array_position(cells.header, '{header}')) - 1)"), type_
-        ).alias(header.lower())
-        for header, type_ in NUMERIC_HEADERS.items()
-    )
-    candidates = F.transform(
-        _candidate_cells(known),
-        lambda cell: F.struct(cell["header"].alias("header"), cell["value"].alias("cell")),
-    )
-    return _below_headers(sheet_rows).select(
+    numbers = []
+    for header, data_type in NUMERIC_HEADERS.items():
+        cell = F.expr(f"get(cells, int(array_position(headers, '{header}')) - 1)")
+        numbers.append(whole_number(cell, data_type).alias(header.lower()))
+    columns = F.arrays_zip(F.col("headers").alias("header"), F.col("cells").alias("cell"))
+    candidates = F.filter(columns, lambda column: ~column["header"].isin(*known))
+    return sheet_rows.where("cells IS NOT NULL").select(
         "file_path", "row_no", *numbers, candidates.alias("candidate_cells")
     )
 
 
 def workbook_sizes(sheet_rows: DataFrame) -> DataFrame:
     """``n_rows`` and ``n_candidates`` of every readable workbook."""
-    header_count = F.when(F.col("row_no") == 1, F.size(_candidate_cells(KNOWN_HEADERS)))
+    candidates = F.size(F.filter("headers", lambda header: ~header.isin(*KNOWN_HEADERS)))
     return (
         sheet_rows.where("problem IS NULL")
         .groupBy("file_path")
-        .agg(F.expr("count_if(row_no > 1) AS n_rows"), F.max(header_count).alias("n_candidates"))
+        .agg(
+            F.count("cells").alias("n_rows"),
+            F.max(F.when(F.col("row_no") == 1, candidates)).alias("n_candidates"),
+        )
     )
 
 
 def damaged_workbooks(sheet_rows: DataFrame) -> DataFrame:
     """``file_path`` and ``problem`` of the files that could not be decoded."""
     return sheet_rows.where("problem IS NOT NULL").select("file_path", "problem")
-
-
-def skipped_workbooks(
-    listing: DataFrame, years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS
-) -> DataFrame:
-    """``file_path`` and ``problem`` of the listed workbooks that Spark's file sources never open."""
-    problem = F.when(F.col("n_bytes") == 0, "The file is empty").when(
-        F.col("file_path").rlike(r"/[._][^/]*\z"), "The file's name marks it as hidden"
-    )
-    return (
-        listing.where(is_workbook_path(years, rounds))
-        .select("file_path", problem.alias("problem"))
-        .dropna()
-    )
-
-
-def _below_headers(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.where("cells IS NOT NULL AND row_no IS DISTINCT FROM 1")
-
-
-def _candidate_cells(known: Sequence[str]) -> Column:
-    return F.filter("cells", lambda cell: ~cell["header"].isin(*known))

@@ -16,12 +16,12 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELL = pa.struct({"col_no": pa.int32(), "header": pa.string(), "value": pa.string()})
 SHEET_ROWS = pa.schema(
     {
         "file_path": pa.string(),
         "row_no": pa.int32(),
-        "cells": pa.list_(_CELL),
+        "headers": pa.list_(pa.string()),
+        "cells": pa.list_(pa.string()),
         "problem": pa.string(),
     }
 )
@@ -51,7 +51,7 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             try:
-                chunks = batched(_labelled_rows(path, content.as_py()), ROWS_PER_BATCH)
+                chunks = batched(_sheet_rows(path, content.as_py()), ROWS_PER_BATCH)
                 decoded = [pa.RecordBatch.from_pylist(list(rows), SHEET_ROWS) for rows in chunks]
             except _DAMAGE as error:
                 failure = {"file_path": path, "problem": f"{type(error).__name__}: {error}"}
@@ -59,26 +59,23 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield from decoded
 
 
-def _labelled_rows(path: str, content: bytes) -> Iterator[dict]:
-    """Each filled row with a cell per headed or filled column, and row 1 even if it is empty."""
-    headers: dict[int, str] = {}
-
-    def labelled(row_no: int, values: dict[int, str]) -> dict:
-        cells = [(n, headers.get(n), values.get(n)) for n in sorted(headers.keys() | values)]
-        return {"file_path": path, "row_no": row_no, "cells": cells}
-
+def _sheet_rows(path: str, content: bytes) -> Iterator[dict]:
+    """Each filled row below the headers, and then row 1, which even an empty sheet gets."""
+    headers: list[str | None] = []
     for row_no, values in _first_sheet(zipfile.ZipFile(io.BytesIO(content))):
+        cells = [values.get(col_no + 1) for col_no in range(max(values, default=0))]
         if row_no == 1:
-            headers = values
-        elif values:
-            yield labelled(row_no, values)
-    yield labelled(1, headers)
+            headers = cells
+        elif cells:
+            yield {"file_path": path, "row_no": row_no, "headers": headers, "cells": cells}
+    yield {"file_path": path, "row_no": 1, "headers": headers}
 
 
 def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row's number, and the texts of its filled cells by column number."""
     sheet_part, strings_part = _locate_parts(archive)
-    shared = [_joined_runs(s) for s in _elements(archive, strings_part, "si")] if strings_part else []
+    items = _elements(archive, strings_part, "si") if strings_part else []
+    shared = [_joined_runs(item) for item in items]
     row_no = 0
     for row in _elements(archive, sheet_part, "row"):
         # A row or cell may leave out its address when it follows the one before.

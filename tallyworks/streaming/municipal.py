@@ -12,10 +12,18 @@ from tallyworks.session import run_together
 from tallyworks.sources import workbooks
 from tallyworks.sources.storage import materialize
 from tallyworks.sources.versions import StoredTable
-from tallyworks.streaming.sinks import LiveTable, append_batch, keep_current
+from tallyworks.streaming.sinks import (
+    LiveTable,
+    UpsertTable,
+    append_batch,
+    for_each_batch,
+    keep_current,
+)
 
 
-def district_results(rows: DataFrame, folder: str, lookup: DataFrame, rules: DataFrame) -> LiveTable:
+def district_results(
+    rows: DataFrame, folder: str, lookup: DataFrame, rules: DataFrame
+) -> LiveTable:
     """Votes per district and candidate over all files. A redelivered sheet row counts once."""
     key = (*DISTRICT, "candidate")
     # A candidate who heads two columns of a sheet still has each of its stations only once.
@@ -42,23 +50,42 @@ def district_results(rows: DataFrame, folder: str, lookup: DataFrame, rules: Dat
 
 def unmapped_candidates(rows: DataFrame, folder: str, lookup: DataFrame) -> LiveTable:
     """A work list of the names that the lookup lacks, with their votes and first appearance."""
-    first = F.min(F.struct("received_at", "file_path"))
-    unmapped = (
+    work_list = UpsertTable(rows.sparkSession, f"{folder}/table", ["name"])
+    first = F.min(F.struct("first_seen", "first_file"))
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        sightings = materialize(_unmapped_sightings(batch, lookup))
+        listed = work_list.lookup(sightings, before=batch_id)
+        entries = sightings if listed is None else sightings.unionByName(listed)
+        merged = entries.groupBy("name").agg(
+            F.sum("n_cells").alias("n_cells"),
+            F.sum("votes").alias("votes"),
+            first["first_seen"].alias("first_seen"),
+            first["first_file"].alias("first_file"),
+        )
+        work_list.upsert(merged.where("name != ''"), batch_id)
+
+    return LiveTable(for_each_batch(rows, absorb), folder, work_list.read)
+
+
+def _unmapped_sightings(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Work list entries for each file and header on its own."""
+    return (
         municipal.headed_cells(rows, "received_at", "file_path")
+        .withColumnsRenamed({"received_at": "first_seen", "file_path": "first_file"})
+        .groupBy("header", "first_seen", "first_file")
+        .agg(F.count("*").alias("n_cells"), total(vote_count(F.col("cell"))).alias("votes"))
         .withColumn("name", candidate_name("header"))
-        .join(lookup.selectExpr("full_name AS name"), "name", "left_anti")
-        .groupBy("name")
-        .agg(
-            F.count("*").alias("n_cells"),
-            total(vote_count(F.col("cell"))).alias("votes"),
-            first["received_at"].alias("first_seen"),
-            first["file_path"].alias("first_file"),
-        )
+        # An anti join would be pushed below the sums, and would then shuffle every cell.
+        .join(lookup, F.col("name") == F.col("full_name"), "left")
+        .where("full_name IS NULL")
+        .select("name", "n_cells", "votes", "first_seen", "first_file")
     )
-    return keep_current(unmapped, ["name"], folder, lambda names: names.where("name != ''"))
 
 
-def workbook_arrivals(files: DataFrame, folder: str, lookup: DataFrame, rules: DataFrame) -> LiveTable:
+def workbook_arrivals(
+    files: DataFrame, folder: str, lookup: DataFrame, rules: DataFrame
+) -> LiveTable:
     """Cleaned results of each workbook as it lands. Damaged files are listed in ``unreadable``.
 
     A file is whole within its batch and is summed on its own, so the stream needs no state.
@@ -80,4 +107,4 @@ def workbook_arrivals(files: DataFrame, folder: str, lookup: DataFrame, rules: D
             lambda: append_batch(unreadable, workbooks.damaged_workbooks(sheet_rows), batch_id),
         )
 
-    return LiveTable(files.writeStream.foreachBatch(absorb), folder, results.read)
+    return LiveTable(for_each_batch(files, absorb), folder, results.read)

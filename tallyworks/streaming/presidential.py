@@ -11,12 +11,19 @@ from tallyworks.analysis.stations import with_turnout
 from tallyworks.cleaning import presidential
 from tallyworks.cleaning.presidential import REPORT_ORDER, ROUND, STATION
 from tallyworks.functions.numbers import ratio, total
+from tallyworks.operators.frames import union_all
 from tallyworks.operators.slots import for_each_slot, slots_of
 from tallyworks.session import run_together
 from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.storage import materialize
 from tallyworks.sources.versions import StoredTable
-from tallyworks.streaming.sinks import LiveTable, UpsertTable, append_batch, keep_current
+from tallyworks.streaming.sinks import (
+    LiveTable,
+    UpsertTable,
+    append_batch,
+    for_each_batch,
+    keep_current,
+)
 from tallyworks.warehouse.keys import keyed_turnout
 from tallyworks.warehouse.schema import PRESIDENTIAL, Tables
 
@@ -80,30 +87,27 @@ def latest_reports(lines: DataFrame, folder: str) -> LiveTable:
             *REPORT_KEY, "line_id", "received_at", "code_circonscription", *STATION_COUNTS
         )
 
-    return LiveTable(lines.writeStream.foreachBatch(absorb), folder, read)
+    return LiveTable(for_each_batch(lines, absorb), folder, read)
 
 
 def turnout_against_history(lines: DataFrame, folder: str, tables: Tables) -> LiveTable:
     """Each line's turnout beside its district's in the same round of the last stored election."""
+    history = materialize(_turnout_history(tables))
     applies = F.expr(
         """code_circonscription = district_code AND tour = stored_tour
         AND annee > previous_year AND (annee <= next_year OR next_year IS NULL)"""
     )
-    compared = (
-        with_turnout(lines)
-        .dropDuplicates(["line_id"])
-        .join(materialize(_turnout_history(tables)), applies, "left")
-        .selectExpr(
-            *("line_id", *DISTRICT, "turnout", "previous_year", "previous_turnout"),
+    table = StoredTable(lines.sparkSession, f"{folder}/table")
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        compared = batch.join(history, applies, "left").selectExpr(
+            "line_id", *DISTRICT, "turnout", "previous_year", "previous_turnout",
             "turnout - previous_turnout AS turnout_change",
         )
-    )
-    path = f"{folder}/table"
-    return LiveTable(
-        compared.writeStream.format("parquet").option("path", path),
-        folder,
-        lambda: lines.sparkSession.read.schema(compared.schema).parquet(path),
-    )
+        append_batch(table, compared, batch_id)
+
+    new_lines = with_turnout(lines).dropDuplicates(["line_id"])
+    return LiveTable(for_each_batch(new_lines, absorb), folder, table.read)
 
 
 def _turnout_history(tables: Tables) -> DataFrame:
@@ -131,22 +135,19 @@ def district_leaders(lines: DataFrame, folder: str, rules: DataFrame) -> LiveTab
     leaders = UpsertTable(spark, f"{folder}/table", DISTRICT)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _station_reports(batch)
-        changes = materialize(_superseding(arrivals, reports.lookup(batch, before=batch_id)))
-        tallies = _tally_changes(changes, rules)
-        stored = leaders.lookup(_signed_reports(changes), before=batch_id)
+        earlier = reports.lookup(batch, before=batch_id)
+        reports.upsert(_superseding(_station_reports(batch), earlier), batch_id)
+        signed = _signed_reports(reports.written_by(batch_id))
+        tallies = _tally_changes(signed, rules)
+        stored = leaders.lookup(signed, before=batch_id)
         if stored is not None:
             tallies = tallies.unionByName(stored.select(*DISTRICT, F.inline("tallies")))
-        run_together(
-            spark,
-            lambda: reports.upsert(changes.drop("replaced"), batch_id),
-            lambda: leaders.upsert(_standings(tallies), batch_id),
-        )
+        leaders.upsert(_standings(tallies), batch_id)
 
     def read() -> DataFrame:
         return leaders.read().where("leader IS NOT NULL").drop("tallies")
 
-    return LiveTable(lines.writeStream.foreachBatch(absorb), folder, read)
+    return LiveTable(for_each_batch(lines, absorb), folder, read)
 
 
 def _station_reports(lines: DataFrame) -> DataFrame:
@@ -161,24 +162,25 @@ def _station_reports(lines: DataFrame) -> DataFrame:
 def _superseding(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The arrivals that are later than their station's stored report, which is ``replaced``."""
     earlier = arrivals.limit(0) if stored is None else stored
-    return arrivals.join(
-        earlier.withColumnRenamed("report", "replaced"), list(REPORT_KEY), "left"
-    ).where("replaced IS NULL OR report > replaced")
+    replaced = earlier.selectExpr(*REPORT_KEY, "report AS replaced")
+    compared = arrivals.join(replaced, list(REPORT_KEY), "left")
+    return compared.where("replaced IS NULL OR report > replaced")
 
 
 def _signed_reports(changes: DataFrame) -> DataFrame:
-    return (
-        changes.selectExpr(*ROUND, "stack(2, 1, report, -1, replaced) AS (sign, counted)")
-        .where("counted IS NOT NULL")
-        .select(*ROUND, "counted.code_circonscription", "counted.slots", "sign")
+    """The slots of new reports with ``sign`` 1, and those of replaced reports with -1."""
+    return union_all(
+        changes.where(f"{side}.line_id IS NOT NULL").selectExpr(
+            *ROUND, f"{side}.code_circonscription", f"{side}.slots", f"{sign} AS sign"
+        )
+        for side, sign in (("report", 1), ("replaced", -1))
     )
 
 
-def _tally_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """By how much the tallies per district and party move. A station counts with its first slot."""
+def _tally_changes(signed: DataFrame, rules: DataFrame) -> DataFrame:
+    """By how much each district's tallies per party move. A station counts with its first slot."""
     by_name = (
-        _signed_reports(changes)
-        .selectExpr(*DISTRICT, "sign", "posexplode(slots) AS (position, slot)")
+        signed.selectExpr(*DISTRICT, "sign", "posexplode(slots) AS (position, slot)")
         .groupBy(*DISTRICT, F.col("slot.nom").alias("nom"))
         .agg(
             F.expr("sum(IF(position = 0, sign, 0)) AS n_stations"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.operators.frames import local_frame
 from tallyworks.operators.joins import last_per_key
 from tallyworks.sources.versions import StoredTable
 
@@ -41,10 +42,23 @@ class LiveTable:
         return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
 
+def for_each_batch(stream: DataFrame, absorb: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """``foreachBatch``, with each batch moved to the session in which the stream was defined.
+
+    A stateful stream's own session has adaptive execution turned off, so a join made there would
+    leave a hot key to a single task.
+    """
+    no_rows = local_frame(stream.sparkSession, [], stream.schema)
+    return stream.writeStream.foreachBatch(lambda batch, n: absorb(no_rows.union(batch), n))
+
+
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch of a stateless stream to a table, unless it has been added before."""
+    """Add a batch to a table, unless it has been added before."""
     if batch_id >= table.next_number():
         table.append(rows, batch_id)
+    else:
+        # A stateful stream saves its state only when the batch is computed in full.
+        rows.write.format("noop").mode("append").save()
 
 
 class UpsertTable:
@@ -69,27 +83,31 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch in, unless it has been merged before."""
-        if batch_id < self._log.next_number():
-            # A stateful stream saves its state only when the batch is computed in full.
-            rows.write.format("noop").mode("append").save()
-            return
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if len(self._log.current()) < self._compact_after:
-            self._log.append(stamped, batch_id)
-        else:
+        live = self._log.current()
+        if len(live) >= self._compact_after and batch_id > live[-1].number:
             self._log.replace(self._winners(self._log.read().unionByName(stamped)), batch_id)
+        else:
+            append_batch(self._log, stamped, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._winners(self._log.read()).drop("batch_id")
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has stored."""
+        own_version = self._log.current(before=batch_id + 1)[-1:]
+        rows = self._log.read_versions(own_version)
+        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def lookup(self, keys: DataFrame, before: int) -> DataFrame | None:
         """The rows of some keys as they stood before a batch; ``None`` if nothing was stored."""
         versions = self._log.current(before)
         if not versions:
             return None
-        wanted = self._log.read_versions(versions).join(keys, self._key, "left_semi")
-        return self._winners(wanted).drop("batch_id")
+        wanted = keys.select(self._key).distinct()
+        rows = self._log.read_versions(versions).join(wanted, self._key, "left_semi")
+        return self._winners(rows).drop("batch_id")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self._key, self._order)
@@ -107,7 +125,5 @@ def keep_current(
     before the aggregate would.
     """
     table = UpsertTable(aggregate.sparkSession, f"{folder}/table", key)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.upsert(finish(changed), batch_id)
-    )
-    return LiveTable(writer, folder, table.read)
+    writer = for_each_batch(aggregate, lambda changed, n: table.upsert(finish(changed), n))
+    return LiveTable(writer.outputMode("update"), folder, table.read)

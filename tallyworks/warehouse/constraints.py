@@ -1,4 +1,4 @@
-"""Checking stored tables against the rules that a database would enforce, and against arithmetic."""
+"""Checking stored tables against the rules of the schema, and checking that their sums hold."""
 
 from collections.abc import Sequence
 
@@ -52,7 +52,7 @@ def unbalanced_turnout(tables: Tables) -> DataFrame:
         tables[TURNOUT]
         .join(facts, "id", "left")
         .selectExpr(
-            *("id", "id_scrutin", "id_circonscription"),
+            "id", "id_scrutin", "id_circonscription",
             "coalesce(n_facts, 0) AS n_facts",
             "inscrits - abstentions - votants AS register_gap",
             "votants - exprimes - blancs_nuls AS ballot_gap",

@@ -1,14 +1,14 @@
 """The warehouse in a relational database, over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructField
 
 from tallyworks.errors import TallyError
 from tallyworks.operators.frames import require_rows
@@ -47,18 +47,15 @@ class Database:
     batch_size: int = 10_000
 
     def create_tables(self) -> None:
-        """Create the six tables with their primary keys.
+        """Create the six tables, without keys yet: an index is built faster after a bulk load."""
+        self._execute(
+            f"CREATE TABLE {name} ({', '.join(map(self._column_definition, schema))})"
+            for name, schema in SCHEMAS.items()
+        )
 
-        Other rules are left to :mod:`tallyworks.warehouse.constraints`, so that any stored
-        warehouse can be copied as it is.
-        """
-        with closing(_connect(self.spark, self.url, self.properties)) as connection:
-            for name, schema in SCHEMAS.items():
-                columns = ", ".join(
-                    f'"{column.name}" {self._sql_type(column.dataType)} NOT NULL' for column in schema
-                )
-                statement = f'CREATE TABLE {name} ({columns}, PRIMARY KEY ("id"))'
-                connection.createStatement().execute(self._in_dialect(statement))
+    def add_primary_keys(self) -> None:
+        """Index the ids. Other rules are not declared, so any stored warehouse can be copied."""
+        self._execute(f'ALTER TABLE {name} ADD PRIMARY KEY ("id")' for name in SCHEMAS)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows in batches, from several tasks at once."""
@@ -70,6 +67,14 @@ class Database:
         for generation in GENERATIONS:
             map_together(self.spark, lambda name: self.append(name, tables[name]), generation)
 
+    def read(self, name: str) -> DataFrame:
+        """One table, fetched by several tasks in equal stretches of its ids."""
+        reader, properties = self.spark.read, self._read_properties()
+        ends = self._in_dialect(f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {name}) ends')
+        low, high = (end or 0 for end in reader.jdbc(self.url, ends, properties=properties).first())
+        rows = reader.jdbc(self.url, name, "id", low, high, self.max_connections, None, properties)
+        return rows.to(SCHEMAS[name])
+
     def query(self, sql: str, split_on: str = "", split_points: Sequence[int] = ()) -> DataFrame:
         """Run a query in the database and store its result; raise if there is none.
 
@@ -78,12 +83,8 @@ class Database:
         """
         bounds = [None, *sorted(set(split_points)), None]
         stretches = [self._in_dialect(_stretch(split_on, *pair)) for pair in pairwise(bounds)]
-        rows = self.spark.read.jdbc(
-            self.url,
-            f"({self._in_dialect(sql)}) answer",
-            predicates=stretches,
-            properties={"fetchsize": str(self.batch_size), **self.properties},
-        )
+        source, properties = f"({self._in_dialect(sql)}) answer", self._read_properties()
+        rows = self.spark.read.jdbc(self.url, source, predicates=stretches, properties=properties)
         return require_rows(materialize(rows), "The database query returned no rows")
 
     def split_points(self, rows: DataFrame, column: str) -> list[int]:
@@ -91,8 +92,17 @@ class Database:
         shares = [n / self.max_connections for n in range(1, self.max_connections)]
         return [int(point) for point in rows.approxQuantile(column, shares, 0.01)]
 
-    def _sql_type(self, data_type) -> str:
-        return self.text_type if data_type == StringType() else data_type.simpleString()
+    def _execute(self, statements: Iterable[str]) -> None:
+        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            for statement in statements:
+                connection.createStatement().execute(self._in_dialect(statement))
+
+    def _column_definition(self, column: StructField) -> str:
+        sql_type = column.dataType.simpleString().replace("string", self.text_type)
+        return f'"{column.name}" {sql_type} NOT NULL'
+
+    def _read_properties(self) -> dict[str, str]:
+        return {"fetchsize": str(self.batch_size), **self.properties}
 
     def _in_dialect(self, sql: str) -> str:
         backticks = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))

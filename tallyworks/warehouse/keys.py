@@ -80,7 +80,7 @@ def resolve_keys(tables: Tables, results: DataFrame, election_type: str) -> Data
             F.when(found.isNull(), f"{name}_missing").when(found > 1, f"{name}_ambiguous")
         )
     return rows.withColumn("status", F.coalesce(*failures, F.lit("ok"))).selectExpr(
-        *("annee", "tour", "district_code", "nom", "prenom", "status"),
+        "annee", "tour", "district_code", "nom", "prenom", "status",
         "IF(status = 'ok', id_candidat, NULL) AS id_candidat",
         "IF(status = 'ok', id_scrutin_circonscription, NULL) AS id_scrutin_circonscription",
     )

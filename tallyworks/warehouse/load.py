@@ -52,7 +52,7 @@ def presidential_load_rows(results: DataFrame) -> DataFrame:
     """Load rows of presidential results. They precede municipal rows, the latest year first."""
     return results.select(
         F.lit(PRESIDENTIAL).alias("election_type"),
-        *("annee", "tour", "district_code", "nom", "prenom", "bord_pol", "voix", *TURNOUT_COUNTS),
+        "annee", "tour", "district_code", "nom", "prenom", "bord_pol", "voix", *TURNOUT_COUNTS,
         F.lit("").alias("file_path"),
         _precedence(0, -F.col("annee"), F.col("tour"), "nom", "prenom"),
     )
@@ -62,7 +62,7 @@ def municipal_load_rows(results: DataFrame) -> DataFrame:
     """Load rows of municipal results, in the order of their files and then their names."""
     return results.select(
         F.lit(MUNICIPAL).alias("election_type"),
-        *("annee", "tour", "nom", "prenom", "bord_pol", "file_path"),
+        "annee", "tour", "nom", "prenom", "bord_pol", "file_path",
         F.col("num_circ").alias("district_code"),
         F.col("nb_voix").alias("voix"),
         F.col("nb_inscr").alias("inscrits"),
@@ -163,9 +163,8 @@ class Loader:
         with_party = rows.where("party_key IS NOT NULL").select(
             *NAME_KEY, "nom", "prenom", "party_key", "precedence"
         )
-        new = first_per_key(with_party, NAME_KEY, ["precedence"]).join(
-            keys.with_name_key(tables[CANDIDATES]), list(NAME_KEY), "left_anti"
-        )
+        first_rows = first_per_key(with_party, NAME_KEY, ["precedence"])
+        new = first_rows.join(keys.candidates_by_key(tables), list(NAME_KEY), "left_anti")
         linked = join_lookup(new, keys.parties_by_key(tables), "party_key")
         self.insert(CANDIDATES, linked, order_by=["precedence"])
 
@@ -178,12 +177,13 @@ class Loader:
     def add_districts(self, rows: DataFrame) -> None:
         """Add unknown district codes."""
         codes = rows.selectExpr("district_code AS code").distinct()
-        self.insert(DISTRICTS, codes.join(self.warehouse.read(DISTRICTS), "code", "left_anti"))
+        stored = self.warehouse.read(DISTRICTS).select("code").distinct()
+        self.insert(DISTRICTS, codes.join(stored, "code", "left_anti"))
 
     def add_turnout(self, turnout: DataFrame) -> None:
         """Add the rows of :func:`district_turnout` whose round and district have none stored."""
         tables = self.warehouse.tables([ELECTIONS, DISTRICTS, TURNOUT])
-        new = turnout.join(keys.keyed_turnout(tables), list(TURNOUT_KEY), "left_anti")
+        new = turnout.join(keys.turnout_by_key(tables), list(TURNOUT_KEY), "left_anti")
         new = join_lookup(new, keys.elections_by_key(tables), ELECTION_KEY)
         self.insert(TURNOUT, new.join(keys.districts_by_key(tables), "district_code"))
 
@@ -206,7 +206,7 @@ class Loader:
 def _last_ids(warehouse: Warehouse) -> dict[str, int]:
     """Each table's highest id in use.
 
-    An id that only a stranded child still refers to counts too, or a new row could adopt that child.
+    An id that only a stranded child still refers to counts too, or a new row could adopt the child.
     """
     tables = warehouse.tables()
     uses = [(name, name, "id") for name in PARENTS_FIRST]

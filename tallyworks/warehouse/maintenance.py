@@ -20,9 +20,11 @@ from tallyworks.sources.storage import materialize
 from tallyworks.warehouse.keys import districts_by_key, keyed_turnout
 from tallyworks.warehouse.load import Loader
 from tallyworks.warehouse.schema import (
+    CANDIDATES,
     DISTRICTS,
     ELECTIONS,
     FOREIGN_KEYS,
+    PARTIES,
     TURNOUT,
     TURNOUT_COUNTS,
     VOTES,
@@ -72,7 +74,7 @@ def judge_deletions(tables: Tables, requests: Mapping[str, DataFrame]) -> DataFr
         .agg(F.expr("any(is_request) AS asked"), F.expr("count_if(NOT is_request) AS n_references"))
         .where("asked")
         .selectExpr(
-            *("table_name", "id", "n_references"),
+            "table_name", "id", "n_references",
             "IF(n_references > 0, 'refused', 'deleted') AS outcome",
         )
     )
@@ -83,13 +85,21 @@ def delete_election(warehouse: Warehouse, election_type: str, year: int) -> None
     tables = warehouse.tables([ELECTIONS, TURNOUT, VOTES])
     same_type = match_key("type") == match_key(F.lit(election_type))
     elections = tables[ELECTIONS].where(same_type & (F.col("annee") == year))
-    doomed = children_of(tables[TURNOUT], "id_scrutin", elections)
-    warehouse.replace(delete_rows(tables, {TURNOUT: doomed}), children_first=True)
+    turnout = _children_of(tables[TURNOUT], "id_scrutin", elections)
+    warehouse.replace(delete_rows(tables, {TURNOUT: turnout}), children_first=True)
 
 
-def children_of(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The rows whose ``column`` refers to one of ``parents``."""
-    return children.join(parents.selectExpr(f"id AS {column}"), column, "left_semi")
+def candidates_of_party(tables: Tables, label: str) -> DataFrame:
+    """The candidates whose party has exactly this label."""
+    party = tables[PARTIES].where(F.col("label") == label)
+    return _children_of(tables[CANDIDATES], "id_bord_politique", party)
+
+
+def turnout_of_oldest_year(tables: Tables) -> DataFrame:
+    """The turnout rows of the earliest year for which an election is stored."""
+    (year,) = tables[ELECTIONS].agg(F.min("annee")).first()
+    oldest = tables[ELECTIONS].where(F.col("annee") == year)
+    return _children_of(tables[TURNOUT], "id_scrutin", oldest)
 
 
 def gapless_ids(table: DataFrame) -> DataFrame:
@@ -205,6 +215,10 @@ def _with_parents(loader: Loader, turnout: DataFrame, election_type: str) -> Dat
     return join_lookup(rows, elections, election).join(districts_by_key(tables), "district_code")
 
 
+def _children_of(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    return children.join(parents.selectExpr(f"id AS {column}"), column, "left_semi")
+
+
 def _references_to(parent: str, cascades: bool) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if (key.parent, key.cascades) == (parent, cascades)]
 
@@ -215,10 +229,8 @@ def _complete_map(table: DataFrame, id_map: DataFrame) -> DataFrame:
 
 
 def _require_one_to_one(id_maps: Mapping[str, DataFrame]) -> None:
-    ids = union_all(
-        id_map.selectExpr(f"'{name}' AS name", "stack(2, 'old', old_id, 'new', new_id) AS (side, id)")
-        for name, id_map in id_maps.items()
-    )
+    sides = "stack(2, 'old', old_id, 'new', new_id) AS (side, id)"
+    ids = union_all(id_maps[name].selectExpr(f"'{name}' AS name", sides) for name in id_maps)
     clash = ids.groupBy("name", "side", "id").count().where("count > 1").first()
     if clash:
         raise IntegrityError(f"The id map for {clash.name} repeats the {clash.side} id {clash.id}")

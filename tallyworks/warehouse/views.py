@@ -26,8 +26,8 @@ def vote_facts(tables: Tables, require_party: bool = True) -> DataFrame:
         .join(candidates.withColumnRenamed("id", "id_candidat"), "id_candidat")
         .join(turnout, "id_scrutin_circonscription")
         .selectExpr(
-            *("id AS vote_id", "type AS election_type", "annee", "tour", "district_code"),
-            *("nom", "prenom", "party_label", "voix", *TURNOUT_COUNTS),
+            "id AS vote_id", "type AS election_type", "annee", "tour", "district_code",
+            "nom", "prenom", "party_label", "voix", *TURNOUT_COUNTS,
         )
     )
 
@@ -35,15 +35,15 @@ def vote_facts(tables: Tables, require_party: bool = True) -> DataFrame:
 def flat_votes(tables: Tables) -> DataFrame:
     """The nine columns of the vote facts from which all analysis starts."""
     return vote_facts(tables).selectExpr(
-        *("election_type", "annee AS election_year", "tour AS election_round", "district_code"),
-        *("party_label", "voix AS votes", "inscrits", "votants", "exprimes"),
+        "election_type", "annee AS election_year", "tour AS election_round", "district_code",
+        "party_label", "voix AS votes", "inscrits", "votants", "exprimes",
     )
 
 
 def full_votes(tables: Tables) -> DataFrame:
     """The vote facts with all five counts, under the column names of the exported data sets."""
     return vote_facts(tables).selectExpr(
-        *("party_label AS bord_politique", "tour", "annee", "election_type AS type"),
-        *("district_code AS code_circo", "voix"),
-        *("abstentions", "votants", "exprimes", "blancs_nuls", "inscrits"),
+        "party_label AS bord_politique", "tour", "annee", "election_type AS type",
+        "district_code AS code_circo", "voix",
+        "abstentions", "votants", "exprimes", "blancs_nuls", "inscrits",
     )

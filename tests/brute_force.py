@@ -24,7 +24,8 @@ def edit_distance(a: str, b: str, bound: int) -> int:
     if bound == 0:
         return 1
     a, b = a[same:], b[same:]
-    return 1 + min(edit_distance(x, y, bound - 1) for x, y in [(a[1:], b), (a, b[1:]), (a[1:], b[1:])])
+    edited = [(a[1:], b), (a, b[1:]), (a[1:], b[1:])]
+    return 1 + min(edit_distance(x, y, bound - 1) for x, y in edited)
 
 
 def lowest_reachable(edges: Iterable[Sequence]) -> dict:

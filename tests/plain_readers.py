@@ -73,11 +73,10 @@ class PlainDelivery:
             "presidential_stations": list(self.presidential_rows()),
             "municipal_stations": list(self.municipal_rows()),
         }
-        return {
-            **{name: pa.Table.from_pylist(rows, self._schema(name)) for name, rows in decoded.items()},
-            "party_lookup": pq.read_table(f"{self.data_dir}/party_lookup.parquet"),
-            "surname_rules": pq.read_table(f"{self.data_dir}/surname_rules.parquet"),
-        }
+        tables = {name: pa.Table.from_pylist(decoded[name], self._schema(name)) for name in decoded}
+        for name in ("party_lookup", "surname_rules"):
+            tables[name] = pq.read_table(f"{self.data_dir}/{name}.parquet")
+        return tables
 
     def _schema(self, name: str) -> pa.Schema:
         return pq.read_schema(f"{self.data_dir}/{name}.parquet")

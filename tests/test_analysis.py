@@ -36,7 +36,8 @@ def test_party_totals_of_the_last_round_decide(party_results):
 
 
 def test_without_valid_ballots_all_parties_tie(party_results):
-    winners = results.district_winners(party_results((2022, 1, 1, "G", 9), (2022, 1, 1, "D", 1), valid=0))
+    votes = party_results((2022, 1, 1, "G", 9), (2022, 1, 1, "D", 1), valid=0)
+    winners = results.district_winners(votes)
     assert rows_of(winners, "winner_party", "vote_share", "tied") == [("D", 0.0, True)]
 
 
@@ -96,7 +97,7 @@ def test_planted_transfer_rates_are_recovered(party_results):
         votes += [(2022, 2, district, p, int(n)) for p, n in zip("AC", second[district])]
     estimated = rows_of(parties.runoff_transfers(party_results(*votes)))
     totals = dict(zip("ABC", first.sum(axis=0)))
-    assert [row[:4] for row in estimated] == [(a, b, 30, totals[a]) for a, b in product("ABC", "AC")]
+    assert [row[:4] for row in estimated] == [(a, b, 30, totals[a]) for a in "ABC" for b in "AC"]
     assert [row[4] for row in estimated] == pytest.approx(planted.ravel(), abs=1e-5)
 
 

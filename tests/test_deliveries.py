@@ -83,7 +83,8 @@ def test_files_give_what_their_decoded_rows_would(
 
 def test_files_are_laid_out_byte_for_byte(spark, frame, tmp_path):
     files = {"a b/é+%20 (1).gz": b"\x00\xff\r\n", "_empty": b"", "1/2/3/4/5.txt": b"deep"}
-    root = unpack_delivery(frame(files.items(), "file_path string, content binary"), f"{tmp_path}/d")
+    table = frame(files.items(), "file_path string, content binary")
+    root = unpack_delivery(table, f"{tmp_path}/d")
     assert {name: Path(tmp_path, "d", name).read_bytes() for name in files} == files
     assert_rows(list_delivery(spark, root), [(name, len(data)) for name, data in files.items()])
 
@@ -107,7 +108,9 @@ def test_each_station_file_is_read_by_its_own_header(spark, small_data, tmp_path
             " \r\n"
             '0003;D"ERABLE ;Zoé;n/c;abc;'
         ).encode(),
-        "presidential/2002/2/b.csv": b"Voix16;Nom16;Code du b.vote\n-4;PIN;07\nVoix16;Nom16;Code du b.vote\n",
+        "presidential/2002/2/_b.csv": (
+            "Voix16;Nom16;Code du b.vote\n-4;PIN;07\r\nVoix16;Nom16;Code du b.vote\n"
+        ).encode("utf-8-sig"),
         "presidential/2022/1/header-only.csv": b"Nom;Nom2\n",
         "presidential/2022/1/empty.csv": b"",
         "presidential/2022/1/old/c.csv": b"Nom\nIGNORED\n",
@@ -148,7 +151,8 @@ def test_a_large_station_file_is_split_over_tasks(spark, small_data, tmp_path):
 
 
 def test_every_way_of_storing_a_cell(spark, small_data, tmp_path):
-    strings = "<si><t> Mme A </t></si><si><r><t>OR</t></r><r><rPr/><t>ME</t></r><rPh><t>x</t></rPh></si>"
+    strings = "<si><t> Mme A </t></si>"
+    strings += "<si><r><t>OR</t></r><r><rPr/><t>ME</t></r><rPh><t>x</t></rPh></si>"
     rows = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1"><v>2020.0</v></c></row>
         <row r="3"><c r="A3" t="s"><v>1</v></c><c r="B3"/><c r="AB3"><v>1.20E2</v></c></row>
@@ -172,20 +176,23 @@ def test_every_way_of_storing_a_cell(spark, small_data, tmp_path):
 def test_only_readable_workbooks_in_the_wanted_folders_count(spark, small_data, tmp_path, out):
     keys = ["ANNEE", "TOUR", "NUM_CIRC"]
     joint = workbook([*keys, "NB_BL_NUL", "PIN Luc", "IF Zoé"], [2014, 1, "3", 4, 12.0, None])
-    split = workbook([*keys, "NB_BLANC", "NB_NUL", "PIN Luc"], [2020, 2, 3, 1, 2, 8], [2020, 2.5, 3])
+    split = workbook(
+        [*keys, "NB_BLANC", "NB_NUL", "PIN Luc"], [2020, 2, 3, 1, 2, 8], [2020, 2.5, 3]
+    )
     # Made-up files, three of them deliberately damaged.
     files = {
-        "data/2008/1/joint.xlsx": joint,
-        "data/2008/1/split.xls": split,
+        "data/2008/1/_kind=joint.xlsx": joint,
+        "data/2008/1/.split.xls": split,
         "data/2008/1/cut-off.xlsx": joint[:200],
         "data/2008/1/empty.xlsx": b"",
-        "data/2008/1/breaks-midway.xlsx": workbook_from_xml('<row r="2"><c><v>1</v></c></row><row>'),
+        "data/2008/1/unclosed.xlsx": workbook_from_xml('<row r="2"><c><v>1</v></c></row><row>'),
         "data/2008/1/year=2001/nested.xlsx": joint,
         "data/2008/1/upper.XLSX": joint,
         "data/2020/1/other-year.xlsx": joint,
     }
     folder = delivery_folder(tmp_path / "delivery", files)
-    results = deliveries.clean_municipal_workbooks(spark, small_data, out, folder, years=[2001, 2008])
+    years = [2001, 2008]
+    results = deliveries.clean_municipal_workbooks(spark, small_data, out, folder, years)
     assert_rows(
         results.select("annee", "candidate", "nb_bl_nul", "nb_voix"),
         [(2014, "PIN Luc", 4, 12), (2014, "IF Zoé", 4, 0), (2020, "PIN Luc", 3, 8)],
@@ -196,7 +203,11 @@ def test_only_readable_workbooks_in_the_wanted_folders_count(spark, small_data,
 
 @pytest.mark.parametrize(
     ("job", "n_columns"),
-    [("clean_presidential_files", 12), ("clean_municipal_workbooks", 13), ("source_file_manifest", 6)],
+    [
+        ("clean_presidential_files", 12),
+        ("clean_municipal_workbooks", 13),
+        ("source_file_manifest", 6),
+    ],
 )
 def test_an_empty_delivery_gives_an_empty_table(spark, small_data, tmp_path, job, n_columns):
     result = jobs()[job](spark, small_data, delivery_dir=str(tmp_path))

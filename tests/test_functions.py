@@ -67,7 +67,8 @@ def test_fold_equals_decomposing_and_dropping_the_marks(spark, texts):
 
 def test_whole_numbers(spark):
     unreadable = dict.fromkeys(["", " 1", "1\n", "+1", "1.0", "9" * 19, "١", None])
-    assert_maps(spark, numbers.whole_number, {"007": 7, "-3": -3, "9" * 18: 10**18 - 1} | unreadable)
+    cases = {"007": 7, "-3": -3, "9" * 18: 10**18 - 1}
+    assert_maps(spark, numbers.whole_number, cases | unreadable)
     assert evaluate(spark, lambda value: numbers.whole_number(value, "int"), ["9" * 10]) == [None]
 
 

@@ -31,9 +31,10 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
 @pytest.fixture
 def municipal_rows(frame):
     """One district in two files, with a second spelling of a name and a candidate without party."""
+    second_file = [("ORME Lise", "40"), ("INCONNU Paul", "30"), ("IF Zoé", "5")]
     rows = [
         sheet_row("a", 2, ("ORMÉ Lise", "1"), ("PIN Luc", "0")),
-        sheet_row("b", 2, ("ORME Lise", "40"), ("INCONNU Paul", "30"), ("IF Zoé", "5"), nb_inscr=300),
+        sheet_row("b", 2, *second_file, nb_inscr=300),
     ]
     lookup = frame([("ORME Lise", "g "), ("PIN Luc", "éco"), ("IF Zoé", "ECO")], LOOKUP)
     results = municipal.district_results(frame(rows, SHEET_ROWS), lookup, frame([], RULES))
@@ -75,7 +76,8 @@ def test_an_unknown_way_to_count_is_refused_before_any_write(spark, out, municip
 def test_a_candidate_keeps_the_party_of_their_latest_presidential_row(
     spark, frame, out, municipal_rows
 ):
-    stations = [station(1, ("Orme", "Lise", 1), annee=2017), station(2, ("orme", "LISE", 2), tour=2)]
+    stations = [station(1, ("Orme", "Lise", 1), annee=2017)]
+    stations.append(station(2, ("orme", "LISE", 2), tour=2))
     rules = frame([("Orme", None, "C"), ("orme", None, "D")], RULES)
     results = presidential.district_results(frame(stations, STATIONS), rules)
     warehouse = Warehouse(spark, out).create()
@@ -89,7 +91,8 @@ def test_new_rows_never_adopt_stranded_children(spark, out, municipal_rows):
     stored = warehouse_tables(spark, candidats=[(1, 2, "HÊTRE", "Ada")], votes=[(2**40, 2, 1, 9)])
     warehouse = Warehouse(spark, out).open_or_copy(stored)
     load.load_results(warehouse, municipal_rows)
-    assert rows_of(constraints.violations(warehouse.tables())) == rows_of(constraints.violations(stored))
+    stranded = constraints.violations(stored).collect()
+    assert_rows(constraints.violations(warehouse.tables()), stranded)
     assert rows_of(warehouse.read(VOTES), "id") == list(zip(range(2**40, 2**40 + 4)))
 
 
@@ -115,7 +118,12 @@ def test_a_load_that_stops_at_any_table_can_be_restarted(spark, out, municipal_r
 
 @pytest.mark.parametrize(
     "job",
-    [ingest.ingest_all, ingest.ingest_municipal, ingest.ingest_source_files, ingest.load_new_candidates],
+    [
+        ingest.ingest_all,
+        ingest.ingest_municipal,
+        ingest.ingest_source_files,
+        ingest.load_new_candidates,
+    ],
 )
 def test_a_second_run_adds_nothing(spark, small_data, out, job):
     job(spark, small_data, out)

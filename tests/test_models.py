@@ -16,13 +16,15 @@ from tallyworks.ml.profiles import cluster_districts
 from tallyworks.ml.training_set import Split, training_set
 from tallyworks.plans import features, models, reports
 from tallyworks.plans.catalog import expected_sql
+from tallyworks.sources.tables import read_warehouse
 from tallyworks.sources.versions import StoredTable
 from tests.brute_force import exact_logistic, weighted_f1
+from tests.builders import data_folder
 from tests.checks import duckdb_over, rows_of
 
 KEY = ["district_code", "party_label"]
 SMALL_FOREST, SMALL_BOOSTER = RandomForest(trees=20), BoostedTrees(trees=8)
-SMALL_TRIO = standard_classifiers() | {"random_forest": SMALL_FOREST, "boosted_trees": SMALL_BOOSTER}
+SMALL_TRIO = dict(standard_classifiers(), random_forest=SMALL_FOREST, boosted_trees=SMALL_BOOSTER)
 
 
 def by_key(result: DataFrame) -> pd.DataFrame:
@@ -48,7 +50,7 @@ def always_lost_f1(n_rows: int, n_won: int) -> float:
 
 def assert_useful_verdicts(rows: pd.DataFrame) -> None:
     assert rows["win_probability"].between(0, 1).all()
-    assert rows["predicted"].tolist() == np.where(rows["win_probability"] > 0.5, "Won", "Lost").tolist()
+    assert (rows["predicted"] == np.where(rows["win_probability"] > 0.5, "Won", "Lost")).all()
     floor = always_lost_f1(len(rows), (rows["winning_party"] == "Won").sum())
     assert weighted_f1(rows["winning_party"], rows["predicted"]) > floor
 
@@ -89,7 +91,9 @@ def test_the_default_settings():
     assert standard_classifiers() == {
         "logistic_regression": Logistic(c=1.0, max_iterations=2_000, balanced=False),
         "random_forest": RandomForest(trees=400, seed=42),
-        "boosted_trees": BoostedTrees(350, rate=0.05, depth=6, row_share=0.9, column_share=0.9, seed=42),
+        "boosted_trees": BoostedTrees(
+            trees=350, rate=0.05, depth=6, row_share=0.9, column_share=0.9, seed=42
+        ),
     }
 
 
@@ -109,7 +113,8 @@ def test_temporal_validation_learns_from_the_previous_election(spark, medium_dat
     probabilities, _ = exact_logistic(features_for(medium_data, 2017, 2012, 2008, 2014), table)
     assert scored["win_probability"].to_numpy() == pytest.approx(probabilities, abs=2e-3)
     assert set(zip(scored["train_year"], scored["test_year"])) == {(2017, 2022)}
-    assert f"weighted F1 {weighted_f1(table['winning_party'], scored['predicted']):.4f}" in caplog.text
+    f1 = weighted_f1(table["winning_party"], scored["predicted"])
+    assert f"weighted F1 {f1:.4f}" in caplog.text
 
 
 def test_the_forecast_applies_the_saved_model_to_the_latest_results(spark, medium_data, table, out):
@@ -121,7 +126,8 @@ def test_the_forecast_applies_the_saved_model_to_the_latest_results(spark, mediu
 
     saved = fitting.load_model(spark, f"{out}/model")
     rescored = by_key(fitting.predict(saved, spark.createDataFrame(table), KEY))
-    assert rescored["probability"].to_numpy() == pytest.approx(exact_logistic(table, table)[0], abs=1e-3)
+    as_trained, _ = exact_logistic(table, table)
+    assert rescored["probability"].to_numpy() == pytest.approx(as_trained, abs=1e-3)
 
 
 def test_penalty_search_matches_exact_cross_validation(spark, medium_data, table, folds):
@@ -138,7 +144,8 @@ def test_penalty_search_matches_exact_cross_validation(spark, medium_data, table
 
 def test_repeated_cross_validation_matches_the_exact_fit(spark, medium_data, table, folds):
     rows = models.repeated_cross_validation(spark, medium_data).toPandas()
-    assert rows.groupby("seed")["n_predicted"].sum().to_dict() == dict.fromkeys((42, 43, 44), len(table))
+    predicted = rows.groupby("seed")["n_predicted"].sum()
+    assert predicted.to_dict() == dict.fromkeys((42, 43, 44), len(table))
     assert (rows["f1"] > 0.5).all()
     won = rows.query("seed == 42 and class_name == 'Won'").iloc[0]
     guessed = exact_out_of_fold(table, folds) == "Won"
@@ -166,8 +173,8 @@ def test_nothing_is_learned_from_held_out_rows(spark, small_data):
     tampered = split.rows.where("fold IS NULL").unionByName(flipped).unionByName(outliers)
 
     def probabilities(split: Split) -> list[float]:
-        predictions = fitting.predict_held_out(data, split, SMALL_TRIO).where("party_label != 'NEW'")
-        return [row[-1] for row in rows_of(predictions, "model", *KEY, "probability")]
+        known = fitting.predict_held_out(data, split, SMALL_TRIO).where("party_label != 'NEW'")
+        return [row[-1] for row in rows_of(known, "model", *KEY, "probability")]
 
     assert probabilities(Split(tampered, 1)) == pytest.approx(probabilities(split), abs=1e-4)
 
@@ -204,6 +211,13 @@ def test_direct_prediction_beats_the_most_frequent_winner(spark, medium_data, ta
     assert (rows["predicted_party"] == winners).mean() > winners.value_counts(normalize=True).max()
 
 
+def test_direct_prediction_copes_with_one_party_winning_everywhere(spark, small_data, tmp_path):
+    tables = dict(read_warehouse(spark, small_data))
+    tables["bords_politiques"] = tables["bords_politiques"].withColumn("label", F.lit("C"))
+    predictions = models.predict_winner_directly(spark, data_folder(tmp_path, **tables))
+    assert set(rows_of(predictions, "winner_party", "predicted_party")) == {("C", "C")}
+
+
 def test_the_full_size_models_beat_always_answering_lost(spark, medium_data, out):
     report = models.compare_models_holdout(spark, medium_data, out)
     assert_consistent_report(report)
@@ -214,7 +228,9 @@ def test_the_full_size_models_beat_always_answering_lost(spark, medium_data, out
 
 
 def test_cross_validation_scores_all_rows_with_each_model(spark, medium_data, table):
-    report = models.compare_models_cross_validated(spark, medium_data, folds=3, classifiers=SMALL_TRIO)
+    report = models.compare_models_cross_validated(
+        spark, medium_data, folds=3, classifiers=SMALL_TRIO
+    )
     assert_consistent_report(report)
     assert rows_of(report, "folds", "n_rows") == [(3, len(table))] * 3
 
@@ -229,9 +245,11 @@ def test_models_can_be_compared_straight_from_station_rows(spark, medium_data, o
 
 def test_district_clusters_are_tight_stable_and_repeatable(spark, medium_data):
     rows = by_key(models.district_profile_clusters(spark, medium_data))
-    assert rows["cluster"].equals(by_key(models.district_profile_clusters(spark, medium_data))["cluster"])
-    results = reports.party_results(spark, medium_data).where("election_year = 2022 AND election_round = 1")
-    shares = results.toPandas().pivot(index="district_code", columns="party_label", values="vote_share")
+    again = by_key(models.district_profile_clusters(spark, medium_data))
+    assert rows["cluster"].equals(again["cluster"])
+    results = reports.party_results(spark, medium_data).toPandas()
+    latest = results.query("election_year == 2022 and election_round == 1")
+    shares = latest.pivot(index="district_code", columns="party_label", values="vote_share")
     points = shares.fillna(0.0).to_numpy()
 
     def distances(clusters: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def test_unordered_numbers_have_no_gaps_even_after_empty_partitions(spark):
 
 def test_each_group_is_numbered_from_zero(frame):
     rows = [("hot", n) for n in range(900)] + [(f"g{n % 7}", n) for n in range(100)]
-    numbered = numbering.number_within(frame(rows, "key string, value int"), "n", ["key"], ["value"])
+    table = frame(rows, "key string, value int")
+    numbered = numbering.number_within(table, "n", ["key"], ["value"])
     groups = groupby(sorted(rows), key=lambda row: row[0])
     assert_rows(numbered, [(*row, n) for _, group in groups for n, row in enumerate(group)])
 
@@ -69,13 +70,14 @@ def test_a_long_list_is_refused_rather_than_cut(spark):
 
 def test_medians_are_exact_for_odd_even_single_and_crowded_groups(frame):
     chance = random.Random(2)
-    groups = {size: [chance.choice([0.5, chance.random()]) for _ in range(size)] for size in (1, 2, 7, 900)}
-    groups[10] = [float(n) for n in range(10)]
-    rows = [(key, value) for key, values in groups.items() for value in values]
-    numbered = frame([(*row, n) for n, row in enumerate(rows)], "key int, value double, id int")
+    groups = {10: [float(n) for n in range(10)]}
+    for size in (1, 2, 7, 900):
+        groups[size] = [chance.choice([0.5, chance.random()]) for _ in range(size)]
+    rows = [(size, value, n) for size in groups for n, value in enumerate(groups[size])]
+    table = frame(rows, "size int, value double, id int")
     assert_rows(
-        figures.with_group_median(numbered, ["key"], "value", "id"),
-        [(key, value, n, statistics.median(groups[key]), key) for n, (key, value) in enumerate(rows)],
+        figures.with_group_median(table, ["size"], "value", "id"),
+        [(size, value, n, statistics.median(groups[size]), size) for size, value, n in rows],
     )
 
 
@@ -84,7 +86,8 @@ def test_correlations_use_pairwise_complete_rows(spark):
     table = pd.DataFrame({"a": chance.normal(size=60), "constant": 0.1, "empty": np.nan})
     table["b.2"] = (table["a"] + chance.normal(size=60)).mask(chance.random(60) < 0.3)
     table["once"] = [1.0] + [np.nan] * 59
-    matrix = figures.correlation_matrix(spark.createDataFrame(table).replace(np.nan, None), list(table))
+    rows = spark.createDataFrame(table).replace(np.nan, None)
+    matrix = figures.correlation_matrix(rows, list(table))
     expected, filled = table.corr().replace(np.nan, None), table.notna()
     assert_rows(
         matrix,

@@ -56,7 +56,8 @@ def test_percentages_are_compared_without_rounding(frame):
 
 
 def test_the_sheet_audit_counts_a_repeated_row_once(frame):
-    twice = sheet_row("a", 2, ("M. PIN Luc", "x"), ("PIN Luc ", "1"), (None, "x"), ("", None), tour=2)
+    cells = [("M. PIN Luc", "x"), ("PIN Luc ", "1"), (None, "x"), ("", None)]
+    twice = sheet_row("a", 2, *cells, tour=2)
     rows = [twice, twice, sheet_row("a", 3, num_circ=None), sheet_row("b", 2, annee=None)]
     assert_rows(
         sheets.audit_sheets(frame(rows, SHEET_ROWS)),
@@ -64,12 +65,12 @@ def test_the_sheet_audit_counts_a_repeated_row_once(frame):
     )
 
 
-def test_a_roster_may_be_a_text_file(spark, frame, tmp_path):
-    data = data_folder(tmp_path, party_lookup=frame([("ORME Lise", "G"), ("PIN Luc ", "D")], LOOKUP))
+def test_the_roster_and_the_lookup_may_be_text_files(spark, tmp_path):
+    (tmp_path / "party_lookup.csv").write_text("full_name,party\nORME Lise,G\nPIN Luc ,D\n")
     roster = tmp_path / "roster.txt"
     roster.write_bytes("\tORME Lise\xa0\r\n\nÉRABLE Zoé\nÉRABLE Zoé \n".encode("utf-8-sig"))
     assert_rows(
-        name_jobs.audit_roster(spark, data, roster_file=str(roster)),
+        name_jobs.audit_roster(spark, str(tmp_path), roster_file=str(roster)),
         [("ÉRABLE Zoé", "missing_from_lookup", 2), ("PIN Luc ", "unused_in_lookup", 0)],
     )
 
@@ -98,7 +99,8 @@ def test_the_lowest_of_several_nearest_entries_is_suggested(frame):
 def test_clusters_match_a_comparison_of_every_pair(spark, small_data):
     roster, lookup = lists_of(small_data)
     folded = {name: without_case_or_accents(name) for name in roster | set(map(str.strip, lookup))}
-    near = [(a, b) for a, b in combinations(folded, 2) if edit_distance(folded[a], folded[b], 1) <= 1]
+    pairs = combinations(folded, 2)
+    near = [(a, b) for a, b in pairs if edit_distance(folded[a], folded[b], 1) <= 1]
     roots = lowest_reachable(near + [(name, name) for name in folded])
     members, parties = defaultdict(set), defaultdict(set)
     for name, root in roots.items():

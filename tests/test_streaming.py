@@ -45,13 +45,14 @@ def streams_over(inputs: Inputs) -> dict:
     lines, rows = inputs.table("presidential_stations"), inputs.table("municipal_stations")
     lookup, rules = inputs.table("party_lookup"), inputs.table("surname_rules")
     with_history = partial(presidential.turnout_against_history, tables=inputs.warehouse())
+    with_lists = partial(municipal.district_results, lookup=lookup, rules=rules)
     return {
         "district_totals": (presidential.district_totals, lines),
         "latest_station_reports": (presidential.latest_reports, lines),
         "district_leaders": (partial(presidential.district_leaders, rules=rules), lines),
         "reporting_progress": (presidential.reporting_progress, lines),
         "turnout_against_history": (with_history, lines),
-        "municipal_results": (partial(municipal.district_results, lookup=lookup, rules=rules), rows),
+        "municipal_results": (with_lists, rows),
     }
 
 
@@ -85,7 +86,7 @@ def test_deliveries_cover_every_row_once(frame):
 def test_an_older_line_never_replaces_a_newer_one(spark, frame, deliver, out):
     recount = station(5, code_bureau="1", inscrits=None)
     deliver(presidential.latest_reports, frame([recount, station(6, code_commune=None)], STATIONS))
-    late = [station(4, code_bureau="1", received_at=at(5)), station(9, code_bureau="1", received_at=at(1))]
+    late = [station(n, code_bureau="1", received_at=at(minute)) for n, minute in [(4, 5), (9, 1)]]
     reports = deliver(presidential.latest_reports, frame(late, STATIONS))
     assert rows_of(reports, "line_id", "inscrits") == [(5, None)]
     assert rows_of(StoredTable(spark, f"{out}/quarantine").read(), "line_id") == [(6,)]
