@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cleaning import presidential
-from tallyworks.session import run_together
 from tallyworks.sources import workbooks
 from tallyworks.sources.station_files import read_station_files
 from tallyworks.sources.storage import materialize
@@ -15,19 +14,15 @@ from tallyworks.sources.versions import save_table
 def presidential_stations(spark: SparkSession, delivery: str, reports_dir: str) -> DataFrame:
     """The station rows of the presidential files. Writes ``malformed_lines``."""
     files = read_station_files(spark, delivery)
-    stations, _ = run_together(
-        spark,
-        files.stations,
-        lambda: save_table(files.malformed_lines(), f"{reports_dir}/malformed_lines"),
-    )
-    return stations
+    save_table(files.malformed_lines(), f"{reports_dir}/malformed_lines")
+    return files.stations()
 
 
 def presidential_results(
     spark: SparkSession, delivery: str, reports_dir: str, rules: DataFrame
 ) -> DataFrame:
     """The district results of the presidential files. Also writes ``rejected_stations``."""
-    stations = materialize(presidential_stations(spark, delivery, reports_dir))
+    stations = presidential_stations(spark, delivery, reports_dir)
     save_table(presidential.rejected_stations(stations), f"{reports_dir}/rejected_stations")
     return presidential.district_results(stations, rules)
 

@@ -4,6 +4,8 @@ Presidential text files lie in ``presidential/<year>/<round>/``, and municipal w
 ``data/<year>/<round>/``.
 """
 
+import codecs
+import io
 import re
 import sys
 import uuid
@@ -13,7 +15,7 @@ from functools import partial
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import local_frame
@@ -23,7 +25,7 @@ from tallyworks.sources import storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_HIDDEN_NAME = re.compile(r"\..*|_[^=]*")
+_OVERLOOKED_NAME = re.compile(r"\..*|_[^=]*|.*:.*")
 _ROUND_DEPTH = 3
 
 
@@ -47,20 +49,33 @@ def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``content`` of the files that Spark's file sources pass over in silence.
+    """``file_path`` and ``content`` of the files that Spark's file sources do not read.
 
-    These are the empty ones, and those whose name begins with a dot or an underscore.
+    They pass over empty files and names that begin with a dot or an underscore, and cannot open
+    names that have a colon.
     """
     return _walk(spark, folder, _overlooked_contents, "file_path string, content binary")
 
 
-def path_in_delivery(spark: SparkSession, folder: str) -> Column:
-    """The path, relative to ``folder``, of the file from which a file source read a row."""
-    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, folder))
+def first_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The first ``line`` of each UTF-8 ``file_path`` under ``folder``. No more is read."""
+    spark = files.sparkSession
+    spread = files.select("file_path").repartition(spark.sparkContext.defaultParallelism)
+    read = partial(_read_first_lines, storage.qualified(spark, folder))
+    return spread.mapInArrow(read, "file_path string, line string")
+
+
+def with_delivery_path(source: DataFrame, folder: str, column: str) -> DataFrame:
+    """A file source's ``file_path``, relative to ``folder``, and one of its columns.
+
+    Files are left out here exactly if :func:`overlooked_files` has them.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(source.sparkSession, folder))
     encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     # A plus sign in a path stands for itself, but url_decode would make it a space.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root) + 2))
+    openable = source.where("NOT contains(_metadata.file_name, ':')")
+    return openable.select(F.substr(decoded, F.lit(len(root) + 2)).alias("file_path"), column)
 
 
 def _staging_folder(root: str) -> str:
@@ -87,6 +102,19 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"n": pa.array([batch.num_rows], pa.int32())})
 
 
+def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = _open_folder(root)
+
+    def first_line(name: str) -> bytes:
+        with io.BufferedReader(filesystem.open_input_file(f"{base}/{name}")) as stream:
+            line = stream.readline().removeprefix(codecs.BOM_UTF8)
+        return line.removesuffix(b"\n").removesuffix(b"\r")
+
+    for batch in batches:
+        lines = pa.array(map(first_line, batch["file_path"].to_pylist()), pa.binary())
+        yield batch.append_column("line", lines.view(pa.string()))
+
+
 def _walk(spark: SparkSession, folder: str, describe: Callable, schema: str) -> DataFrame:
     """List a delivery in tasks, split by round folder, and ``describe`` each folder's files."""
     root = storage.qualified(spark, folder)
@@ -117,6 +145,6 @@ def _overlooked_contents(
     filesystem: fs.FileSystem, files: Mapping[str, fs.FileInfo]
 ) -> Iterator[pa.RecordBatch]:
     for name, entry in files.items():
-        if entry.size == 0 or _HIDDEN_NAME.fullmatch(entry.base_name):
+        if entry.size == 0 or _OVERLOOKED_NAME.fullmatch(entry.base_name):
             with filesystem.open_input_stream(entry.path, compression=None) as stream:
                 yield pa.record_batch({"file_path": [name], "content": [stream.read()]})

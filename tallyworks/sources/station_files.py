@@ -5,17 +5,22 @@ order and slot count, so they are read as splittable text, and every line is joi
 of its own file. One plan serves any number of layouts.
 """
 
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import decimal_comma, whole_number
 from tallyworks.operators.frames import distinct_values
-from tallyworks.operators.joins import first_per_key
 from tallyworks.operators.slots import slot_column
 from tallyworks.sources import storage
-from tallyworks.sources.delivery import overlooked_files, path_in_delivery
+from tallyworks.sources.delivery import (
+    first_lines,
+    list_delivery,
+    overlooked_files,
+    with_delivery_path,
+)
 
 FILE_PATTERN = r"^presidential/([0-9]{4})/([0-9])/[^/]*\.csv\z"
 
@@ -50,58 +55,24 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 @dataclass(frozen=True)
 class StationFiles:
-    """The split lines of a delivery's station files, and each file's header."""
+    """The ``header`` of each of a delivery's station files, and the parsed lines below them."""
 
-    lines: DataFrame
     headers: DataFrame
+    lines: DataFrame
 
     def stations(self) -> DataFrame:
         """The well-formed lines as typed, slot-wide rows, with year and round from the path."""
-        columns = [(name, name, header) for name, header in STATION_HEADERS.items()] + [
-            (slot_column(field, slot), field, slot_column(header, slot))
-            for slot in self._slots()
-            for field, header in SLOT_HEADERS.items()
-        ]
-        positions = F.transform(
-            F.lit([header for _, _, header in columns]),
-            lambda header: F.array_position("header", header).cast("int") - 1,
-        )
-        values = []
-        for index, (name, role, _) in enumerate(columns):
-            text = F.expr(f"nullif(get(fields, positions[{index}]), '')")
-            values.append((_PARSERS[role](text) if role in _PARSERS else text).alias(name))
-        return (
-            self._body(self.headers.withColumn("positions", positions))
-            .where("well_formed")
-            .select(
-                "file_path",
-                F.regexp_extract("file_path", FILE_PATTERN, 1).cast("int").alias("annee"),
-                F.regexp_extract("file_path", FILE_PATTERN, 2).cast("int").alias("tour"),
-                *values,
-            )
-        )
+        return self.lines.where("reason IS NULL").drop("malformed_line", "reason")
 
     def malformed_lines(self) -> DataFrame:
         """``file_path``, ``line`` and ``reason`` of the lines that do not fit their header."""
-        return (
-            self._body(self.headers)
-            .where("NOT well_formed")
-            .selectExpr(
-                "file_path",
-                "coalesce(quoted_line, array_join(fields, ';')) AS line",
-                "format_string('%d fields, but %d headers', size(fields), n_headers) AS reason",
-            )
-        )
+        malformed = self.lines.where("reason IS NOT NULL")
+        return malformed.selectExpr("file_path", "malformed_line AS line", "reason")
 
     def sizes(self) -> DataFrame:
-        """``n_rows``, ``n_rejected`` and ``n_candidates`` of every file that has a header."""
-        counts = (
-            self._body(self.headers)
-            .groupBy("file_path")
-            .agg(
-                F.expr("count_if(well_formed) AS n_rows"),
-                F.expr("count_if(NOT well_formed) AS n_rejected"),
-            )
+        """``n_rows``, ``n_rejected`` and ``n_candidates`` of every file."""
+        counts = self.lines.groupBy("file_path").agg(
+            F.expr("count_if(reason IS NULL) AS n_rows"), F.count("reason").alias("n_rejected")
         )
         surname_headers = F.filter("header", lambda header: header.rlike(r"^Nom[0-9]*\z"))
         return (
@@ -110,60 +81,106 @@ class StationFiles:
             .fillna(0)
         )
 
-    def _body(self, headers: DataFrame) -> DataFrame:
-        return (
-            self.lines.where("NOT is_empty")
-            .join(headers.withColumn("n_headers", F.size("header")), "file_path")
-            .where("line_key != header_key")
-            .withColumn("well_formed", F.expr("size(fields) = n_headers"))
-        )
 
-    def _slots(self) -> list[int]:
-        suffix = F.regexp_extract("name", r"^(?:Nom|Prenom|Voix)([1-9][0-9]?)\z", 1)
-        slots = self.headers.select(F.explode("header").alias("name")).select(
-            F.nullif(suffix, F.lit("")).cast("int").alias("slot")
+def read_station_files(spark: SparkSession, folder: str) -> StationFiles:
+    """Parse ``presidential/<year>/<round>/*.csv`` under ``folder``, in one pass over the text."""
+    wanted, line = F.col("file_path").rlike(FILE_PATTERN), F.col("line")
+    headers = storage.materialize(
+        first_lines(list_delivery(spark, folder).where(wanted), folder).select(
+            "file_path",
+            F.md5(line).alias("layout"),
+            line.alias("header_line"),
+            _split_fields(line).alias("header"),
         )
-        return sorted({1, *distinct_values(slots, "slot")})
+    )
+    slots = _slots_in(headers)
+    # Files share a few layouts, so going through them keeps what is joined per file narrow.
+    lines = (
+        _raw_lines(spark, folder)
+        .where(line != "")
+        .join(headers.select("file_path", "layout"), "file_path")
+        .join(_layouts(headers, slots), "layout")
+    )
+    return StationFiles(headers, _below_headers(storage.materialize(_parse(lines, slots))))
 
 
-def read_station_files(spark: SparkSession, folder: str) -> StationFiles:
-    """Read ``presidential/<year>/<round>/*.csv`` under ``folder``. The text is scanned once."""
-    line = F.col("line")
-    lines = storage.materialize(
-        _raw_lines(spark, folder).select(
-            "file_path",
-            "in_first_block",
-            F.monotonically_increasing_id().alias("line_key"),
-            (line == "").alias("is_empty"),
-            _split_fields(line).alias("fields"),
-            # Any other line can be put together again from its fields.
-            F.when(line.contains('"'), line).alias("quoted_line"),
+def _slots_in(headers: DataFrame) -> list[int]:
+    suffix = F.regexp_extract("name", r"^(?:Nom|Prenom|Voix)([1-9][0-9]?)\z", 1)
+    names = headers.select(F.explode("header").alias("name"))
+    return sorted({1, *distinct_values(names.select(suffix.try_cast("int").alias("slot")), "slot")})
+
+
+def _layouts(headers: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """Where each distinct header has every station and slot column; -1 where it has none."""
+
+    def positions(columns: Mapping[str, str], slot: int = 1) -> str:
+        found = (
+            f"int(array_position(header, '{slot_column(header, slot)}')) - 1 AS {name}"
+            for name, header in columns.items()
+        )
+        return f"struct({', '.join(found)})"
+
+    per_slot = ", ".join(positions(SLOT_HEADERS, slot) for slot in slots)
+    return (
+        headers.drop("file_path")
+        .distinct()
+        .selectExpr(
+            "layout",
+            "header_line",
+            "size(header) AS n_headers",
+            f"{positions(STATION_HEADERS)} AS station_positions",
+            f"array({per_slot}) AS slot_positions",
         )
     )
-    first_lines = first_per_key(
-        lines.where("in_first_block").select("file_path", "line_key", "fields"),
-        ["file_path"],
-        ["line_key"],
+
+
+def _parse(lines: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """Type the fields of lines that have their layout, and say why a line is malformed."""
+
+    def typed(positions: Column, names: Iterable[str]) -> Iterator[Column]:
+        for name in names:
+            parse = _PARSERS.get(name, lambda text: F.when(text != "", text))
+            yield parse(F.get("fields", positions[name])).alias(name)
+
+    malformed = "IF(size(fields) != n_headers, {}, NULL)"
+    mismatch = "format_string('%d fields, but %d headers', size(fields), n_headers)"
+    # One loop over the slots runs several times faster than generated code for each of them.
+    nested = lines.withColumn("fields", _split_fields(F.col("line"))).select(
+        "file_path",
+        F.regexp_extract("file_path", FILE_PATTERN, 1).cast("int").alias("annee"),
+        F.regexp_extract("file_path", FILE_PATTERN, 2).cast("int").alias("tour"),
+        *typed(F.col("station_positions"), STATION_HEADERS),
+        F.transform("slot_positions", lambda at: F.struct(*typed(at, SLOT_HEADERS))).alias("slots"),
+        F.expr("line = header_line AS is_header"),
+        F.expr(malformed.format("line")).alias("malformed_line"),
+        F.expr(malformed.format(mismatch)).alias("reason"),
+    )
+    wide = (
+        f"slots[{index}].{field} AS {slot_column(field, slot)}"
+        for index, slot in enumerate(slots)
+        for field in SLOT_HEADERS
     )
-    headers = first_lines.selectExpr("file_path", "line_key AS header_key", "fields AS header")
-    return StationFiles(lines, storage.materialize(headers))
+    return nested.selectExpr("*", *wide).drop("slots")
+
+
+def _below_headers(lines: DataFrame) -> DataFrame:
+    """Drop each file's header. A later line that merely equals it is a line like any other."""
+    copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("file_path"))
+    repeats = lines.where("is_header").withColumn("copy_no", copy_no).where("copy_no > 1")
+    return lines.where("NOT is_header").union(repeats.drop("copy_no")).drop("is_header")
 
 
 def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` without its ending or byte order mark, in file order within each task."""
+    """``file_path`` and each ``line``, without its ending or a byte order mark."""
     text = F.regexp_replace(F.col("content").cast("string"), "^\N{BYTE ORDER MARK}", "")
-    lines = overlooked_files(spark, folder).select(
-        "file_path",
-        F.lit(True).alias("in_first_block"),
-        F.explode(F.split(text, "\n")).alias("line"),
-    )
+    overlooked = overlooked_files(spark, folder)
+    lines = overlooked.select("file_path", F.explode(F.split(text, "\n")).alias("line"))
     if storage.exists(spark, f"{folder}/presidential"):
         reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
         found = reader.text(f"{folder}/presidential")
-        in_first_block = F.col("_metadata.file_block_start") == 0
-        lines = lines.union(found.select(path_in_delivery(spark, folder), in_first_block, "value"))
+        lines = lines.union(with_delivery_path(found, folder, "value"))
     unended = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.where(F.col("file_path").rlike(FILE_PATTERN)).withColumn("line", unended)
+    return lines.withColumn("line", unended)
 
 
 def _split_fields(line: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyworks.functions.numbers import whole_number
 from tallyworks.operators.frames import quoted
 from tallyworks.sources import storage, xlsx
-from tallyworks.sources.delivery import overlooked_files, path_in_delivery
+from tallyworks.sources.delivery import overlooked_files, with_delivery_path
 
 YEARS = (2014, 2020)
 ROUNDS = (1, 2)
@@ -62,7 +62,7 @@ def read_workbook_files(
     files = overlooked_files(spark, folder)
     if present:
         found = spark.read.load(present, "binaryFile", **_FILE_OPTIONS)
-        files = _located(found, folder).union(files)
+        files = with_delivery_path(found, folder, "content").union(files)
     return files.where(is_workbook_path(years, rounds))
 
 
@@ -71,16 +71,12 @@ def watch_workbook_files(
 ) -> DataFrame:
     """:func:`read_workbook_files` as a stream that takes each path once.
 
-    A file stream cannot see empty or hidden files; ``delivery.overlooked_files`` lists them.
+    The stream lacks the empty and oddly named files that ``overlooked_files`` lists.
     """
     storage.make_folder(spark, folder)
     options = _FILE_OPTIONS | storage.WATCH_OPTIONS
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return _located(files, folder).where(is_workbook_path(years, rounds))
-
-
-def _located(files: DataFrame, folder: str) -> DataFrame:
-    return files.select(path_in_delivery(files.sparkSession, folder).alias("file_path"), "content")
+    return with_delivery_path(files, folder, "content").where(is_workbook_path(years, rounds))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ SHEET_ROWS = pa.schema(
 
 ROWS_PER_BATCH = 2_000
 
-# What a cut-off, encrypted or otherwise damaged file makes the zip and XML readers raise.
+_BINARY_FORMAT_SIGNATURE = b"\xd0\xcf\x11\xe0"
+
+# What a cut-off or otherwise damaged file makes the zip and XML readers raise.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -61,6 +63,8 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _sheet_rows(path: str, content: bytes) -> Iterator[dict]:
     """Each filled row below the headers, and then row 1, which even an empty sheet gets."""
+    if content.startswith(_BINARY_FORMAT_SIGNATURE):
+        raise ValueError("A binary or encrypted workbook; save it as a plain .xlsx file")
     headers: list[str | None] = []
     for row_no, values in _first_sheet(zipfile.ZipFile(io.BytesIO(content))):
         cells = [values.get(col_no + 1) for col_no in range(max(values, default=0))]

@@ -64,8 +64,8 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 class UpsertTable:
     """One row per key: the highest in ``order_by``, and of those the latest written.
 
-    A batch writes only its own rows, and reading picks each key's winner. So the cost of a batch
-    does not grow with the table, apart from a periodic merge.
+    A batch writes only its own rows, and reading picks each key's winner. So what a batch
+    writes does not grow with the table, apart from a periodic merge.
     """
 
     def __init__(

@@ -111,24 +111,29 @@ def load_results(
     turnout = district_turnout(rows, district_counts)
     spark, loader = warehouse.spark, Loader(warehouse)
 
-    def add_people() -> DataFrame:
+    def add_people() -> None:
         loader.add_parties(rows)
         loader.add_candidates(rows)
-        stored = keys.candidates_by_key(warehouse.tables([CANDIDATES]))
-        rejected = join_lookup(rows, stored, NAME_KEY, "left_anti").select(
-            "election_type", "annee", "tour", "district_code", "file_path", "nom", "prenom", "voix"
-        )
-        return save_table(rejected, f"{warehouse.location}/rejected_votes")
 
     def add_contests() -> None:
         run_together(spark, lambda: loader.add_elections(rows), lambda: loader.add_districts(rows))
         loader.add_turnout(turnout)
 
-    rejected, _ = run_together(spark, add_people, add_contests)
-    loader.add_votes(rows)
+    run_together(spark, add_people, add_contests)
+    _, rejected = run_together(
+        spark, lambda: loader.add_votes(rows), lambda: _set_rejects_aside(warehouse, rows)
+    )
     return LoadReport(loader.last_ids, rejected)
 
 
+def _set_rejects_aside(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    stored = keys.candidates_by_key(warehouse.tables([CANDIDATES]))
+    rejected = join_lookup(rows, stored, NAME_KEY, "left_anti").select(
+        "election_type", "annee", "tour", "district_code", "file_path", "nom", "prenom", "voix"
+    )
+    return save_table(rejected, f"{warehouse.location}/rejected_votes")
+
+
 def district_turnout(rows: DataFrame, district_counts: DistrictCounts) -> DataFrame:
     """One set of counts per election round and district of the staged rows."""
     counts = rows.select(*TURNOUT_KEY, "file_path", *TURNOUT_COUNTS)

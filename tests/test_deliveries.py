@@ -111,7 +111,7 @@ def test_each_station_file_is_read_by_its_own_header(spark, small_data, tmp_path
         "presidential/2002/2/_b.csv": (
             "Voix16;Nom16;Code du b.vote\n-4;PIN;07\r\nVoix16;Nom16;Code du b.vote\n"
         ).encode("utf-8-sig"),
-        "presidential/2022/1/header-only.csv": b"Nom;Nom2\n",
+        "presidential/2022/1/header 20:15.csv": b"Nom;Nom2\n",
         "presidential/2022/1/empty.csv": b"",
         "presidential/2022/1/old/c.csv": b"Nom\nIGNORED\n",
         "presidential/2022/1/d.CSV": b"Nom\nIGNORED\n",
@@ -179,12 +179,13 @@ def test_only_readable_workbooks_in_the_wanted_folders_count(spark, small_data,
     split = workbook(
         [*keys, "NB_BLANC", "NB_NUL", "PIN Luc"], [2020, 2, 3, 1, 2, 8], [2020, 2.5, 3]
     )
-    # Made-up files, three of them deliberately damaged.
+    # Made-up files, four of them deliberately unreadable.
     files = {
         "data/2008/1/_kind=joint.xlsx": joint,
         "data/2008/1/.split.xls": split,
         "data/2008/1/cut-off.xlsx": joint[:200],
         "data/2008/1/empty.xlsx": b"",
+        "data/2008/1/binary [20:15].xls": b"\xd0\xcf\x11\xe0",
         "data/2008/1/unclosed.xlsx": workbook_from_xml('<row r="2"><c><v>1</v></c></row><row>'),
         "data/2008/1/year=2001/nested.xlsx": joint,
         "data/2008/1/upper.XLSX": joint,
@@ -198,7 +199,7 @@ def test_only_readable_workbooks_in_the_wanted_folders_count(spark, small_data,
         [(2014, "PIN Luc", 4, 12), (2014, "IF Zoé", 4, 0), (2020, "PIN Luc", 3, 8)],
     )
     reported = StoredTable(spark, f"{out}/unreadable_workbooks").read()
-    assert_rows(reported.select("file_path"), zip(list(files)[2:5]))
+    assert_rows(reported.select("file_path"), zip(list(files)[2:6]))
 
 
 @pytest.mark.parametrize(

@@ -178,8 +178,8 @@ def test_each_landed_workbook_is_cleaned_once(spark, frame, tmp_path, out):
         return rows_of(live.read(), "file_path", "nb_voix")
 
     content = workbook(["ANNEE", "TOUR", "NUM_CIRC", "PIN Luc"], [2020, 1, 1, 7])
-    first, copy = "data/2020/1/a.xlsx", "data/2020/2/a (copy).xlsx"
-    assert results_after({"notes.txt": b"nothing yet"}) == []
+    first, copy = "data/2020/1/a.xlsx", "data/2020/2/a [copy].xlsx"
+    assert results_after({"notes.txt": b"nothing yet", "data/2020/1/20:15.xlsx": b"?"}) == []
     # The second file is deliberately cut off.
     assert results_after({first: content, "data/2020/1/cut.xlsx": content[:99]}) == [(first, 7)]
     assert results_after({first: content, copy: content}) == [(first, 7), (copy, 7)]
