@@ -1,5 +1,6 @@
 """The starting points that several jobs share. Nothing here writes a job's output."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tallyworks.sources.tables import read_table, read_warehouse
 from tallyworks.warehouse import views
 from tallyworks.warehouse.schema import PARENTS_FIRST, Tables
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DEPARTMENT = "Paris"
 
 
@@ -34,6 +37,8 @@ class Inputs:
     def delivery(self, delivery_dir: str | None = None) -> str:
         """A folder of raw files: the given one, or else the ``source_files`` table laid out."""
         if delivery_dir:
+            if not storage.exists(self.spark, delivery_dir):
+                log.warning("There is no folder %s, so the delivery is empty", delivery_dir)
             return storage.qualified(self.spark, delivery_dir)
         folder = f"{storage.scratch_folder(self.spark)}/delivery"
         return unpack_delivery(self.table("source_files"), folder)

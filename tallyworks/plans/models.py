@@ -151,7 +151,9 @@ def predict_winner_directly(spark: SparkSession, data_dir: str, folds: int = FOL
     key, target = "district_code", "winner_party"
     columns = districts.drop(key, target).columns
     data = training_set(districts, target, [key], columns, allow_single_class=True)
-    return fitting.predict_held_out(data, data.deal(folds), {"multinomial": Logistic()}).select(
+    # There are far fewer districts than feature rows, and more columns, so the penalty is heavier.
+    classifier = {"multinomial": Logistic(c=0.1)}
+    return fitting.predict_held_out(data, data.deal(folds), classifier).select(
         key,
         data.class_name("label").alias(target),
         "fold",

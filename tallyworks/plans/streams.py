@@ -99,7 +99,7 @@ def stream_workbook_arrivals(
 ) -> DataFrame:
     """Watch a folder in which the delivered files land, and clean each workbook once.
 
-    Damaged workbooks are listed in ``unreadable``, and empty or hidden ones in ``skipped``.
+    Damaged workbooks are listed in ``unreadable``, and those that no stream sees in ``skipped``.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     landing = f"{folder}/landing"
@@ -109,6 +109,6 @@ def stream_workbook_arrivals(
     for delivery in in_order_of_arrival(inputs.table("source_files")):
         unpack_delivery(delivery, landing)
         live.catch_up()
-    unseen = overlooked_files(spark, landing).where(workbooks.is_workbook_path())
+    unseen = overlooked_files(spark, landing, workbooks.file_pattern())
     save_table(unseen.selectExpr("file_path", "length(content) AS n_bytes"), f"{folder}/skipped")
     return live.read()

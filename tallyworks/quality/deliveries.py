@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.frames import union_all
 from tallyworks.session import run_together
 from tallyworks.sources import station_files, workbooks
-from tallyworks.sources.delivery import list_delivery
+from tallyworks.sources.delivery import list_delivery, path_matches
 from tallyworks.sources.storage import materialize
 
 
@@ -19,8 +19,8 @@ def manifest(spark: SparkSession, delivery: str) -> DataFrame:
         lambda: materialize(workbooks.workbook_sizes(sheet_rows)),
     )
     status = (
-        F.when(F.col("file_path").rlike(station_files.FILE_PATTERN), "results_csv")
-        .when(~workbooks.is_workbook_path(), "ignored")
+        F.when(path_matches(station_files.FILE_PATTERN), "results_csv")
+        .when(~path_matches(workbooks.file_pattern()), "ignored")
         .when(F.col("n_rows").isNull(), "unreadable")
         .otherwise("workbook")
     )

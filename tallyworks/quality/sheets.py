@@ -44,8 +44,9 @@ def _name_figures(stations: DataFrame) -> DataFrame:
         .distinct()
         .select("file_path", F.sort_array(F.transform("headers", candidate_name)).alias("names"))
     )
+    # A plain explode implies a filter, which would have the names cleaned for every row as well.
     return (
-        layouts.selectExpr("file_path", "names", "posexplode(names) AS (position, name)")
+        layouts.selectExpr("file_path", "names", "posexplode_outer(names) AS (position, name)")
         .where("name IS NOT NULL")
         .groupBy("file_path", "name")
         .agg(F.expr("any(name = get(names, position - 1)) AS collides"))

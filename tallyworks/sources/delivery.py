@@ -15,7 +15,7 @@ from functools import partial
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import local_frame
@@ -43,39 +43,47 @@ def unpack_delivery(files: DataFrame, folder: str) -> str:
     return root
 
 
-def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``n_bytes`` of every file under ``folder``."""
-    return _walk(spark, folder, _sizes, "file_path string, n_bytes bigint")
+def path_matches(pattern: str) -> Column:
+    """Whether the whole of ``file_path`` matches a regular expression."""
+    return F.col("file_path").rlike(rf"^{pattern}\z")
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``content`` of the files that Spark's file sources do not read.
+def list_delivery(spark: SparkSession, folder: str, pattern: str = "(?s).*") -> DataFrame:
+    """``file_path`` and ``n_bytes`` of the files under ``folder`` whose path matches."""
+    return _walk(spark, folder, pattern, _sizes, "file_path string, n_bytes bigint")
 
-    They pass over empty files and names that begin with a dot or an underscore, and cannot open
-    names that have a colon.
-    """
-    return _walk(spark, folder, _overlooked_contents, "file_path string, content binary")
 
-
-def first_lines(files: DataFrame, folder: str) -> DataFrame:
-    """The first ``line`` of each UTF-8 ``file_path`` under ``folder``. No more is read."""
-    spark = files.sparkSession
-    spread = files.select("file_path").repartition(spark.sparkContext.defaultParallelism)
+def first_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``file_path`` and first ``line`` of the matching UTF-8 files. No more of them is read."""
+    files = list_delivery(spark, folder, pattern).select("file_path")
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
     read = partial(_read_first_lines, storage.qualified(spark, folder))
     return spread.mapInArrow(read, "file_path string, line string")
 
 
-def with_delivery_path(source: DataFrame, folder: str, column: str) -> DataFrame:
-    """A file source's ``file_path``, relative to ``folder``, and one of its columns.
+def from_file_source(source: DataFrame, folder: str, pattern: str, column: str) -> DataFrame:
+    """``file_path`` and one column of what a Spark file source reads from the matching files.
 
-    Files are left out here exactly if :func:`overlooked_files` has them.
+    Together with :func:`overlooked_files`, this covers each of those files exactly once.
     """
     root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(source.sparkSession, folder))
     encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     # A plus sign in a path stands for itself, but url_decode would make it a space.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    openable = source.where("NOT contains(_metadata.file_name, ':')")
-    return openable.select(F.substr(decoded, F.lit(len(root) + 2)).alias("file_path"), column)
+    return (
+        source.where("NOT contains(_metadata.file_name, ':')")
+        .select(F.substr(decoded, F.lit(len(root) + 2)).alias("file_path"), column)
+        .where(path_matches(pattern))
+    )
+
+
+def overlooked_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``file_path`` and ``content`` of the matching files that Spark's file sources do not read.
+
+    They pass over empty files and names that begin with a dot or an underscore, and cannot open
+    names that have a colon.
+    """
+    return _walk(spark, folder, pattern, _overlooked_contents, "file_path string, content binary")
 
 
 def _staging_folder(root: str) -> str:
@@ -115,8 +123,10 @@ def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.append_column("line", lines.view(pa.string()))
 
 
-def _walk(spark: SparkSession, folder: str, describe: Callable, schema: str) -> DataFrame:
-    """List a delivery in tasks, split by round folder, and ``describe`` each folder's files."""
+def _walk(
+    spark: SparkSession, folder: str, pattern: str, describe: Callable, schema: str
+) -> DataFrame:
+    """List a delivery in tasks, split by round folder, and ``describe`` the matching files."""
     root = storage.qualified(spark, folder)
     folders = [
         (path.removeprefix(root), depth == _ROUND_DEPTH)
@@ -130,7 +140,8 @@ def _walk(spark: SparkSession, folder: str, describe: Callable, schema: str) ->
             selector = fs.FileSelector(base + request["folder"], recursive=request["recursive"])
             entries = filesystem.get_file_info(selector)
             files = {entry.path[len(base) + 1 :]: entry for entry in entries if entry.is_file}
-            yield from describe(filesystem, files)
+            wanted = {name: files[name] for name in files if re.fullmatch(pattern, name)}
+            yield from describe(filesystem, wanted)
 
     return local_frame(spark, folders, "folder string, recursive boolean").mapInArrow(visit, schema)
 

@@ -15,14 +15,9 @@ from tallyworks.functions.numbers import decimal_comma, whole_number
 from tallyworks.operators.frames import distinct_values
 from tallyworks.operators.slots import slot_column
 from tallyworks.sources import storage
-from tallyworks.sources.delivery import (
-    first_lines,
-    list_delivery,
-    overlooked_files,
-    with_delivery_path,
-)
+from tallyworks.sources.delivery import first_lines, from_file_source, overlooked_files
 
-FILE_PATTERN = r"^presidential/([0-9]{4})/([0-9])/[^/]*\.csv\z"
+FILE_PATTERN = r"presidential/([0-9]{4})/([0-9])/[^/]*\.csv"
 
 # The header under which each column is published; slot headers end in the slot's suffix.
 STATION_HEADERS = {
@@ -84,9 +79,9 @@ class StationFiles:
 
 def read_station_files(spark: SparkSession, folder: str) -> StationFiles:
     """Parse ``presidential/<year>/<round>/*.csv`` under ``folder``, in one pass over the text."""
-    wanted, line = F.col("file_path").rlike(FILE_PATTERN), F.col("line")
+    line = F.col("line")
     headers = storage.materialize(
-        first_lines(list_delivery(spark, folder).where(wanted), folder).select(
+        first_lines(spark, folder, FILE_PATTERN).select(
             "file_path",
             F.md5(line).alias("layout"),
             line.alias("header_line"),
@@ -173,12 +168,12 @@ def _below_headers(lines: DataFrame) -> DataFrame:
 def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and each ``line``, without its ending or a byte order mark."""
     text = F.regexp_replace(F.col("content").cast("string"), "^\N{BYTE ORDER MARK}", "")
-    overlooked = overlooked_files(spark, folder)
+    overlooked = overlooked_files(spark, folder, FILE_PATTERN)
     lines = overlooked.select("file_path", F.explode(F.split(text, "\n")).alias("line"))
     if storage.exists(spark, f"{folder}/presidential"):
         reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
         found = reader.text(f"{folder}/presidential")
-        lines = lines.union(with_delivery_path(found, folder, "value"))
+        lines = lines.union(from_file_source(found, folder, FILE_PATTERN, "value"))
     unended = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
     return lines.withColumn("line", unended)
 

@@ -7,14 +7,14 @@ after that is native Spark, and the plan does not widen with the number of candi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyworks.functions.numbers import whole_number
 from tallyworks.operators.frames import quoted
 from tallyworks.sources import storage, xlsx
-from tallyworks.sources.delivery import overlooked_files, with_delivery_path
+from tallyworks.sources.delivery import from_file_source, overlooked_files
 
 YEARS = (2014, 2020)
 ROUNDS = (1, 2)
@@ -47,10 +47,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{xls,xlsx}"}
 
 
-def is_workbook_path(years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS) -> Column:
-    """Whether ``file_path`` is a workbook lying directly in one of the wanted folders."""
+def file_pattern(years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS) -> str:
+    """Matches the path of a workbook that lies directly in one of the wanted folders."""
     folders = "|".join(f"{year}/{tour}" for year in years for tour in rounds)
-    return F.col("file_path").rlike(rf"^data/({folders})/[^/]*\.xlsx?\z")
+    return rf"data/({folders})/[^/]*\.xlsx?"
 
 
 def read_workbook_files(
@@ -59,11 +59,12 @@ def read_workbook_files(
     """``file_path`` and ``content`` of a delivery's workbooks. Missing folders are skipped."""
     wanted = (f"{folder}/data/{year}/{tour}" for year in years for tour in rounds)
     present = [path for path in wanted if storage.exists(spark, path)]
-    files = overlooked_files(spark, folder)
+    pattern = file_pattern(years, rounds)
+    files = overlooked_files(spark, folder, pattern)
     if present:
         found = spark.read.load(present, "binaryFile", **_FILE_OPTIONS)
-        files = with_delivery_path(found, folder, "content").union(files)
-    return files.where(is_workbook_path(years, rounds))
+        files = from_file_source(found, folder, pattern, "content").union(files)
+    return files
 
 
 def watch_workbook_files(
@@ -76,7 +77,7 @@ def watch_workbook_files(
     storage.make_folder(spark, folder)
     options = _FILE_OPTIONS | storage.WATCH_OPTIONS
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return with_delivery_path(files, folder, "content").where(is_workbook_path(years, rounds))
+    return from_file_source(files, folder, file_pattern(years, rounds), "content")
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

@@ -1,22 +1,44 @@
 """Feeds of arriving rows, and replaying a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyworks.cleaning.presidential import ROUND, STATION
+from tallyworks.operators.slots import slot_columns
 from tallyworks.sources import storage
+from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.versions import StoredTable
 from tallyworks.streaming.sinks import LiveTable, append_batch
 
 DELIVERIES = 3
 MAX_BYTES_PER_BATCH = 256 << 30
 
+# The columns of the two station feeds that the streams use.
+SLOTS = range(1, 13)
+PRESIDENTIAL_COLUMNS = {
+    "line_id": "bigint",
+    **dict.fromkeys(ROUND, "int"),
+    **dict.fromkeys(STATION, "string"),
+    **dict.fromkeys(("code_circonscription", *STATION_COUNTS), "bigint"),
+    **dict.fromkeys(slot_columns(("nom", "prenom"), SLOTS), "string"),
+    **dict.fromkeys(slot_columns(("voix",), SLOTS), "bigint"),
+    **dict.fromkeys(("counted_at", "received_at"), "timestamp"),
+}
+MUNICIPAL_COLUMNS = {
+    "file_path": "string",
+    **dict.fromkeys(("row_no", *ROUND), "int"),
+    "num_circ": "bigint",
+    "candidate_cells": "array<struct<header: string, cell: string>>",
+    "received_at": "timestamp",
+}
 
-def open_feed(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream with a declared schema."""
+
+def open_feed(spark: SparkSession, landing: str, columns: Mapping[str, str]) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream of the declared columns and types."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
     storage.make_folder(spark, landing)
     return (
         spark.readStream.schema(schema)
@@ -49,7 +71,7 @@ def replay(
     """
     spark = rows.sparkSession
     landing = StoredTable(spark, f"{folder}/landing")
-    live = stream_job(open_feed(spark, landing.path, rows.schema), folder)
+    live = stream_job(open_feed(spark, landing.path, dict(rows.dtypes)), folder)
     for number, delivery in enumerate(in_order_of_arrival(rows, deliveries)):
         append_batch(landing, delivery, number)
         live.catch_up()

@@ -65,7 +65,8 @@ def unmapped_candidates(rows: DataFrame, folder: str, lookup: DataFrame) -> Live
         )
         work_list.upsert(merged.where("name != ''"), batch_id)
 
-    return LiveTable(for_each_batch(rows, absorb), folder, work_list.read)
+    cells = rows.select("file_path", "received_at", "candidate_cells")
+    return LiveTable(for_each_batch(cells, absorb), folder, work_list.read)
 
 
 def _unmapped_sightings(rows: DataFrame, lookup: DataFrame) -> DataFrame:

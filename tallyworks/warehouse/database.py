@@ -1,20 +1,22 @@
 """The warehouse in a relational database, over JDBC."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructField
 
-from tallyworks.errors import TallyError
+from tallyworks.errors import IntegrityError, TallyError
 from tallyworks.operators.frames import require_rows
 from tallyworks.session import map_together
-from tallyworks.sources.storage import materialize
+from tallyworks.sources.storage import materialize, output_folder
+from tallyworks.sources.versions import save_table
 from tallyworks.warehouse.schema import GENERATIONS, SCHEMAS, Tables
+from tallyworks.warehouse.store import Store
 
 # Column names are quoted so that they keep their case in every database.
 VOTE_QUERY = """
@@ -31,48 +33,55 @@ JOIN candidats person ON fact."id_candidat" = person."id"
 JOIN bords_politiques party ON person."id_bord_politique" = party."id"
 """
 
+FILL_ATTEMPTS = 3
+
 # Derby reports that it has dropped a database by raising this SQL state.
 _DERBY_DROPPED = "08006"
 
 
 @dataclass(frozen=True)
-class Database:
-    """How to reach a database. ``properties`` go to JDBC as they are: user, password and so on."""
+class Database(Store):
+    """A database that holds the warehouse, or is to get a copy of it.
+
+    ``properties`` go to JDBC as they are: user, password and so on. Rows that a load rejects are
+    written under ``reports_dir``.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    reports_dir: str | None = None
     text_type: str = "TEXT"
     max_connections: int = 8
     batch_size: int = 10_000
 
-    def create_tables(self) -> None:
-        """Create the six tables, without keys yet: an index is built faster after a bulk load."""
-        self._execute(
-            f"CREATE TABLE {name} ({', '.join(map(self._column_definition, schema))})"
-            for name, schema in SCHEMAS.items()
-        )
+    def copy_warehouse(self, tables: Tables) -> None:
+        """Create the six tables, which must not exist yet, and fill them, parents first.
 
-    def add_primary_keys(self) -> None:
-        """Index the ids. Other rules are not declared, so any stored warehouse can be copied."""
-        self._execute(f'ALTER TABLE {name} ADD PRIMARY KEY ("id")' for name in SCHEMAS)
+        Only the primary keys are declared, so any stored warehouse can be copied as it is. They
+        come last, because an index is built faster after a bulk load.
+        """
+        for name, schema in SCHEMAS.items():
+            self._execute(f"CREATE TABLE {name} ({', '.join(map(self._definition, schema))})")
+        for generation in GENERATIONS:
+            map_together(self.spark, lambda name: self._fill(name, tables[name]), generation)
+        for name in SCHEMAS:
+            self._execute(f'ALTER TABLE {name} ADD PRIMARY KEY ("id")')
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows in batches, from several tasks at once."""
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
         writer.jdbc(self.url, name, "append", dict(self.properties))
 
-    def append_tables(self, tables: Tables) -> None:
-        """Insert all six tables, parents before children."""
-        for generation in GENERATIONS:
-            map_together(self.spark, lambda name: self.append(name, tables[name]), generation)
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep rows outside the database, and read them back."""
+        return save_table(rows, f"{output_folder(self.spark, self.reports_dir)}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """One table, fetched by several tasks in equal stretches of its ids."""
-        reader, properties = self.spark.read, self._read_properties()
-        ends = self._in_dialect(f'(SELECT MIN("id") AS low, MAX("id") AS high FROM {name}) ends')
-        low, high = (end or 0 for end in reader.jdbc(self.url, ends, properties=properties).first())
-        rows = reader.jdbc(self.url, name, "id", low, high, self.max_connections, None, properties)
+        low, high = self._figures(f'MIN("id") AS low, MAX("id") AS high FROM {name}')
+        stretches = {"lowerBound": low or 0, "upperBound": high or 0}
+        rows = self._select(name, column="id", numPartitions=self.max_connections, **stretches)
         return rows.to(SCHEMAS[name])
 
     def query(self, sql: str, split_on: str = "", split_points: Sequence[int] = ()) -> DataFrame:
@@ -83,8 +92,7 @@ class Database:
         """
         bounds = [None, *sorted(set(split_points)), None]
         stretches = [self._in_dialect(_stretch(split_on, *pair)) for pair in pairwise(bounds)]
-        source, properties = f"({self._in_dialect(sql)}) answer", self._read_properties()
-        rows = self.spark.read.jdbc(self.url, source, predicates=stretches, properties=properties)
+        rows = self._select(f"({sql}) answer", predicates=stretches)
         return require_rows(materialize(rows), "The database query returned no rows")
 
     def split_points(self, rows: DataFrame, column: str) -> list[int]:
@@ -92,18 +100,36 @@ class Database:
         shares = [n / self.max_connections for n in range(1, self.max_connections)]
         return [int(point) for point in rows.approxQuantile(column, shares, 0.01)]
 
-    def _execute(self, statements: Iterable[str]) -> None:
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        """Fill a table that :meth:`copy_warehouse` has just created.
+
+        A task that is lost right after its commit runs again and doubles its rows. The count shows
+        that, and the table is then filled afresh.
+        """
+        expected = rows.count()
+        for _ in range(FILL_ATTEMPTS):
+            self.append(name, rows)
+            if self._figures(f"COUNT(*) AS n FROM {name}")[0] == expected:
+                return
+            self._execute(f"TRUNCATE TABLE {name}")
+        raise IntegrityError(f"The database table {name} never held exactly {expected} rows")
+
+    def _execute(self, statement: str) -> None:
         with closing(_connect(self.spark, self.url, self.properties)) as connection:
-            for statement in statements:
-                connection.createStatement().execute(self._in_dialect(statement))
+            connection.createStatement().execute(self._in_dialect(statement))
+
+    def _select(self, source: str, **partitioning) -> DataFrame:
+        properties = {"fetchsize": str(self.batch_size), **self.properties}
+        source = self._in_dialect(source)
+        return self.spark.read.jdbc(self.url, source, properties=properties, **partitioning)
 
-    def _column_definition(self, column: StructField) -> str:
+    def _figures(self, aggregates: str) -> Row:
+        return self._select(f"(SELECT {aggregates}) figures").first()
+
+    def _definition(self, column: StructField) -> str:
         sql_type = column.dataType.simpleString().replace("string", self.text_type)
         return f'"{column.name}" {sql_type} NOT NULL'
 
-    def _read_properties(self) -> dict[str, str]:
-        return {"fetchsize": str(self.batch_size), **self.properties}
-
     def _in_dialect(self, sql: str) -> str:
         backticks = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         return sql.replace('"', "`") if backticks else sql

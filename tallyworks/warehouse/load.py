@@ -24,7 +24,6 @@ from tallyworks.operators.joins import first_per_key, join_lookup
 from tallyworks.operators.numbering import number_rows
 from tallyworks.session import run_together
 from tallyworks.sources.storage import materialize
-from tallyworks.sources.versions import save_table
 from tallyworks.warehouse import keys
 from tallyworks.warehouse.keys import ELECTION_KEY, NAME_KEY, TURNOUT_KEY
 from tallyworks.warehouse.schema import (
@@ -40,7 +39,7 @@ from tallyworks.warehouse.schema import (
     TURNOUT_COUNTS,
     VOTES,
 )
-from tallyworks.warehouse.store import Warehouse
+from tallyworks.warehouse.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +101,7 @@ class LoadReport:
 
 
 def load_results(
-    warehouse: Warehouse, rows: DataFrame, district_counts: DistrictCounts = "first_file"
+    warehouse: Store, rows: DataFrame, district_counts: DistrictCounts = "first_file"
 ) -> LoadReport:
     """Add to all six tables what they lack of the staged ``rows``, parents first.
 
@@ -126,12 +125,12 @@ def load_results(
     return LoadReport(loader.last_ids, rejected)
 
 
-def _set_rejects_aside(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def _set_rejects_aside(warehouse: Store, rows: DataFrame) -> DataFrame:
     stored = keys.candidates_by_key(warehouse.tables([CANDIDATES]))
     rejected = join_lookup(rows, stored, NAME_KEY, "left_anti").select(
         "election_type", "annee", "tour", "district_code", "file_path", "nom", "prenom", "voix"
     )
-    return save_table(rejected, f"{warehouse.location}/rejected_votes")
+    return warehouse.set_aside("rejected_votes", rejected)
 
 
 def district_turnout(rows: DataFrame, district_counts: DistrictCounts) -> DataFrame:
@@ -148,7 +147,7 @@ def district_turnout(rows: DataFrame, district_counts: DistrictCounts) -> DataFr
 class Loader:
     """The steps of one load. Each takes staged rows, and fills its table once."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Store):
         self.warehouse = warehouse
         self.last_ids = _last_ids(warehouse)
 
@@ -208,7 +207,7 @@ class Loader:
         log.info("Loaded %s", name)
 
 
-def _last_ids(warehouse: Warehouse) -> dict[str, int]:
+def _last_ids(warehouse: Store) -> dict[str, int]:
     """Each table's highest id in use.
 
     An id that only a stranded child still refers to counts too, or a new row could adopt the child.

@@ -1,14 +1,14 @@
 """A warehouse kept as six Parquet tables in one folder."""
 
 from collections.abc import Sequence
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import local_frame, union_all
 from tallyworks.session import map_together
-from tallyworks.sources.versions import StoredTable
+from tallyworks.sources.versions import StoredTable, save_table
 from tallyworks.warehouse.schema import (
     DISTRICTS,
     ELECTIONS,
@@ -26,7 +26,26 @@ SEED_DISTRICTS = range(1, 19)
 SEED_ELECTIONS = [(PRESIDENTIAL, year, tour) for year in (2022, 2017) for tour in (1, 2)]
 
 
-class Warehouse:
+class Store(Protocol):
+    """What a load needs of the place that holds the six tables."""
+
+    spark: SparkSession
+
+    def read(self, name: str) -> DataFrame:
+        """One table."""
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, which already have their ids, to one table."""
+
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep rows that do not belong in the tables, under a name, and read them back."""
+
+    def tables(self, names: Sequence[str] = PARENTS_FIRST) -> Tables:
+        """The named tables."""
+        return {name: self.read(name) for name in names}
+
+
+class Warehouse(Store):
     """Reads and writes the tables at ``location``. Each write to one table is all or nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
@@ -62,13 +81,9 @@ class Warehouse:
         return self
 
     def read(self, name: str) -> DataFrame:
-        """One table as it is now."""
+        """One table as it is now. Later writes do not change the returned frame."""
         return self._table(name).read()
 
-    def tables(self, names: Sequence[str] = PARENTS_FIRST) -> Tables:
-        """The named tables as they are now."""
-        return {name: self.read(name) for name in names}
-
     def stored_columns(self, name: str) -> list[str]:
         """The columns that a table's files have."""
         return StoredTable(self.spark, self._table(name).path).read().columns
@@ -77,6 +92,10 @@ class Warehouse:
         """Add rows, which already have their ids, to one table."""
         self._table(name).append(rows)
 
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep rows as a table beside the six, and read them back."""
+        return save_table(rows, f"{self.location}/{name}")
+
     def replace(self, tables: Tables, children_first: bool = False) -> None:
         """Rewrite tables, parents first.
 

@@ -10,20 +10,28 @@ from tallyworks.warehouse.keys import keyed_turnout
 from tallyworks.warehouse.schema import CANDIDATES, PARTIES, TURNOUT_COUNTS, VOTES, Tables
 
 
+def register_views(tables: Tables) -> None:
+    """Make the tables, and ``vote_facts``, available to ``spark.sql`` under their names."""
+    for name, rows in {**tables, "vote_facts": vote_facts(tables)}.items():
+        rows.createOrReplaceTempView(name)
+
+
 def candidates_with_party(tables: Tables, how: str = "inner") -> DataFrame:
     """``id``, ``nom``, ``prenom`` and ``party_label`` of the stored candidates."""
-    parties = tables[PARTIES].selectExpr("id AS id_bord_politique", "label AS party_label")
-    joined = tables[CANDIDATES].join(parties, "id_bord_politique", how)
+    joined = tables[CANDIDATES].join(_party_labels(tables), "id_bord_politique", how)
     return joined.select("id", "nom", "prenom", "party_label")
 
 
 def vote_facts(tables: Tables, require_party: bool = True) -> DataFrame:
-    """Every vote whose references all hold, with the natural keys in place of the ids."""
-    candidates = candidates_with_party(tables, "inner" if require_party else "left")
+    """Every vote whose references all hold, with the natural keys in place of the ids.
+
+    Turnout rows get their election and district first, so votes are shuffled at most twice.
+    """
     turnout = keyed_turnout(tables).withColumnRenamed("id", "id_scrutin_circonscription")
     return (
         tables[VOTES]
-        .join(candidates.withColumnRenamed("id", "id_candidat"), "id_candidat")
+        .join(tables[CANDIDATES].withColumnRenamed("id", "id_candidat"), "id_candidat")
+        .join(_party_labels(tables), "id_bord_politique", "inner" if require_party else "left")
         .join(turnout, "id_scrutin_circonscription")
         .selectExpr(
             "id AS vote_id", "type AS election_type", "annee", "tour", "district_code",
@@ -47,3 +55,7 @@ def full_votes(tables: Tables) -> DataFrame:
         "district_code AS code_circo", "voix",
         "abstentions", "votants", "exprimes", "blancs_nuls", "inscrits",
     )
+
+
+def _party_labels(tables: Tables) -> DataFrame:
+    return tables[PARTIES].selectExpr("id AS id_bord_politique", "label AS party_label")

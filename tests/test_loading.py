@@ -9,6 +9,7 @@ from tallyworks.plans import ingest, reports
 from tallyworks.plans.inputs import Inputs
 from tallyworks.sources.versions import StoredTable
 from tallyworks.warehouse import constraints, load, views
+from tallyworks.warehouse.database import embedded_database
 from tallyworks.warehouse.schema import CANDIDATES, PARENTS_FIRST, PARTIES, TURNOUT, VOTES
 from tallyworks.warehouse.store import Warehouse
 from tests.builders import (
@@ -67,6 +68,24 @@ def test_votes_of_all_files_and_spellings_are_loaded(
     assert rows_of(report.rejected, "nom", "voix") == [("INCONNU", 30)]
 
 
+def test_a_database_is_loaded_as_a_folder_is(spark, out, municipal_rows):
+    warehouse = Warehouse(spark, out).create()
+    with embedded_database(spark) as database:
+        database.copy_warehouse(warehouse.tables())
+        for store in (warehouse, database, database):
+            assert load.load_results(store, municipal_rows).rejected.count() == 1
+        expected = views.vote_facts(warehouse.tables()).drop("vote_id").collect()
+        assert_rows(views.vote_facts(database.tables()).drop("vote_id"), expected)
+
+
+def test_a_loaded_warehouse_can_be_queried_in_sql(spark, out, municipal_rows):
+    warehouse = Warehouse(spark, out).create()
+    load.load_results(warehouse, municipal_rows)
+    views.register_views(warehouse.tables())
+    query = "SELECT sum(voix) FROM votes UNION ALL SELECT sum(voix) FROM vote_facts"
+    assert rows_of(spark.sql(query)) == [(46,), (46,)]
+
+
 def test_an_unknown_way_to_count_is_refused_before_any_write(spark, out, municipal_rows):
     with pytest.raises(TallyError, match="district_counts"):
         load.load_results(Warehouse(spark, out), municipal_rows, "last_file")

@@ -12,7 +12,12 @@ from tallyworks.plans.inputs import Inputs
 from tallyworks.sources import workbooks
 from tallyworks.sources.versions import StoredTable
 from tallyworks.streaming import municipal, presidential
-from tallyworks.streaming.feeds import in_order_of_arrival, open_feed
+from tallyworks.streaming.feeds import (
+    MUNICIPAL_COLUMNS,
+    PRESIDENTIAL_COLUMNS,
+    in_order_of_arrival,
+    open_feed,
+)
 from tallyworks.streaming.sinks import UpsertTable
 from tests.builders import (
     LOOKUP,
@@ -34,7 +39,8 @@ def deliver(spark, out):
 
     def run(job, rows):
         rows.write.mode("append").parquet(f"{out}/landing")
-        live = job(open_feed(spark, f"{out}/landing", rows.schema), out)
+        declared = PRESIDENTIAL_COLUMNS if "line_id" in rows.columns else MUNICIPAL_COLUMNS
+        live = job(open_feed(spark, f"{out}/landing", declared), out)
         live.catch_up()
         return live.read()
 
@@ -156,7 +162,7 @@ def test_the_work_list_is_current_while_the_stream_runs(spark, frame, out):
         frame(rows, SHEET_ROWS).coalesce(1).write.mode("append").parquet(f"{out}/landing")
         query.processAllAvailable()
 
-    feed = open_feed(spark, f"{out}/landing", SHEET_ROWS)
+    feed = open_feed(spark, f"{out}/landing", MUNICIPAL_COLUMNS)
     live = municipal.unmapped_candidates(feed, out, frame([("ORME Lise", "G")], LOOKUP))
     query = live.follow("0 seconds")
     try:
