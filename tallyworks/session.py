@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Station rows are so wide that fused code for them would be too large for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loads and streams repeat more plans than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Deliveries consist of small files; by default a task would take no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Streams remember one key per station line, which is too much for the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

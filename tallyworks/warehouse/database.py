@@ -70,7 +70,9 @@ class Database(Store):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows in batches, from several tasks at once."""
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
+        writer = rows.select(SCHEMAS[name].names).write.options(
+            batchsize=self.batch_size, numPartitions=self.max_connections
+        )
         writer.jdbc(self.url, name, "append", dict(self.properties))
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
