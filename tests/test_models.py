@@ -186,6 +186,25 @@ def test_the_forest_predicts_every_row_once(spark, medium_data, table, folds):
     assert_useful_verdicts(rows)
 
 
+def test_every_tree_of_a_forest_grown_in_groves_has_one_vote(spark, small_data):
+    data = training_set(features.build_feature_table(spark, small_data))
+    split = data.holdout()
+    encoded = fitting.encode(data, split.rows.where("fold IS NULL"))
+    n_rows = sum(encoded.class_sizes)
+    forest = RandomForest(trees=7, grove_budget=3 * n_rows)
+    groves = forest.groves(n_rows)
+    assert [(grove.trees, grove.seed) for grove in groves] == [(3, 42), (3, 45), (1, 48)]
+
+    held_out = split.rows.where("fold = 0")
+    votes = sum(
+        grove.trees * by_key(fitting.predict(encoded.fit(grove), held_out, KEY))["probability"]
+        for grove in groves
+    )
+    pooled = by_key(fitting.predict_held_out(data, split, {"forest": forest}))
+    assert pooled["probability"].tolist() == pytest.approx((votes / 7).tolist())
+    assert pooled["prediction"].tolist() == (pooled["probability"] > 0.5).tolist()
+
+
 def test_boosted_trees_predict_only_the_test_rows(spark, medium_data):
     rows = by_key(models.boosted_trees_holdout(spark, medium_data, SMALL_BOOSTER))
     assert rows["split"].equals(by_key(features.stratified_holdout(spark, medium_data))["split"])
