@@ -8,90 +8,87 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.cleaning.municipal import DISTRICT, SHEET_ROW
-from tallyworks.cleaning.presidential import REPORT_ORDER, ROUND, STATION
-from tallyworks.operators.slots import SLOT_FIELDS, slot_columns, slots_of
+from tallyworks.operators.slots import slots_of
 from tallyworks.plans.inputs import Inputs
 from tallyworks.sources import workbooks
 from tallyworks.sources.delivery import overlooked_files, unpack_delivery
-from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.storage import output_folder
 from tallyworks.sources.versions import save_table
 from tallyworks.streaming import municipal, presidential
-from tallyworks.streaming.feeds import in_order_of_arrival, replay
+from tallyworks.streaming.feeds import (
+    MUNICIPAL_COLUMNS,
+    PRESIDENTIAL_COLUMNS,
+    in_order_of_arrival,
+    replay,
+    with_slots,
+)
 from tallyworks.warehouse.schema import DISTRICTS, ELECTIONS, TURNOUT
 
-_LINE = (*ROUND, *REPORT_ORDER, "code_circonscription")
-
 
 def stream_district_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep running counts per district, counting a redelivered line only once."""
-    lines = Inputs(spark, data_dir).table("presidential_stations").select(*_LINE, *STATION_COUNTS)
-    return replay(lines, output_folder(spark, output_dir), presidential.district_totals)
+    lines = Inputs(spark, data_dir).table("presidential_stations")
+    folder = output_folder(spark, output_dir)
+    return replay(lines, PRESIDENTIAL_COLUMNS, folder, presidential.district_totals)
 
 
 def stream_latest_station_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each station's current figures, a recount replacing the earlier report."""
-    stations = Inputs(spark, data_dir).table("presidential_stations")
-    lines = stations.select(*_LINE, *STATION, *STATION_COUNTS)
-    return replay(lines, output_folder(spark, output_dir), presidential.latest_reports)
+    lines = Inputs(spark, data_dir).table("presidential_stations")
+    folder = output_folder(spark, output_dir)
+    return replay(lines, PRESIDENTIAL_COLUMNS, folder, presidential.latest_reports)
 
 
 def stream_district_leaders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each district's leading party, taking back a station's votes when it is recounted."""
-    inputs = Inputs(spark, data_dir)
-    stations = inputs.table("presidential_stations")
-    lines = stations.select(*_LINE, *STATION, *slot_columns(SLOT_FIELDS, slots_of(stations)))
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    lines = inputs.table("presidential_stations")
     job = partial(presidential.district_leaders, rules=inputs.table("surname_rules"))
-    return replay(lines, output_folder(spark, output_dir), job)
+    return replay(lines, with_slots(PRESIDENTIAL_COLUMNS, slots_of(lines)), folder, job)
 
 
 def stream_reporting_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the stations that finished, and that reported late, per department and quarter hour."""
-    stations = Inputs(spark, data_dir).table("presidential_stations")
-    lines = stations.select(*_LINE, "code_departement", "counted_at", "votants")
-    return replay(lines, output_folder(spark, output_dir), presidential.reporting_progress)
+    lines = Inputs(spark, data_dir).table("presidential_stations")
+    folder = output_folder(spark, output_dir)
+    return replay(lines, PRESIDENTIAL_COLUMNS, folder, presidential.reporting_progress)
 
 
 def stream_turnout_against_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set each arriving station's turnout against its district's at the previous election."""
-    inputs = Inputs(spark, data_dir)
-    lines = inputs.table("presidential_stations").select(*_LINE, "inscrits", "votants")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     tables = inputs.warehouse(ELECTIONS, DISTRICTS, TURNOUT)
     job = partial(presidential.turnout_against_history, tables=tables)
-    return replay(lines, output_folder(spark, output_dir), job)
+    return replay(inputs.table("presidential_stations"), PRESIDENTIAL_COLUMNS, folder, job)
 
 
 def stream_municipal_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean municipal sheet rows as they arrive, into votes per district and candidate."""
-    inputs = Inputs(spark, data_dir)
-    stations = inputs.table("municipal_stations")
-    rows = stations.select(*SHEET_ROW, *DISTRICT, "candidate_cells", "received_at")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     lookup, rules = inputs.table("party_lookup"), inputs.table("surname_rules")
     job = partial(municipal.district_results, lookup=lookup, rules=rules)
-    return replay(rows, output_folder(spark, output_dir), job)
+    return replay(inputs.table("municipal_stations"), MUNICIPAL_COLUMNS, folder, job)
 
 
 def stream_unmapped_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a work list of arriving candidate names that have no party, with the votes at stake."""
-    inputs = Inputs(spark, data_dir)
-    rows = inputs.table("municipal_stations").select("file_path", "candidate_cells", "received_at")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     job = partial(municipal.unmapped_candidates, lookup=inputs.table("party_lookup"))
-    return replay(rows, output_folder(spark, output_dir), job)
+    return replay(inputs.table("municipal_stations"), MUNICIPAL_COLUMNS, folder, job)
 
 
 def stream_workbook_arrivals(

@@ -1,12 +1,13 @@
 """Feeds of arriving rows, and replaying a stored table through one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cleaning.presidential import ROUND, STATION
+from tallyworks.operators.frames import require_columns
 from tallyworks.operators.slots import slot_columns
 from tallyworks.sources import storage
 from tallyworks.sources.station_files import STATION_COUNTS
@@ -16,15 +17,12 @@ from tallyworks.streaming.sinks import LiveTable, append_batch
 DELIVERIES = 3
 MAX_BYTES_PER_BATCH = 256 << 30
 
-# The columns of the two station feeds that the streams use.
-SLOTS = range(1, 13)
+# The declared columns of the two station feeds. Streams that ignore candidates need no slots.
 PRESIDENTIAL_COLUMNS = {
     "line_id": "bigint",
     **dict.fromkeys(ROUND, "int"),
     **dict.fromkeys(STATION, "string"),
     **dict.fromkeys(("code_circonscription", *STATION_COUNTS), "bigint"),
-    **dict.fromkeys(slot_columns(("nom", "prenom"), SLOTS), "string"),
-    **dict.fromkeys(slot_columns(("voix",), SLOTS), "bigint"),
     **dict.fromkeys(("counted_at", "received_at"), "timestamp"),
 }
 MUNICIPAL_COLUMNS = {
@@ -36,6 +34,12 @@ MUNICIPAL_COLUMNS = {
 }
 
 
+def with_slots(columns: Mapping[str, str], slots: Sequence[int]) -> dict[str, str]:
+    """Declared columns, followed by those of the given candidate slots."""
+    names = dict.fromkeys(slot_columns(("nom", "prenom"), slots), "string")
+    return {**columns, **names, **dict.fromkeys(slot_columns(("voix",), slots), "bigint")}
+
+
 def open_feed(spark: SparkSession, landing: str, columns: Mapping[str, str]) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of the declared columns and types."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
@@ -49,11 +53,12 @@ def open_feed(spark: SparkSession, landing: str, columns: Mapping[str, str]) ->
 
 def in_order_of_arrival(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Cut all of ``rows`` into about equal, successive stretches of ``received_at``."""
-    arrival = F.unix_micros("received_at")
+    arrival = F.col("received_at")
     shares = [n / deliveries for n in range(1, deliveries)]
-    (cuts,) = rows.select(F.percentile_approx(arrival, shares, 100)).first() if shares else [None]
+    micros = rows.select(F.unix_micros(arrival).alias("micros"))
+    cuts = sorted(set(micros.approxQuantile("micros", shares, 0.01)))
     stretches = []
-    for start, end in pairwise([None, *sorted(set(cuts or [])), None]):
+    for start, end in pairwise([None, *(F.timestamp_micros(F.lit(int(c))) for c in cuts), None]):
         stretch = rows if start is None else rows.where(arrival > start)
         stretches.append(stretch if end is None else stretch.where(arrival <= end))
     return stretches
@@ -61,6 +66,7 @@ def in_order_of_arrival(rows: DataFrame, deliveries: int = DELIVERIES) -> list[D
 
 def replay(
     rows: DataFrame,
+    columns: Mapping[str, str],
     folder: str,
     stream_job: Callable[[DataFrame, str], LiveTable],
     deliveries: int = DELIVERIES,
@@ -70,9 +76,10 @@ def replay(
     The stream stops after each delivery, and resumes from its saved progress for the next.
     """
     spark = rows.sparkSession
+    declared = require_columns(rows, columns, "the rows to replay").select(*columns)
     landing = StoredTable(spark, f"{folder}/landing")
-    live = stream_job(open_feed(spark, landing.path, dict(rows.dtypes)), folder)
-    for number, delivery in enumerate(in_order_of_arrival(rows, deliveries)):
+    live = stream_job(open_feed(spark, landing.path, columns), folder)
+    for number, delivery in enumerate(in_order_of_arrival(declared, deliveries)):
         append_batch(landing, delivery, number)
         live.catch_up()
     return live.read()

@@ -150,7 +150,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:tallyworks{uuid.uuid4().hex}"
     _connect(spark, url, {"create": "true"}).close()
     try:
-        yield Database(spark, url, text_type="VARCHAR(32672)")
+        yield Database(spark, url, text_type="CLOB")
     finally:
         try:
             _connect(spark, url, {"drop": "true"})

@@ -16,20 +16,26 @@ from tests.builders import data_folder
 from tests.checks import assert_rows, configured, rows_of
 
 
-def stand_in_session(master: str) -> SimpleNamespace:
-    """Just enough of a session that has no checkpoint folder set."""
+def stand_in_session(master: str, settings: dict | None = None) -> SimpleNamespace:
+    """Just enough of a session to choose a shared folder."""
     chosen = []
     context = SimpleNamespace(
         master=master,
         setCheckpointDir=chosen.append,
         getCheckpointDir=lambda: chosen[0] if chosen else None,
     )
-    return SimpleNamespace(sparkContext=context, conf={})
+    return SimpleNamespace(sparkContext=context, conf=settings or {})
 
 
-def test_intermediate_tables_lie_in_the_configured_folder(spark):
+def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = storage.materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert storage.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_the_shared_folder_is_the_one_that_the_session_names():
+    cluster = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///made-up"})
+    assert storage.shared_folder(cluster) == "hdfs:///made-up"
+    assert cluster.sparkContext.getCheckpointDir() == "hdfs:///made-up"
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():

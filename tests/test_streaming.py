@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyworks.plans import streams
 from tallyworks.plans.catalog import expected_sql
 from tallyworks.plans.inputs import Inputs
 from tallyworks.sources import workbooks
@@ -17,6 +18,7 @@ from tallyworks.streaming.feeds import (
     PRESIDENTIAL_COLUMNS,
     in_order_of_arrival,
     open_feed,
+    with_slots,
 )
 from tallyworks.streaming.sinks import UpsertTable
 from tests.builders import (
@@ -39,7 +41,9 @@ def deliver(spark, out):
 
     def run(job, rows):
         rows.write.mode("append").parquet(f"{out}/landing")
-        declared = PRESIDENTIAL_COLUMNS if "line_id" in rows.columns else MUNICIPAL_COLUMNS
+        declared = MUNICIPAL_COLUMNS
+        if "line_id" in rows.columns:
+            declared = with_slots(PRESIDENTIAL_COLUMNS, range(1, 13))
         live = job(open_feed(spark, f"{out}/landing", declared), out)
         live.catch_up()
         return live.read()
@@ -89,6 +93,11 @@ def test_deliveries_cover_every_row_once(frame):
     assert [delivery.count() for delivery in in_order_of_arrival(rows.limit(0))] == [0]
 
 
+def test_a_replay_can_be_run_again_without_doubling_anything(spark, small_data, out):
+    first = rows_of(streams.stream_unmapped_candidates(spark, small_data, out))
+    assert rows_of(streams.stream_unmapped_candidates(spark, small_data, out)) == first
+
+
 def test_an_older_line_never_replaces_a_newer_one(spark, frame, deliver, out):
     recount = station(5, code_bureau="1", inscrits=None)
     deliver(presidential.latest_reports, frame([recount, station(6, code_commune=None)], STATIONS))
