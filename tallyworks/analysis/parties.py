@@ -1,5 +1,6 @@
 """How the votes of different parties move together across districts."""
 
+import logging
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
@@ -12,6 +13,8 @@ from tallyworks.operators.frames import collect_few, local_frame
 from tallyworks.operators.statistics import correlate_columns
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
+log = logging.getLogger(__name__)
+
 # Each party becomes a column, so a flood of labels is refused rather than planned.
 MAX_PARTY_COLUMNS = 500
 
@@ -100,7 +103,8 @@ def fit_transfer_rates(products: np.ndarray, n_sources: int) -> np.ndarray:
         error = total_square + np.sum(rates * (slope - cross))
         most_to_gain = 2 * (np.sum(slope * rates) - np.minimum(slope.min(axis=1), 0).sum())
         if most_to_gain <= max(TRANSFER_TOLERANCE * error, 1e-15 * total_square):
-            break
+            return rates
+    log.warning("The transfer fit stopped with up to %g of error left to remove", most_to_gain)
     return rates
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.cleaning import presidential
 from tallyworks.sources import workbooks
 from tallyworks.sources.station_files import read_station_files
-from tallyworks.sources.storage import materialize
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import materialize
 
 
 def presidential_stations(spark: SparkSession, delivery: str, reports_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.analysis.results import standing
 from tallyworks.errors import NoDataError, TallyError
 from tallyworks.operators.frames import collect_few
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
 log = logging.getLogger(__name__)

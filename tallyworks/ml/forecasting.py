@@ -11,7 +11,7 @@ from tallyworks.ml import fitting, scores
 from tallyworks.ml.classifiers import Logistic
 from tallyworks.ml.features import LOST, ROW_KEY, TARGET, WON, History, Roles
 from tallyworks.ml.training_set import training_set
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 
 log = logging.getLogger(__name__)
 

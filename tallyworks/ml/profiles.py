@@ -9,7 +9,7 @@ from tallyworks.ml.training_set import SEED, training_tasks
 from tallyworks.operators.frames import distinct_values, local_frame
 from tallyworks.operators.joins import join_lookup
 from tallyworks.session import map_together
-from tallyworks.sources.storage import checkpoint
+from tallyworks.storage import checkpoint
 
 RESTARTS = 8
 MAX_ITERATIONS = 300

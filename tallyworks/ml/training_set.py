@@ -13,7 +13,7 @@ from tallyworks.errors import TrainingDataError
 from tallyworks.ml.features import ROW_KEY, TARGET
 from tallyworks.operators.frames import collect_few
 from tallyworks.operators.numbering import number_rows
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 
 SEED = 42
 FOLDS = 5

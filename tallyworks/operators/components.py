@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_lookup
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tallyworks.operators.statistics import estimate_cardinalities, profile_colu
 from tallyworks.plans.inputs import Inputs
 from tallyworks.quality import sheets, stations
 from tallyworks.session import run_together
-from tallyworks.sources.storage import materialize, output_folder
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse.schema import CANDIDATES
 
 
@@ -93,4 +93,4 @@ def reconcile_municipal_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per district how many municipal votes a load would keep, recover by name, or lose."""
     inputs = Inputs(spark, data_dir)
     results = materialize(inputs.municipal_results())
-    return sheets.reconcile_votes(results, inputs.warehouse(CANDIDATES)[CANDIDATES])
+    return sheets.reconcile_votes(results, inputs.warehouse_table(CANDIDATES))

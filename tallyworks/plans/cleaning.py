@@ -13,8 +13,8 @@ from tallyworks.operators.statistics import correlation_matrix
 from tallyworks.plans.inputs import DEFAULT_DEPARTMENT, Inputs
 from tallyworks.session import run_together
 from tallyworks.sources import exports
-from tallyworks.sources.storage import exists, materialize, output_folder
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import exists, materialize, output_folder
 from tallyworks.warehouse.schema import TURNOUT_COUNTS
 
 log = logging.getLogger(__name__)

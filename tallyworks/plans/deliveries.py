@@ -12,8 +12,8 @@ from tallyworks.operators.slots import unpivot_slots
 from tallyworks.plans.inputs import Inputs
 from tallyworks.quality.deliveries import manifest
 from tallyworks.sources import station_files, workbooks
-from tallyworks.sources.storage import output_folder
 from tallyworks.sources.workbooks import ROUNDS, YEARS
+from tallyworks.storage import output_folder
 
 
 def scan_results_csv(

@@ -10,7 +10,7 @@ from tallyworks.ml.encoding import fit_encoder
 from tallyworks.ml.features import ROUNDS, ROW_KEY, TARGET
 from tallyworks.ml.training_set import FOLDS, SEED, TEST_SHARE, split_name, training_set
 from tallyworks.plans.inputs import Inputs
-from tallyworks.sources.storage import materialize, output_folder
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
 

@@ -15,7 +15,7 @@ from tallyworks.plans import deliveries
 from tallyworks.plans.inputs import DEFAULT_DEPARTMENT, Inputs
 from tallyworks.quality.stations import require_unshared_district_codes
 from tallyworks.session import run_together
-from tallyworks.sources.storage import materialize, output_folder
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse import constraints, keys, load, maintenance, views
 from tallyworks.warehouse.load import DistrictCounts
 from tallyworks.warehouse.schema import (

@@ -5,14 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks import storage
 from tallyworks.analysis import results
 from tallyworks.cleaning import municipal, presidential
+from tallyworks.errors import NoDataError
 from tallyworks.ml.features import History
-from tallyworks.sources import storage
 from tallyworks.sources.delivery import unpack_delivery
-from tallyworks.sources.tables import read_table, read_warehouse
+from tallyworks.sources.tables import read_table
 from tallyworks.warehouse import views
-from tallyworks.warehouse.schema import PARENTS_FIRST, Tables
+from tallyworks.warehouse.database import Database
+from tallyworks.warehouse.schema import PARENTS_FIRST, SCHEMAS, Tables
+from tallyworks.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,19 @@ class Inputs:
 
     def warehouse(self, *names: str) -> Tables:
         """The named tables of the stored warehouse, or all six."""
-        return read_warehouse(self.spark, self.data_dir, names or PARENTS_FIRST)
+        return {name: self.warehouse_table(name) for name in names or PARENTS_FIRST}
+
+    def warehouse_table(self, name: str) -> DataFrame:
+        """One warehouse table: from a data folder, a load's output folder or a JDBC URL."""
+        spark, location = self.spark, str(self.data_dir)
+        if location.startswith("jdbc:"):
+            return Database(spark, location).read(name)
+        if storage.exists(spark, f"{location}/{name}.parquet"):
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
+        loaded = Warehouse(spark, location)
+        if not loaded.exists([name]):
+            raise NoDataError(f"There is no table {name} in {location}")
+        return loaded.read(name)
 
     def delivery(self, delivery_dir: str | None = None) -> str:
         """A folder of raw files: the given one, or else the ``source_files`` table laid out."""

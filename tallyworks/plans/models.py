@@ -30,8 +30,8 @@ from tallyworks.plans.features import build_feature_table
 from tallyworks.plans.ingest import ingest_all
 from tallyworks.plans.inputs import Inputs
 from tallyworks.session import map_together
-from tallyworks.sources.storage import materialize, output_folder
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
 

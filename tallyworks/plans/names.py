@@ -6,7 +6,7 @@ from tallyworks.cleaning import municipal
 from tallyworks.plans.inputs import Inputs
 from tallyworks.quality import names
 from tallyworks.sources import exports
-from tallyworks.sources.storage import output_folder
+from tallyworks.storage import output_folder
 from tallyworks.warehouse.schema import CANDIDATES, PARTIES
 
 
@@ -35,7 +35,7 @@ def audit_sheet_names(
 def match_names_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each roster line to the stored candidates of that name, ignoring case and accents."""
     inputs = Inputs(spark, data_dir)
-    return names.match_stored_candidates(_roster(inputs), inputs.warehouse(CANDIDATES)[CANDIDATES])
+    return names.match_stored_candidates(_roster(inputs), inputs.warehouse_table(CANDIDATES))
 
 
 def candidate_party_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tallyworks.operators.frames import require_rows, union_all
 from tallyworks.operators.statistics import profile_columns
 from tallyworks.plans.inputs import Inputs
 from tallyworks.session import map_together, run_together
-from tallyworks.sources.storage import materialize, output_folder
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse import views
 from tallyworks.warehouse.schema import PRESIDENTIAL
 

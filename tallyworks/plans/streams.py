@@ -12,8 +12,8 @@ from tallyworks.operators.slots import slots_of
 from tallyworks.plans.inputs import Inputs
 from tallyworks.sources import workbooks
 from tallyworks.sources.delivery import overlooked_files, unpack_delivery
-from tallyworks.sources.storage import output_folder
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import output_folder
 from tallyworks.streaming import municipal, presidential
 from tallyworks.streaming.feeds import (
     MUNICIPAL_COLUMNS,

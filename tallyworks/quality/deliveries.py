@@ -7,7 +7,7 @@ from tallyworks.operators.frames import union_all
 from tallyworks.session import run_together
 from tallyworks.sources import station_files, workbooks
 from tallyworks.sources.delivery import list_delivery, path_matches
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 
 
 def manifest(spark: SparkSession, delivery: str) -> DataFrame:

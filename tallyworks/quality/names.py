@@ -8,7 +8,7 @@ from tallyworks.operators.components import connected_components
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.joins import first_per_key, join_lookup
 from tallyworks.operators.similarity import one_edit_links, segments_for, within_two_edits
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 from tallyworks.warehouse.schema import Tables
 from tallyworks.warehouse.views import candidates_with_party
 

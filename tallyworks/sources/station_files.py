@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks import storage
 from tallyworks.functions.numbers import decimal_comma, whole_number
 from tallyworks.operators.frames import distinct_values
 from tallyworks.operators.slots import slot_column
-from tallyworks.sources import storage
 from tallyworks.sources.delivery import first_lines, from_file_source, overlooked_files
 
 FILE_PATTERN = r"presidential/([0-9]{4})/([0-9])/[^/]*\.csv"

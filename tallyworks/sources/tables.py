@@ -1,16 +1,11 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks import storage
 from tallyworks.errors import NoDataError
 from tallyworks.operators.frames import require_columns
-from tallyworks.sources import storage
 from tallyworks.sources.exports import read_csv
-from tallyworks.warehouse.database import Database
-from tallyworks.warehouse.schema import PARENTS_FIRST, SCHEMAS, Tables
-from tallyworks.warehouse.store import Warehouse
 
 # The columns without which an input table is of no use to any job.
 ESSENTIAL_COLUMNS = {
@@ -36,21 +31,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     else:
         raise NoDataError(f"There is no table {name} in {data_dir}")
     return require_columns(rows, ESSENTIAL_COLUMNS[name], name)
-
-
-def read_warehouse(
-    spark: SparkSession, location: str, names: Sequence[str] = PARENTS_FIRST
-) -> Tables:
-    """Read warehouse tables from a data folder, from a load's output folder or from a JDBC URL."""
-    if str(location).startswith("jdbc:"):
-        return {name: Database(spark, location).read(name) for name in names}
-    loaded = Warehouse(spark, location)
-    tables = {}
-    for name in names:
-        if storage.exists(spark, f"{location}/{name}.parquet"):
-            tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
-        elif loaded.exists([name]):
-            tables[name] = loaded.read(name)
-        else:
-            raise NoDataError(f"There is no table {name} in {location}")
-    return tables

@@ -18,9 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworks import storage
 from tallyworks.errors import NoDataError
 from tallyworks.operators.frames import local_frame
-from tallyworks.sources import storage
 
 MARKER = "_COMMITTED"
 

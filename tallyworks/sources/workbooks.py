@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyworks import storage
 from tallyworks.functions.numbers import whole_number
 from tallyworks.operators.frames import quoted
-from tallyworks.sources import storage, xlsx
+from tallyworks.sources import xlsx
 from tallyworks.sources.delivery import from_file_source, overlooked_files
 
 YEARS = (2014, 2020)

@@ -6,10 +6,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks import storage
 from tallyworks.cleaning.presidential import ROUND, STATION
 from tallyworks.operators.frames import require_columns
 from tallyworks.operators.slots import slot_columns
-from tallyworks.sources import storage
 from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.versions import StoredTable
 from tallyworks.streaming.sinks import LiveTable, append_batch

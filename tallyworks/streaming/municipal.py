@@ -10,8 +10,8 @@ from tallyworks.functions.text import candidate_name
 from tallyworks.operators.frames import local_frame
 from tallyworks.session import run_together
 from tallyworks.sources import workbooks
-from tallyworks.sources.storage import materialize
 from tallyworks.sources.versions import StoredTable
+from tallyworks.storage import materialize
 from tallyworks.streaming.sinks import (
     LiveTable,
     UpsertTable,

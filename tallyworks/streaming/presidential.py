@@ -15,8 +15,8 @@ from tallyworks.operators.frames import union_all
 from tallyworks.operators.slots import for_each_slot, slots_of
 from tallyworks.session import run_together
 from tallyworks.sources.station_files import STATION_COUNTS
-from tallyworks.sources.storage import materialize
 from tallyworks.sources.versions import StoredTable
+from tallyworks.storage import materialize
 from tallyworks.streaming.sinks import (
     LiveTable,
     UpsertTable,

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructField
 from tallyworks.errors import IntegrityError, TallyError
 from tallyworks.operators.frames import require_rows
 from tallyworks.session import map_together
-from tallyworks.sources.storage import materialize, output_folder
 from tallyworks.sources.versions import save_table
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse.schema import GENERATIONS, SCHEMAS, Tables
 from tallyworks.warehouse.store import Store
 

@@ -23,7 +23,7 @@ from tallyworks.operators.frames import union_all
 from tallyworks.operators.joins import first_per_key, join_lookup
 from tallyworks.operators.numbering import number_rows
 from tallyworks.session import run_together
-from tallyworks.sources.storage import materialize
+from tallyworks.storage import materialize
 from tallyworks.warehouse import keys
 from tallyworks.warehouse.keys import ELECTION_KEY, NAME_KEY, TURNOUT_KEY
 from tallyworks.warehouse.schema import (

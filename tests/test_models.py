@@ -16,7 +16,7 @@ from tallyworks.ml.profiles import cluster_districts
 from tallyworks.ml.training_set import Split, training_set
 from tallyworks.plans import features, models, reports
 from tallyworks.plans.catalog import expected_sql
-from tallyworks.sources.tables import read_warehouse
+from tallyworks.plans.inputs import Inputs
 from tallyworks.sources.versions import StoredTable
 from tests.brute_force import exact_logistic, weighted_f1
 from tests.builders import data_folder
@@ -231,7 +231,7 @@ def test_direct_prediction_beats_the_most_frequent_winner(spark, medium_data, ta
 
 
 def test_direct_prediction_copes_with_one_party_winning_everywhere(spark, small_data, tmp_path):
-    tables = dict(read_warehouse(spark, small_data))
+    tables = dict(Inputs(spark, small_data).warehouse())
     tables["bords_politiques"] = tables["bords_politiques"].withColumn("label", F.lit("C"))
     predictions = models.predict_winner_directly(spark, data_folder(tmp_path, **tables))
     assert set(rows_of(predictions, "winner_party", "predicted_party")) == {("C", "C")}

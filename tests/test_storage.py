@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks import storage
 from tallyworks.errors import MissingColumnsError, NoDataError, TallyError
+from tallyworks.plans.inputs import Inputs
 from tallyworks.session import run_together
-from tallyworks.sources import exports, storage
-from tallyworks.sources.tables import read_table, read_warehouse
+from tallyworks.sources import exports
+from tallyworks.sources.tables import read_table
 from tallyworks.sources.versions import StoredTable, VersionedFolder
 from tests.builders import data_folder
 from tests.checks import assert_rows, configured, rows_of
@@ -78,7 +80,7 @@ def test_missing_tables_and_columns_are_named(spark, frame, tmp_path):
     with pytest.raises(MissingColumnsError, match="party_lookup: party"):
         read_table(spark, folder, "party_lookup")
     with pytest.raises(NoDataError, match="votes"):
-        read_warehouse(spark, folder, ["votes"])
+        Inputs(spark, folder).warehouse("votes")
 
 
 def test_csv_keeps_padding_quotes_and_line_breaks(spark, frame, out):
