@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.cleaning.surnames import correct_surnames
 from tallyworks.functions.numbers import total, vote_count
 from tallyworks.functions.text import candidate_name, family_name, given_name
+from tallyworks.operators.joins import join_lookup
 
 DISTRICT = ("annee", "tour", "num_circ")
 FILE_DISTRICT = ("file_path", *DISTRICT)
@@ -74,12 +75,10 @@ def district_results(stations: DataFrame, lookup: DataFrame, rules: DataFrame) -
         headed_cells(keyed_rows(stations), *FILE_DISTRICT)
         .groupBy(*FILE_DISTRICT, "header")
         .agg(total(vote_count(F.col("cell"))).alias("nb_voix"))
-        # A file's district now has one row per column. One shuffle serves the sum and the join.
-        .repartition(*FILE_DISTRICT)
         .groupBy(*FILE_DISTRICT, candidate_name("header").alias("candidate"))
         .agg(F.sum("nb_voix").alias("nb_voix"))
     )
-    counted = votes.join(file_counts(stations), list(FILE_DISTRICT))
+    counted = join_lookup(votes, file_counts(stations), FILE_DISTRICT)
     return describe_candidates(counted, lookup, rules).select(
         "file_path", "candidate", *RESULT_COLUMNS
     )

@@ -1,65 +1,115 @@
 """Exact edit-distance search by equi-joins, without comparing every text with every other."""
 
-import math
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.frames import union_all
+from tallyworks.storage import materialize
+
+# Neither setting changes a result; they trade the number of signatures against chance hits.
+FIRST_SEGMENTS = 6
+CROWD_SIZE = 128
 
-def within_two_edits(queries: DataFrame, entries: DataFrame, segments: int) -> DataFrame:
-    """Every ``(query, entry, distance)`` at an edit distance of at most 2.
 
-    ``queries`` holds distinct texts in ``query``, and ``entries`` in ``entry``.
+def within_two_edits(queries: DataFrame, entries: DataFrame, **tuning: int) -> DataFrame:
+    """Every ``(query, entry, distance)`` at an edit distance of at most 2.
 
-    An entry is cut into ``segments`` even pieces. Two edits touch at most two of them, so a near
-    query repeats the entry outside two blanked-out pieces. Entries are indexed by what remains for
-    each choice of blanks, queries probe that index, and the few hits are measured. A text costs a
-    fixed number of signatures however long it is, and a signature keeps most of the text, so a
-    common given name makes no crowd. Any number of segments from 2 up gives the same result.
+    ``queries`` holds distinct texts in ``query``, and ``entries`` in ``entry``. ``tuning`` goes to
+    :func:`possible_matches`.
     """
-    blanks = list(combinations(range(segments), 2))
-    # A blanked piece may be one character shorter or longer in the query than in the entry.
-    # For neighbouring pieces only the sum of the two changes matters.
-    apart = list(product((-1, 0, 1), repeat=2))
-    adjacent = [(0, change) for change in range(-2, 3)]
-    probes = [
-        (first, second, *changes)
-        for first, second in blanks
-        for changes in (adjacent if second == first + 1 else apart)
-    ]
-    index = _signatures(entries, "entry", segments, [(*blank, 0, 0) for blank in blanks])
-    lookups = _signatures(queries, "query", segments, probes)
-    # The planner takes an exploded table for as small as its source, and would broadcast it.
     return (
-        lookups.join(index.hint("merge"), "signature")
-        .select("query", "entry", F.levenshtein("query", "entry", 2).alias("distance"))
+        possible_matches(queries, entries, **tuning)
+        .withColumn("distance", F.levenshtein("query", "entry", 2))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def segments_for(n_entries: int) -> int:
-    """Finer pieces for a longer list, which keeps the chance hits per query about level."""
-    return max(4, math.ceil(math.log2(n_entries + 1) / 3))
+def possible_matches(
+    queries: DataFrame,
+    entries: DataFrame,
+    segments: int = FIRST_SEGMENTS,
+    crowd_size: int = CROWD_SIZE,
+) -> DataFrame:
+    """Pairs of ``query`` and ``entry`` that include all those within two edits, with repeats.
 
+    An entry is cut into even pieces. Two edits touch at most two of them, so a near query repeats
+    the entry outside two blanked-out pieces. What remains for a choice of blanks is a *signature*;
+    texts are joined on their signatures, of which a text has a fixed number however long it is.
 
-def _signatures(
-    texts: DataFrame, column: str, segments: int, layouts: list[tuple[int, int, int, int]]
-) -> DataFrame:
-    """Hash each text's three stretches around two blanks, once per layout.
+    Entries that share a signature with a crowd of others would meet every query of that crowd.
+    They are searched again with pieces half as long, down to single characters if need be.
+    """
+    hits = []
+    while True:
+        crowded = materialize(_crowded_entries(entries, segments, crowd_size))
+        if crowded.isEmpty():
+            hits.append(_hits(queries, entries, segments))
+            break
+        hits.append(_hits(queries, entries.join(crowded, "entry", "left_anti"), segments))
+        queries = materialize(_queries_with_hits(queries, crowded, segments))
+        entries, segments = crowded, 2 * segments
+    return union_all(hits).select("query", "entry")
+
+
+def _hits(queries: DataFrame, entries: DataFrame, segments: int) -> DataFrame:
+    return _join_signatures(_probes(queries, segments), _index(entries, segments), "inner")
+
+
+def _queries_with_hits(queries: DataFrame, entries: DataFrame, segments: int) -> DataFrame:
+    known = _index(entries, segments).select("signature").distinct()
+    probes = _join_signatures(_probes(queries, segments), known.hint("rebalance"), "left_semi")
+    return probes.select("query").distinct()
+
+
+def _crowded_entries(entries: DataFrame, segments: int, crowd_size: int) -> DataFrame:
+    """The entries that share a signature with too many others, and can still be cut finer."""
+    index = _index(entries.where(F.length("entry") > segments), segments)
+    crowds = materialize(index.groupBy("signature").count().where(F.col("count") > crowd_size))
+    return index.join(crowds, "signature", "left_semi").select("entry").distinct()
 
-    A layout gives the two blanked pieces, and by how much each is longer than in the entry.
+
+def _join_signatures(probes: DataFrame, index: DataFrame, how: str) -> DataFrame:
+    # The planner takes an exploded table for as small as its source, and would broadcast it.
+    return probes.join(index.hint("merge"), "signature", how)
+
+
+def _index(entries: DataFrame, segments: int) -> DataFrame:
+    blanks = _with_blanks(entries, "entry", segments)
+    return _signed(blanks.selectExpr("*", "0 AS grow_i", "0 AS grow_j"), "entry", segments)
+
+
+def _probes(queries: DataFrame, segments: int) -> DataFrame:
+    """The signatures of every entry that a query could be near.
+
+    Each blank may be a character shorter or longer in the query than in the entry. For two blanks
+    that touch, only the sum of these changes matters, so each sum is tried once.
     """
-    layout_list = ", ".join(
-        f"struct({i} AS i, {j} AS j, {grow_i} AS grow_i, {grow_j} AS grow_j)"
-        for i, j, grow_i, grow_j in layouts
+    changes = (f"struct({a} AS grow_i, {b} AS grow_j)" for a, b in product((-1, 0, 1), repeat=2))
+    blanks = (
+        _with_blanks(queries, "query", segments)
+        .selectExpr("*", f"inline(array({', '.join(changes)}))")
+        .where("j > i + 1 OR grow_j - grow_i IN (0, 1)")
     )
+    return _signed(blanks, "query", segments)
+
+
+def _with_blanks(texts: DataFrame, column: str, segments: int) -> DataFrame:
+    """Each text with each choice of two pieces, ``i`` before ``j``."""
     return (
         _spread(texts, column)
         .selectExpr(column, f"length({column}) AS text_length")
-        .selectExpr("*", f"inline(array({layout_list}))")
-        .selectExpr("*", "text_length - grow_i - grow_j AS entry_length")
+        .selectExpr("*", f"explode(sequence(1, {segments - 1})) AS j")
+        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+    )
+
+
+def _signed(blanks: DataFrame, column: str, segments: int) -> DataFrame:
+    """Hash the three stretches of text around the blanks, with the entry length that they imply."""
+    return (
+        blanks.selectExpr("*", "text_length - grow_i - grow_j AS entry_length")
         .where("entry_length >= 0")
         .selectExpr(
             "*",

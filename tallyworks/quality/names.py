@@ -7,7 +7,7 @@ from tallyworks.functions.text import fold, full_name, match_key, trim_space
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.joins import first_per_key, join_lookup
-from tallyworks.operators.similarity import one_edit_links, segments_for, within_two_edits
+from tallyworks.operators.similarity import one_edit_links, within_two_edits
 from tallyworks.storage import materialize
 from tallyworks.warehouse.schema import Tables
 from tallyworks.warehouse.views import candidates_with_party
@@ -74,7 +74,7 @@ def suggest_matches(names: DataFrame, lookup: DataFrame) -> DataFrame:
     listed = names.selectExpr("name AS query").distinct()
     missing = materialize(listed.join(entries.toDF("query"), "query", "left_anti"))
     per_distance = (
-        within_two_edits(missing, entries, segments_for(lookup.count()))
+        within_two_edits(missing, entries)
         .groupBy("query", "distance")
         .agg(F.min("entry").alias("suggestion"), F.count("*").alias("n_nearest"))
     )

@@ -1,5 +1,7 @@
 """Running jobs from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyworks.__main__ import main
@@ -14,6 +16,13 @@ def test_help_lists_every_job(capsys):
     assert all(name in listed for name in jobs())
 
 
+def test_the_job_list_describes_every_job():
+    described = (Path(__file__).parents[1] / "docs" / "JOBS.md").read_text("utf-8")
+    for name, job in jobs().items():
+        summary = job.__doc__.splitlines()[0].replace("``", "`")
+        assert f"### {name}\n\n{summary}" in described
+
+
 def test_settings_reach_the_job_and_its_result_can_be_saved(spark, small_data, out):
     assert main(["closest_races", small_data, "top=2", "--save", out]) == 0
     assert rows_of(spark.read.parquet(out).select("race_rank").distinct()) == [(1,), (2,)]

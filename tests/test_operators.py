@@ -119,16 +119,26 @@ def misspelt_texts(seed: int, count: int) -> list[str]:
     return sorted(texts)
 
 
-@pytest.mark.parametrize("segments", [2, 3, 5, 12])
-def test_two_edit_search_finds_exactly_the_near_pairs(frame, segments):
+@pytest.mark.parametrize(
+    ("segments", "crowd_size"), [(2, 999), (3, 999), (5, 999), (12, 999), (2, 5), (6, 1)]
+)
+def test_two_edit_search_finds_exactly_the_near_pairs(frame, segments, crowd_size):
     queries, entries = misspelt_texts(4, 150), misspelt_texts(5, 150)
-    found = similarity.within_two_edits(
-        frame(zip(queries), "query string"), frame(zip(entries), "entry string"), segments
-    )
+    sides = frame(zip(queries), "query string"), frame(zip(entries), "entry string")
+    found = similarity.within_two_edits(*sides, segments=segments, crowd_size=crowd_size)
     measured = ((q, e, edit_distance(q, e, 2)) for q in queries for e in entries)
     assert_rows(found, [pair for pair in measured if pair[2] <= 2])
 
 
+def test_a_crowd_of_look_alike_texts_is_not_compared_pair_by_pair(spark):
+    size = 5_000
+    entries = spark.range(size).selectExpr("left(md5(string(id)), 12) || repeat(' X', 15) AS entry")
+    queries = entries.selectExpr("'É' || entry AS query")
+    pairs = similarity.possible_matches(queries, entries)
+    assert pairs.where("query = 'É' || entry").distinct().count() == size
+    assert pairs.count() < 50 * size
+
+
 def test_one_edit_links_connect_what_all_pairs_would(frame):
     texts = misspelt_texts(6, 400)[::2]
     links = similarity.one_edit_links(frame(zip(texts), "text string")).collect()
