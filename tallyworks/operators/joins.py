@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a lookup that was aggregated by that key.
+    """Join ``rows``, in which a key may be hot, to a lookup that has each key once.
 
     Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits the
     hot partitions of ``rows``. It only splits when both sides come straight from a shuffle, which
-    an aggregate on the join key does not. Rebalancing the lookup restores that shape.
+    the result of an aggregate or join on the same key does not. Rebalancing restores that shape.
     """
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

@@ -62,7 +62,9 @@ def percentage_problems(stations: DataFrame) -> DataFrame:
     END"""
     return (
         slots.selectExpr(
-            *("line_id", "slot", f"{problem} AS problem"),
+            "line_id",
+            "slot",
+            f"{problem} AS problem",
             "pct_voix_ins AS published_text",
             "double(published) AS published_pct",
             f"{computed} AS computed_pct",

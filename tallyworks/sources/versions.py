@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks import storage
 from tallyworks.errors import NoDataError
-from tallyworks.operators.frames import local_frame
+from tallyworks.operators.frames import local_frame, quoted
 
 MARKER = "_COMMITTED"
 
@@ -100,17 +100,18 @@ class StoredTable(VersionedFolder):
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows."""
         with self.new_version(full=False, number=number) as path:
-            self._conformed(rows).write.parquet(path)
+            self.write(rows, path)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         with self.new_version(full=True, number=number) as path:
-            self._conformed(rows).write.parquet(path)
+            self.write(rows, path)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            return rows
-        return rows.select(*self.schema.names).to(self.schema.toNullable())
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the table's columns of ``rows`` to a path given by :meth:`new_version`."""
+        if self.schema is not None:
+            rows = rows.selectExpr(*map(quoted, self.schema.names)).to(self.schema.toNullable())
+        rows.write.parquet(path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

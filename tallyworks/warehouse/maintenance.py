@@ -44,7 +44,8 @@ def delete_rows(tables: Tables, requests: Mapping[str, DataFrame]) -> Tables:
 
     def remove(table: str, column: str, ids: DataFrame) -> None:
         rows = changed.get(table, tables[table])
-        changed[table] = rows.join(ids.toDF(column), column, "left_anti").select(rows.columns)
+        remaining = join_lookup(rows, ids.toDF(column), column, "left_anti")
+        changed[table] = remaining.select(rows.columns)
 
     for name, wanted in requests.items():
         ids = tables[name].select("id").join(wanted.select("id"), "id", "left_semi")
@@ -133,7 +134,7 @@ def rekey(tables: Tables, id_maps: Mapping[str, DataFrame]) -> Rekeyed:
     for name, maps in rewrites.items():
         rows, columns = tables[name], tables[name].columns
         for column, id_map in maps.items():
-            rows = rows.join(id_map.toDF(column, f"new_{column}"), column, "left")
+            rows = join_lookup(rows, id_map.toDF(column, f"new_{column}"), column, "left")
         found = " AND ".join(f"new_{column} IS NOT NULL" for column in maps)
         renamed = (f"new_{c} AS {c}" if c in maps else c for c in columns)
         changed[name] = rows.where(found).selectExpr(*renamed)

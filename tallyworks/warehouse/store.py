@@ -1,6 +1,7 @@
 """A warehouse kept as six Parquet tables in one folder."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from tallyworks.sources.versions import StoredTable, save_table
 from tallyworks.warehouse.schema import (
     DISTRICTS,
     ELECTIONS,
-    GENERATIONS,
     PARENTS_FIRST,
     PARTIES,
     PRESIDENTIAL,
@@ -76,8 +76,7 @@ class Warehouse(Store):
 
     def open_or_copy(self, tables: Tables) -> Self:
         """Carry on with the stored tables, or start as a copy of ``tables`` on first use."""
-        missing = [name for name in tables if not self.exists([name])]
-        map_together(self.spark, lambda name: self._table(name).replace(tables[name]), missing)
+        self.replace({name: rows for name, rows in tables.items() if not self.exists([name])})
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -97,13 +96,22 @@ class Warehouse(Store):
         return save_table(rows, f"{self.location}/{name}")
 
     def replace(self, tables: Tables, children_first: bool = False) -> None:
-        """Rewrite tables, parents first.
+        """Rewrite tables side by side. None of them changes until all have been written.
 
-        Changes that remove rows go ``children_first``, so that a stop strands no child row.
+        They are then committed parents first, or ``children_first`` for a change that removes rows.
         """
-        for generation in reversed(GENERATIONS) if children_first else GENERATIONS:
-            names = [name for name in generation if name in tables]
-            map_together(self.spark, lambda name: self._table(name).replace(tables[name]), names)
+        order = [name for name in PARENTS_FIRST if name in tables]
+        with ExitStack() as commits:
+            # The stack commits in the reverse of the order in which it is filled.
+            paths = {
+                name: commits.enter_context(self._table(name).new_version())
+                for name in (order if children_first else reversed(order))
+            }
+
+            def write(name: str) -> None:
+                self._table(name).write(tables[name], paths[name])
+
+            map_together(self.spark, write, order)
 
     def clear(self) -> list[str]:
         """Empty every table, children first, and return their names in that order."""

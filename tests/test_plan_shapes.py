@@ -11,7 +11,8 @@ from tallyworks.operators.numbering import number_rows
 from tallyworks.plans import reports
 from tallyworks.plans.catalog import jobs
 from tallyworks.plans.inputs import Inputs
-from tallyworks.warehouse import views
+from tallyworks.warehouse import maintenance, views
+from tallyworks.warehouse.schema import CANDIDATES, VOTES
 from tests.builders import warehouse_tables
 from tests.checks import configured, final_plan
 
@@ -48,7 +49,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate(skewed, how):
     assert "skew=true" in final_plan(join_lookup(skewed, lookup, "key", how))
 
 
-def test_a_hot_candidate_is_split_in_the_flat_view(spark, skewed):
+def test_a_hot_candidate_is_split_wherever_votes_are_joined(spark, skewed):
     tables = warehouse_tables(
         spark,
         bords_politiques=[(1, "G")],
@@ -57,10 +58,16 @@ def test_a_hot_candidate_is_split_in_the_flat_view(spark, skewed):
         candidats=[(0, 1, "ORME", "Lise")],
         scrutins_circonscriptions=[(1, 1, 1, 0, 0, 0, 0, 0)],
     )
-    votes = skewed.selectExpr(
+    tables[VOTES] = skewed.selectExpr(
         "id", "key AS id_candidat", "id % 2 AS id_scrutin_circonscription", "id AS voix"
     )
-    assert "(skew=true) [id_candidat" in final_plan(views.flat_votes({**tables, "votes": votes}))
+    id_maps = {CANDIDATES: maintenance.gapless_ids(tables[CANDIDATES])}
+    for votes in (
+        views.flat_votes(tables),
+        maintenance.delete_rows(tables, {CANDIDATES: tables[CANDIDATES]})[VOTES],
+        maintenance.rekey(tables, id_maps).tables[VOTES],
+    ):
+        assert "(skew=true) [id_candidat" in final_plan(votes)
 
 
 def test_numbering_spreads_a_hot_group_over_tasks(skewed):
