@@ -23,11 +23,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Deliveries consist of small files; by default a task would take no more than 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
-    # Streams remember one key per station line, which is too much for the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,8 +1,9 @@
 """Feeds of arriving rows, and replaying a stored table through one."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,21 @@ def open_feed(spark: SparkSession, landing: str, columns: Mapping[str, str]) ->
     )
 
 
+def each_once(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``key`` and ``columns`` of each row, the first time that its key arrives.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a key to one task. So each task first drops
+    the copies within its own Arrow batches, which defuses a row that is resent without end.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+
+    rows = stream.select(*key, *columns)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+
+
 def in_order_of_arrival(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Cut all of ``rows`` into about equal, successive stretches of ``received_at``."""
     arrival = F.col("received_at")

@@ -12,13 +12,8 @@ from tallyworks.session import run_together
 from tallyworks.sources import workbooks
 from tallyworks.sources.versions import StoredTable
 from tallyworks.storage import materialize
-from tallyworks.streaming.sinks import (
-    LiveTable,
-    UpsertTable,
-    append_batch,
-    for_each_batch,
-    keep_current,
-)
+from tallyworks.streaming.feeds import each_once
+from tallyworks.streaming.sinks import LiveTable, UpsertTable, append_batch, keep_current
 
 
 def district_results(
@@ -28,8 +23,7 @@ def district_results(
     key = (*DISTRICT, "candidate")
     # A candidate who heads two columns of a sheet still has each of its stations only once.
     votes = (
-        municipal.keyed_rows(rows)
-        .dropDuplicates(list(SHEET_ROW))
+        each_once(municipal.keyed_rows(rows), SHEET_ROW, [*DISTRICT, "candidate_cells"])
         .withColumn("names", F.transform("candidate_cells.header", candidate_name))
         .selectExpr(*DISTRICT, "names", "posexplode(candidate_cells.cell) AS (position, cell)")
         .withColumn("candidate", F.expr("names[position]"))
@@ -66,7 +60,7 @@ def unmapped_candidates(rows: DataFrame, folder: str, lookup: DataFrame) -> Live
         work_list.upsert(merged.where("name != ''"), batch_id)
 
     cells = rows.select("file_path", "received_at", "candidate_cells")
-    return LiveTable(for_each_batch(cells, absorb), folder, work_list.read)
+    return LiveTable(cells, absorb, folder, work_list.read)
 
 
 def _unmapped_sightings(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -108,4 +102,4 @@ def workbook_arrivals(
             lambda: append_batch(unreadable, workbooks.damaged_workbooks(sheet_rows), batch_id),
         )
 
-    return LiveTable(for_each_batch(files, absorb), folder, results.read)
+    return LiveTable(files, absorb, folder, results.read)

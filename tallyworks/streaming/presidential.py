@@ -17,13 +17,8 @@ from tallyworks.session import run_together
 from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.versions import StoredTable
 from tallyworks.storage import materialize
-from tallyworks.streaming.sinks import (
-    LiveTable,
-    UpsertTable,
-    append_batch,
-    for_each_batch,
-    keep_current,
-)
+from tallyworks.streaming.feeds import each_once
+from tallyworks.streaming.sinks import LiveTable, UpsertTable, append_batch, keep_current
 from tallyworks.warehouse.keys import keyed_turnout
 from tallyworks.warehouse.schema import PRESIDENTIAL, Tables
 
@@ -36,9 +31,9 @@ LATE_AFTER = "1 hour"
 
 def district_totals(lines: DataFrame, folder: str) -> LiveTable:
     """Running counts and turnout per district. A recount is a line of its own and counts again."""
+    placed = lines.where("code_circonscription IS NOT NULL")
     totals = (
-        lines.where("code_circonscription IS NOT NULL")
-        .dropDuplicates(["line_id"])
+        each_once(placed, ["line_id"], [*DISTRICT, *STATION_COUNTS, "received_at"])
         .groupBy(*DISTRICT)
         .agg(
             F.count("*").alias("n_lines"),
@@ -53,9 +48,9 @@ def district_totals(lines: DataFrame, folder: str) -> LiveTable:
 def reporting_progress(lines: DataFrame, folder: str) -> LiveTable:
     """Lines per department and quarter hour of ``counted_at``, with how many arrived late."""
     group = (*ROUND, "code_departement")
+    placed = lines.dropna(subset=["counted_at", "code_departement"])
     progress = (
-        lines.dropna(subset=["counted_at", "code_departement"])
-        .dropDuplicates(["line_id"])
+        each_once(placed, ["line_id"], [*group, "counted_at", "received_at", "votants"])
         .groupBy(*group, F.window("counted_at", PROGRESS_WINDOW))
         .agg(
             F.count("*").alias("n_lines"),
@@ -87,7 +82,7 @@ def latest_reports(lines: DataFrame, folder: str) -> LiveTable:
             *REPORT_KEY, "line_id", "received_at", "code_circonscription", *STATION_COUNTS
         )
 
-    return LiveTable(for_each_batch(lines, absorb), folder, read)
+    return LiveTable(lines, absorb, folder, read)
 
 
 def turnout_against_history(lines: DataFrame, folder: str, tables: Tables) -> LiveTable:
@@ -106,8 +101,8 @@ def turnout_against_history(lines: DataFrame, folder: str, tables: Tables) -> Li
         )
         append_batch(table, compared, batch_id)
 
-    new_lines = with_turnout(lines).dropDuplicates(["line_id"])
-    return LiveTable(for_each_batch(new_lines, absorb), folder, table.read)
+    new_lines = each_once(with_turnout(lines), ["line_id"], [*DISTRICT, "turnout"])
+    return LiveTable(new_lines, absorb, folder, table.read)
 
 
 def _turnout_history(tables: Tables) -> DataFrame:
@@ -147,7 +142,7 @@ def district_leaders(lines: DataFrame, folder: str, rules: DataFrame) -> LiveTab
     def read() -> DataFrame:
         return leaders.read().where("leader IS NOT NULL").drop("tallies")
 
-    return LiveTable(for_each_batch(lines, absorb), folder, read)
+    return LiveTable(lines, absorb, folder, read)
 
 
 def _station_reports(lines: DataFrame) -> DataFrame:

@@ -4,17 +4,26 @@ A batch is stored as the version that bears its batch number. If Spark replays a
 failure, the version is there already and nothing is written.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.frames import local_frame
 from tallyworks.operators.joins import last_per_key
 from tallyworks.sources.versions import StoredTable
 
+# A stream remembers a key per line. Spark's default store would keep them all on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # How many batches may pile up in an upsert table before they are merged into one version.
 COMPACT_AFTER = 20
 
@@ -23,10 +32,12 @@ COMPACT_AFTER = 20
 class LiveTable:
     """A stream that is ready to start, and the table that it feeds.
 
-    Progress is saved beside the table, so every start carries on where the last one stopped.
+    ``absorb`` takes each micro-batch with its number; of an aggregate, it gets the changed groups.
+    Progress is saved in ``folder``, so every start carries on where the last one stopped.
     """
 
-    writer: DataStreamWriter
+    stream: DataFrame
+    absorb: Callable[[DataFrame, int], None]
     folder: str
     read: Callable[[], DataFrame]
 
@@ -39,17 +50,30 @@ class LiveTable:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+        spark = self.stream.sparkSession
+        no_rows = local_frame(spark, [], self.stream.schema)
 
+        def absorb_in_own_session(batch: DataFrame, batch_id: int) -> None:
+            # A batch arrives in a session without adaptive execution, which splits hot join keys.
+            self.absorb(no_rows.union(batch), batch_id)
 
-def for_each_batch(stream: DataFrame, absorb: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """``foreachBatch``, with each batch moved to the session in which the stream was defined.
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(absorb_in_own_session)
+        # A query copies the session's settings as it starts.
+        with _settings_unless_set(spark, STATE_SETTINGS):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
-    A stateful stream's own session has adaptive execution turned off, so a join made there would
-    leave a hot key to a single task.
-    """
-    no_rows = local_frame(stream.sparkSession, [], stream.schema)
-    return stream.writeStream.foreachBatch(lambda batch, n: absorb(no_rows.union(batch), n))
+
+@contextmanager
+def _settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, the settings for which the session has no value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
@@ -125,5 +149,8 @@ def keep_current(
     before the aggregate would.
     """
     table = UpsertTable(aggregate.sparkSession, f"{folder}/table", key)
-    writer = for_each_batch(aggregate, lambda changed, n: table.upsert(finish(changed), n))
-    return LiveTable(writer.outputMode("update"), folder, table.read)
+
+    def absorb(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(finish(changed), batch_id)
+
+    return LiveTable(aggregate, absorb, folder, table.read)

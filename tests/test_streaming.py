@@ -20,7 +20,7 @@ from tallyworks.streaming.feeds import (
     open_feed,
     with_slots,
 )
-from tallyworks.streaming.sinks import UpsertTable
+from tallyworks.streaming.sinks import STATE_SETTINGS, UpsertTable
 from tests.builders import (
     LOOKUP,
     RULES,
@@ -98,6 +98,20 @@ def test_a_replay_can_be_run_again_without_doubling_anything(spark, small_data,
     assert rows_of(streams.stream_unmapped_candidates(spark, small_data, out)) == first
 
 
+def test_copies_are_thinned_out_early_and_seen_keys_are_kept_off_the_heap(spark, frame, out):
+    frame([station(1)] * 5_000 + [station(2)], STATIONS).write.parquet(f"{out}/landing")
+    feed = open_feed(spark, f"{out}/landing", PRESIDENTIAL_COLUMNS)
+    live = presidential.district_totals(feed, out)
+    query = live.follow("0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(live.read(), "n_lines") == [(2,)]
+    (dedupe,) = [s for s in query.recentProgress[0].stateOperators if s.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 500
+    assert "rocksdbPutCount" in dedupe.customMetrics
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
 def test_an_older_line_never_replaces_a_newer_one(spark, frame, deliver, out):
     recount = station(5, code_bureau="1", inscrits=None)
     deliver(presidential.latest_reports, frame([recount, station(6, code_commune=None)], STATIONS))
