@@ -48,6 +48,16 @@ def match_key(text: Column | str) -> Column:
     return fold(F.rtrim(text))
 
 
+def match_key_of(value: str) -> Column:
+    """The :func:`match_key` of a fixed text, as a literal.
+
+    Use this rather than ``match_key(lit(value))``. Spark evaluates that while planning, in a buffer
+    that is not safe when two threads plan queries that share the expression.
+    """
+    bare = value.rstrip(" ").lower().translate(str.maketrans(_BASE_LETTERS))
+    return F.lit("".join(c for c in bare if not unicodedata.category(c).startswith("M")))
+
+
 def candidate_name(header: Column | str) -> Column:
     """The name in a sheet's column header: one leading honorific goes, then the padding."""
     return trim_space(F.regexp_replace(header, HONORIFIC, ""))

@@ -27,11 +27,11 @@ def slot_columns(fields: Sequence[str], slots: Sequence[int]) -> list[str]:
     return [slot_column(field, slot) for slot in slots for field in fields]
 
 
-def slots_of(rows: DataFrame) -> list[int]:
-    """The slot numbers in a frame's columns. Raises if one of the slots is incomplete."""
+def slots_of(rows: DataFrame, needed: Sequence[str] = SLOT_FIELDS) -> list[int]:
+    """The slot numbers in a frame's columns. Raises if a slot lacks a ``needed`` field."""
     matches = filter(None, map(_SLOT_COLUMN.fullmatch, rows.columns))
     slots = sorted({1, *(int(match[1] or 1) for match in matches)})
-    require_columns(rows, slot_columns(SLOT_FIELDS, slots), "the candidate slots")
+    require_columns(rows, slot_columns(needed, slots), "the candidate slots")
     return slots
 
 

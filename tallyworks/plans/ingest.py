@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cleaning import presidential
-from tallyworks.functions.text import match_key
+from tallyworks.functions.text import match_key, match_key_of
 from tallyworks.plans import deliveries
 from tallyworks.plans.inputs import DEFAULT_DEPARTMENT, Inputs
 from tallyworks.quality.stations import require_unshared_district_codes
@@ -148,7 +148,7 @@ def reload_one_election(
     maintenance.delete_election(warehouse, MUNICIPAL, year)
     load.load_results(warehouse, rows)
 
-    is_municipal = match_key("election_type") == match_key(F.lit(MUNICIPAL))
+    is_municipal = match_key("election_type") == match_key_of(MUNICIPAL)
     return (
         views.vote_facts(warehouse.tables(), require_party=False)
         .where(is_municipal & (F.col("annee") == year))

@@ -36,9 +36,9 @@ MUNICIPAL_COLUMNS = {
 
 
 def with_slots(columns: Mapping[str, str], slots: Sequence[int]) -> dict[str, str]:
-    """Declared columns, followed by those of the given candidate slots."""
-    names = dict.fromkeys(slot_columns(("nom", "prenom"), slots), "string")
-    return {**columns, **names, **dict.fromkeys(slot_columns(("voix",), slots), "bigint")}
+    """Declared columns, followed by the family name and votes of each given candidate slot."""
+    names = dict.fromkeys(slot_columns(["nom"], slots), "string")
+    return {**columns, **names, **dict.fromkeys(slot_columns(["voix"], slots), "bigint")}
 
 
 def open_feed(spark: SparkSession, landing: str, columns: Mapping[str, str]) -> DataFrame:

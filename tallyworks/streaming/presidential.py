@@ -147,7 +147,8 @@ def district_leaders(lines: DataFrame, folder: str, rules: DataFrame) -> LiveTab
 
 def _station_reports(lines: DataFrame) -> DataFrame:
     """Each station's latest ``report``: a struct in which a later report compares higher."""
-    entries = for_each_slot("struct({nom} AS nom, {voix} AS voix)", slots_of(lines))
+    slots = slots_of(lines, needed=("nom", "voix"))
+    entries = for_each_slot("struct({nom} AS nom, {voix} AS voix)", slots)
     packed = lines.withColumn("slots", F.expr(f"array({', '.join(entries)})"))
     return presidential.latest_district_reports(packed, ["slots"]).select(
         *REPORT_KEY, F.struct(*REPORT_ORDER, "code_circonscription", "slots").alias("report")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import IntegrityError
-from tallyworks.functions.text import match_key
+from tallyworks.functions.text import match_key, match_key_of
 from tallyworks.operators.joins import join_lookup
 from tallyworks.warehouse.schema import CANDIDATES, DISTRICTS, ELECTIONS, PARTIES, TURNOUT, Tables
 
@@ -70,7 +70,7 @@ def resolve_keys(tables: Tables, results: DataFrame, election_type: str) -> Data
         "turnout": (tables[TURNOUT], parents, "id_scrutin_circonscription"),
         "candidate": (with_name_key(tables[CANDIDATES]), NAME_KEY, "id_candidat"),
     }
-    rows = with_name_key(results).withColumn("type_key", match_key(F.lit(election_type)))
+    rows = with_name_key(results).withColumn("type_key", match_key_of(election_type))
     failures = []
     for name, (stored, key, id_column) in lookups.items():
         matches = stored.groupBy(*key).agg(F.min("id").alias(id_column), F.count("*").alias(name))

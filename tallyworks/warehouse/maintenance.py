@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import IntegrityError
-from tallyworks.functions.text import match_key
+from tallyworks.functions.text import match_key, match_key_of
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.joins import first_per_key, join_lookup
 from tallyworks.operators.numbering import number_rows
@@ -84,7 +84,7 @@ def judge_deletions(tables: Tables, requests: Mapping[str, DataFrame]) -> DataFr
 def delete_election(warehouse: Warehouse, election_type: str, year: int) -> None:
     """Remove the turnout rows and votes of every round of one election, votes first."""
     tables = warehouse.tables([ELECTIONS, TURNOUT, VOTES])
-    same_type = match_key("type") == match_key(F.lit(election_type))
+    same_type = match_key("type") == match_key_of(election_type)
     elections = tables[ELECTIONS].where(same_type & (F.col("annee") == year))
     turnout = _children_of(tables[TURNOUT], "id_scrutin", elections)
     warehouse.replace(delete_rows(tables, {TURNOUT: turnout}), children_first=True)

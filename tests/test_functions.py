@@ -57,6 +57,8 @@ def test_match_key_ignores_only_case_accents_and_trailing_spaces(spark):
     different = [" eloe orme", "eloe\xa0orme", "eloe  orme", "eloe-orme", "eloe orme\t", "el%"]
     assert set(evaluate(spark, text.match_key, same)) == {"eloe orme"}
     assert evaluate(spark, text.match_key, different) == different
+    fixed = spark.range(1).select(*map(text.match_key_of, same + different)).first()
+    assert list(fixed) == evaluate(spark, text.match_key, same + different)
 
 
 @settings(max_examples=15, deadline=None, database=None)
