@@ -18,8 +18,13 @@ class SparseRows(NamedTuple):
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    n_rows: int
     n_columns: int
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a vector."""
+        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -57,9 +62,9 @@ def _unpack(point: np.ndarray, n_weights: int) -> tuple[np.ndarray, np.ndarray]:
 def _gradient(
     point: np.ndarray, features: SparseRows, levels: np.ndarray, penalty: float
 ) -> np.ndarray:
-    rows, columns, values, n_weights = features
+    rows, columns, values, _, n_weights = features
     weights, thresholds = _unpack(point, n_weights)
-    scores = np.bincount(rows, values * weights[columns], len(levels))
+    scores = features.times(weights)
 
     # sigmoid(b) - sigmoid(a) = sigmoid(b) * sigmoid(-a) * (1 - exp(a - b)), which is stable in logs.
     bounds = np.r_[-np.inf, thresholds, np.inf]

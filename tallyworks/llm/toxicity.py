@@ -7,7 +7,7 @@ sample of graded documents and then applied to every document where it lies.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from math import log1p
 
@@ -28,7 +28,8 @@ MIN_EVIDENCE = 18.0
 PENALTY = 0.1
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (3, 5, 7)
+_SHORTEST_STEM = 3
+_LONGEST_STEM = 7
 _TERMS_IN_MEMORY = 500_000
 
 
@@ -53,7 +54,7 @@ def fit_toxicity(
 
     At most ``max_training_docs`` documents are used, chosen by a hash of their id. Where labels only
     say yes or no, ``split_top_grade`` makes a scale of them: of the documents with the top grade,
-    those with more markers than the median go one grade up.
+    those that a first fit scores above their median go one grade up.
 
     Rows with a null id or grade teach nothing. Repeated ids and texts count once, with their highest
     grade. With a single grade the model always gives that grade, and with none it gives 0.
@@ -63,15 +64,16 @@ def fit_toxicity(
     counts, given = _marker_counts(examples, markers)
     if not len(given):
         return ToxicityModel({}, (0,), ())
-    if split_top_grade and given.max() > 0:
-        intensity = np.zeros(len(given))
-        np.add.at(intensity, counts.rows, counts.values)
-        is_top = given == given.max()
-        given = given + (is_top & (intensity > np.median(intensity[is_top])))
-
-    scale, levels = np.unique(given, return_inverse=True)
     features = counts._replace(values=np.log1p(counts.values))
-    weights, thresholds = fit_cumulative_link(features, levels, penalty)
+
+    def fit(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scale, levels = np.unique(targets, return_inverse=True)
+        return scale, *fit_cumulative_link(features, levels, penalty)
+
+    scale, weights, thresholds = fit(given)
+    if split_top_grade:
+        scores, is_top = features.times(weights), given == scale[-1]
+        scale, weights, thresholds = fit(given + (is_top & (scores > np.median(scores[is_top]))))
     return ToxicityModel(
         dict(zip(markers, weights.tolist())), tuple(scale.tolist()), tuple(thresholds.tolist())
     )
@@ -86,10 +88,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     repeated.
     """
     weights, grades, thresholds = model.weights, np.array(model.grades), np.array(model.thresholds)
+    count_markers = _marker_counter(weights)
 
     def grade(text: bytes) -> tuple[float, int, float, bool]:
-        terms = count_terms(text)
-        score = sum(weights[term] * log1p(terms[term]) for term in terms if term in weights)
+        score = sum(weights[term] * log1p(count) for term, count in count_markers(text).items())
         chances = np.diff(sigmoid(thresholds - score), prepend=0, append=1)
         toxicity = min(float(chances[grades > 0].sum()), 1.0)
         return float(chances @ grades), int(grades[chances.argmax()]), toxicity, toxicity >= cutoff
@@ -97,19 +99,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     return annotate(docs, grade, "severity double, grade int, toxicity double, toxic boolean")
 
 
-def count_terms(text: bytes) -> dict[str, int]:
-    """How often each lower-case word occurs, and each word's beginning, written like ``stu*``."""
-    words = Counter(_WORD.findall(text.decode(errors="replace").lower()))
+def _words(text: bytes) -> list[str]:
+    return _WORD.findall(text.decode(errors="replace").lower())
+
+
+def _count_terms(words: Mapping[str, int]) -> dict[str, int]:
+    """The counts of words, and those of their beginnings, which are written like ``wor*``."""
     terms = dict(words)
     for word, count in words.items():
-        for length in _STEM_LENGTHS:
-            if len(word) < length:
-                break
+        for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1):
             stem = word[:length] + "*"
             terms[stem] = terms.get(stem, 0) + count
     return terms
 
 
+def _marker_counter(markers: Iterable[str]) -> Callable[[bytes], dict[str, int]]:
+    """A function that counts the markers in a text. It skips words that begin like none of them."""
+    wanted = frozenset(markers)
+    beginnings = {marker[:_SHORTEST_STEM] for marker in wanted}
+
+    def count_markers(text: bytes) -> dict[str, int]:
+        words = Counter([word for word in _words(text) if word[:_SHORTEST_STEM] in beginnings])
+        return {term: count for term, count in _count_terms(words).items() if term in wanted}
+
+    return count_markers
+
+
 def _training_examples(docs: DataFrame, grades: DataFrame, at_most: int) -> DataFrame:
     graded = (
         grades.where("grade IS NOT NULL")
@@ -131,7 +146,7 @@ def _select_markers(examples: DataFrame, at_most: int) -> list[str]:
     def count_texts(rows: Iterator[tuple]) -> Iterator[tuple]:
         in_all, in_toxic = Counter(), Counter()
         for text, grade in rows:
-            terms = count_terms(text).keys()
+            terms = _count_terms(Counter(_words(text))).keys()
             in_all.update(terms)
             in_toxic.update(terms if grade > 0 else ())
             if len(in_all) >= _TERMS_IN_MEMORY:
@@ -162,13 +177,15 @@ def _surprise(observed: Column, expected: Column) -> Column:
 def _marker_counts(examples: DataFrame, markers: list[str]) -> tuple[SparseRows, np.ndarray]:
     """How often each marker occurs in each example, and the examples' grades."""
     places = {term: place for place, term in enumerate(markers)}
+    count_markers = _marker_counter(markers)
 
-    def count_markers(text: bytes) -> tuple[list[int], list[int]]:
-        found = {places[term]: n for term, n in count_terms(text).items() if term in places}
-        return list(found), list(found.values())
+    def sparse_row(text: bytes) -> tuple[list[int], list[int]]:
+        found = count_markers(text)
+        return [places[term] for term in found], list(found.values())
 
-    counted = annotate(examples, count_markers, "columns array<int>, counts array<int>")
+    counted = annotate(examples, sparse_row, "columns array<int>, counts array<int>")
     table = counted.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
     columns = table["columns"].combine_chunks()
     cells = pc.list_parent_indices(columns), columns.flatten(), pc.list_flatten(table["counts"])
-    return SparseRows(*(part.to_numpy() for part in cells), len(markers)), table["grade"].to_numpy()
+    matrix = SparseRows(*(part.to_numpy() for part in cells), len(table), len(markers))
+    return matrix, table["grade"].to_numpy()
