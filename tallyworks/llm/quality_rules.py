@@ -19,7 +19,7 @@ BUCKETS = 1 << 15
 PRIOR_COUNT = 10.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_LOG_RATIO = -0.1
+MIN_LOG_RATIO = -0.07
 
 SYMBOLS = "[#*$%&|<>]"
 
