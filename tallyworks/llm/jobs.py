@@ -118,8 +118,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier document has."""
     cut = substring_dedup.remove_repeated_windows(read_corpus_table(spark, data_dir))
-    kept_words = F.array_join(find_words(F.col("text"), SPACED_WORD), " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.array_join(find_words(F.col("text"), SPACED_WORD), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -66,7 +66,7 @@ def _gradient(
     weights, thresholds = _unpack(point, n_weights)
     scores = features.times(weights)
 
-    # sigmoid(b) - sigmoid(a) = sigmoid(b) * sigmoid(-a) * (1 - exp(a - b)), which is stable in logs.
+    # sigmoid(b) - sigmoid(a) = sigmoid(b) * sigmoid(-a) * (1 - exp(a - b)) is stable in logs.
     bounds = np.r_[-np.inf, thresholds, np.inf]
     narrowness = (1 / np.expm1(np.diff(bounds)))[levels]
     by_upper = -sigmoid(scores - bounds[levels + 1]) - narrowness

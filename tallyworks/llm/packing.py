@@ -92,8 +92,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _pooled_shards(loose: DataFrame, shard_size: int) -> DataFrame:
     """Deal whole sequences into new shards of about ``shard_size`` pieces."""
-    lined_up = number_rows(loose.select("sequence_id", "offset"), "place", ["sequence_id", "offset"])
-    return lined_up.where("offset = 0").selectExpr("sequence_id", f"place div {shard_size} AS shard")
+    order = ["sequence_id", "offset"]
+    firsts = number_rows(loose.select(order), "place", order).where("offset = 0")
+    return firsts.selectExpr("sequence_id", f"place div {shard_size} AS shard")
 
 
 def _pack(shard: pa.Table, capacity: int, max_fillings: int) -> pa.Table:
@@ -105,7 +106,8 @@ def _pack(shard: pa.Table, capacity: int, max_fillings: int) -> pa.Table:
 
     placed = []
     for lengths in complete_bins(shard["length"].to_pylist(), capacity, max_fillings):
-        place = {"sequence_id": waiting[lengths[0]][-1]["rank"], "offset": 0, "filled": sum(lengths)}
+        first = waiting[lengths[0]][-1]
+        place = {"sequence_id": first["rank"], "offset": 0, "filled": sum(lengths)}
         for length in lengths:
             placed.append(waiting[length].pop() | place)
             place["offset"] += length

@@ -136,7 +136,7 @@ def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that a text is good, and ``predicted``: 1 from 0.5 up, else 0.
 
     Every row is scored by its ``statistics`` alone, also an empty text or a null or repeated id. A
-    model that has not seen both classes gives all rows its share of good labels, or 0.5 without any.
+    model that has not seen both classes gives all rows its smoothed share of good labels.
     """
     score = F.lit(model.good_share)
     if model.classes:

@@ -32,7 +32,7 @@ def fit_log_ratios(
     Both counts, at the trusted corpus's scale, are raised by ``prior_count``, so a rare bucket says
     little. If either corpus has no words, all ratios are 0. A repeated row counts again.
     """
-    tagged = trusted.select("text", F.lit(1).alias("is_trusted")).union(raw.select("text", F.lit(0)))
+    tagged = trusted.selectExpr("text", "1 AS is_trusted").union(raw.selectExpr("text", "0"))
     words, place = F.col("words"), F.col("pos")
     pair = F.when(place > 0, _bucket(buckets, F.get(words, place - 1), F.col("col")))
     counts = store(
@@ -65,12 +65,12 @@ def apply_quality_rules(
     """Add each text's counts, its mean ``log_ratio`` per n-gram, and whether it is ``kept``.
 
     The counts are of spaced words (``n_words``), their characters (``word_chars``), the
-    :data:`SYMBOLS` (``n_symbols``), lines with a word that repeat an earlier line (``n_dup_lines``),
+    :data:`SYMBOLS` (``n_symbols``), lines with a word that repeat an earlier one (``n_dup_lines``),
     and words in any three-word window that occurs more than once (``n_repeat_words``).
 
-    ``base_failed`` marks texts with under ``min_words`` words or over ``max_repeat_percent`` of them
-    repeated. The others are kept if ``log_ratio`` reaches ``min_log_ratio``. A text without words
-    has only zeros. Every row is judged by its text alone, so ids may be null or repeated.
+    ``base_failed`` marks texts with under ``min_words`` words or over ``max_repeat_percent`` of
+    them repeated. The others are kept if ``log_ratio`` reaches ``min_log_ratio``. A text without
+    words has only zeros. Every row is judged by its text alone, so ids may be null or repeated.
     """
     # Catalyst folds this into one array constant.
     ratios = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")

@@ -52,12 +52,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``grades``, a table of ``doc_id`` and an integer ``grade`` with 0 for harmless.
 
-    At most ``max_training_docs`` documents are used, chosen by a hash of their id. Where labels only
-    say yes or no, ``split_top_grade`` makes a scale of them: of the documents with the top grade,
-    those that a first fit scores above their median go one grade up.
+    At most ``max_training_docs`` documents are used, chosen by a hash of their id. Where labels
+    only say yes or no, ``split_top_grade`` makes a scale of them: of the documents with the top
+    grade, those that a first fit scores above their median go one grade up.
 
-    Rows with a null id or grade teach nothing. Repeated ids and texts count once, with their highest
-    grade. With a single grade the model always gives that grade, and with none it gives 0.
+    Rows with a null id or grade teach nothing. Repeated ids and texts count once, with their
+    highest grade. With a single grade the model always gives that grade, and with none it gives 0.
     """
     examples = store(_training_examples(docs, grades, max_training_docs))
     markers = _select_markers(examples, max_markers)

@@ -35,7 +35,8 @@ def test_a_profile_bundles_the_bound_vectors_of_its_trigrams():
 
 def test_the_score_is_the_cosine_and_a_tie_goes_to_the_first_language(frame, docs_of):
     rows = [(lang, text) for lang in "ba" for text in ("one two", "three")]
-    profiles = fit_language_profiles(frame([*rows, (None, "x"), ("c", "12"), ("d", None)], LABELLED))
+    rows += [(None, "x"), ("c", "12"), ("d", None)]
+    profiles = fit_language_profiles(frame(rows, LABELLED))
     assert profiles.languages == ("a", "b")
     prototype, text = profile(" one two ") + profile(" three "), profile(" two ")
     cosine = prototype @ text / np.linalg.norm(prototype) / np.linalg.norm(text)

@@ -19,7 +19,7 @@ def counted(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     triples = windows(words, 3)
     seen = Counter(triples)
-    repeated = {n + step for n, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    repeated = {n + k for n, triple in enumerate(triples) if seen[triple] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     sizes = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)

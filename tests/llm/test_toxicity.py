@@ -35,7 +35,8 @@ def test_a_worked_example(docs_of):
 
 def test_grades_of_unseen_texts_follow_their_insults(frame, docs_of):
     docs = docs_of(*(f"{prose(n, 40)} {INSULTS[n % 3]}" for n in range(150)))
-    model = fit_toxicity(docs, frame([(n, n % 3) for n in range(120)], GRADES), max_training_docs=90)
+    grades = frame([(n, n % 3) for n in range(120)], GRADES)
+    model = fit_toxicity(docs, grades, max_training_docs=90)
     assert model.grades == (0, 1, 2) and model.thresholds[0] < model.thresholds[1]
     for row in score_toxicity(docs.where("doc_id >= 120"), model).collect():
         assert row.grade == row.doc_id % 3 == round(row.severity) and row.toxic == (row.grade > 0)
