@@ -2,40 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyworks.cleaning import presidential
 from tallyworks.sources import workbooks
+from tallyworks.sources.delivery import Delivery
 from tallyworks.sources.station_files import read_station_files
 from tallyworks.sources.versions import save_table
 from tallyworks.storage import materialize
 
 
-def presidential_stations(spark: SparkSession, delivery: str, reports_dir: str) -> DataFrame:
+def presidential_stations(delivery: Delivery, reports_dir: str) -> DataFrame:
     """The station rows of the presidential files. Writes ``malformed_lines``."""
-    files = read_station_files(spark, delivery)
+    files = read_station_files(delivery)
     save_table(files.malformed_lines(), f"{reports_dir}/malformed_lines")
     return files.stations()
 
 
 def presidential_results(
-    spark: SparkSession, delivery: str, reports_dir: str, rules: DataFrame
+    delivery: Delivery, reports_dir: str, rules: DataFrame, department: str | None = None
 ) -> DataFrame:
     """The district results of the presidential files. Also writes ``rejected_stations``."""
-    stations = presidential_stations(spark, delivery, reports_dir)
+    stations = presidential.in_department(presidential_stations(delivery, reports_dir), department)
     save_table(presidential.rejected_stations(stations), f"{reports_dir}/rejected_stations")
     return presidential.district_results(stations, rules)
 
 
 def sheet_rows(
-    spark: SparkSession,
-    delivery: str,
+    delivery: Delivery,
     reports_dir: str,
     years: Sequence[int] = workbooks.YEARS,
     rounds: Sequence[int] = workbooks.ROUNDS,
 ) -> DataFrame:
     """The sheet rows of the workbooks, each decoded once. Writes ``unreadable_workbooks``."""
-    files = workbooks.read_workbook_files(spark, delivery, years, rounds)
-    rows = materialize(workbooks.decode_workbooks(files))
+    rows = materialize(workbooks.read_workbooks(delivery, years, rounds))
     save_table(workbooks.damaged_workbooks(rows), f"{reports_dir}/unreadable_workbooks")
     return rows

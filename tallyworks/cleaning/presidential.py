@@ -42,8 +42,10 @@ REPORT_ORDER = ("received_at", "line_id")
 UNKNOWN_PARTY = "Unknown"
 
 
-def in_department(stations: DataFrame, pattern: str) -> DataFrame:
-    """The stations whose department label contains a regular expression, ignoring case."""
+def in_department(stations: DataFrame, pattern: str | None) -> DataFrame:
+    """The stations whose department label contains a pattern, ignoring case; all without one."""
+    if pattern is None:
+        return stations
     require_columns(stations, ["libelle_departement"], "the station rows")
     return stations.where(F.col("libelle_departement").rlike(f"(?iu){pattern}"))
 

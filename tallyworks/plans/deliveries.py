@@ -27,7 +27,7 @@ def scan_results_csv(
     Lines that do not fit their file's header go to ``malformed_lines``.
     """
     delivery = Inputs(spark, data_dir).delivery(delivery_dir)
-    stations = files.presidential_stations(spark, delivery, output_folder(spark, output_dir))
+    stations = files.presidential_stations(delivery, output_folder(spark, output_dir))
     keep = ["file_path", "annee", "tour", *station_files.STATION_HEADERS]
     return unpivot_slots(stations, keep, ["pct_voix_ins"])
 
@@ -46,7 +46,7 @@ def scan_workbook_cells(
     """
     delivery = Inputs(spark, data_dir).delivery(delivery_dir)
     folder = output_folder(spark, output_dir)
-    return workbooks.filled_cells(files.sheet_rows(spark, delivery, folder, years, rounds))
+    return workbooks.filled_cells(files.sheet_rows(delivery, folder, years, rounds))
 
 
 def clean_presidential_files(
@@ -54,14 +54,16 @@ def clean_presidential_files(
     data_dir: str,
     output_dir: str | None = None,
     delivery_dir: str | None = None,
+    department: str | None = None,
 ) -> DataFrame:
     """Clean the presidential station files into one row per round, district and candidate.
 
+    With ``department``, only lines whose department label contains that pattern are taken.
     Sets aside ``malformed_lines`` and ``rejected_stations``, each with its file and reason.
     """
     inputs = Inputs(spark, data_dir)
     delivery, folder = inputs.delivery(delivery_dir), output_folder(spark, output_dir)
-    return files.presidential_results(spark, delivery, folder, inputs.table("surname_rules"))
+    return files.presidential_results(delivery, folder, inputs.table("surname_rules"), department)
 
 
 def clean_municipal_workbooks(
@@ -78,7 +80,7 @@ def clean_municipal_workbooks(
     """
     inputs = Inputs(spark, data_dir)
     delivery, folder = inputs.delivery(delivery_dir), output_folder(spark, output_dir)
-    sheet_rows = files.sheet_rows(spark, delivery, folder, years, rounds)
+    sheet_rows = files.sheet_rows(delivery, folder, years, rounds)
     return inputs.municipal_results(workbooks.station_rows(sheet_rows))
 
 
@@ -86,4 +88,4 @@ def source_file_manifest(
     spark: SparkSession, data_dir: str, delivery_dir: str | None = None
 ) -> DataFrame:
     """Account for every delivered file: how it is read, if at all, and how much it holds."""
-    return manifest(spark, Inputs(spark, data_dir).delivery(delivery_dir))
+    return manifest(Inputs(spark, data_dir).delivery(delivery_dir))

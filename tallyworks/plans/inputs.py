@@ -1,20 +1,33 @@
 """The starting points that several jobs share. Nothing here writes a job's output."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks import storage
 from tallyworks.analysis import results
 from tallyworks.cleaning import municipal, presidential
 from tallyworks.errors import NoDataError
-from tallyworks.ml.features import History
-from tallyworks.sources.delivery import unpack_delivery
+from tallyworks.ml.features import Election, History
+from tallyworks.operators.frames import collect_few
+from tallyworks.sources.delivery import Delivery, open_delivery, unpack_delivery
 from tallyworks.sources.tables import read_table
 from tallyworks.warehouse import views
 from tallyworks.warehouse.database import Database
-from tallyworks.warehouse.schema import PARENTS_FIRST, SCHEMAS, Tables
+from tallyworks.warehouse.schema import (
+    ELECTIONS,
+    MUNICIPAL,
+    PARENTS_FIRST,
+    PRESIDENTIAL,
+    SCHEMAS,
+    TURNOUT,
+    Tables,
+)
 from tallyworks.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,14 +62,14 @@ class Inputs:
             raise NoDataError(f"There is no table {name} in {location}")
         return loaded.read(name)
 
-    def delivery(self, delivery_dir: str | None = None) -> str:
+    def delivery(self, delivery_dir: str | None = None) -> Delivery:
         """A folder of raw files: the given one, or else the ``source_files`` table laid out."""
         if delivery_dir:
             if not storage.exists(self.spark, delivery_dir):
                 log.warning("There is no folder %s, so the delivery is empty", delivery_dir)
-            return storage.qualified(self.spark, delivery_dir)
+            return open_delivery(self.spark, delivery_dir)
         folder = f"{storage.scratch_folder(self.spark)}/delivery"
-        return unpack_delivery(self.table("source_files"), folder)
+        return open_delivery(self.spark, unpack_delivery(self.table("source_files"), folder))
 
     def presidential_results(self, stations: DataFrame | None = None) -> DataFrame:
         """Cleaned district results of the given station rows, by default of all of them."""
@@ -73,6 +86,38 @@ class Inputs:
         """The party results of the stored warehouse."""
         return results.party_results(views.flat_votes(self.warehouse()))
 
-    def history(self) -> History:
-        """The party results, stored once, from which feature tables are built."""
-        return History(self.party_results())
+    def latest_results(self, counts: Mapping[str, int | None]) -> DataFrame:
+        """The stored party results of each given type's latest so many elections; all for ``None``.
+
+        The calendar comes from the turnout table, so other elections' votes are neither summed nor
+        stored. An election that turns out to have no results gives way to the one before it.
+        """
+        tables = self.warehouse()
+        all_results = results.party_results(views.flat_votes(tables))
+        with_turnout = tables[TURNOUT].selectExpr("id_scrutin AS id").distinct()
+        held = tables[ELECTIONS].join(with_turnout, "id", "left_semi")
+        calendar = _elections(held.select("type", "annee"))
+        while True:
+            wanted = []
+            for kind, count in counts.items():
+                wanted += sorted((e for e in calendar if e.type == kind), reverse=True)[:count]
+            is_wanted = reduce(or_, (election.matches() for election in wanted), F.lit(False))
+            stored = storage.materialize(all_results.where(is_wanted))
+            without_results = set(wanted) - _elections(stored.select(*results.ELECTION))
+            if not without_results:
+                return stored
+            calendar -= without_results
+
+    def history(
+        self,
+        target_type: str = PRESIDENTIAL,
+        secondary_type: str = MUNICIPAL,
+        all_years: bool = False,
+    ) -> History:
+        """The results from which features are built: each type's last two years, or all."""
+        counts = dict.fromkeys((target_type, secondary_type), None if all_years else 2)
+        return History(self.latest_results(counts))
+
+
+def _elections(types_and_years: DataFrame) -> set[Election]:
+    return {Election(*row) for row in collect_few(types_and_years.distinct(), "elections")}

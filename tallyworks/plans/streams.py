@@ -1,7 +1,8 @@
 """Jobs that replay a stored table through one of the streams, and return the stream's table.
 
 The rows are delivered in order of arrival, and the stream is stopped and resumed between
-deliveries. To follow a live feed instead, use :mod:`tallyworks.streaming` directly.
+deliveries. Run again with the same ``output_dir``, a job takes only the rows that are new. To
+follow a live feed instead, use :mod:`tallyworks.streaming` directly.
 """
 
 from functools import partial
@@ -10,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.slots import slots_of
 from tallyworks.plans.inputs import Inputs
-from tallyworks.sources import workbooks
-from tallyworks.sources.delivery import overlooked_files, unpack_delivery
-from tallyworks.sources.versions import save_table
+from tallyworks.sources.delivery import unpack_delivery
 from tallyworks.storage import output_folder
 from tallyworks.streaming import municipal, presidential
 from tallyworks.streaming.feeds import (
@@ -96,16 +95,13 @@ def stream_workbook_arrivals(
 ) -> DataFrame:
     """Watch a folder in which the delivered files land, and clean each workbook once.
 
-    Damaged workbooks are listed in ``unreadable``, and those that no stream sees in ``skipped``.
+    Damaged and empty workbooks are listed in ``unreadable``.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     landing = f"{folder}/landing"
     lookup, rules = inputs.table("party_lookup"), inputs.table("surname_rules")
-    arrivals = workbooks.watch_workbook_files(spark, landing)
-    live = municipal.workbook_arrivals(arrivals, folder, lookup, rules)
+    live = municipal.workbook_arrivals(landing, folder, lookup, rules)
     for delivery in in_order_of_arrival(inputs.table("source_files")):
         unpack_delivery(delivery, landing)
         live.catch_up()
-    unseen = overlooked_files(spark, landing, workbooks.file_pattern())
-    save_table(unseen.selectExpr("file_path", "length(content) AS n_bytes"), f"{folder}/skipped")
     return live.read()

@@ -1,22 +1,21 @@
 """Accounting for the files of a delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import union_all
 from tallyworks.session import run_together
 from tallyworks.sources import station_files, workbooks
-from tallyworks.sources.delivery import list_delivery, path_matches
+from tallyworks.sources.delivery import Delivery, path_matches
 from tallyworks.storage import materialize
 
 
-def manifest(spark: SparkSession, delivery: str) -> DataFrame:
+def manifest(delivery: Delivery) -> DataFrame:
     """Every file with its ``status`` and size and, if it is read, its rows and candidates."""
-    sheet_rows = workbooks.decode_workbooks(workbooks.read_workbook_files(spark, delivery))
     sizes = run_together(
-        spark,
-        lambda: station_files.read_station_files(spark, delivery).sizes(),
-        lambda: materialize(workbooks.workbook_sizes(sheet_rows)),
+        delivery.files.sparkSession,
+        lambda: station_files.read_station_files(delivery).sizes(),
+        lambda: materialize(workbooks.workbook_sizes(workbooks.read_workbooks(delivery))),
     )
     status = (
         F.when(path_matches(station_files.FILE_PATTERN), "results_csv")
@@ -29,8 +28,7 @@ def manifest(spark: SparkSession, delivery: str) -> DataFrame:
         for size in ("n_rows", "n_rejected", "n_candidates")
     )
     return (
-        list_delivery(spark, delivery)
-        .join(union_all(sizes), "file_path", "left")
+        delivery.files.join(union_all(sizes), "file_path", "left")
         .withColumn("status", status)
         .selectExpr("file_path", "status", "n_bytes", *figures)
     )

@@ -1,7 +1,9 @@
 """Delivery folders of raw files.
 
 Presidential text files lie in ``presidential/<year>/<round>/``, and municipal workbooks in
-``data/<year>/<round>/``.
+``data/<year>/<round>/``. A delivery is listed once, into a table, and tasks open the files that
+are dealt to them. Spark's own file sources would pass over empty files and names that begin with a
+dot or an underscore, and cannot open names that have a colon.
 """
 
 import codecs
@@ -9,14 +11,17 @@ import io
 import re
 import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks import storage
 from tallyworks.operators.frames import local_frame
@@ -24,9 +29,52 @@ from tallyworks.operators.frames import local_frame
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_OVERLOOKED_NAME = re.compile(r"\..*|_[^=]*|.*:.*")
 _ROUND_DEPTH = 3
+_TEXT_BYTES_PER_BATCH = 4 << 20
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A folder, and the ``file_path`` and ``n_bytes`` of some or all of the files below it."""
+
+    root: str
+    files: DataFrame
+
+    def matching(self, pattern: str) -> Self:
+        """The files whose whole path matches a regular expression."""
+        return replace(self, files=self.files.where(path_matches(pattern)))
+
+    def decoded(self, decode: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+        """What ``decode`` makes of each file's ``file_path`` and whole ``content``."""
+        read = partial(_read_contents, self.root)
+        files = _spread(self.files.select("file_path"))
+        return files.mapInArrow(lambda batches: decode(read(batches)), schema)
+
+    def first_lines(self) -> DataFrame:
+        """``file_path`` and first ``line`` of UTF-8 files. No more of them is read."""
+        files = _spread(self.files.select("file_path"))
+        read = partial(_read_first_lines, self.root)
+        return files.mapInArrow(read, "file_path string, line string")
+
+    def later_lines(self) -> DataFrame:
+        """Each ``line`` after the first, less its LF, beside the other columns of ``files``.
+
+        A large file is shared among tasks, in stretches of ``spark.sql.files.maxPartitionBytes``.
+        """
+        size = self.files.sparkSession._jconf.filesMaxPartitionBytes()
+        starts = F.expr(f"explode(sequence(0L, n_bytes, {size}L))")
+        stretches = _spread(self.files.withColumn("start", starts).drop("n_bytes"))
+        schema = stretches.drop("start").withColumn("line", F.lit("")).schema
+        return stretches.mapInArrow(partial(_read_stretches, self.root, size), schema)
+
+
+def open_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """List a folder once, for all that is then read from it."""
+    root = storage.qualified(spark, folder)
+    return Delivery(root, storage.materialize(list_delivery(spark, root)))
 
 
 def unpack_delivery(files: DataFrame, folder: str) -> str:
@@ -48,42 +96,23 @@ def path_matches(pattern: str) -> Column:
     return F.col("file_path").rlike(rf"^{pattern}\z")
 
 
-def list_delivery(spark: SparkSession, folder: str, pattern: str = "(?s).*") -> DataFrame:
-    """``file_path`` and ``n_bytes`` of the files under ``folder`` whose path matches."""
-    return _walk(spark, folder, pattern, _sizes, "file_path string, n_bytes bigint")
-
-
-def first_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_path`` and first ``line`` of the matching UTF-8 files. No more of them is read."""
-    files = list_delivery(spark, folder, pattern).select("file_path")
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    read = partial(_read_first_lines, storage.qualified(spark, folder))
-    return spread.mapInArrow(read, "file_path string, line string")
+def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``n_bytes`` of the files under ``folder``, listed in tasks by subfolder."""
+    root = storage.qualified(spark, folder)
+    folders, level = [], [""] if storage.exists(spark, root) else []
+    for _ in range(_ROUND_DEPTH):
+        folders += [(path, False) for path in level]
+        level = [f"{up}/{name}" for up in level for name in storage.subfolders(spark, root + up)]
+    folders += [(path, True) for path in level]
+    requests = local_frame(spark, folders, "folder string, recursive boolean")
+    return requests.mapInArrow(partial(_list_files, root), "file_path string, n_bytes bigint")
 
 
-def from_file_source(source: DataFrame, folder: str, pattern: str, column: str) -> DataFrame:
-    """``file_path`` and one column of what a Spark file source reads from the matching files.
-
-    Together with :func:`overlooked_files`, this covers each of those files exactly once.
-    """
-    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(source.sparkSession, folder))
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    # A plus sign in a path stands for itself, but url_decode would make it a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return (
-        source.where("NOT contains(_metadata.file_name, ':')")
-        .select(F.substr(decoded, F.lit(len(root) + 2)).alias("file_path"), column)
-        .where(path_matches(pattern))
-    )
-
-
-def overlooked_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_path`` and ``content`` of the matching files that Spark's file sources do not read.
-
-    They pass over empty files and names that begin with a dot or an underscore, and cannot open
-    names that have a colon.
-    """
-    return _walk(spark, folder, pattern, _overlooked_contents, "file_path string, content binary")
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that each stand for much work. By their size, Spark would use one task."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *rows.columns)
 
 
 def _staging_folder(root: str) -> str:
@@ -96,7 +125,7 @@ def _open_folder(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(root: str, batches: Batches) -> Batches:
     filesystem, base = _open_folder(root)
     for batch in batches:
         for name, content in zip(batch["file_path"].to_pylist(), batch["content"]):
@@ -110,7 +139,7 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"n": pa.array([batch.num_rows], pa.int32())})
 
 
-def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_first_lines(root: str, batches: Batches) -> Batches:
     filesystem, base = _open_folder(root)
 
     def first_line(name: str) -> bytes:
@@ -123,39 +152,38 @@ def _read_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.append_column("line", lines.view(pa.string()))
 
 
-def _walk(
-    spark: SparkSession, folder: str, pattern: str, describe: Callable, schema: str
-) -> DataFrame:
-    """List a delivery in tasks, split by round folder, and ``describe`` the matching files."""
-    root = storage.qualified(spark, folder)
-    folders = [
-        (path.removeprefix(root), depth == _ROUND_DEPTH)
-        for depth in range(_ROUND_DEPTH + 1)
-        for path in storage.glob(spark, root + "/*" * depth, folders_only=True)
-    ]
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_folder(root)
-        for request in (row for batch in batches for row in batch.to_pylist()):
-            selector = fs.FileSelector(base + request["folder"], recursive=request["recursive"])
-            entries = filesystem.get_file_info(selector)
-            files = {entry.path[len(base) + 1 :]: entry for entry in entries if entry.is_file}
-            wanted = {name: files[name] for name in files if re.fullmatch(pattern, name)}
-            yield from describe(filesystem, wanted)
-
-    return local_frame(spark, folders, "folder string, recursive boolean").mapInArrow(visit, schema)
-
-
-def _sizes(_: fs.FileSystem, files: Mapping[str, fs.FileInfo]) -> Iterator[pa.RecordBatch]:
-    if files:
-        sizes = [entry.size for entry in files.values()]
-        yield pa.record_batch({"file_path": list(files), "n_bytes": sizes})
-
-
-def _overlooked_contents(
-    filesystem: fs.FileSystem, files: Mapping[str, fs.FileInfo]
-) -> Iterator[pa.RecordBatch]:
-    for name, entry in files.items():
-        if entry.size == 0 or _OVERLOOKED_NAME.fullmatch(entry.base_name):
-            with filesystem.open_input_stream(entry.path, compression=None) as stream:
-                yield pa.record_batch({"file_path": [name], "content": [stream.read()]})
+def _list_files(root: str, batches: Batches) -> Batches:
+    filesystem, base = _open_folder(root)
+    for request in _records(batches):
+        selector = fs.FileSelector(base + request["folder"], recursive=request["recursive"])
+        if files := [entry for entry in filesystem.get_file_info(selector) if entry.is_file]:
+            names = [entry.path[len(base) + 1 :] for entry in files]
+            yield pa.record_batch({"file_path": names, "n_bytes": [entry.size for entry in files]})
+
+
+def _read_contents(root: str, batches: Batches) -> Batches:
+    filesystem, base = _open_folder(root)
+    for name in (file["file_path"] for file in _records(batches)):
+        with filesystem.open_input_file(f"{base}/{name}") as stream:
+            yield pa.record_batch({"file_path": [name], "content": [stream.read()]})
+
+
+def _read_stretches(root: str, size: int, batches: Batches) -> Batches:
+    """A stretch has the lines that follow the line breaks within its ``size`` bytes."""
+    filesystem, base = _open_folder(root)
+    for file in _records(batches):
+        start = file.pop("start")
+        with io.BufferedReader(filesystem.open_input_file(f"{base}/{file['file_path']}")) as stream:
+            stream.seek(start)
+            stream.readline()
+            while (left := start + size - stream.tell()) >= 0:
+                text = stream.read(min(left, _TEXT_BYTES_PER_BATCH)) + stream.readline()
+                if not text:
+                    break
+                lines = pa.array(text.removesuffix(b"\n").split(b"\n")).view(pa.string())
+                beside = {name: pa.repeat(value, len(lines)) for name, value in file.items()}
+                yield pa.record_batch(beside | {"line": lines})
+
+
+def _records(batches: Batches) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())

@@ -6,16 +6,16 @@ of its own file. One plan serves any number of layouts.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks import storage
 from tallyworks.functions.numbers import decimal_comma, whole_number
 from tallyworks.operators.frames import distinct_values
 from tallyworks.operators.slots import slot_column
-from tallyworks.sources.delivery import first_lines, from_file_source, overlooked_files
+from tallyworks.sources.delivery import Delivery
 
 FILE_PATTERN = r"presidential/([0-9]{4})/([0-9])/[^/]*\.csv"
 
@@ -77,32 +77,31 @@ class StationFiles:
         )
 
 
-def read_station_files(spark: SparkSession, folder: str) -> StationFiles:
-    """Parse ``presidential/<year>/<round>/*.csv`` under ``folder``, in one pass over the text."""
-    line = F.col("line")
+def read_station_files(delivery: Delivery) -> StationFiles:
+    """Parse a delivery's ``presidential/<year>/<round>/*.csv``, in one pass over the text."""
+    texts, line = delivery.matching(FILE_PATTERN), F.col("line")
     headers = storage.materialize(
-        first_lines(spark, folder, FILE_PATTERN).select(
-            "file_path",
-            F.md5(line).alias("layout"),
-            line.alias("header_line"),
-            _split_fields(line).alias("header"),
+        texts.first_lines().select(
+            "file_path", F.md5(line).alias("layout"), _split_fields(line).alias("header")
         )
     )
     slots = _slots_in(headers)
-    # Files share a few layouts, so going through them keeps what is joined per file narrow.
+    # Files share a few layouts. A line is read with the name of its own, and joined to just those.
+    files = texts.files.join(headers.select("file_path", "layout"), "file_path")
     lines = (
-        _raw_lines(spark, folder)
+        replace(texts, files=files)
+        .later_lines()
+        .withColumn("line", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
         .where(line != "")
-        .join(headers.select("file_path", "layout"), "file_path")
         .join(_layouts(headers, slots), "layout")
     )
-    return StationFiles(headers, _below_headers(storage.materialize(_parse(lines, slots))))
+    return StationFiles(headers, storage.materialize(_parse(lines, slots)))
 
 
 def _slots_in(headers: DataFrame) -> list[int]:
-    suffix = F.regexp_extract("name", r"^(?:Nom|Prenom|Voix)([1-9][0-9]?)\z", 1)
-    names = headers.select(F.explode("header").alias("name"))
-    return sorted({1, *distinct_values(names.select(suffix.try_cast("int").alias("slot")), "slot")})
+    suffix = F.regexp_extract("name", r"^(?:Nom|Prenom|Voix)([1-9][0-9]*)\z", 1)
+    names = headers.select(F.explode("header").alias("name")).where(suffix != "")
+    return sorted({1, *distinct_values(names.select(suffix.cast("int").alias("slot")), "slot")})
 
 
 def _layouts(headers: DataFrame, slots: Sequence[int]) -> DataFrame:
@@ -121,7 +120,6 @@ def _layouts(headers: DataFrame, slots: Sequence[int]) -> DataFrame:
         .distinct()
         .selectExpr(
             "layout",
-            "header_line",
             "size(header) AS n_headers",
             f"{positions(STATION_HEADERS)} AS station_positions",
             f"array({per_slot}) AS slot_positions",
@@ -146,7 +144,6 @@ def _parse(lines: DataFrame, slots: Sequence[int]) -> DataFrame:
         F.regexp_extract("file_path", FILE_PATTERN, 2).cast("int").alias("tour"),
         *typed(F.col("station_positions"), STATION_HEADERS),
         F.transform("slot_positions", lambda at: F.struct(*typed(at, SLOT_HEADERS))).alias("slots"),
-        F.expr("line = header_line AS is_header"),
         F.expr(malformed.format("line")).alias("malformed_line"),
         F.expr(malformed.format(mismatch)).alias("reason"),
     )
@@ -158,26 +155,6 @@ def _parse(lines: DataFrame, slots: Sequence[int]) -> DataFrame:
     return nested.selectExpr("*", *wide).drop("slots")
 
 
-def _below_headers(lines: DataFrame) -> DataFrame:
-    """Drop each file's header. A later line that merely equals it is a line like any other."""
-    copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("file_path"))
-    repeats = lines.where("is_header").withColumn("copy_no", copy_no).where("copy_no > 1")
-    return lines.where("NOT is_header").union(repeats.drop("copy_no")).drop("is_header")
-
-
-def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and each ``line``, without its ending or a byte order mark."""
-    text = F.regexp_replace(F.col("content").cast("string"), "^\N{BYTE ORDER MARK}", "")
-    overlooked = overlooked_files(spark, folder, FILE_PATTERN)
-    lines = overlooked.select("file_path", F.explode(F.split(text, "\n")).alias("line"))
-    if storage.exists(spark, f"{folder}/presidential"):
-        reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-        found = reader.text(f"{folder}/presidential")
-        lines = lines.union(from_file_source(found, folder, FILE_PATTERN, "value"))
-    unended = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.withColumn("line", unended)
-
-
 def _split_fields(line: Column) -> Column:
     """Split at the semicolons outside quotes. Only lines that have a quote need the pattern."""
 

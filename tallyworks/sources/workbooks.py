@@ -7,15 +7,14 @@ after that is native Spark, and the plan does not widen with the number of candi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyworks import storage
 from tallyworks.functions.numbers import whole_number
 from tallyworks.operators.frames import quoted
 from tallyworks.sources import xlsx
-from tallyworks.sources.delivery import from_file_source, overlooked_files
+from tallyworks.sources.delivery import Delivery
 
 YEARS = (2014, 2020)
 ROUNDS = (1, 2)
@@ -44,8 +43,7 @@ METADATA_HEADERS = (
 )
 KNOWN_HEADERS = (*NUMERIC_HEADERS, *METADATA_HEADERS)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{xls,xlsx}"}
+SHEET_ROWS = from_arrow_schema(xlsx.SHEET_ROWS)
 
 
 def file_pattern(years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS) -> str:
@@ -54,38 +52,11 @@ def file_pattern(years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS) -
     return rf"data/({folders})/[^/]*\.xlsx?"
 
 
-def read_workbook_files(
-    spark: SparkSession, folder: str, years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS
+def read_workbooks(
+    delivery: Delivery, years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS
 ) -> DataFrame:
-    """``file_path`` and ``content`` of a delivery's workbooks. Missing folders are skipped."""
-    wanted = (f"{folder}/data/{year}/{tour}" for year in years for tour in rounds)
-    present = [path for path in wanted if storage.exists(spark, path)]
-    pattern = file_pattern(years, rounds)
-    files = overlooked_files(spark, folder, pattern)
-    if present:
-        found = spark.read.load(present, "binaryFile", **_FILE_OPTIONS)
-        files = from_file_source(found, folder, pattern, "content").union(files)
-    return files
-
-
-def watch_workbook_files(
-    spark: SparkSession, folder: str, years: Sequence[int] = YEARS, rounds: Sequence[int] = ROUNDS
-) -> DataFrame:
-    """:func:`read_workbook_files` as a stream that takes each path once.
-
-    The stream lacks the empty and oddly named files that ``overlooked_files`` lists.
-    """
-    storage.make_folder(spark, folder)
-    options = _FILE_OPTIONS | storage.WATCH_OPTIONS
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return from_file_source(files, folder, file_pattern(years, rounds), "content")
-
-
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The sheet rows of each file's first sheet, or one row with a ``problem`` if it is damaged."""
-    return files.select("file_path", "content").mapInArrow(
-        xlsx.decode_batches, from_arrow_schema(xlsx.SHEET_ROWS)
-    )
+    """The sheet rows of each workbook's first sheet, or one row with its ``problem`` if damaged."""
+    return delivery.matching(file_pattern(years, rounds)).decoded(xlsx.decode_batches, SHEET_ROWS)
 
 
 def sheet_rows_of(sheet: DataFrame, file_path: str) -> DataFrame:

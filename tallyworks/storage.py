@@ -3,6 +3,8 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block, leaving nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     filesystem, path = _locate(spark, location)
@@ -74,14 +85,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def glob(spark: SparkSession, pattern: str, folders_only: bool = False) -> list[str]:
+def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     filesystem, path = _locate(spark, pattern)
-    return sorted(
-        status.getPath().toString()
-        for status in filesystem.globStatus(path) or []
-        if not folders_only or status.isDirectory()
-    )
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly inside one."""
+    filesystem, path = _locate(spark, location)
+    entries = filesystem.listStatus(path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -96,6 +110,13 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Set the content of a small text file."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,9 +1,9 @@
 """Feeds of arriving rows, and replaying a stored table through one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,19 +52,31 @@ def open_feed(spark: SparkSession, landing: str, columns: Mapping[str, str]) ->
     )
 
 
-def each_once(stream: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The ``key`` and ``columns`` of each row, the first time that its key arrives.
+def thinned_out(
+    stream: DataFrame, thin_out: Callable[[DataFrame], DataFrame], folder: str
+) -> LiveTable:
+    """A first step that shrinks each batch by itself. Its ``read`` gives the rest as a stream.
 
-    A stream's ``dropDuplicates`` shuffles every copy of a key to one task. So each task first drops
-    the copies within its own Arrow batches, which defuses a row that is resent without end.
+    Stateful steps shuffle every row of a key to one task. Within a batch, an ordinary aggregate
+    can combine rows before the shuffle, which defuses a hot key. After a failure a row may be
+    handed on twice, so the next step must not mind copies.
     """
+    spark, folder = stream.sparkSession, f"{folder}/thinned"
+    table = StoredTable(spark, f"{folder}/rows")
+    columns = dict(thin_out(stream).dtypes)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        append_batch(table, thin_out(batch), batch_id)
 
-    rows = stream.select(*key, *columns)
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+    return LiveTable(stream, absorb, folder, lambda: open_feed(spark, table.path, columns))
+
+
+def each_once(
+    stream: DataFrame, key: Sequence[str], columns: Sequence[str], folder: str
+) -> LiveTable:
+    """A first step whose ``read`` streams ``key`` and ``columns`` the first time a key arrives."""
+    distinct = thinned_out(stream.select(*key, *columns), lambda rows: rows.distinct(), folder)
+    return replace(distinct, read=lambda: distinct.read().dropDuplicates(list(key)))
 
 
 def in_order_of_arrival(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
@@ -89,13 +101,19 @@ def replay(
 ) -> DataFrame:
     """Deliver stored rows to a streaming job in the order they arrived, and read its table.
 
-    The stream stops after each delivery, and resumes from its saved progress for the next.
+    The stream stops after each delivery, and resumes from its saved progress for the next. Only
+    rows that have not landed in ``folder`` yet are delivered, repeats included, so a replay can be
+    run again after a stop or on a table that has grown.
     """
     spark = rows.sparkSession
-    declared = require_columns(rows, columns, "the rows to replay").select(*columns)
+    due = require_columns(rows, columns, "the rows to replay").select(*columns)
     landing = StoredTable(spark, f"{folder}/landing")
+    if storage.glob(spark, f"{landing.path}/*"):
+        # Like the stream, this counts every file, even of a delivery that was broken off.
+        landed = spark.read.schema(due.schema).parquet(landing.path, recursiveFileLookup=True)
+        due = storage.materialize(due.exceptAll(landed))
     live = stream_job(open_feed(spark, landing.path, columns), folder)
-    for number, delivery in enumerate(in_order_of_arrival(declared, deliveries)):
-        append_batch(landing, delivery, number)
+    for delivery in in_order_of_arrival(due, deliveries):
+        landing.append(delivery)
         live.catch_up()
     return live.read()

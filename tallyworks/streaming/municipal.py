@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks import storage
 from tallyworks.cleaning import municipal
 from tallyworks.cleaning.municipal import DISTRICT, SHEET_ROW
 from tallyworks.functions.numbers import total, vote_count
 from tallyworks.functions.text import candidate_name
 from tallyworks.operators.frames import local_frame
-from tallyworks.session import run_together
 from tallyworks.sources import workbooks
+from tallyworks.sources.delivery import Delivery, list_delivery, path_matches
 from tallyworks.sources.versions import StoredTable
-from tallyworks.storage import materialize
 from tallyworks.streaming.feeds import each_once
-from tallyworks.streaming.sinks import LiveTable, UpsertTable, append_batch, keep_current
+from tallyworks.streaming.sinks import LiveTable, TotalsTable, append_batch, keep_current
 
 
 def district_results(
@@ -21,9 +21,11 @@ def district_results(
 ) -> LiveTable:
     """Votes per district and candidate over all files. A redelivered sheet row counts once."""
     key = (*DISTRICT, "candidate")
+    keyed = municipal.keyed_rows(rows)
+    new_rows = each_once(keyed, SHEET_ROW, [*DISTRICT, "candidate_cells"], folder)
     # A candidate who heads two columns of a sheet still has each of its stations only once.
     votes = (
-        each_once(municipal.keyed_rows(rows), SHEET_ROW, [*DISTRICT, "candidate_cells"])
+        new_rows.read()
         .withColumn("names", F.transform("candidate_cells.header", candidate_name))
         .selectExpr(*DISTRICT, "names", "posexplode(candidate_cells.cell) AS (position, cell)")
         .withColumn("candidate", F.expr("names[position]"))
@@ -39,25 +41,22 @@ def district_results(
         described = municipal.describe_candidates(changed, lookup, rules)
         return described.select(*key, "nom", "prenom", "bord_pol", "n_stations", "nb_voix")
 
-    return keep_current(votes, key, folder, describe)
+    return keep_current(votes, key, folder, new_rows, describe)
 
 
 def unmapped_candidates(rows: DataFrame, folder: str, lookup: DataFrame) -> LiveTable:
     """A work list of the names that the lookup lacks, with their votes and first appearance."""
-    work_list = UpsertTable(rows.sparkSession, f"{folder}/table", ["name"])
     first = F.min(F.struct("first_seen", "first_file"))
+    work_list = TotalsTable(
+        rows.sparkSession,
+        f"{folder}/table",
+        ["name"],
+        *(F.sum(column).alias(column) for column in ("n_cells", "votes")),
+        *(first[column].alias(column) for column in ("first_seen", "first_file")),
+    )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        sightings = materialize(_unmapped_sightings(batch, lookup))
-        listed = work_list.lookup(sightings, before=batch_id)
-        entries = sightings if listed is None else sightings.unionByName(listed)
-        merged = entries.groupBy("name").agg(
-            F.sum("n_cells").alias("n_cells"),
-            F.sum("votes").alias("votes"),
-            first["first_seen"].alias("first_seen"),
-            first["first_file"].alias("first_file"),
-        )
-        work_list.upsert(merged.where("name != ''"), batch_id)
+        work_list.upsert(_unmapped_sightings(batch, lookup), batch_id)
 
     cells = rows.select("file_path", "received_at", "candidate_cells")
     return LiveTable(cells, absorb, folder, work_list.read)
@@ -73,33 +72,43 @@ def _unmapped_sightings(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("name", candidate_name("header"))
         # An anti join would be pushed below the sums, and would then shuffle every cell.
         .join(lookup, F.col("name") == F.col("full_name"), "left")
-        .where("full_name IS NULL")
+        .where("full_name IS NULL AND name != ''")
         .select("name", "n_cells", "votes", "first_seen", "first_file")
     )
 
 
-def workbook_arrivals(
-    files: DataFrame, folder: str, lookup: DataFrame, rules: DataFrame
-) -> LiveTable:
-    """Cleaned results of each workbook as it lands. Damaged files are listed in ``unreadable``.
+def workbook_arrivals(landing: str, folder: str, lookup: DataFrame, rules: DataFrame) -> LiveTable:
+    """Cleaned results of each workbook that lands, whatever its name, in a delivery folder.
 
-    A file is whole within its batch and is summed on its own, so the stream needs no state.
+    Every trigger looks for paths that the table ``taken`` lacks. They are recorded there first, so
+    a replayed batch has the same files. Damaged and empty files are listed in ``unreadable``. A
+    file is whole within its batch and is summed on its own, so the stream needs no other state.
     """
-    spark = files.sparkSession
+    spark = lookup.sparkSession
+    root = storage.qualified(spark, landing)
 
     def cleaned(sheet_rows: DataFrame) -> DataFrame:
         return municipal.district_results(workbooks.station_rows(sheet_rows), lookup, rules)
 
-    nothing = workbooks.decode_workbooks(local_frame(spark, [], files.schema))
-    results = StoredTable(spark, f"{folder}/table", cleaned(nothing).schema)
-    unreadable = StoredTable(spark, f"{folder}/unreadable")
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        sheet_rows = materialize(workbooks.decode_workbooks(batch))
-        run_together(
-            spark,
-            lambda: append_batch(results, cleaned(sheet_rows), batch_id),
-            lambda: append_batch(unreadable, workbooks.damaged_workbooks(sheet_rows), batch_id),
-        )
-
-    return LiveTable(files, absorb, folder, results.read)
+    nothing = local_frame(spark, [], workbooks.SHEET_ROWS)
+    results, unreadable = (
+        StoredTable(spark, f"{folder}/{name}", derive(nothing).schema)
+        for name, derive in (("table", cleaned), ("unreadable", workbooks.damaged_workbooks))
+    )
+    taken = StoredTable(spark, f"{folder}/taken", list_delivery(spark, root).schema)
+
+    def absorb(_: DataFrame, batch_id: int) -> None:
+        if batch_id >= taken.next_number():
+            present = list_delivery(spark, root).where(path_matches(workbooks.file_pattern()))
+            with storage.cached(present.join(taken.read(), "file_path", "left_anti")) as new:
+                if new.isEmpty():
+                    return
+                taken.append(new, batch_id)
+        arrivals = Delivery(root, taken.read_versions(taken.versions()[-1:]))
+        with storage.cached(workbooks.read_workbooks(arrivals)) as sheet_rows:
+            append_batch(results, cleaned(sheet_rows), batch_id)
+            append_batch(unreadable, workbooks.damaged_workbooks(sheet_rows), batch_id)
+
+    # Spark's file stream does not see every name, so a clock starts the batches.
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return LiveTable(clock, absorb, folder, results.read)

@@ -11,14 +11,19 @@ from tallyworks.analysis.stations import with_turnout
 from tallyworks.cleaning import presidential
 from tallyworks.cleaning.presidential import REPORT_ORDER, ROUND, STATION
 from tallyworks.functions.numbers import ratio, total
-from tallyworks.operators.frames import union_all
 from tallyworks.operators.slots import for_each_slot, slots_of
 from tallyworks.session import run_together
 from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.versions import StoredTable
 from tallyworks.storage import materialize
-from tallyworks.streaming.feeds import each_once
-from tallyworks.streaming.sinks import LiveTable, UpsertTable, append_batch, keep_current
+from tallyworks.streaming.feeds import each_once, thinned_out
+from tallyworks.streaming.sinks import (
+    LiveTable,
+    TotalsTable,
+    UpsertTable,
+    append_batch,
+    keep_current,
+)
 from tallyworks.warehouse.keys import keyed_turnout
 from tallyworks.warehouse.schema import PRESIDENTIAL, Tables
 
@@ -28,12 +33,15 @@ REPORT_KEY = (*ROUND, *STATION)
 PROGRESS_WINDOW = "15 minutes"
 LATE_AFTER = "1 hour"
 
+_TALLIES = ("n_stations", "n_slots", "votes")
+
 
 def district_totals(lines: DataFrame, folder: str) -> LiveTable:
     """Running counts and turnout per district. A recount is a line of its own and counts again."""
     placed = lines.where("code_circonscription IS NOT NULL")
+    new_lines = each_once(placed, ["line_id"], [*DISTRICT, *STATION_COUNTS, "received_at"], folder)
     totals = (
-        each_once(placed, ["line_id"], [*DISTRICT, *STATION_COUNTS, "received_at"])
+        new_lines.read()
         .groupBy(*DISTRICT)
         .agg(
             F.count("*").alias("n_lines"),
@@ -42,15 +50,17 @@ def district_totals(lines: DataFrame, folder: str) -> LiveTable:
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return keep_current(totals, DISTRICT, folder)
+    return keep_current(totals, DISTRICT, folder, new_lines)
 
 
 def reporting_progress(lines: DataFrame, folder: str) -> LiveTable:
     """Lines per department and quarter hour of ``counted_at``, with how many arrived late."""
     group = (*ROUND, "code_departement")
     placed = lines.dropna(subset=["counted_at", "code_departement"])
+    columns = [*group, "counted_at", "received_at", "votants"]
+    new_lines = each_once(placed, ["line_id"], columns, folder)
     progress = (
-        each_once(placed, ["line_id"], [*group, "counted_at", "received_at", "votants"])
+        new_lines.read()
         .groupBy(*group, F.window("counted_at", PROGRESS_WINDOW))
         .agg(
             F.count("*").alias("n_lines"),
@@ -59,7 +69,7 @@ def reporting_progress(lines: DataFrame, folder: str) -> LiveTable:
         )
         .selectExpr(*group, "window.start AS window_start", "n_lines", "n_late", "votants")
     )
-    return keep_current(progress, [*group, "window_start"], folder)
+    return keep_current(progress, [*group, "window_start"], folder, new_lines)
 
 
 def latest_reports(lines: DataFrame, folder: str) -> LiveTable:
@@ -101,8 +111,8 @@ def turnout_against_history(lines: DataFrame, folder: str, tables: Tables) -> Li
         )
         append_batch(table, compared, batch_id)
 
-    new_lines = each_once(with_turnout(lines), ["line_id"], [*DISTRICT, "turnout"])
-    return LiveTable(new_lines, absorb, folder, table.read)
+    new_lines = each_once(with_turnout(lines), ["line_id"], [*DISTRICT, "turnout"], folder)
+    return LiveTable(new_lines.read(), absorb, folder, table.read, new_lines)
 
 
 def _turnout_history(tables: Tables) -> DataFrame:
@@ -121,28 +131,19 @@ def _turnout_history(tables: Tables) -> DataFrame:
 def district_leaders(lines: DataFrame, folder: str, rules: DataFrame) -> LiveTable:
     """The leading party of each district, counting only each station's latest report.
 
-    A batch adds the votes of its new reports to the stored tallies and takes back those of the
-    reports that they replace, so no district is ever summed again from its stations. For that,
-    ``rules`` must stay the same for the life of the stream.
+    Spark's keyed state remembers each station's reports, at most one per batch. A batch adds the
+    votes of its new reports to the tallies and takes back those of the reports that they replace,
+    without reading any table. For that, ``rules`` must stay the same for the life of the stream.
     """
-    spark = lines.sparkSession
-    reports = UpsertTable(spark, f"{folder}/reports", REPORT_KEY)
-    leaders = UpsertTable(spark, f"{folder}/table", DISTRICT)
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        earlier = reports.lookup(batch, before=batch_id)
-        reports.upsert(_superseding(_station_reports(batch), earlier), batch_id)
-        signed = _signed_reports(reports.written_by(batch_id))
-        tallies = _tally_changes(signed, rules)
-        stored = leaders.lookup(signed, before=batch_id)
-        if stored is not None:
-            tallies = tallies.unionByName(stored.select(*DISTRICT, F.inline("tallies")))
-        leaders.upsert(_standings(tallies), batch_id)
+    sums = (F.sum(tally).alias(tally) for tally in _TALLIES)
+    tallies = TotalsTable(lines.sparkSession, f"{folder}/table", [*DISTRICT, "party_label"], *sums)
 
-    def read() -> DataFrame:
-        return leaders.read().where("leader IS NOT NULL").drop("tallies")
+    def absorb(signed: DataFrame, batch_id: int) -> None:
+        tallies.upsert(_tally_changes(signed, rules), batch_id)
 
-    return LiveTable(lines, absorb, folder, read)
+    reports = thinned_out(lines, _station_reports, folder)
+    signed = _signed_reports(reports.read())
+    return LiveTable(signed, absorb, folder, lambda: _leaders(tallies.read()), reports)
 
 
 def _station_reports(lines: DataFrame) -> DataFrame:
@@ -155,21 +156,19 @@ def _station_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def _superseding(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The arrivals that are later than their station's stored report, which is ``replaced``."""
-    earlier = arrivals.limit(0) if stored is None else stored
-    replaced = earlier.selectExpr(*REPORT_KEY, "report AS replaced")
-    compared = arrivals.join(replaced, list(REPORT_KEY), "left")
-    return compared.where("replaced IS NULL OR report > replaced")
-
-
-def _signed_reports(changes: DataFrame) -> DataFrame:
-    """The slots of new reports with ``sign`` 1, and those of replaced reports with -1."""
-    return union_all(
-        changes.where(f"{side}.line_id IS NOT NULL").selectExpr(
-            *ROUND, f"{side}.code_circonscription", f"{side}.slots", f"{sign} AS sign"
-        )
-        for side, sign in (("report", 1), ("replaced", -1))
+def _signed_reports(reports: DataFrame) -> DataFrame:
+    """A stream of the slots of new reports with ``sign`` 1, and of those they replace with -1."""
+    # In a stream, the current timestamp names the batch, and stays the same if it is replayed.
+    earlier = "array_max(filter(seen, entry -> entry.batch != current_timestamp()).report)"
+    return (
+        reports.withColumn("batch", F.current_timestamp())
+        .groupBy(*REPORT_KEY)
+        .agg(F.collect_set(F.struct("batch", "report")).alias("seen"))
+        .selectExpr(*ROUND, "array_max(seen.report) AS latest", f"{earlier} AS replaced")
+        .where("latest IS DISTINCT FROM replaced")
+        .selectExpr(*ROUND, "stack(2, latest, 1, replaced, -1) AS (report, sign)")
+        .where("report IS NOT NULL")
+        .select(*ROUND, "report.code_circonscription", "report.slots", "sign")
     )
 
 
@@ -187,19 +186,15 @@ def _tally_changes(signed: DataFrame, rules: DataFrame) -> DataFrame:
     return presidential.with_party_label(by_name, rules).drop("nom")
 
 
-def _standings(tallies: DataFrame) -> DataFrame:
-    """One row per district: its leader, and its tally per party for the next batch to build on."""
-    figures = ("n_stations", "n_slots", "votes")
+def _leaders(tallies: DataFrame) -> DataFrame:
     leading = "min_by({}, struct(-votes, party_label)) FILTER (WHERE n_slots > 0)"
     return (
-        tallies.groupBy(*DISTRICT, "party_label")
-        .agg(*(F.sum(figure).alias(figure) for figure in figures))
-        .groupBy(*DISTRICT)
+        tallies.groupBy(*DISTRICT)
         .agg(
             F.sum("n_stations").alias("n_stations"),
             F.expr(leading.format("party_label")).alias("leader"),
             F.expr(leading.format("votes")).alias("leader_votes"),
             F.sum("votes").alias("total_votes"),
-            F.collect_list(F.struct("party_label", *figures)).alias("tallies"),
         )
+        .where("leader IS NOT NULL")
     )

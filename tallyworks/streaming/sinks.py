@@ -7,8 +7,9 @@ failure, the version is there already and nothing is written.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,30 +25,52 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# How many batches may pile up in an upsert table before they are merged into one version.
+# How many batches must pile up in an upsert table before they are merged into one version.
 COMPACT_AFTER = 20
 
 
+@dataclass(frozen=True)
+class Following:
+    """The running queries behind a live table, in the order in which rows pass through them."""
+
+    queries: Sequence[StreamingQuery]
+
+    def wait_until_current(self) -> None:
+        """Block until everything that has arrived is in the table. Raises if a query has failed."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all the queries."""
+        for query in self.queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stream that is ready to start, and the table that it feeds.
 
     ``absorb`` takes each micro-batch with its number; of an aggregate, it gets the changed groups.
-    Progress is saved in ``folder``, so every start carries on where the last one stopped.
+    Progress is saved in ``folder``, so every start carries on where the last one stopped. If
+    the stream reads what another one writes, that one is ``upstream`` and is run along with it.
     """
 
     stream: DataFrame
     absorb: Callable[[DataFrame, int], None]
     folder: str
     read: Callable[[], DataFrame]
+    upstream: Self | None = None
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
+        if self.upstream:
+            self.upstream.catch_up()
         self._start(availableNow=True).awaitTermination()
 
-    def follow(self, interval: str = "1 minute") -> StreamingQuery:
-        """Process arrivals until the returned query is stopped."""
-        return self._start(processingTime=interval)
+    def follow(self, interval: str = "1 minute") -> Following:
+        """Process arrivals until the returned queries are stopped."""
+        before = self.upstream.follow(interval).queries if self.upstream else []
+        return Following([*before, self._start(processingTime=interval)])
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.stream.sparkSession
@@ -88,8 +111,9 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 class UpsertTable:
     """One row per key: the highest in ``order_by``, and of those the latest written.
 
-    A batch writes only its own rows, and reading picks each key's winner. So what a batch
-    writes does not grow with the table, apart from a periodic merge.
+    A batch writes only its own rows and reads nothing; reading picks each key's winner. Versions
+    are merged each time the number of batches has doubled, so all merges together handle no more
+    than twice the rows that the batches wrote.
     """
 
     def __init__(
@@ -109,38 +133,36 @@ class UpsertTable:
         """Merge a batch in, unless it has been merged before."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         live = self._log.current()
-        if len(live) >= self._compact_after and batch_id > live[-1].number:
-            self._log.replace(self._winners(self._log.read().unionByName(stamped)), batch_id)
+        is_due = len(live) >= self._compact_after and len(live) >= live[0].number
+        if is_due and batch_id > live[-1].number:
+            self._log.replace(self._merged(self._log.read().unionByName(stamped)), batch_id)
         else:
             append_batch(self._log, stamped, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._winners(self._log.read()).drop("batch_id")
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch has stored."""
-        own_version = self._log.current(before=batch_id + 1)[-1:]
-        rows = self._log.read_versions(own_version)
-        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame | None:
-        """The rows of some keys as they stood before a batch; ``None`` if nothing was stored."""
-        versions = self._log.current(before)
-        if not versions:
-            return None
-        wanted = keys.select(self._key).distinct()
-        rows = self._log.read_versions(versions).join(wanted, self._key, "left_semi")
-        return self._winners(rows).drop("batch_id")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
+        return self._merged(self._log.read()).drop("batch_id")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self._key, self._order)
 
 
+class TotalsTable(UpsertTable):
+    """An upsert table in which a key's rows add up, by aggregates named after their own column."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *totals: Column):
+        super().__init__(spark, path, key)
+        self._totals = totals
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._key).agg(*self._totals, F.max("batch_id").alias("batch_id"))
+
+
 def keep_current(
     aggregate: DataFrame,
     key: Sequence[str],
     folder: str,
+    upstream: LiveTable | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LiveTable:
     """Store a streaming aggregate, upserting the groups that each batch changes.
@@ -153,4 +175,4 @@ def keep_current(
     def absorb(changed: DataFrame, batch_id: int) -> None:
         table.upsert(finish(changed), batch_id)
 
-    return LiveTable(aggregate, absorb, folder, table.read)
+    return LiveTable(aggregate, absorb, folder, table.read, upstream)

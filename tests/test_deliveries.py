@@ -1,6 +1,7 @@
 """Reading folders of raw files: against plain readers, and on files built to be awkward."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,10 @@ from pyspark.errors import PythonException
 
 from tallyworks.plans import deliveries
 from tallyworks.plans.catalog import expected_sql, jobs
-from tallyworks.sources.delivery import list_delivery, unpack_delivery
+from tallyworks.sources.delivery import list_delivery, open_delivery, unpack_delivery
 from tallyworks.sources.station_files import STATION_HEADERS
 from tallyworks.sources.versions import StoredTable
-from tallyworks.sources.workbooks import KNOWN_HEADERS
+from tallyworks.sources.workbooks import KNOWN_HEADERS, read_workbooks
 from tests.builders import data_folder, delivery_folder, workbook, workbook_from_xml
 from tests.checks import assert_rows, configured, duckdb_over, rows_of
 from tests.plain_readers import SUFFIXES, PlainDelivery
@@ -150,6 +151,29 @@ def test_a_large_station_file_is_split_over_tasks(spark, small_data, tmp_path):
         assert rows_of(scanned, "voix") == list(zip(range(3_000)))
 
 
+def test_a_slot_number_may_have_any_length(spark, small_data, tmp_path):
+    text = b"Nom;Voix;Nom100;Voix100;Voix12345\nORME;1;PIN;2;3"
+    folder = delivery_folder(tmp_path, {"presidential/2022/1/a.csv": text})
+    scanned = deliveries.scan_results_csv(spark, small_data, delivery_dir=folder)
+    expected = [(1, "ORME", 1), (100, "PIN", 2), (12345, None, 3)]
+    assert rows_of(scanned, "slot", "nom", "voix") == expected
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 3, 7, 100])
+def test_every_line_falls_in_exactly_one_stretch(spark, tmp_path, stretch):
+    lines = ["a", "", "éé\r", "a", "a line that spans stretches", "z"]
+    folder = delivery_folder(tmp_path, {".odd:name": "\n".join(["header", *lines]).encode()})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(stretch)}):
+        assert_rows(open_delivery(spark, folder).later_lines().select("line"), zip(lines))
+
+
+def test_oddly_named_workbooks_of_one_folder_are_spread_over_tasks(spark, tmp_path):
+    files = {f"data/2020/1/20:{n}.xlsx": workbook(["ANNEE"]) for n in range(40)}
+    sheet_rows = read_workbooks(open_delivery(spark, delivery_folder(tmp_path, files)))
+    per_task = Counter(rows_of(sheet_rows.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 40 and max(per_task.values()) < 15
+
+
 def test_every_way_of_storing_a_cell(spark, small_data, tmp_path):
     strings = "<si><t> Mme A </t></si>"
     strings += "<si><r><t>OR</t></r><r><rPr/><t>ME</t></r><rPh><t>x</t></rPh></si>"

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyworks.plans import streams
-from tallyworks.plans.catalog import expected_sql
+from tallyworks import storage
+from tallyworks.plans import deliveries, streams
+from tallyworks.plans.catalog import expected_sql, jobs
 from tallyworks.plans.inputs import Inputs
-from tallyworks.sources import workbooks
 from tallyworks.sources.versions import StoredTable
 from tallyworks.streaming import municipal, presidential
 from tallyworks.streaming.feeds import (
@@ -20,19 +20,20 @@ from tallyworks.streaming.feeds import (
     open_feed,
     with_slots,
 )
-from tallyworks.streaming.sinks import STATE_SETTINGS, UpsertTable
+from tallyworks.streaming.sinks import STATE_SETTINGS, LiveTable, UpsertTable
 from tests.builders import (
     LOOKUP,
     RULES,
     SHEET_ROWS,
     STATIONS,
     at,
+    data_folder,
     delivery_folder,
     sheet_row,
     station,
     workbook,
 )
-from tests.checks import assert_rows, duckdb_over, rows_of
+from tests.checks import assert_rows, configured, duckdb_over, rows_of
 
 
 @pytest.fixture
@@ -98,15 +99,49 @@ def test_a_replay_can_be_run_again_without_doubling_anything(spark, small_data,
     assert rows_of(streams.stream_unmapped_candidates(spark, small_data, out)) == first
 
 
-def test_copies_are_thinned_out_early_and_seen_keys_are_kept_off_the_heap(spark, frame, out):
+@pytest.mark.parametrize(
+    "name", [name for name in jobs() if name.startswith("stream_") and "workbook" not in name]
+)
+def test_a_replay_that_was_stopped_catches_up_with_a_grown_table(
+    spark, small_data, tmp_path, out, monkeypatch, name
+):
+    inputs = Inputs(spark, small_data)
+    lists = {table: inputs.table(table) for table in ("party_lookup", "surname_rules")}
+    halves = {
+        table: inputs.table(table).where(F.rand(1) < 0.5)
+        for table in ("presidential_stations", "municipal_stations")
+    }
+    earlier = data_folder(tmp_path / "earlier", **lists, **halves, **inputs.warehouse())
+    catch_up = LiveTable.catch_up
+
+    def stop_once_two_deliveries_have_landed(live):
+        if len(StoredTable(spark, f"{out}/landing").versions()) == 2:
+            raise OSError("a made-up outage")
+        catch_up(live)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(LiveTable, "catch_up", stop_once_two_deliveries_have_landed)
+        jobs()[name](spark, earlier, out)
+    with duckdb_over(small_data) as database:
+        expected = database.sql(expected_sql(name)).fetchall()
+    assert_rows(jobs()[name](spark, small_data, out), expected)
+
+
+def test_copies_are_thinned_out_early_and_seen_keys_are_kept_off_the_heap(
+    spark, frame, out, capsys
+):
     frame([station(1)] * 5_000 + [station(2)], STATIONS).write.parquet(f"{out}/landing")
     feed = open_feed(spark, f"{out}/landing", PRESIDENTIAL_COLUMNS)
     live = presidential.district_totals(feed, out)
-    query = live.follow("0 seconds")
-    query.processAllAvailable()
-    query.stop()
+    following = live.follow("0 seconds")
+    following.wait_until_current()
+    following.stop()
+    for query in following.queries:
+        query.explain()
+    assert "Arrow" not in capsys.readouterr().out
     assert rows_of(live.read(), "n_lines") == [(2,)]
-    (dedupe,) = [s for s in query.recentProgress[0].stateOperators if s.operatorName == "dedupe"]
+    busiest = max(query.recentProgress, key=lambda progress: progress.numInputRows)
+    (dedupe,) = [state for state in busiest.stateOperators if state.operatorName == "dedupe"]
     assert dedupe.customMetrics["numDroppedDuplicateRows"] < 500
     assert "rocksdbPutCount" in dedupe.customMetrics
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
@@ -162,7 +197,6 @@ def test_an_upsert_table_merges_its_batches_now_and_then(spark, frame, out):
         table.upsert(frame(rows, "key int, value string"), batch_id)
     table.upsert(frame([(2, "replayed")], "key int, value string"), 3)
     assert rows_of(table.read()) == [(1, "b"), (2, None), (3, "c")]
-    assert rows_of(table.lookup(frame([(2,)], "key int"), before=3)) == [(2, "a")]
     assert [version.number for version in StoredTable(spark, out).current()] == [2, 3]
 
 
@@ -183,11 +217,11 @@ def test_windows_include_their_start_and_lateness_begins_after_an_hour(frame, de
 def test_the_work_list_is_current_while_the_stream_runs(spark, frame, out):
     def land(*rows: tuple) -> None:
         frame(rows, SHEET_ROWS).coalesce(1).write.mode("append").parquet(f"{out}/landing")
-        query.processAllAvailable()
+        following.wait_until_current()
 
     feed = open_feed(spark, f"{out}/landing", MUNICIPAL_COLUMNS)
     live = municipal.unmapped_candidates(feed, out, frame([("ORME Lise", "G")], LOOKUP))
-    query = live.follow("0 seconds")
+    following = live.follow("0 seconds")
     try:
         row = sheet_row("a", 2, ("M. PIN Luc", "7"), ("Mme ORME Lise", "1"), (" ", "1"))
         land(row)
@@ -195,14 +229,13 @@ def test_the_work_list_is_current_while_the_stream_runs(spark, frame, out):
         land(row, sheet_row("z", 2, ("PIN Luc ", None), received_at=at(-60)))
         assert rows_of(live.read().drop("first_seen")) == [("PIN Luc", 3, 14, "data/2020/1/z")]
     finally:
-        query.stop()
+        following.stop()
 
 
 def test_each_landed_workbook_is_cleaned_once(spark, frame, tmp_path, out):
     def results_after(files: dict[str, bytes]) -> list[tuple]:
         landing = delivery_folder(Path(tmp_path, "landing"), files)
-        arrivals = workbooks.watch_workbook_files(spark, landing)
-        live = municipal.workbook_arrivals(arrivals, out, frame([], LOOKUP), frame([], RULES))
+        live = municipal.workbook_arrivals(landing, out, frame([], LOOKUP), frame([], RULES))
         live.catch_up()
         return rows_of(live.read(), "file_path", "nb_voix")
 
@@ -213,4 +246,68 @@ def test_each_landed_workbook_is_cleaned_once(spark, frame, tmp_path, out):
     assert results_after({first: content, "data/2020/1/cut.xlsx": content[:99]}) == [(first, 7)]
     assert results_after({first: content, copy: content}) == [(first, 7), (copy, 7)]
     unreadable = StoredTable(spark, f"{out}/unreadable").read()
-    assert rows_of(unreadable, "file_path") == [("data/2020/1/cut.xlsx",)]
+    assert rows_of(unreadable, "file_path") == [
+        ("data/2020/1/20:15.xlsx",),
+        ("data/2020/1/cut.xlsx",),
+    ]
+
+
+def test_oddly_named_workbooks_give_the_same_rows_in_stream_and_batch(spark, frame, tmp_path, out):
+    content = workbook(["ANNEE", "TOUR", "NUM_CIRC", "PIN Luc"], [2020, 1, 1, 7])
+    files = dict.fromkeys(("a", "_a", ".a", "a 20:15"), content) | {"empty": b""}
+    rows = [(f"data/2020/1/{name}.xlsx", files[name], at(n)) for n, name in enumerate(files)]
+    data = data_folder(
+        tmp_path,
+        source_files=frame(rows, "file_path string, content binary, received_at timestamp"),
+        party_lookup=frame([], LOOKUP),
+        surname_rules=frame([], RULES),
+    )
+    streamed = rows_of(streams.stream_workbook_arrivals(spark, data, out))
+    assert len(streamed) == 4
+    assert streamed == rows_of(deliveries.clean_municipal_workbooks(spark, data))
+    assert rows_of(StoredTable(spark, f"{out}/unreadable").read(), "file_path") == [rows[-1][:1]]
+
+
+def test_batches_leave_no_scratch_folders_and_do_not_scan_what_is_stored(
+    spark, frame, tmp_path, out, monkeypatch
+):
+    lookup, rules = frame([], LOOKUP), frame([], RULES)
+    lines = open_feed(spark, f"{out}/lines", with_slots(PRESIDENTIAL_COLUMNS, [1]))
+    rows = open_feed(spark, f"{out}/rows", MUNICIPAL_COLUMNS)
+    leaders = presidential.district_leaders(lines, f"{out}/leaders", rules)
+    unmapped = municipal.unmapped_candidates(rows, f"{out}/unmapped", lookup)
+    cleaned = municipal.workbook_arrivals(f"{tmp_path}/files", f"{out}/cleaned", lookup, rules)
+    content = workbook(["ANNEE", "TOUR", "NUM_CIRC", "PIN Luc"], [2020, 1, 1, 7])
+
+    scans, read_versions = [], StoredTable.read_versions
+
+    def note_scan(table, versions):
+        if table.path.endswith("/table"):
+            scans.append(len(versions))
+        return read_versions(table, versions)
+
+    monkeypatch.setattr(StoredTable, "read_versions", note_scan)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        running = [live.follow("100 milliseconds") for live in (leaders, unmapped)]
+    try:
+        for n in range(25):
+            line = station(n, ("PIN", "Luc", n), code_bureau=str(n % 5))
+            frame([line], STATIONS).write.mode("append").parquet(f"{out}/lines")
+            row = sheet_row("a", n, ("PIN Luc", "2"))
+            frame([row], SHEET_ROWS).write.mode("append").parquet(f"{out}/rows")
+            if n % 10 == 0:
+                delivery_folder(tmp_path / "files", {f"data/2020/1/{n}.xlsx": content})
+                cleaned.catch_up()
+            for following in running:
+                following.wait_until_current()
+    finally:
+        for following in running:
+            following.stop()
+
+    # Each of the two growing tables is read once, to merge its first twenty versions.
+    assert scans == [20, 20]
+    assert not (tmp_path / "shared").exists()
+    assert rows_of(leaders.read(), "n_stations", "total_votes") == [(5, sum(range(20, 25)))]
+    assert rows_of(unmapped.read(), "n_cells", "votes") == [(25, 50)]
+    assert cleaned.read().count() == 3
