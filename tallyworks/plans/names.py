@@ -6,7 +6,7 @@ from tallyworks.cleaning import municipal
 from tallyworks.plans.inputs import Inputs
 from tallyworks.quality import names
 from tallyworks.sources import exports
-from tallyworks.storage import output_folder
+from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse.schema import CANDIDATES, PARTIES
 
 
@@ -26,10 +26,11 @@ def audit_roster(spark: SparkSession, data_dir: str, roster_file: str | None = N
 def audit_sheet_names(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a fresh ``roster`` from the municipal sheets' headers, and audit that file."""
-    roster = municipal.candidate_roster(Inputs(spark, data_dir).table("municipal_stations"))
-    path = exports.write_name_list(roster, f"{output_folder(spark, output_dir)}/roster")
-    return audit_roster(spark, data_dir, roster_file=path)
+    """Write a fresh ``roster`` from the municipal sheets' headers, and audit its names."""
+    inputs = Inputs(spark, data_dir)
+    roster = materialize(municipal.candidate_roster(inputs.table("municipal_stations")))
+    exports.write_name_list(roster, f"{output_folder(spark, output_dir)}/roster")
+    return names.compare_with_lookup(roster, inputs.table("party_lookup"))
 
 
 def match_names_collated(spark: SparkSession, data_dir: str) -> DataFrame:

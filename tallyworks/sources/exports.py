@@ -1,23 +1,28 @@
 """Text files for people and other tools: CSV tables, district extracts and name lists.
 
 An export replaces the previous one as a new version of its folder (see
-:mod:`tallyworks.sources.versions`); each writer returns that version's path. Sorted exports are
-sorted across their part files, taken in name order.
+:mod:`tallyworks.sources.versions`); each writer returns that version's path. Other tools find it by
+the file ``_CURRENT`` in the folder, which holds the version's name. Sorted exports are sorted
+across their part files, taken in name order.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import compress
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks import storage
 from tallyworks.operators.frames import collect_few, quoted, require_columns
 from tallyworks.operators.slots import for_each_slot, slot_column, slots_of
 from tallyworks.session import map_together
 from tallyworks.sources.station_files import STATION_HEADERS
 from tallyworks.sources.versions import VersionedFolder
 
+INDEX_FILE = "_CURRENT"
+
 # Plain CSV: quotes are doubled, padding is kept, and an empty text is an empty field.
 _CSV_OPTIONS = {
     "header": True,
@@ -46,7 +51,7 @@ _EXTRACT_TYPES = {
 
 def write_csv(rows: DataFrame, folder: str) -> str:
     """Export rows as comma-separated text with a header."""
-    with VersionedFolder(rows.sparkSession, folder).new_version() as path:
+    with _new_export(rows.sparkSession, folder) as path:
         rows.write.csv(path, **_CSV_OPTIONS)
     return path
 
@@ -57,9 +62,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_name_list(names: DataFrame, folder: str) -> str:
-    """Export the ``name`` column as sorted UTF-8 text, one name per line."""
-    with VersionedFolder(names.sparkSession, folder).new_version() as path:
-        names.select("name").orderBy("name").write.text(path)
+    r"""Export the ``name`` column as sorted UTF-8 text, one name per line.
+
+    A line break within a name, as a wrapped column header has, is written as ``\r`` or ``\n``.
+    """
+    one_line = r"replace(replace(name, '\r', '\\r'), '\n', '\\n')"
+    with _new_export(names.sparkSession, folder) as path:
+        names.orderBy("name").selectExpr(one_line).write.text(path)
     return path
 
 
@@ -76,7 +85,7 @@ def write_extracts(extracts: DataFrame, folder: str) -> str:
     spark, slots = extracts.sparkSession, slots_of(extracts)
     in_use = map(F.expr, for_each_slot("any({used})", slots))
     layouts = collect_few(extracts.groupBy("annee", "tour").agg(*in_use), "election rounds")
-    with VersionedFolder(spark, folder).new_version() as path:
+    with _new_export(spark, folder) as path:
 
         def write_round(layout: Row) -> None:
             year, tour, _, *used = layout
@@ -106,6 +115,14 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return require_columns(text.selectExpr(*columns), _extract_layout([1]), path)
 
 
+@contextmanager
+def _new_export(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a path to write to, and then name it in the folder's index."""
+    with VersionedFolder(spark, folder).new_version() as path:
+        yield path
+    storage.write_note(spark, f"{folder}/{INDEX_FILE}", path.rpartition("/")[2])
+
+
 def _extract_layout(slots: Sequence[int]) -> dict[str, str]:
     """The columns of an extract in file order, with their headers."""
 

@@ -94,6 +94,13 @@ def test_csv_keeps_padding_quotes_and_line_breaks(spark, frame, out):
         assert list(csv.reader(lines)) == [["name", "n"], list(rows[0]), [rows[1][0], ""]]
 
 
+def test_any_reader_finds_the_latest_export_through_the_index(frame, out):
+    for name in ("earlier", "later"):
+        exports.write_name_list(frame([(name,)], "name string"), out)
+    current = Path(out, Path(out, "_CURRENT").read_text())
+    assert "".join(file.read_text() for file in current.glob("part-*")) == "later\n"
+
+
 def test_a_name_list_is_sorted_across_its_files(spark, out):
     names = spark.range(500).select(F.concat(F.lit("É"), "id").alias("name"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
