@@ -1,25 +1,21 @@
 """How the votes of different parties move together across districts."""
 
-import logging
-from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.analysis.results import latest_election
-from tallyworks.operators.frames import collect_few, local_frame
-from tallyworks.operators.statistics import correlate_columns
+from tallyworks.errors import ConvergenceError
+from tallyworks.operators.frames import local_frame
+from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.numbering import number_rows
+from tallyworks.operators.statistics import pearson
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
-log = logging.getLogger(__name__)
-
-# Each party becomes a column, so a flood of labels is refused rather than planned.
-MAX_PARTY_COLUMNS = 500
-
 # The transfer fit stops when it is provably this close, relatively, to the least squared error.
 TRANSFER_TOLERANCE = 1e-6
+# After its last step it must at least be this close, or it fails.
+ACCEPTABLE_TRANSFER_TOLERANCE = 1e-3
 MAX_TRANSFER_STEPS = 200_000
 
 
@@ -28,20 +24,18 @@ def cross_election_correlation(results: DataFrame) -> DataFrame:
 
     ``results`` holds one round. A district counts for a pair only if both parties ran there.
     """
-    both = latest_election(results, MUNICIPAL).union(latest_election(results, PRESIDENTIAL))
-    wide, columns = _party_columns(both, "election_type", "vote_share")
-    municipal, presidential = (columns.get(side, {}) for side in (MUNICIPAL, PRESIDENTIAL))
-    labels = {column: party for side in columns.values() for party, column in side.items()}
-    party_of = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
-    party_of = party_of.cast("map<string, string>")
+    municipal, presidential = (
+        latest_election(results, election_type).selectExpr(
+            "district_code", f"party_label AS {side}_party", f"vote_share AS {side}_share"
+        )
+        for side, election_type in (("municipal", MUNICIPAL), ("presidential", PRESIDENTIAL))
+    )
     return (
-        correlate_columns(wide, list(product(municipal.values(), presidential.values())))
-        .where("n_pairs > 0")
-        .select(
-            party_of[F.col("column_a")].alias("municipal_party"),
-            party_of[F.col("column_b")].alias("presidential_party"),
-            F.col("n_pairs").alias("n_districts"),
-            "correlation",
+        municipal.join(presidential, "district_code")
+        .groupBy("municipal_party", "presidential_party")
+        .agg(
+            F.count("*").alias("n_districts"),
+            pearson("municipal_share", "presidential_share").alias("correlation"),
         )
     )
 
@@ -60,16 +54,20 @@ def runoff_transfers(results: DataFrame) -> DataFrame:
         .where("held_both")
     )
     rounds = rounds.join(complete, "district_code", "left_semi")
-    wide, columns = _party_columns(rounds, "election_round", "votes")
+    entrant = ["election_round", "party_label"]
+    totals = rounds.groupBy(entrant).agg(F.sum("votes").alias("total"))
+    entrants = number_rows(totals, "place", entrant)
+    listed = sorted(entrants.collect(), key=lambda row: row.place)
+    sources, finalists = ([row for row in listed if row.election_round == n] for n in (1, 2))
+
     transfers = []
-    if columns:
-        sources, finalists = columns[1], columns[2]
-        n_districts, totals, products = _moments(wide, [*sources.values(), *finalists.values()])
-        rates = fit_transfer_rates(products, len(sources))
+    if listed:
+        n_districts = complete.count()
+        products = _summed_products(join_lookup(rounds, entrants, entrant), len(listed))
         transfers = [
-            (source, finalist, n_districts, totals[row], float(rates[row, column]))
-            for row, source in enumerate(sources)
-            for column, finalist in enumerate(finalists)
+            (source.party_label, finalist.party_label, n_districts, source.total, rate)
+            for source, rates in zip(sources, fit_transfer_rates(products, len(sources)).tolist())
+            for finalist, rate in zip(finalists, rates)
         ]
     return local_frame(
         results.sparkSession,
@@ -78,11 +76,13 @@ def runoff_transfers(results: DataFrame) -> DataFrame:
     )
 
 
-def fit_transfer_rates(products: np.ndarray, n_sources: int) -> np.ndarray:
+def fit_transfer_rates(
+    products: np.ndarray, n_sources: int, max_steps: int = MAX_TRANSFER_STEPS
+) -> np.ndarray:
     """The ``R`` that minimizes ``|XR - Y|²`` with ``R >= 0`` and no row adding up to more than 1.
 
     ``products`` is ``[X Y]ᵀ[X Y]``. The method is accelerated projected gradient descent with
-    restarts (O'Donoghue and Candès, 2015).
+    restarts (O'Donoghue and Candès, 2015). Raises if ``max_steps`` do not bring it close enough.
     """
     gram, cross = products[:n_sources, :n_sources], products[:n_sources, n_sources:]
     total_square = np.trace(products[n_sources:, n_sources:])
@@ -93,7 +93,7 @@ def fit_transfer_rates(products: np.ndarray, n_sources: int) -> np.ndarray:
 
     rates = ahead = np.zeros_like(cross)
     streak = 0
-    for _ in range(MAX_TRANSFER_STEPS):
+    for _ in range(max_steps):
         moved = _nearest_valid_rates(ahead - step * (gram @ ahead - cross))
         overshot = np.sum((ahead - moved) / step * (moved - rates)) > 0
         streak = 0 if overshot else streak + 1
@@ -102,9 +102,10 @@ def fit_transfer_rates(products: np.ndarray, n_sources: int) -> np.ndarray:
         slope = gram @ rates - cross
         error = total_square + np.sum(rates * (slope - cross))
         most_to_gain = 2 * (np.sum(slope * rates) - np.minimum(slope.min(axis=1), 0).sum())
-        if most_to_gain <= max(TRANSFER_TOLERANCE * error, 1e-15 * total_square):
+        if min(most_to_gain, error) <= max(TRANSFER_TOLERANCE * error, 1e-15 * total_square):
             return rates
-    log.warning("The transfer fit stopped with up to %g of error left to remove", most_to_gain)
+    if most_to_gain > ACCEPTABLE_TRANSFER_TOLERANCE * (error - most_to_gain):
+        raise ConvergenceError(f"The transfer fit may be {most_to_gain:g} above the least error")
     return rates
 
 
@@ -115,26 +116,19 @@ def _nearest_valid_rates(rates: np.ndarray) -> np.ndarray:
     return np.maximum(rates - np.maximum(excess.max(axis=1, keepdims=True), 0), 0)
 
 
-def _party_columns(results: DataFrame, side: str, value: str) -> tuple[DataFrame, dict]:
-    """One row per district with a column per side and party; and the columns' names by both."""
-    present = results.select(side, "party_label").distinct()
-    pairs = sorted(collect_few(present, "parties", MAX_PARTY_COLUMNS))
-    columns: dict = {}
-    cells = [F.count("*").alias("n_results")]
-    for index, (group, party) in enumerate(pairs):
-        columns.setdefault(group, {})[party] = f"party_{index}"
-        own = (F.col(side) == group) & (F.col("party_label") == party)
-        cells.append(F.max(F.when(own, F.col(value))).alias(f"party_{index}"))
-    return results.groupBy("district_code").agg(*cells), columns
-
-
-def _moments(wide: DataFrame, columns: Sequence[str]) -> tuple[int, list[int], np.ndarray]:
-    """The row count, the column sums and the matrix of summed products; nulls count as 0."""
-    sums = ", ".join(f"sum({column})" for column in columns)
-    triangle = combinations_with_replacement(columns, 2)
-    products = ", ".join(f"coalesce(sum(double({a}) * {b}), 0D)" for a, b in triangle)
-    figures = wide.selectExpr("count(*)", f"array({sums})", f"array({products})")
-    n_rows, totals, upper = figures.first()
-    matrix = np.zeros((len(columns), len(columns)))
-    matrix[np.triu_indices(len(columns))] = upper
-    return n_rows, totals, matrix + np.triu(matrix, 1).T
+def _summed_products(votes: DataFrame, size: int) -> np.ndarray:
+    """For every two values of ``place``, the products of their ``votes`` summed over districts."""
+    left, right = (
+        votes.selectExpr("district_code", f"place AS {side}", f"double(votes) AS votes_{side}")
+        for side in "ab"
+    )
+    cells = (
+        left.join(right, "district_code")
+        .where("a <= b")
+        .groupBy("a", "b")
+        .agg(F.expr("sum(votes_a * votes_b)"))
+    )
+    rows, columns, sums = (column.to_numpy() for column in cells.toArrow().columns)
+    matrix = np.zeros((size, size))
+    matrix[rows, columns] = matrix[columns, rows] = sums
+    return matrix

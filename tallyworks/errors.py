@@ -23,3 +23,7 @@ class IntegrityError(TallyError):
 
 class TrainingDataError(TallyError):
     """The rows cannot train a classifier or cannot be split as asked."""
+
+
+class ConvergenceError(TallyError):
+    """An iterative fit ran out of steps before it was close enough to its optimum."""

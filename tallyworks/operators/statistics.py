@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -40,6 +40,14 @@ def with_group_median(
     return join_lookup(ranked.drop("_position"), medians, groups)
 
 
+def pearson(x: str, y: str) -> Column:
+    """An aggregate for the correlation of two columns without nulls; null if either is constant."""
+    # Rounding can leave a constant column a tiny variance; its range is exactly zero.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
 def correlate_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient of each given pair of columns, over the rows where both are filled.
 
@@ -58,12 +66,7 @@ def correlate_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
         .selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
         .dropna()
         .groupBy("a", "b")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            # Rounding can leave a constant column a tiny variance; its range is exactly zero.
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
-        )
+        .agg(F.count("*").alias("n_pairs"), pearson("x", "y").alias("correlation"))
     )
     names = F.lit(columns).cast("array<string>")
     return (
@@ -73,7 +76,7 @@ def correlate_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
             names[F.col("a")].alias("column_a"),
             names[F.col("b")].alias("column_b"),
             F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-            F.expr("IF(both_vary, greatest(-1D, least(1D, r)), NULL) AS correlation"),
+            "correlation",
         )
     )
 

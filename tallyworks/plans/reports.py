@@ -13,17 +13,22 @@ from tallyworks.session import map_together, run_together
 from tallyworks.sources.versions import save_table
 from tallyworks.storage import materialize, output_folder
 from tallyworks.warehouse import views
-from tallyworks.warehouse.schema import PRESIDENTIAL
+from tallyworks.warehouse.schema import PRESIDENTIAL, VOTES
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+PROBED_VOTES = 1_000
 
 
 def flat_vote_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the six warehouse tables into one row per vote fact; raise if there is none."""
-    flat = views.flat_votes(Inputs(spark, data_dir).warehouse())
-    return require_rows(flat, "The warehouse holds no vote whose references are all stored")
+    tables = Inputs(spark, data_dir).warehouse()
+    flat = views.flat_votes(tables)
+    # A few votes nearly always prove that there is a row, without shuffling all of them twice.
+    if views.flat_votes({**tables, VOTES: tables[VOTES].limit(PROBED_VOTES)}).isEmpty():
+        require_rows(flat, "The warehouse holds no vote whose references are all stored")
+    return flat
 
 
 def full_vote_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +73,7 @@ def latest_winners(
     spark: SparkSession, data_dir: str, election_type: str = PRESIDENTIAL
 ) -> DataFrame:
     """The party that won each district in a type's latest election."""
-    winners = results.in_election(district_winners(spark, data_dir), election_type)
-    return results.latest_election(materialize(winners), election_type)
+    return results.district_winners(Inputs(spark, data_dir).latest_results({election_type: 1}))
 
 
 def last_two_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +103,7 @@ def cross_election_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runoff_vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate where each party's first-round voters went in the latest presidential runoff."""
-    presidential = materialize(results.in_election(party_results(spark, data_dir), PRESIDENTIAL))
-    return parties.runoff_transfers(results.latest_election(presidential, PRESIDENTIAL))
+    return parties.runoff_transfers(Inputs(spark, data_dir).latest_results({PRESIDENTIAL: 1}))
 
 
 def results_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyworks.analysis import parties, results
-from tallyworks.errors import NoDataError
+from tallyworks.errors import ConvergenceError, NoDataError
 from tallyworks.plans import audits, reports
 from tallyworks.plans.catalog import expected_sql
 from tests.builders import PARTY_VOTES, data_folder, warehouse_tables
@@ -117,6 +117,25 @@ def test_no_valid_rates_fit_better_than_the_estimate(seed):
     assert ((first @ rates - second) ** 2).sum() <= best_rival * (1 + 1e-5)
 
 
+def test_a_transfer_fit_that_has_not_converged_is_refused():
+    both = np.random.default_rng(1).random((40, 4)) + 5
+    with pytest.raises(ConvergenceError):
+        parties.fit_transfer_rates(both.T @ both, n_sources=3, max_steps=1)
+
+
+def test_hundreds_of_parties_can_be_compared(party_results):
+    names = [f"P{n:03d}" for n in range(600)]
+    first = [(2022, 1, n, name, 100) for n, name in enumerate(names)]
+    second = [(2022, 2, n, "P000", n % 100) for n in range(600)]
+    transfers = parties.runoff_transfers(party_results(*first, *second))
+    assert_rows(
+        transfers.select("from_party", "rate"),
+        [(name, n % 100 / 100) for n, name in enumerate(names)],
+    )
+    both = party_results(*first).union(party_results(*first, election_type="Municipales"))
+    assert rows_of(parties.cross_election_correlation(both)) == [(p, p, 1, None) for p in names]
+
+
 def test_turnout_quantiles_are_values_of_about_the_right_rank(spark, medium_data):
     with duckdb_over(medium_data) as database:
         groups = database.sql(
