@@ -2,6 +2,7 @@
 
 MLlib's scaler divides by the sample deviation; the models here are defined on the population
 deviation. So all statistics come from aggregates, and are applied as plain column expressions.
+Categories become sparse vectors, so the plan is the same however many there are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,12 +10,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyworks.operators.frames import collect_few, distinct_values, local_frame, quoted
+from tallyworks.operators.numbering import number_rows
 from tallyworks.sources.versions import StoredTable, save_table
 
 
@@ -41,23 +43,27 @@ class Encoder:
     scales: Mapping[str, Scale]
     categories: Mapping[str, Sequence[str]]
 
-    def features(self) -> dict[str, str]:
-        """The SQL expression of every vector entry, by feature name."""
-        expressions = {column: scale.applied_to(column) for column, scale in self.scales.items()}
-        for column, values in self.categories.items():
-            expressions |= {f"{column}={value}": _indicator(column, value) for value in values}
-        return expressions
+    def features(self) -> list[str]:
+        """The name of every vector entry."""
+        known = self.categories
+        return [*self.scales, *(f"{column}={value}" for column in known for value in known[column])]
 
     def pipeline(self) -> PipelineModel:
         """Stock MLlib stages that add the vector ``features``, and can be saved with a model."""
-        entries = {f"_feature_{n}": sql for n, sql in enumerate(self.features().values())}
-        selected = ", ".join(f"{sql} AS {name}" for name, sql in entries.items())
-        return PipelineModel(
-            [
-                SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-                VectorAssembler(inputCols=list(entries), outputCol="features"),
-            ]
-        )
+        entries, selected, indicators = [], ["*"], []
+        for n, (column, scale) in enumerate(self.scales.items()):
+            entries.append(f"_scaled_{n}")
+            selected.append(f"{scale.applied_to(column)} AS _scaled_{n}")
+        for n, (column, known) in enumerate(self.categories.items()):
+            if known:
+                entries.append(f"_indicators_{n}")
+                selected.append(f"array_compact(array(string({quoted(column)}))) AS _category_{n}")
+                indicators.append(
+                    CountVectorizerModel.from_vocabulary(list(known), f"_category_{n}", entries[-1])
+                )
+        prepare = SQLTransformer(statement=f"SELECT {', '.join(selected)} FROM __THIS__")
+        assemble = VectorAssembler(inputCols=entries, outputCol="features")
+        return PipelineModel([prepare, *indicators, assemble])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the statistics as a table, for :func:`load_encoder` to apply to other rows."""
@@ -78,13 +84,27 @@ class Encoder:
         )
         return rows.selectExpr(*keep, f"inline(array({entries}))")
 
-    def indicators(self, rows: DataFrame, column: str) -> DataFrame:
-        """One row per input row and known category of ``column``, with its 0 or 1."""
-        known = F.lit(list(self.categories[column])).cast("array<string>")
-        is_category = F.col(column).cast("string").eqNullSafe(F.col("category"))
-        return rows.select("*", F.posexplode(known).alias("category_index", "category")).select(
-            *rows.columns, "category", "category_index", is_category.cast("int").alias("indicator")
-        )
+
+def category_table(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null value of a column as ``category``, with its sorted ``category_index``."""
+    values = rows.select(F.col(column).cast("string").alias("category")).dropna().distinct()
+    numbered = number_rows(values, "category_index", ["category"])
+    return numbered.withColumn("category_index", F.col("category_index").cast("int"))
+
+
+def indicator_rows(rows: DataFrame, column: str, categories: DataFrame) -> DataFrame:
+    """One row per input row and entry of a :func:`category_table`, with its ``indicator``.
+
+    The rows are dealt into shares and each share meets the whole table, so neither is collected.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = categories.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    is_category = F.col(column).cast("string").eqNullSafe(F.col("category"))
+    return (
+        rows.withColumn("_share", F.pmod(F.hash(*rows.columns), F.lit(shares)))
+        .join(copies, "_share")
+        .select(*rows.columns, *categories.columns, is_category.cast("int").alias("indicator"))
+    )
 
 
 def fit_encoder(rows: DataFrame, columns: Sequence[str]) -> Encoder:
@@ -116,10 +136,6 @@ def load_encoder(spark: SparkSession, path: str) -> Encoder:
     )
 
 
-def _indicator(column: str, value: str) -> str:
-    return f"double(string({quoted(column)}) <=> {_text(value)})"
-
-
 def _text(value: str) -> str:
     """A SQL literal for text from the data; written in hex, so no character needs escaping."""
     return f"string(X'{value.encode().hex()}')"

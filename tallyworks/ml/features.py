@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyworks.analysis.results import standing
 from tallyworks.errors import NoDataError, TallyError
 from tallyworks.operators.frames import collect_few
-from tallyworks.storage import materialize
 from tallyworks.warehouse.schema import MUNICIPAL, PRESIDENTIAL
 
 log = logging.getLogger(__name__)
@@ -54,10 +53,10 @@ class Roles:
 
 
 class History:
-    """Party results, computed once, with the calendar of the elections found in them."""
+    """Stored party results, with the calendar of the elections found in them."""
 
     def __init__(self, party_results: DataFrame):
-        self.results = materialize(party_results)
+        self.results = party_results
         held = self.results.select("election_type", "election_year", "election_round").distinct()
         self.rounds: dict[Election, list[int]] = {}
         for election_type, year, tour in sorted(collect_few(held, "election rounds")):
@@ -98,7 +97,8 @@ class History:
         previous, target = self.last_two(target_type, target_year and target_year + 1)
         secondary = self.last_two(secondary_type, target.year if past_only else None)
         roles = Roles(target, previous, *secondary)
-        log.info("Building features with %s", roles)
+        held = {election: self.rounds[election] for election in (previous, *secondary)}
+        log.info("Building features with %s, of which these rounds were held: %s", roles, held)
         return roles
 
     def feature_table(

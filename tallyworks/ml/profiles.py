@@ -30,9 +30,9 @@ def cluster_districts(results: DataFrame, clusters: int, seed: int = SEED) -> Da
         F.sum(F.when(F.col("party_label") == party, F.col("vote_share")).otherwise(0.0))
         for party in parties
     )
-    # Placed and ordered by key, so that the seed alone decides the starting points.
+    # Placed and ordered by key, so that the seed and the number of tasks decide the starts.
     profiles = checkpoint(
-        results.repartition(training_tasks(results.count() // len(parties)), "district_code")
+        results.repartition(training_tasks(spark), "district_code")
         .groupBy("district_code")
         .agg(F.array(*shares).alias("profile"))
         .sortWithinPartitions("district_code")

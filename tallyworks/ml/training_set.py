@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import TrainingDataError
@@ -19,7 +19,7 @@ SEED = 42
 FOLDS = 5
 TEST_SHARE = 0.2
 UNKNOWN_CLASS = "Unknown"
-MAX_ROWS_PER_TASK = 200_000
+TRAINING_TASKS_SETTING = "spark.tallyworks.trainingTasks"
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class TrainingSet:
             raise TrainingDataError(f"A test share of {test_share} leaves one side without rows")
         sizes = list(self.class_sizes.values())
         starts = accumulate(sizes, initial=0)
-        ends = [start + quota for start, quota in zip(starts, _apportion(n_test, sizes))]
+        ends = [start + quota for start, quota in zip(starts, apportion(n_test, sizes))]
         fold = F.when(F.col("place") < by_label(ends), 0)
         return Split(self._shuffled(seed).withColumn("fold", fold).drop("place"), 1)
 
@@ -166,16 +166,15 @@ def balanced_weights(class_sizes: Sequence[int]) -> list[float]:
     return [per_class / size if size else 0.0 for size in class_sizes]
 
 
-def training_tasks(n_rows: int, one_task_up_to: int = 15_000) -> int:
-    """Into how many partitions to cut rows that training passes over thousands of times.
+def training_tasks(spark: SparkSession) -> int:
+    """Into how many partitions to cut rows that training passes over many times.
 
-    Each task adds a fixed cost to every pass, so the best number grows with the root of the rows,
-    until tasks reach the size that should stay in an executor's memory.
+    That is the session's :data:`TRAINING_TASKS_SETTING`, by default the cluster's number of cores.
     """
-    return math.ceil(max(1, math.sqrt(n_rows / one_task_up_to), n_rows / MAX_ROWS_PER_TASK))
+    return int(spark.conf.get(TRAINING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
-def _apportion(seats: int, sizes: Sequence[int]) -> list[int]:
+def apportion(seats: int, sizes: Sequence[int]) -> list[int]:
     """Share out ``seats`` in proportion to ``sizes``, by largest remainder.
 
     A class of one row comes last for a spare seat, so that training gets to see it.

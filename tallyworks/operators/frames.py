@@ -12,6 +12,7 @@ from tallyworks.errors import MissingColumnsError, NoDataError, TooManyValuesErr
 
 # Elections, parties and classes are counted in dozens, whatever the number of ballots.
 MAX_LISTED_VALUES = 10_000
+MAX_LISTED_SETTING = "spark.tallyworks.maxListedValues"
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
@@ -30,11 +31,18 @@ def require_rows(rows: DataFrame, message: str) -> DataFrame:
     return rows
 
 
-def collect_few(rows: DataFrame, what: str, at_most: int = MAX_LISTED_VALUES) -> list[Row]:
-    """Fetch a list that is short by nature, and fail rather than cut it if it is not."""
+def collect_few(rows: DataFrame, what: str, at_most: int | None = None) -> list[Row]:
+    """Fetch a list that is short by nature, and fail rather than cut it if it is not.
+
+    Unless it is given, the bound comes from the session's :data:`MAX_LISTED_SETTING`.
+    """
+    advice = ""
+    if at_most is None:
+        at_most = int(rows.sparkSession.conf.get(MAX_LISTED_SETTING, str(MAX_LISTED_VALUES)))
+        advice = f"; raise {MAX_LISTED_SETTING} if that is intended"
     fetched = rows.limit(at_most + 1).collect()
     if len(fetched) > at_most:
-        raise TooManyValuesError(f"Found more than {at_most} {what}")
+        raise TooManyValuesError(f"Found more than {at_most} {what}{advice}")
     return fetched
 
 

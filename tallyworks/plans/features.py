@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.ml import comparison, scores
-from tallyworks.ml.encoding import fit_encoder
+from tallyworks.ml.encoding import category_table, fit_encoder, indicator_rows
 from tallyworks.ml.features import ROUNDS, ROW_KEY, TARGET
 from tallyworks.ml.training_set import FOLDS, SEED, TEST_SHARE, split_name, training_set
 from tallyworks.plans.inputs import Inputs
@@ -27,7 +27,7 @@ def build_feature_table(
     These are the shares and turnout of the previous target election and of the last two secondary
     ones. ``rounds=None`` gives columns for every round that they held.
     """
-    history = Inputs(spark, data_dir).history()
+    history = Inputs(spark, data_dir).history(target_type, secondary_type, all_years=past_only)
     roles = history.roles(target_type, secondary_type, past_only=past_only)
     return history.feature_table(roles, rounds)
 
@@ -56,9 +56,9 @@ def one_hot_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode parties by indicators learned from the previous election; a new party is all zeros."""
     history = Inputs(spark, data_dir).history()
     previous, latest = history.last_two(PRESIDENTIAL)
-    encoder = fit_encoder(history.results.where(previous.matches()), ["party_label"])
+    categories = category_table(history.results.where(previous.matches()), "party_label")
     rows = history.results.where(latest.matches()).select(*ROW_KEY).distinct()
-    return encoder.indicators(rows, "party_label")
+    return indicator_rows(rows, "party_label", categories)
 
 
 def stratified_folds(

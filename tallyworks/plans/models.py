@@ -1,21 +1,27 @@
-"""Jobs that train, compare and apply the classifiers of district victory."""
+"""Jobs that train, compare and apply the classifiers of district victory.
+
+Forests and boosted trees learn from at most ``max_training_rows`` rows, and still predict every
+row. ``past_only`` and ``rounds`` choose the features as for ``build_feature_table``.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.analysis import results
 from tallyworks.ml import fitting, forecasting, scores
 from tallyworks.ml.classifiers import (
+    MAX_TRAINING_ROWS,
     BoostedTrees,
     CalibratedLogistic,
     Classifier,
     Logistic,
     RandomForest,
+    standard_classifiers,
 )
 from tallyworks.ml.comparison import Comparison, compare_classifiers
-from tallyworks.ml.features import LOST, ROW_KEY, TARGET, WON, district_table
+from tallyworks.ml.features import LOST, ROUNDS, ROW_KEY, TARGET, WON, district_table
+from tallyworks.ml.importance import permutation_importance
 from tallyworks.ml.profiles import cluster_districts
 from tallyworks.ml.training_set import (
     FOLDS,
@@ -45,13 +51,17 @@ def compare_models_cross_validated(
     folds: int = FOLDS,
     seed: int = SEED,
     classifiers: Mapping[str, Classifier] | None = None,
+    past_only: bool = False,
+    rounds: Sequence[int] | None = ROUNDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Rank logistic regression, random forest and boosted trees by stratified cross-validation.
 
     Writes each model's matrix, with the order of its classes, to ``confusion_matrices``.
     """
-    data = training_set(build_feature_table(spark, data_dir, target_type, secondary_type), target)
-    comparison = compare_classifiers(data, folds=folds, seed=seed, classifiers=classifiers)
+    rows = build_feature_table(spark, data_dir, target_type, secondary_type, past_only, rounds)
+    classifiers = classifiers or standard_classifiers(seed, max_training_rows)
+    comparison = compare_classifiers(training_set(rows, target), 0.0, folds, seed, classifiers)
     report = _publish(comparison, output_folder(spark, output_dir))
     return report.select("model", F.lit(comparison.n_folds).alias("folds"), *report.columns[1:])
 
@@ -66,12 +76,17 @@ def compare_models_holdout(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     classifiers: Mapping[str, Classifier] | None = None,
+    past_only: bool = False,
+    rounds: Sequence[int] | None = ROUNDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Rank the three classifiers on one stratified share of held-out rows.
 
     Writes each model's matrix, with the order of its classes, to ``confusion_matrices``.
     """
-    data = training_set(build_feature_table(spark, data_dir, target_type, secondary_type), target)
+    rows = build_feature_table(spark, data_dir, target_type, secondary_type, past_only, rounds)
+    data = training_set(rows, target)
+    classifiers = classifiers or standard_classifiers(seed, max_training_rows)
     comparison = compare_classifiers(data, test_share, seed=seed, classifiers=classifiers)
     return _publish(comparison, output_folder(spark, output_dir))
 
@@ -81,14 +96,28 @@ def compare_models_from_raw(
     data_dir: str,
     output_dir: str | None = None,
     classifiers: Mapping[str, Classifier] | None = None,
+    target: str = TARGET,
+    target_type: str = PRESIDENTIAL,
+    secondary_type: str = MUNICIPAL,
+    test_share: float = TEST_SHARE,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    past_only: bool = False,
+    rounds: Sequence[int] | None = ROUNDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
-    """Everything in one go: clean both sources, load a warehouse, and rank the models on it."""
+    """Everything in one go: clean both sources, load a warehouse, and rank the models on it.
+
+    With a ``test_share`` of 0, the models are cross-validated over ``folds`` folds instead.
+    """
     folder = output_folder(spark, output_dir)
     ingest_all(spark, data_dir, folder)
-    data = training_set(build_feature_table(spark, folder))
-    report = _publish(compare_classifiers(data, TEST_SHARE, classifiers=classifiers), folder)
-    # Every district has exactly one winning row.
-    sizes = {"feature_rows": data.n_rows, "districts": data.class_sizes[WON]}
+    rows = build_feature_table(spark, folder, target_type, secondary_type, past_only, rounds)
+    data = training_set(rows, target)
+    classifiers = classifiers or standard_classifiers(seed, max_training_rows)
+    report = _publish(compare_classifiers(data, test_share, folds, seed, classifiers), folder)
+    districts = data.rows.select("district_code").distinct().count()
+    sizes = {"feature_rows": data.n_rows, "districts": districts}
     return report.select(
         "model",
         *(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()),
@@ -96,6 +125,29 @@ def compare_models_from_raw(
     )
 
 
+def model_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = TARGET,
+    target_type: str = PRESIDENTIAL,
+    secondary_type: str = MUNICIPAL,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    classifiers: Mapping[str, Classifier] | None = None,
+    past_only: bool = False,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Rank the features by how much each classifier's held-out score falls without them.
+
+    Every round that the feature elections held gives features. Each feature in turn is shuffled
+    five times among the test rows, without retraining.
+    """
+    rows = build_feature_table(spark, data_dir, target_type, secondary_type, past_only, None)
+    data = training_set(rows, target)
+    classifiers = classifiers or standard_classifiers(seed, max_training_rows)
+    return permutation_importance(data, data.holdout(test_share, seed), classifiers, seed=seed)
+
+
 def logistic_regression_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -198,7 +250,7 @@ def calibrate_win_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the previous presidential election, predict the latest, and log the scores."""
-    predictions = forecasting.validate_in_time(Inputs(spark, data_dir).history())
+    predictions = forecasting.validate_in_time(Inputs(spark, data_dir).history(all_years=True))
     return predictions.select(*ROW_KEY, TARGET, "train_year", "test_year", *_verdict())
 
 
@@ -214,8 +266,7 @@ def forecast_next_election(
 
 def district_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
     """Group districts into political profiles by their latest first-round presidential shares."""
-    presidential = results.in_election(Inputs(spark, data_dir).party_results(), PRESIDENTIAL)
-    latest = results.latest_election(materialize(presidential), PRESIDENTIAL)
+    latest = Inputs(spark, data_dir).latest_results({PRESIDENTIAL: 1})
     return cluster_districts(latest.where("election_round = 1"), clusters)
 
 

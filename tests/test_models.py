@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.ml import fitting
 from tallyworks.ml.classifiers import BoostedTrees, Logistic, RandomForest, standard_classifiers
+from tallyworks.ml.importance import permutation_importance
 from tallyworks.ml.profiles import cluster_districts
 from tallyworks.ml.training_set import Split, training_set
 from tallyworks.plans import features, models, reports
@@ -20,7 +21,7 @@ from tallyworks.plans.inputs import Inputs
 from tallyworks.sources.versions import StoredTable
 from tests.brute_force import exact_logistic, weighted_f1
 from tests.builders import data_folder
-from tests.checks import duckdb_over, rows_of
+from tests.checks import configured, duckdb_over, rows_of
 
 KEY = ["district_code", "party_label"]
 SMALL_FOREST, SMALL_BOOSTER = RandomForest(trees=20), BoostedTrees(trees=8)
@@ -190,9 +191,8 @@ def test_every_tree_of_a_forest_grown_in_groves_has_one_vote(spark, small_data):
     data = training_set(features.build_feature_table(spark, small_data))
     split = data.holdout()
     encoded = fitting.encode(data, split.rows.where("fold IS NULL"))
-    n_rows = sum(encoded.class_sizes)
-    forest = RandomForest(trees=7, grove_budget=3 * n_rows)
-    groves = forest.groves(n_rows)
+    forest = RandomForest(trees=7, grove_size=3)
+    encoded, groves = encoded.sample_for(forest), forest.groves()
     assert [(grove.trees, grove.seed) for grove in groves] == [(3, 42), (3, 45), (1, 48)]
 
     held_out = split.rows.where("fold = 0")
@@ -205,6 +205,57 @@ def test_every_tree_of_a_forest_grown_in_groves_has_one_vote(spark, small_data):
     assert pooled["prediction"].tolist() == (pooled["probability"] > 0.5).tolist()
 
 
+def test_a_tree_that_reaches_the_depth_of_one_fit_is_grown_on(frame, caplog):
+    # Four stripes of classes cannot be told apart by a single level.
+    stripes = list(enumerate([0] * 100 + [1] * 60 + [2] * 20 + [3] * 6))
+    rows = frame([(n, x, "ab"[x % 2]) for n, x in stripes], "id int, x int, kind string")
+    data = training_set(rows, "kind", ["id"], ["x"])
+    forest = RandomForest(trees=2, levels_per_fit=1)
+    with caplog.at_level("INFO", "tallyworks"):
+        predictions = fitting.encode(data).fit_and_predict(forest, data.rows, ["id"])
+    assert rows_of(predictions) == [(n, x % 2, x % 2) for n, x in stripes]
+    assert "beyond depth 1" in caplog.text
+
+
+def test_ensembles_learn_from_a_bounded_sample_and_still_predict_every_row(spark, frame):
+    kinds = ["a"] * 300 + ["b"] * 99 + ["c"]
+    data = training_set(frame(enumerate(kinds), "id int, kind string"), "kind", ["id"])
+    forest = RandomForest(trees=3, max_training_rows=40)
+    encoded = fitting.encode(data)
+    sample = rows_of(encoded.sample_for(forest).vectors, "label", "row_hash")
+    assert [label for label, _ in sample] == [0] * 29 + [1] * 10 + [2]
+    with configured(spark, {"spark.tallyworks.trainingTasks": "3"}):
+        elsewhere = fitting.encode(data)
+    assert elsewhere.vectors.rdd.getNumPartitions() == 3
+    assert rows_of(elsewhere.sample_for(forest).vectors, "label", "row_hash") == sample
+
+    for ensemble in (forest, BoostedTrees(trees=2, max_training_rows=40)):
+        predictions = rows_of(encoded.fit_and_predict(ensemble, data.rows, ["id", "label"]))
+        assert [row[0] for row in predictions] == list(range(400))
+        assert sum(row[1] == row[2] for row in predictions) > 340
+
+
+def test_only_a_feature_that_the_model_uses_is_important(frame):
+    rows = [(n, n % 2, 7, "pq"[n % 7 < 3], "ab"[n % 2]) for n in range(300)]
+    table = frame(rows, "id int, signal int, constant int, noise string, kind string")
+    data = training_set(table, "kind", ["id"], ["signal", "noise", "constant"])
+    report = permutation_importance(data, data.holdout(), {"logistic": Logistic()})
+    constant, noise, signal = rows_of(report)
+    assert constant == ("logistic", "constant", 60, 1.0, 1.0, 0.0, 2)
+    assert noise == ("logistic", "noise", 60, 1.0, 1.0, 0.0, 3)
+    assert signal[4:] == pytest.approx((0.5, 0.5, 1), abs=0.1)
+
+
+def test_each_model_leans_most_on_a_share_or_the_party(spark, medium_data, table):
+    rows = models.model_feature_importance(spark, medium_data, classifiers=SMALL_TRIO).toPandas()
+    held = features.build_feature_table(spark, medium_data, rounds=None).drop("winning_party")
+    assert set(rows["model"]) == set(SMALL_TRIO) and set(rows["n_rows"]) == {-(-len(table) // 5)}
+    for _, ranked in rows.sort_values("feature_rank").groupby("model"):
+        assert sorted(ranked["feature"]) == sorted(held.columns)
+        assert ranked["importance"].is_monotonic_decreasing and ranked["importance"].iloc[0] > 0
+        assert ranked["feature"].str.contains("party_label|_share_").iloc[0]
+
+
 def test_boosted_trees_predict_only_the_test_rows(spark, medium_data):
     rows = by_key(models.boosted_trees_holdout(spark, medium_data, SMALL_BOOSTER))
     assert rows["split"].equals(by_key(features.stratified_holdout(spark, medium_data))["split"])
@@ -262,6 +313,22 @@ def test_models_can_be_compared_straight_from_station_rows(spark, medium_data, o
     assert rows_of(report, "feature_rows", "districts", "n_rows") == [sizes] * 3
 
 
+def test_the_run_from_station_rows_passes_its_options_on(spark, small_data, monkeypatch):
+    seen, encode = [], fitting.encode
+
+    def note_and_encode(data, rows):
+        seen.append(data)
+        return encode(data, rows)
+
+    monkeypatch.setattr(fitting, "encode", note_and_encode)
+    options = {"test_share": 0, "folds": 2, "rounds": [1], "past_only": True}
+    report = models.compare_models_from_raw(
+        spark, small_data, classifiers={"logistic": Logistic()}, **options
+    )
+    assert rows_of(report, "n_rows") == rows_of(report, "feature_rows")
+    assert [len(data.feature_columns) for data in seen] == [2 + 6] * 2
+
+
 def test_district_clusters_are_tight_stable_and_repeatable(spark, medium_data):
     rows = by_key(models.district_profile_clusters(spark, medium_data))
     again = by_key(models.district_profile_clusters(spark, medium_data))
