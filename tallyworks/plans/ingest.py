@@ -2,6 +2,9 @@
 
 Jobs that build on the stored warehouse copy it there on first use; the input tables are never
 changed. Votes that cannot be loaded go to the table ``rejected_votes`` beside the six others.
+
+Jobs that take a ``Database`` as ``output_dir`` also take a JDBC URL. They create the tables there
+on first use, and write their reports to the database's ``reports_dir``.
 """
 
 from contextlib import suppress
@@ -9,14 +12,15 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.cleaning import presidential
+from tallyworks.cleaning import files, presidential
 from tallyworks.functions.text import match_key, match_key_of
-from tallyworks.plans import deliveries
 from tallyworks.plans.inputs import DEFAULT_DEPARTMENT, Inputs
 from tallyworks.quality.stations import require_unshared_district_codes
 from tallyworks.session import run_together
-from tallyworks.storage import materialize, output_folder
-from tallyworks.warehouse import constraints, keys, load, maintenance, views
+from tallyworks.sources.workbooks import station_rows
+from tallyworks.storage import materialize, output_folder, scratch_folder
+from tallyworks.warehouse import constraints, keys, load, maintenance, repair, views
+from tallyworks.warehouse.database import Database, open_store
 from tallyworks.warehouse.load import DistrictCounts
 from tallyworks.warehouse.schema import (
     CANDIDATES,
@@ -28,27 +32,27 @@ from tallyworks.warehouse.schema import (
     TURNOUT,
     VOTES,
 )
-from tallyworks.warehouse.store import Warehouse, row_counts
+from tallyworks.warehouse.store import Store, Warehouse, row_counts
 
 
 def ingest_presidential(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    output_dir: str | Database | None = None,
     department: str = DEFAULT_DEPARTMENT,
     refuse_shared_codes: bool = False,
 ) -> DataFrame:
     """Load one department's presidential results into a freshly created warehouse.
 
     With ``refuse_shared_codes``, nothing is loaded if two departments claim one district code.
-    Returns the stored vote facts.
+    Otherwise the six tables are dropped first, in a database too. Returns the stored vote facts.
     """
     inputs = Inputs(spark, data_dir)
     stations = presidential.in_department(inputs.table("presidential_stations"), department)
     if refuse_shared_codes:
         require_unshared_district_codes(stations)
     rows = load.stage(load.presidential_load_rows(inputs.presidential_results(stations)))
-    warehouse = Warehouse(spark, output_folder(spark, output_dir)).create()
+    warehouse = open_store(spark, output_dir).create()
     load.load_results(warehouse, rows)
     return views.vote_facts(warehouse.tables()).drop("vote_id", "election_type")
 
@@ -56,11 +60,11 @@ def ingest_presidential(
 def ingest_municipal(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    output_dir: str | Database | None = None,
     district_counts: DistrictCounts = "first_file",
 ) -> DataFrame:
     """Add the municipal results that the stored warehouse lacks, and return the added facts."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse = open_store(spark, output_dir)
     report = _load_municipal(Inputs(spark, data_dir), warehouse, district_counts)
     facts = views.vote_facts(warehouse.tables(), require_party=False)
     added = facts.where(F.col("vote_id") > report.last_ids[VOTES])
@@ -70,17 +74,19 @@ def ingest_municipal(
 def ingest_all(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    output_dir: str | Database | None = None,
     district_counts: DistrictCounts = "first_file",
+    department: str | None = None,
 ) -> DataFrame:
     """Clean both station tables, load them into one warehouse and check its keys.
 
-    The warehouse is created on first use. Returns the stored vote facts.
+    The warehouse is created on first use. ``department`` is a pattern that limits the presidential
+    rows; municipal ones name no department. Returns the stored vote facts.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    results = inputs.presidential_results(), inputs.municipal_results()
-    return _load_both(warehouse, *results, district_counts)
+    stations = presidential.in_department(inputs.table("presidential_stations"), department)
+    results = inputs.presidential_results(stations), inputs.municipal_results()
+    return _load_both(open_store(spark, output_dir), *results, district_counts)
 
 
 def ingest_all_summed_counts(
@@ -88,7 +94,8 @@ def ingest_all_summed_counts(
 ) -> DataFrame:
     """Like ``ingest_all``, but a municipal district's counts are summed over its files.
 
-    Counts and votes then come from the same files, which keeps the district's shares within 1.
+    Counts and votes then come from the same files. So a district's votes exceed its valid ballots
+    only if they already do in one of those files, as where a count is missing.
     """
     return ingest_all(spark, data_dir, output_dir, district_counts="sum")
 
@@ -96,22 +103,35 @@ def ingest_all_summed_counts(
 def ingest_source_files(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    output_dir: str | Database | None = None,
     delivery_dir: str | None = None,
     district_counts: DistrictCounts = "first_file",
+    department: str | None = None,
+    recreate: bool = False,
 ) -> DataFrame:
     """Like ``ingest_all``, from a folder of raw presidential files and municipal workbooks.
 
     Unreadable files, malformed lines and rejected rows are reported beside the warehouse's tables.
+    With ``recreate``, the six tables are dropped and created afresh once the files have been read.
     """
-    folder = output_folder(spark, output_dir)
-    delivery = Inputs(spark, data_dir).delivery(delivery_dir)
+    inputs, warehouse = Inputs(spark, data_dir), open_store(spark, output_dir)
+    delivery, reports = inputs.delivery(delivery_dir), warehouse.reports_folder()
+    rules = inputs.table("surname_rules")
     results = run_together(
         spark,
-        lambda: deliveries.clean_presidential_files(spark, data_dir, folder, delivery),
-        lambda: deliveries.clean_municipal_workbooks(spark, data_dir, folder, delivery),
+        lambda: files.presidential_results(delivery, reports, rules, department),
+        lambda: inputs.municipal_results(station_rows(files.sheet_rows(delivery, reports))),
     )
-    return _load_both(Warehouse(spark, folder), *results, district_counts)
+    return _load_both(warehouse.create() if recreate else warehouse, *results, district_counts)
+
+
+def reconcile_warehouse_with_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored vote facts with those of a fresh ingest, by their natural keys.
+
+    It shows what earlier loads lost, doubled or never updated. The stored warehouse is only read.
+    """
+    fresh = ingest_all(spark, data_dir, scratch_folder(spark))
+    return repair.compare_facts(views.vote_facts(Inputs(spark, data_dir).warehouse()), fresh)
 
 
 def ingest_resume_after_stop(
@@ -189,18 +209,18 @@ def resolve_keys_strict(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def _load_municipal(
-    inputs: Inputs, warehouse: Warehouse, district_counts: DistrictCounts = "first_file"
+    inputs: Inputs, warehouse: Store, district_counts: DistrictCounts = "first_file"
 ) -> load.LoadReport:
     rows, _ = run_together(
         inputs.spark,
         lambda: load.stage(load.municipal_load_rows(inputs.municipal_results())),
-        lambda: warehouse.open_or_copy(inputs.warehouse()),
+        lambda: warehouse.exists() or warehouse.open_or_copy(inputs.warehouse()),
     )
     return load.load_results(warehouse, rows, district_counts)
 
 
 def _load_both(
-    warehouse: Warehouse,
+    warehouse: Store,
     presidential_results: DataFrame,
     municipal_results: DataFrame,
     district_counts: DistrictCounts,

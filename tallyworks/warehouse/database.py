@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from typing import ClassVar, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,10 +14,17 @@ from pyspark.sql.types import StructField
 from tallyworks.errors import IntegrityError, TallyError
 from tallyworks.operators.frames import require_rows
 from tallyworks.session import map_together
-from tallyworks.sources.versions import save_table
 from tallyworks.storage import materialize, output_folder
-from tallyworks.warehouse.schema import GENERATIONS, SCHEMAS, Tables
-from tallyworks.warehouse.store import Store
+from tallyworks.warehouse.schema import (
+    FOREIGN_KEYS,
+    GENERATIONS,
+    MAX_TEXT_LENGTH,
+    PARENTS_FIRST,
+    SCHEMAS,
+    UNIQUE_KEYS,
+    Tables,
+)
+from tallyworks.warehouse.store import Store, Warehouse, first_tables
 
 # Column names are quoted so that they keep their case in every database.
 VOTE_QUERY = """
@@ -54,6 +62,42 @@ class Database(Store):
     text_type: str = "TEXT"
     max_connections: int = 8
     batch_size: int = 10_000
+    has_narrow_columns: ClassVar[bool] = True
+
+    def exists(self, names: Sequence[str] = PARENTS_FIRST) -> bool:
+        """Whether all the named tables are there."""
+        return set(names) <= self._present()
+
+    def create(self, seeded: bool = True) -> Self:
+        """Drop the six tables, and create them with their key, unique and reference rules."""
+        present = self._present()
+        for name in reversed(PARENTS_FIRST):
+            if name in present:
+                self._execute(f"DROP TABLE {name}")
+        for name, rows in first_tables(self.spark, seeded).items():
+            self._execute(f"CREATE TABLE {name} ({', '.join(self._constrained_columns(name))})")
+            self.append(name, rows)
+        return self
+
+    def open_or_create(self) -> Self:
+        """Carry on with the six tables, or create them if none is there. Nothing is dropped."""
+        present = self._present()
+        if present and (missing := set(PARENTS_FIRST) - present):
+            raise IntegrityError(f"The database lacks the tables {', '.join(sorted(missing))}")
+        return self if present else self.create()
+
+    def open_or_copy(self, tables: Tables) -> Self:
+        """Carry on with the stored tables, or start as a copy of ``tables`` on first use."""
+        if not self.exists():
+            self.copy_warehouse(tables)
+        return self
+
+    def clear(self) -> list[str]:
+        """Empty every table, children first, and return their names in that order."""
+        order = list(reversed(PARENTS_FIRST))
+        for name in order:
+            self._execute(f"DELETE FROM {name}")
+        return order
 
     def copy_warehouse(self, tables: Tables) -> None:
         """Create the six tables, which must not exist yet, and fill them, parents first.
@@ -62,7 +106,8 @@ class Database(Store):
         come last, because an index is built faster after a bulk load.
         """
         for name, schema in SCHEMAS.items():
-            self._execute(f"CREATE TABLE {name} ({', '.join(map(self._definition, schema))})")
+            columns = (_definition(column, self.text_type) for column in schema)
+            self._execute(f"CREATE TABLE {name} ({', '.join(columns)})")
         for generation in GENERATIONS:
             map_together(self.spark, lambda name: self._fill(name, tables[name]), generation)
         for name in SCHEMAS:
@@ -75,9 +120,13 @@ class Database(Store):
         )
         writer.jdbc(self.url, name, "append", dict(self.properties))
 
-    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep rows outside the database, and read them back."""
-        return save_table(rows, f"{output_folder(self.spark, self.reports_dir)}/{name}")
+    def reports_folder(self) -> str:
+        """Reports lie outside the database."""
+        return output_folder(self.spark, self.reports_dir)
+
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that the database gives a table."""
+        return self._select(name).columns
 
     def read(self, name: str) -> DataFrame:
         """One table, fetched by several tasks in equal stretches of its ids."""
@@ -128,15 +177,46 @@ class Database(Store):
     def _figures(self, aggregates: str) -> Row:
         return self._select(f"(SELECT {aggregates}) figures").first()
 
-    def _definition(self, column: StructField) -> str:
-        sql_type = column.dataType.simpleString().replace("string", self.text_type)
-        return f'"{column.name}" {sql_type} NOT NULL'
+    def _present(self) -> set[str]:
+        """Those of the six tables that the database has."""
+        found = set()
+        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            place = connection.getCatalog(), connection.getSchema()
+            tables = connection.getMetaData().getTables(*place, "%", None)
+            while tables.next():
+                found.add(tables.getString("TABLE_NAME").lower())
+        return found.intersection(PARENTS_FIRST)
+
+    def _constrained_columns(self, name: str) -> Iterator[str]:
+        # Derby measures text in UTF-16 units, and cannot carry a changed id to its children.
+        is_derby = self.url.startswith("jdbc:derby:")
+        text_type = f"VARCHAR({MAX_TEXT_LENGTH * (2 if is_derby else 1)})"
+        yield from (_definition(column, text_type) for column in SCHEMAS[name])
+        yield 'PRIMARY KEY ("id")'
+        if name in UNIQUE_KEYS:
+            yield 'UNIQUE ("{}")'.format('", "'.join(UNIQUE_KEYS[name]))
+        for key in FOREIGN_KEYS:
+            if key.child == name:
+                yield (
+                    f'FOREIGN KEY ("{key.column}") REFERENCES {key.parent} ("id")'
+                    f" ON DELETE {'CASCADE' if key.cascades else 'RESTRICT'}"
+                    f" ON UPDATE {'RESTRICT' if is_derby else 'CASCADE'}"
+                )
 
     def _in_dialect(self, sql: str) -> str:
         backticks = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         return sql.replace('"', "`") if backticks else sql
 
 
+def open_store(spark: SparkSession, destination: str | Database | None) -> Store:
+    """Where a job keeps its warehouse: in a folder, at a JDBC URL, or in a given database."""
+    if isinstance(destination, str) and destination.startswith("jdbc:"):
+        destination = Database(spark, destination)
+    if isinstance(destination, Database):
+        return replace(destination, reports_dir=destination.reports_folder())
+    return Warehouse(spark, output_folder(spark, destination))
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database inside Spark's own process, dropped after the block.
@@ -166,6 +246,11 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]):
     return spark._jvm.java.sql.DriverManager.getConnection(url, settings)
 
 
+def _definition(column: StructField, text_type: str) -> str:
+    sql_type = column.dataType.simpleString().replace("string", text_type)
+    return f'"{column.name}" {sql_type} NOT NULL'
+
+
 def _stretch(column: str, low: int | None, high: int | None) -> str:
     if low is None:
         return "1 = 1" if high is None else f'("{column}" < {high} OR "{column}" IS NULL)'

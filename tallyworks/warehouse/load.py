@@ -31,6 +31,7 @@ from tallyworks.warehouse.schema import (
     DISTRICTS,
     ELECTIONS,
     FOREIGN_KEYS,
+    MAX_TEXT_LENGTH,
     MUNICIPAL,
     PARENTS_FIRST,
     PARTIES,
@@ -105,9 +106,13 @@ def load_results(
 ) -> LoadReport:
     """Add to all six tables what they lack of the staged ``rows``, parents first.
 
-    Rows of a candidate who is not stored and never has a party go to ``rejected_votes``.
+    Rows of a candidate who is not stored and never has a party go to ``rejected_votes``. So do
+    rows whose name or party is too long for a database, though they still give their counts.
     """
     turnout = district_turnout(rows, district_counts)
+    if warehouse.has_narrow_columns:
+        fits = F.greatest(*map(F.length, ("nom", "prenom", "bord_pol"))) <= MAX_TEXT_LENGTH
+        rows = rows.withColumns({key: F.when(fits, F.col(key)) for key in (*NAME_KEY, "party_key")})
     spark, loader = warehouse.spark, Loader(warehouse)
 
     def add_people() -> None:
@@ -127,7 +132,8 @@ def load_results(
 
 def _set_rejects_aside(warehouse: Store, rows: DataFrame) -> DataFrame:
     stored = keys.candidates_by_key(warehouse.tables([CANDIDATES]))
-    rejected = join_lookup(rows, stored, NAME_KEY, "left_anti").select(
+    # The candidate of a row that has a party is stored by now, so few rows need the join.
+    rejected = join_lookup(rows.where("party_key IS NULL"), stored, NAME_KEY, "left_anti").select(
         "election_type", "annee", "tour", "district_code", "file_path", "nom", "prenom", "voix"
     )
     return warehouse.set_aside("rejected_votes", rejected)
@@ -201,8 +207,18 @@ class Loader:
         self.insert(VOTES, summed.join(tables[VOTES], pair, "left_anti"))
 
     def insert(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
-        """Append rows to a table under its next free ids."""
-        numbered = number_rows(rows, "id", order_by, start=self.last_ids[name] + 1)
+        """Append rows to a table under ids above all those in use.
+
+        Rows are written in one pass, with gaps between the ids of different tasks. Gapless ids cost
+        a second write, which is made for rows with an ``order_by`` and for a database.
+        """
+        first_id = self.last_ids[name] + 1
+        if order_by or self.warehouse.has_narrow_columns:
+            numbered = number_rows(rows, "id", order_by, start=first_id)
+            if numbered.isEmpty():
+                return
+        else:
+            numbered = rows.withColumn("id", first_id + F.monotonically_increasing_id())
         self.warehouse.append(name, numbered)
         log.info("Loaded %s", name)
 

@@ -1,8 +1,8 @@
-"""A warehouse kept as six Parquet tables in one folder."""
+"""The place that holds the six tables, and a warehouse kept as Parquet tables in one folder."""
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from typing import Protocol, Self
+from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,40 @@ class Store(Protocol):
     """What a load needs of the place that holds the six tables."""
 
     spark: SparkSession
+    # Whether ids must be small and texts within the declared length, as in a database's columns.
+    has_narrow_columns: ClassVar[bool] = False
+
+    def exists(self, names: Sequence[str] = PARENTS_FIRST) -> bool:
+        """Whether all the named tables are there."""
+
+    def create(self, seeded: bool = True) -> Self:
+        """Drop whatever is stored and start the six tables afresh."""
+
+    def clear(self) -> list[str]:
+        """Empty every table, children first, and return their names in that order."""
+
+    def open_or_copy(self, tables: Tables) -> Self:
+        """Carry on with the stored tables, or start as a copy of ``tables`` on first use."""
+
+    def reports_folder(self) -> str:
+        """The folder for what does not belong in the tables."""
 
     def read(self, name: str) -> DataFrame:
         """One table."""
 
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that a table really has."""
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, which already have their ids, to one table."""
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rows that do not belong in the tables, under a name, and read them back."""
+        return save_table(rows, f"{self.reports_folder()}/{name}")
+
+    def open_or_create(self) -> Self:
+        """Carry on with the stored tables, or create and seed them on first use."""
+        return self if self.exists() else self.create()
 
     def tables(self, names: Sequence[str] = PARENTS_FIRST) -> Tables:
         """The named tables."""
@@ -58,22 +83,9 @@ class Warehouse(Store):
 
     def create(self, seeded: bool = True) -> Self:
         """Drop whatever is stored and start the six tables afresh."""
-        seeds = {
-            PARTIES: [(label,) for label in SEED_PARTIES],
-            DISTRICTS: [(code,) for code in SEED_DISTRICTS],
-            ELECTIONS: SEED_ELECTIONS,
-        }
-        tables = {}
-        for name, schema in SCHEMAS.items():
-            rows = enumerate(seeds.get(name, []) if seeded else [], start=1)
-            tables[name] = local_frame(self.spark, [(id_, *row) for id_, row in rows], schema)
-        self.replace(tables, children_first=self.exists())
+        self.replace(first_tables(self.spark, seeded), children_first=self.exists())
         return self
 
-    def open_or_create(self) -> Self:
-        """Carry on with the stored tables, or create and seed them on first use."""
-        return self if self.exists() else self.create()
-
     def open_or_copy(self, tables: Tables) -> Self:
         """Carry on with the stored tables, or start as a copy of ``tables`` on first use."""
         self.replace({name: rows for name, rows in tables.items() if not self.exists([name])})
@@ -91,9 +103,9 @@ class Warehouse(Store):
         """Add rows, which already have their ids, to one table."""
         self._table(name).append(rows)
 
-    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep rows as a table beside the six, and read them back."""
-        return save_table(rows, f"{self.location}/{name}")
+    def reports_folder(self) -> str:
+        """Reports lie beside the six tables."""
+        return self.location
 
     def replace(self, tables: Tables, children_first: bool = False) -> None:
         """Rewrite tables side by side. None of them changes until all have been written.
@@ -124,6 +136,20 @@ class Warehouse(Store):
         return StoredTable(self.spark, f"{self.location}/{name}", SCHEMAS[name])
 
 
+def first_tables(spark: SparkSession, seeded: bool = True) -> Tables:
+    """The six tables of a new warehouse."""
+    seeds = {
+        PARTIES: [(label,) for label in SEED_PARTIES],
+        DISTRICTS: [(code,) for code in SEED_DISTRICTS],
+        ELECTIONS: SEED_ELECTIONS,
+    }
+    tables = {}
+    for name, schema in SCHEMAS.items():
+        rows = enumerate(seeds.get(name, []) if seeded else [], start=1)
+        tables[name] = local_frame(spark, [(id_, *row) for id_, row in rows], schema).coalesce(1)
+    return tables
+
+
 def row_counts(**stages: Tables) -> DataFrame:
     """One row per ``table_name``, with a column of row counts for each named stage."""
     counts = union_all(

@@ -1,12 +1,14 @@
 """Loading the warehouse: precedence, repeats, restarts and ids."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallyworks.cleaning import municipal, presidential
 from tallyworks.errors import IntegrityError, TallyError
-from tallyworks.plans import ingest, reports
+from tallyworks.plans import deliveries, ingest, reports, upkeep
 from tallyworks.plans.inputs import Inputs
+from tallyworks.sources.station_files import STATION_HEADERS
 from tallyworks.sources.versions import StoredTable
 from tallyworks.warehouse import constraints, load, views
 from tallyworks.warehouse.database import embedded_database
@@ -18,9 +20,11 @@ from tests.builders import (
     SHEET_ROWS,
     STATIONS,
     data_folder,
+    delivery_folder,
     sheet_row,
     station,
     warehouse_tables,
+    workbook,
 )
 from tests.checks import assert_rows, rows_of
 
@@ -78,6 +82,62 @@ def test_a_database_is_loaded_as_a_folder_is(spark, out, municipal_rows):
         assert_rows(views.vote_facts(database.tables()).drop("vote_id"), expected)
 
 
+def test_the_jobs_create_load_reload_and_clear_a_database(spark, frame, tmp_path):
+    lines = [
+        ";".join([*STATION_HEADERS.values(), "Nom", "Prenom", "Voix"]),
+        "75;PARIS;1;1ere;1;A;1;9;2;7;1;0;6;ORME;Lise;6",
+        "07;Ailleurs;2;2eme;1;B;1;9;2;7;1;0;6;ORME;Lise;5",
+    ]
+    fitting, too_long = "A" + "\N{GRINNING FACE}" * 99, "B" * 101
+    sheet = [["ANNEE", "TOUR", "NUM_CIRC", f"{fitting} Luc", too_long], [2020, 1, 30, 3, 4]]
+    files = {
+        "presidential/2022/1/a.csv": "\n".join(lines).encode(),
+        "data/2020/1/a.xlsx": workbook(*sheet),
+    }
+    raw = delivery_folder(tmp_path / "raw", files)
+    data = data_folder(
+        tmp_path,
+        party_lookup=frame([(f"{fitting} Luc", "ECO"), (too_long, "LONG")], LOOKUP),
+        surname_rules=frame([("ORME", None, "G")], RULES),
+    )
+    one_department = {"delivery_dir": raw, "department": "paris"}
+    assert deliveries.clean_presidential_files(spark, data, **one_department).count() == 1
+
+    with embedded_database(spark) as database:
+
+        def assert_loads(target, **options) -> None:
+            facts = ingest.ingest_source_files(spark, data, target, **one_department, **options)
+            assert rows_of(facts, "nom", "voix") == [(fitting, 3), ("ORME", 6)]
+
+        assert_loads(database.url)
+        assert_loads(database)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.append(VOTES, warehouse_tables(spark, votes=[(99, 99, 1, 0)])[VOTES])
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.append(PARTIES, frame([(99, "G")], "id bigint, label string"))
+
+        cleared = upkeep.clear_warehouse(spark, data, database.url)
+        counts = rows_of(cleared, "clear_order", "rows_before", "rows_after")
+        assert [row[1:] for row in counts] == [(n, 0) for n in (2, 2, 2, 5, 19, 12)]
+        assert_loads(database)
+        assert database.read(PARTIES).count() == 2
+        assert_loads(database, recreate=True)
+        assert database.read(PARTIES).count() == 12
+
+
+def test_a_load_can_be_limited_to_one_department(spark, frame, tmp_path):
+    labels = ["Paris", "Ailleurs", None]
+    stations = [station(n, libelle_departement=label) for n, label in enumerate(labels)]
+    data = data_folder(
+        tmp_path,
+        presidential_stations=frame(stations, STATIONS),
+        municipal_stations=frame([sheet_row("a", 2, ("ORME Lise", "7"))], SHEET_ROWS),
+        surname_rules=frame([("ORME", None, "G")], RULES),
+        party_lookup=frame([], LOOKUP),
+    )
+    assert rows_of(ingest.ingest_all(spark, data, department="PARIS"), "voix") == [(7,), (100,)]
+
+
 def test_a_loaded_warehouse_can_be_queried_in_sql(spark, out, municipal_rows):
     warehouse = Warehouse(spark, out).create()
     load.load_results(warehouse, municipal_rows)
