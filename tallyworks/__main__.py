@@ -5,18 +5,23 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tallyworks.errors import TallyError
 from tallyworks.plans.catalog import jobs
 from tallyworks.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job named in ``argv`` and return the exit status."""
-    parser = _parser()
+def main(
+    argv: Sequence[str] | None = None,
+    offered: Mapping[str, Callable] | None = None,
+    purpose: str = "Clean, store, audit and model election results on Spark.",
+) -> int:
+    """Run the job named in ``argv``, by default one of the catalog, and return the exit status."""
+    offered = offered or jobs()
+    parser = _parser(offered, purpose)
     arguments = parser.parse_intermixed_args(argv)
-    job, settings = jobs()[arguments.job], dict(arguments.settings)
+    job, settings = offered[arguments.job], dict(arguments.settings)
     try:
         inspect.signature(job).bind(None, arguments.data_dir, **settings)
     except TypeError as error:
@@ -36,15 +41,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+def _parser(offered: Mapping[str, Callable], purpose: str) -> argparse.ArgumentParser:
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in offered.items())
     parser = argparse.ArgumentParser(
         prog="tallyworks",
-        description="Clean, store, audit and model election results on Spark.",
+        description=purpose,
         epilog="jobs:\n" + "\n".join(summaries).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=offered, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument(
         "settings",
