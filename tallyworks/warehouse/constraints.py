@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import IntegrityError
@@ -31,6 +31,8 @@ def violations(tables: Tables) -> DataFrame:
 
 def require_sound(tables: Tables, rules: Sequence[str] = KEY_RULES) -> None:
     """Raise if any row breaks one of ``rules``."""
+    if _suspect_rules(tables).where(F.col("rule").isin(*rules)).count() == 0:
+        return
     broken = violations(tables).where(F.col("rule").isin(*rules))
     counts = broken.groupBy("table_name", "rule", "column_name").count().collect()
     if counts:
@@ -38,6 +40,12 @@ def require_sound(tables: Tables, rules: Sequence[str] = KEY_RULES) -> None:
         raise IntegrityError(f"The warehouse breaks its rules: {'; '.join(sorted(details))}")
 
 
+def unique_key(table: str) -> Column:
+    """The values, as the warehouse compares them, that no two rows of a table may share."""
+    texts = text_columns(table)
+    return F.array(*(match_key(c) if c in texts else F.col(c) for c in UNIQUE_KEYS[table]))
+
+
 def unbalanced_turnout(tables: Tables) -> DataFrame:
     """The turnout rows whose counts, or whose votes, do not add up.
 
@@ -62,6 +70,27 @@ def unbalanced_turnout(tables: Tables) -> DataFrame:
     )
 
 
+def _suspect_rules(tables: Tables) -> DataFrame:
+    """Each ``rule`` that may be broken. This takes one shuffle, where naming the rows takes many.
+
+    Every id that a row has or refers to, and every unique key, must belong to exactly one row.
+    """
+
+    def uses(table: str, owner: str, key: Column, n_rows: int) -> DataFrame:
+        return tables[table].select(F.lit(owner).alias("owner"), key, F.lit(n_rows).alias("n_rows"))
+
+    keys = union_all(
+        [
+            *(uses(name, name, F.col("id"), 1) for name in SCHEMAS),
+            *(uses(to.child, to.parent, F.col(to.column).alias("id"), 0) for to in FOREIGN_KEYS),
+            *(uses(t, t, F.to_json(unique_key(t)).alias("key"), 1) for t in UNIQUE_KEYS),
+        ]
+    )
+    rule = "IF(key IS NOT NULL, 'unique', IF(n_rows = 0, 'foreign_key', 'primary_key')) AS rule"
+    owned = keys.groupBy("owner", "id", "key").agg(F.sum("n_rows").alias("n_rows"))
+    return owned.where("n_rows != 1").selectExpr(rule).union(_bad_values(tables).select("rule"))
+
+
 def _bad_values(tables: Tables) -> DataFrame:
     """Nulls and overlong texts, in one scan per table."""
     found = []

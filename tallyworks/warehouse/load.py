@@ -155,7 +155,8 @@ class Loader:
 
     def __init__(self, warehouse: Store):
         self.warehouse = warehouse
-        self.last_ids = _last_ids(warehouse)
+        self._ids_in_use = _highest_ids(warehouse)
+        self.last_ids = dict.fromkeys(PARENTS_FIRST, 0) | self._ids_in_use
 
     def add_parties(self, rows: DataFrame) -> None:
         """Add unknown party labels, each in its lowest spelling."""
@@ -165,7 +166,7 @@ class Loader:
             .agg(F.min("bord_pol").alias("label"))
         )
         stored = keys.parties_by_key(self.warehouse.tables([PARTIES]))
-        self.insert(PARTIES, labels.join(stored, "party_key", "left_anti"))
+        self.insert(PARTIES, self._lacking(PARTIES, labels, stored, ["party_key"]))
 
     def add_candidates(self, rows: DataFrame) -> None:
         """Add unknown candidates, with the spelling and party of their first row that has one."""
@@ -174,7 +175,7 @@ class Loader:
             *NAME_KEY, "nom", "prenom", "party_key", "precedence"
         )
         first_rows = first_per_key(with_party, NAME_KEY, ["precedence"])
-        new = first_rows.join(keys.candidates_by_key(tables), list(NAME_KEY), "left_anti")
+        new = self._lacking(CANDIDATES, first_rows, keys.candidates_by_key(tables), NAME_KEY)
         linked = join_lookup(new, keys.parties_by_key(tables), "party_key")
         self.insert(CANDIDATES, linked, order_by=["precedence"])
 
@@ -182,18 +183,18 @@ class Loader:
         """Add unknown election rounds."""
         elections = rows.groupBy(*ELECTION_KEY).agg(F.min("election_type").alias("type"))
         stored = keys.elections_by_key(self.warehouse.tables([ELECTIONS]))
-        self.insert(ELECTIONS, elections.join(stored, list(ELECTION_KEY), "left_anti"))
+        self.insert(ELECTIONS, self._lacking(ELECTIONS, elections, stored, ELECTION_KEY))
 
     def add_districts(self, rows: DataFrame) -> None:
         """Add unknown district codes."""
         codes = rows.selectExpr("district_code AS code").distinct()
         stored = self.warehouse.read(DISTRICTS).select("code").distinct()
-        self.insert(DISTRICTS, codes.join(stored, "code", "left_anti"))
+        self.insert(DISTRICTS, self._lacking(DISTRICTS, codes, stored, ["code"]))
 
     def add_turnout(self, turnout: DataFrame) -> None:
         """Add the rows of :func:`district_turnout` whose round and district have none stored."""
         tables = self.warehouse.tables([ELECTIONS, DISTRICTS, TURNOUT])
-        new = turnout.join(keys.turnout_by_key(tables), list(TURNOUT_KEY), "left_anti")
+        new = self._lacking(TURNOUT, turnout, keys.turnout_by_key(tables), TURNOUT_KEY)
         new = join_lookup(new, keys.elections_by_key(tables), ELECTION_KEY)
         self.insert(TURNOUT, new.join(keys.districts_by_key(tables), "district_code"))
 
@@ -204,7 +205,7 @@ class Loader:
         facts = join_lookup(rows, keys.candidates_by_key(tables), NAME_KEY)
         facts = join_lookup(facts, keys.turnout_by_key(tables), TURNOUT_KEY)
         summed = facts.groupBy(*pair).agg(F.sum("voix").alias("voix"))
-        self.insert(VOTES, summed.join(tables[VOTES], pair, "left_anti"))
+        self.insert(VOTES, self._lacking(VOTES, summed, tables[VOTES], pair))
 
     def insert(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Append rows to a table under ids above all those in use.
@@ -222,9 +223,15 @@ class Loader:
         self.warehouse.append(name, numbered)
         log.info("Loaded %s", name)
 
+    def _lacking(
+        self, name: str, rows: DataFrame, stored: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """The rows whose key a table does not have. A first load needs no join for that."""
+        return rows.join(stored, list(key), "left_anti") if name in self._ids_in_use else rows
 
-def _last_ids(warehouse: Store) -> dict[str, int]:
-    """Each table's highest id in use.
+
+def _highest_ids(warehouse: Store) -> dict[str, int]:
+    """Each table's highest id in use, if any is.
 
     An id that only a stranded child still refers to counts too, or a new row could adopt the child.
     """
@@ -235,4 +242,4 @@ def _last_ids(warehouse: Store) -> dict[str, int]:
         tables[table].selectExpr(f"'{owner}' AS owner", f"{column} AS id")
         for owner, table, column in uses
     )
-    return dict.fromkeys(PARENTS_FIRST, 0) | dict(ids.groupBy("owner").max("id").collect())
+    return dict(ids.groupBy("owner").max("id").collect())

@@ -7,6 +7,7 @@ from tallyworks.functions.text import match_key
 from tallyworks.operators.joins import join_lookup
 from tallyworks.session import map_together
 from tallyworks.storage import materialize
+from tallyworks.warehouse.constraints import unique_key
 from tallyworks.warehouse.keys import NAME_KEY, TURNOUT_KEY, with_name_key
 from tallyworks.warehouse.schema import (
     FOREIGN_KEYS,
@@ -51,8 +52,7 @@ def _judge_table(name: str, rows: DataFrame, parents: Tables) -> DataFrame:
         F.lit(None).cast("string"),
     )
     if name in UNIQUE_KEYS:
-        parts = (match_key(c) if c in text_columns(name) else F.col(c) for c in UNIQUE_KEYS[name])
-        rows = rows.withColumn("unique_key", F.array(*parts))
+        rows = rows.withColumn("unique_key", unique_key(name))
         lowest = rows.where(fault.isNull()).groupBy("unique_key").agg(F.min("id").alias("lowest"))
         rows = join_lookup(rows, lowest, "unique_key", "left")
     else:
