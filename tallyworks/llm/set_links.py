@@ -1,17 +1,22 @@
 """Exact Jaccard links among the sets of a neighbourhood, found in blocks of bounded size.
 
 Nearly every neighbourhood fits in one block. A larger one is dealt into blocks twice over, which
-connects most of a crowd of near copies into one core. Only the sets left outside the core then
-meet every block, so no link between two components is missed. Links inside the core add nothing
-and are never looked for. A block returns a spanning forest of its links, never all pairs.
+connects most of a crowd of near copies into one core. Sets with too many members that no other set
+has cannot be linked at all, which clears a crowd that merely shares a template. Only those still
+left outside the core then meet every block, so no link between two components is missed. Links
+inside the core add nothing and are never looked for. A block returns a spanning forest of its
+links, never all pairs.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import store
+from tallyworks.llm.parcels import PARCELS, begins_run, pack, scatter, unpack
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import join_lookup
 
@@ -38,12 +43,13 @@ def spanning_links(sets: DataFrame, min_percent: int, block_size: int) -> DataFr
     )
     links = store(_link_blocks(dealt, ["deal", "block"], min_percent))
 
-    split = sizes.where("blocks > 1").select("neighbourhood")
-    if split.isEmpty():
+    split = sizes.where("blocks > 1")
+    (split_blocks,) = split.agg(F.sum("blocks")).first()
+    if not split_blocks:
         return links.select("a", "b")
     roots = connected_components(links.join(split, "neighbourhood"))
     merged = (
-        sets.join(split, "neighbourhood")
+        _linkable(sets.join(split, "neighbourhood"), min_percent, split_blocks)
         .join(roots, "node", "left")
         .withColumns({"node": F.coalesce("root", "node"), "share": share})
     )
@@ -56,6 +62,58 @@ def spanning_links(sets: DataFrame, min_percent: int, block_size: int) -> DataFr
     )
 
 
+def _linkable(sets: DataFrame, min_percent: int, buckets: int) -> DataFrame:
+    """Drop the sets that would miss the threshold even with the best partner they could have.
+
+    That partner has all their shared members, but cannot be smaller than the smallest set of the
+    neighbourhood, nor have fewer members of its own than any set there.
+    """
+    sized = sets.selectExpr("neighbourhood", "doc_id", "length(members) div 8 AS size")
+    counted = store(sized.join(_own_members(sets, buckets), "doc_id", "left").fillna(0))
+    least = counted.groupBy("neighbourhood").agg(
+        F.min("size").alias("least_size"), F.min("own").alias("least_own")
+    )
+    least_union = "greatest(size + least_own, own + least_size)"
+    hopeful = join_lookup(counted, least, "neighbourhood").where(
+        f"100 * (size - own) >= {min_percent} * {least_union}"
+    )
+    return sets.join(hopeful, "doc_id", "left_semi")
+
+
+def _own_members(sets: DataFrame, buckets: int) -> DataFrame:
+    """For each ``doc_id`` that has any, the number of members that no other set has, as ``own``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SETS_PER_BLOCK):
+                some = batch.slice(start, SETS_PER_BLOCK)
+                members = _members_of(some)
+                owners = np.repeat(some["doc_id"].to_numpy(), [len(values) for values in members])
+                found = np.unique_all(np.concatenate(members))
+                # Two entries are enough to show that a value is shared, however common it is.
+                entries = np.repeat(np.arange(len(found.values)), np.minimum(found.counts, 2))
+                values = found.values[entries]
+                yield pack(scatter(values, buckets), owners[found.indices[entries]], values)
+
+    def count_own(parcels: pa.Table) -> pa.Table:
+        doc_ids, values = unpack(parcels)
+        _, firsts, counts = np.unique(values, return_index=True, return_counts=True)
+        return pa.table(list(np.unique_counts(doc_ids[firsts[counts == 1]])), ["doc_id", "own"])
+
+    return (
+        sets.select("doc_id", "members")
+        .mapInArrow(deal, PARCELS)
+        .groupBy("target")
+        .applyInArrow(count_own, "doc_id long, own long")
+        .groupBy("doc_id")
+        .agg(F.sum("own").alias("own"))
+    )
+
+
+def _members_of(sets: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.int64) for packed in sets["members"].to_pylist()]
+
+
 def _meetings(sets: DataFrame) -> DataFrame:
     """Send sets to the pairs of blocks ``(low, high)`` of which ``low`` lies outside the core."""
     components = sets.groupBy("neighbourhood", "node").agg(F.sum("share").alias("share"))
@@ -83,12 +141,12 @@ def _link_blocks(sets: DataFrame, block_keys: list[str], min_percent: int) -> Da
     def link_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
         nodes = block["node"].to_numpy()
-        members = [np.frombuffer(packed, np.uint64) for packed in block["members"].to_pylist()]
+        members = _members_of(block)
         sizes = np.array([len(values) for values in members])
         common = _intersection_sizes(members)
         linked = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
         roots = nodes[_first_reachable(linked | (nodes[:, None] == nodes))]
-        joined = (roots != nodes) & np.r_[True, nodes[1:] != nodes[:-1]]
+        joined = (roots != nodes) & begins_run(nodes)
         links = pa.table({"neighbourhood": block["neighbourhood"], "a": nodes, "b": roots})
         return links.filter(joined)
 
@@ -104,7 +162,7 @@ def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
-    begins = np.r_[True, np.diff(values[order]) != 0]
+    begins = begins_run(values[order])
     is_shared = ~(begins & np.r_[begins[1:], True])
     owners, columns = owners[is_shared], np.cumsum(begins[is_shared]) - 1
 

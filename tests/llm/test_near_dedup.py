@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallyworks.llm import lsh_forest
+from tallyworks.llm import lsh_forest, set_links
 from tallyworks.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, shingle_set
 from tests.checks import assert_rows, configured, rows_of
 from tests.llm.corpus import ODD_ROWS, duplicate_groups, edited, prose
@@ -68,6 +68,20 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_blocks(docs_of):
     assert_rows(near_duplicate_groups(docs_of(*texts), shingle_words=2, block_size=25), expected)
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_across_blocks(docs_of, monkeypatch):
+    left_over, meetings = [], set_links._meetings
+
+    def note_and_meet(sets):
+        left_over.append(sets.count())
+        return meetings(sets)
+
+    monkeypatch.setattr(set_links, "_meetings", note_and_meet)
+    template = prose("template", 100)
+    texts = [" ".join([template, *(f"p{n}w{k}" for k in range(15))]) for n in range(200)]
+    groups = near_duplicate_groups(docs_of(*texts), shingle_words=2, block_size=25)
+    assert groups.where("kept").count() == 200 and left_over == [0]
+
+
 def test_odd_rows_and_no_rows(odd_docs):
     longest_last = sorted(ODD_ROWS, key=lambda row: len(row[1] or ""))
     expected = duplicate_groups((row for row in longest_last if row[0] is not None), 5)
