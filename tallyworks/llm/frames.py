@@ -28,6 +28,11 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """:func:`store` for rows of a few numbers, in one file per core rather than many tiny ones."""
+    return store(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -13,12 +13,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.llm.components import component_roots
 from tallyworks.llm.frames import identified_texts, join_by_id, store, text_key, unused_name
 from tallyworks.llm.lsh_forest import candidate_pairs, signature
 from tallyworks.llm.set_links import SETS_PER_BLOCK, spanning_links
 from tallyworks.llm.tasks import map_rows
 from tallyworks.llm.words import window_hashes, word_hashes
-from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import first_per_key, last_per_key
 
 SHINGLE_WORDS = 5
@@ -35,7 +35,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Link documents whose shingle sets are at least ``min_percent`` similar, and follow the links.
 
-    Returns each ``doc_id`` with ``n_shingles``, ``component_id`` (the lowest id that it reaches) and
+    Returns each ``doc_id`` with ``n_shingles``, ``component_id`` (the lowest id it reaches) and
     ``kept`` (it is that lowest one). A shingle is ``shingle_words`` spaced words, with A to Z in
     lower case. A shorter text is one shingle, and a text without words is linked with nothing.
     Rows that share an id are one document, with the text that has the most shingles. Rows without
@@ -59,8 +59,7 @@ def near_duplicate_groups(
     originals = distinct.selectExpr("digest", "doc_id AS b")
     copies = signed.selectExpr("digest", "doc_id AS a").join(originals, "digest").select("a", "b")
 
-    chains = connected_components(candidate_pairs(distinct, min_percent / 100))
-    chained = chains.union(chains.select("root").distinct().select("root", "root"))
+    chained = component_roots(candidate_pairs(distinct, min_percent / 100))
     wanted = chained.toDF("doc_id", "neighbourhood").join(
         distinct.selectExpr("doc_id", "text_key AS wanted_key"), "doc_id"
     )
@@ -71,7 +70,7 @@ def near_duplicate_groups(
     )
     sets = store(map_rows(neighbours, list_sets, "neighbourhood long, doc_id long, members binary"))
 
-    roots = connected_components(spanning_links(sets, min_percent, block_size).union(copies))
+    roots = component_roots(spanning_links(sets, min_percent, block_size).union(copies))
     return (
         signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id")

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.frames import store
+from tallyworks.llm.components import component_roots
+from tallyworks.llm.frames import store, store_narrow
 from tallyworks.llm.parcels import PARCELS, begins_run, pack, scatter, unpack
-from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import join_lookup
 
 SETS_PER_BLOCK = 400
@@ -35,7 +35,7 @@ def spanning_links(sets: DataFrame, min_percent: int, block_size: int) -> DataFr
     """
     sets = sets.withColumn("node", F.col("doc_id"))
     share = F.greatest(F.length("members") / _BYTES_PER_SET, F.lit(1.0)) / block_size
-    sizes = store(sets.groupBy("neighbourhood").agg(F.ceil(F.sum(share)).alias("blocks")))
+    sizes = store_narrow(sets.groupBy("neighbourhood").agg(F.ceil(F.sum(share)).alias("blocks")))
     dealt = (
         sets.join(sizes, "neighbourhood")
         .withColumn("deal", F.expr("explode(sequence(1, least(blocks, 2)))"))
@@ -47,7 +47,7 @@ def spanning_links(sets: DataFrame, min_percent: int, block_size: int) -> DataFr
     (split_blocks,) = split.agg(F.sum("blocks")).first()
     if not split_blocks:
         return links.select("a", "b")
-    roots = connected_components(links.join(split, "neighbourhood"))
+    roots = store_narrow(component_roots(links.join(split, "neighbourhood")))
     merged = (
         _linkable(sets.join(split, "neighbourhood"), min_percent, split_blocks)
         .join(roots, "node", "left")
@@ -69,7 +69,7 @@ def _linkable(sets: DataFrame, min_percent: int, buckets: int) -> DataFrame:
     neighbourhood, nor have fewer members of its own than any set there.
     """
     sized = sets.selectExpr("neighbourhood", "doc_id", "length(members) div 8 AS size")
-    counted = store(sized.join(_own_members(sets, buckets), "doc_id", "left").fillna(0))
+    counted = store_narrow(sized.join(_own_members(sets, buckets), "doc_id", "left").fillna(0))
     least = counted.groupBy("neighbourhood").agg(
         F.min("size").alias("least_size"), F.min("own").alias("least_own")
     )

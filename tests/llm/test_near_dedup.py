@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm import lsh_forest, set_links
+from tallyworks.llm.components import component_roots
 from tallyworks.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, shingle_set
 from tests.checks import assert_rows, configured, rows_of
 from tests.llm.corpus import ODD_ROWS, duplicate_groups, edited, prose
@@ -46,6 +47,15 @@ def test_a_crowd_gives_a_linear_number_of_candidates(frame):
     assert lsh_forest.candidate_pairs(crowd, 0.8).count() < 3_000 * 3 * lsh_forest.TREES
 
 
+def test_components_of_a_long_chain_and_a_hub_scattered_over_small_batches(spark, frame):
+    links = [(n + 1, n) for n in range(300)] + [(9_999, n) for n in range(1_000, 1_300)]
+    links.append((-1, -1))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        roots = rows_of(component_roots(frame(links, "a long, b long").repartition(8), 60))
+    hub = [*range(1_000, 1_300), 9_999]
+    assert roots == [(-1, -1), *((n, 0) for n in range(301)), *((n, 1_000) for n in hub)]
+
+
 def test_links_begin_exactly_at_the_threshold_and_form_chains(docs_of):
     def run(group: int, start: int, end: int) -> str:
         return " ".join(f"g{group}w{n}" for n in range(start, end + 1))
