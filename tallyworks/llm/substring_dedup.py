@@ -4,9 +4,9 @@ Every window gets two hashes. One picks its bucket and the other, its fingerprin
 there. Buckets are added as the corpus grows, so each holds about a million windows at any size:
 memory per task stays level, and so does the chance of a false match, below 1e-12 per window.
 
-Fingerprints are shuffled as arrays rather than one row each, which halves the bytes. A task first
-settles the repeats among its own documents, so a window in a third of the corpus reaches its
-bucket only once per chunk of a million windows.
+A task first settles the repeats among its own documents, so a window in a third of the corpus
+reaches its bucket only once per chunk of a million windows. Fingerprints travel in parcels: to
+their buckets, and then the repeated ones on to shards of documents, which are bounded as well.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import identified_texts, store
+from tallyworks.llm.parcels import PARCELS, begins_run, lists_by_key, pack, scatter, unpack
 from tallyworks.llm.spans import CUT_COLUMNS, cut_spans, window_spans
 from tallyworks.llm.tasks import annotate
 from tallyworks.llm.words import SECOND_BASE, window_hashes, word_hashes
@@ -51,18 +51,26 @@ def repeated_windows(docs: DataFrame, window: int, bucket_bytes: int) -> DataFra
     texts = identified_texts(docs).select("doc_id", "text")
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(corpus_bytes // bucket_bytes, _MIN_BUCKETS_PER_PARTITION * partitions)
+    shards = max(corpus_bytes // bucket_bytes, partitions)
+    buckets = max(shards, _MIN_BUCKETS_PER_PARTITION * partitions)
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _hashed_chunks(batches, window):
-            yield _deal_chunk(buckets, *chunk)
+            yield _deal_chunk(buckets, shards, *chunk)
+
+    def find_repeats(parcels: pa.Table) -> pa.Table:
+        doc_ids, fingerprints = unpack(parcels)
+        if parcels["target"][0].as_py() >= 0:
+            _, repeats = _firsts_and_repeats(doc_ids, fingerprints)
+            doc_ids, fingerprints = doc_ids[repeats], fingerprints[repeats]
+        return pa.table(pack(scatter(doc_ids, shards), doc_ids, fingerprints))
 
     return (
-        texts.mapInArrow(deal_windows, "bucket long, doc_ids array<long>, fingerprints array<long>")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc_id long, fingerprints array<long>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set("fingerprints")).alias("fingerprints"))
+        texts.mapInArrow(deal_windows, PARCELS)
+        .groupBy("target")
+        .applyInArrow(find_repeats, PARCELS)
+        .groupBy("target")
+        .applyInArrow(_by_document, "doc_id long, fingerprints array<long>")
     )
 
 
@@ -86,26 +94,26 @@ def _hashed_chunks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[l
 
 
 def _deal_chunk(
-    buckets: int, doc_ids: np.ndarray, fingerprints: np.ndarray, routes: np.ndarray
+    buckets: int, shards: int, doc_ids: np.ndarray, fingerprints: np.ndarray, routes: np.ndarray
 ) -> pa.RecordBatch:
-    """One row per bucket. Known repeats go by document into negative buckets, which pass them on."""
+    """One parcel per bucket. Known repeats go to negative targets, which just pass them on."""
     firsts, repeats = _firsts_and_repeats(doc_ids, fingerprints)
-    targets = np.r_[routes[firsts] % buckets, -1 - doc_ids[repeats] % buckets]
-    order = np.argsort(targets, kind="stable")
-    chosen = np.r_[firsts, repeats][order]
-    columns = _lists_by_key(targets[order], doc_ids[chosen], fingerprints[chosen])
-    return pa.record_batch(columns, ["bucket", "doc_ids", "fingerprints"])
-
-
-def _repeats_in_bucket(bucket: pa.Table) -> pa.Table:
-    doc_ids = pc.list_flatten(bucket["doc_ids"]).to_numpy()
-    fingerprints = pc.list_flatten(bucket["fingerprints"]).to_numpy()
-    if bucket["bucket"][0].as_py() >= 0:
-        _, repeats = _firsts_and_repeats(doc_ids, fingerprints)
-        doc_ids, fingerprints = doc_ids[repeats], fingerprints[repeats]
+    repeats = repeats[_distinct_pairs(doc_ids[repeats], fingerprints[repeats])]
+    targets = np.r_[routes[firsts] % buckets, -1 - scatter(doc_ids[repeats], shards)]
+    chosen = np.r_[firsts, repeats]
+    return pack(targets, doc_ids[chosen], fingerprints[chosen])
+
+
+def _by_document(parcels: pa.Table) -> pa.Table:
+    doc_ids, fingerprints = unpack(parcels)
+    order = _distinct_pairs(doc_ids, fingerprints)
+    return pa.table(lists_by_key(doc_ids[order], fingerprints[order]), ["doc_id", "fingerprints"])
+
+
+def _distinct_pairs(doc_ids: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """The index of one entry for each document and fingerprint, in that order."""
     order = np.lexsort((fingerprints, doc_ids))
-    order = order[_begins_run(doc_ids[order]) | _begins_run(fingerprints[order])]
-    return pa.table(_lists_by_key(doc_ids[order], fingerprints[order]), ["doc_id", "fingerprints"])
+    return order[begins_run(doc_ids[order]) | begins_run(fingerprints[order])]
 
 
 def _firsts_and_repeats(
@@ -113,27 +121,14 @@ def _firsts_and_repeats(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of one earliest entry per fingerprint, and of all entries of later documents."""
     order = np.argsort(fingerprints)
-    begins = _begins_run(fingerprints[order])
+    begins = begins_run(fingerprints[order])
     runs, owners = np.cumsum(begins) - 1, doc_ids[order]
     later = owners > np.minimum.reduceat(owners, np.flatnonzero(begins))[runs]
     is_first = np.zeros(len(order), bool)
-    is_first[order[~later][_begins_run(runs[~later])]] = True
+    is_first[order[~later][begins_run(runs[~later])]] = True
     return np.flatnonzero(is_first), order[later]
 
 
-def _begins_run(values: np.ndarray) -> np.ndarray:
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
-    return begins
-
-
-def _lists_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """The distinct values of sorted ``keys``, and each column as one list per key."""
-    starts = np.flatnonzero(_begins_run(keys))
-    offsets = pa.array(np.r_[starts, len(keys)], pa.int32())
-    return [pa.array(keys[starts]), *(pa.ListArray.from_arrays(offsets, c) for c in columns)]
-
-
 def _cut_windows(window: int, text: bytes, repeated: list[int] | None) -> tuple:
     if not repeated:
         return cut_spans(text, [])
