@@ -7,7 +7,7 @@ Everything is a column expression, and the only shuffle is that of each task's b
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,20 +121,29 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows; those equal to a neighbour are the repeated ones."""
+    """Windows are sorted by a hash, which is cheap. Only those that collide are spelled out."""
 
-    def window_at(word: Column, place: Column) -> Column:
-        spelled = F.concat_ws(" ", word, words[place + 1], words[place + 2])
-        return F.struct(spelled.alias("words"), place.alias("start"))
+    def hashed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[start + 1], words[start + 2]), 32) + start
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            above, below = (F.get(ordered, rank + step)["words"] for step in (-1, 1))
-            return (window["words"] == above) | (window["words"] == below)
-
-        return F.filter(ordered, has_twin)["start"]
+    def spelled(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.slice(words, start + 1, 3).alias("words"), start.alias("start"))
 
     leading = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    starts = let(F.sort_array(F.transform(leading, window_at)), repeated)
+    colliding = _twins(F.transform(leading, hashed), lambda window: F.shiftright(window, 32))
+    starts = _twins(F.transform(colliding, spelled), lambda window: window["words"])["start"]
     places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(places))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that have the same ``key`` as a neighbour in sorted order."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), beside_a_twin)

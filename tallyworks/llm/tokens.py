@@ -1,7 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-import string
+import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -19,13 +19,17 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 BYTES_PER_TOKEN = 4
 
-# Together these keep a task's cache of words near 150 MB.
+# Together these keep a worker's cache of words near 150 MB.
 _CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 40
 
-_PUNCTUATION = string.punctuation.encode()
+# Latin-1 letters, and the punctuation after them. Such words need no normalizing but for case.
+_SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+# Byte-level vocabularies write the bytes that do not print as the characters from 256 on.
+_UNPRINTABLE = [code for code in range(256) if code == 32 or not chr(code).isprintable()]
+_SYMBOLS = {code: 256 + place for place, code in enumerate(_UNPRINTABLE)}
 # Made-up text on which a tokenizer shows whether it heeds case, spacing or neighbouring words.
-_PROBE = " The QUICK fox's  den,\tisn't (very)\r\nFar: 12.5 Überläufer... "
+_PROBE = " The QUICK fox's  den,\tisn't (very)\r\nFar: 12.5 Übergröße... "
 
 
 def tokenize_pieces(
@@ -45,12 +49,14 @@ def tokenize_pieces(
     its id is null or repeated.
     """
     path = Path(tokenizer_path or _default_path())
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode, ending = None, _packed([end_id])
+        # A worker keeps its copy of a broadcast from task to task, and with it the cached words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = text_encoder(Tokenizer.from_str(shared.value["definition"]))
+        encode, ending = shared.value["encoder"], _packed([end_id])
         for doc_id, text in rows:
-            encode = encode or text_encoder(Tokenizer.from_str(definition.value))
             ids = encode(text) + ending
             for piece, start in enumerate(range(0, len(ids) // BYTES_PER_TOKEN, max_tokens)):
                 part = ids[start * BYTES_PER_TOKEN : (start + max_tokens) * BYTES_PER_TOKEN]
@@ -88,17 +94,14 @@ class _WordCache(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(_PUNCTUATION)
-        if not (letters[-1:].isalpha() and letters.decode(errors="replace").isalpha()):
+        simple = _SIMPLE_WORD.fullmatch(word.decode(errors="replace"))
+        if not simple:
             ids = self.whole(word)
-        elif letters != word:
-            ids = self[letters] + self[word[len(letters) :]]
-        elif not word.islower():
-            ids = self[word.lower()]
-        elif word.isascii():
-            ids = _packed([token.id for token in self.model.tokenize(word.decode())])
+        elif (letters := simple[1].lower().encode()) != word:
+            ids = self[letters] + self[simple[2].encode()]
         else:
-            ids = self.whole(word)
+            symbols = simple[1] if word.isascii() else word.decode("latin-1").translate(_SYMBOLS)
+            ids = _packed([token.id for token in self.model.tokenize(symbols)])
 
         if len(self) >= _CACHED_WORDS:
             self.clear()

@@ -25,6 +25,8 @@ MAX_TRAINING_DOCS = 40_000
 MAX_MARKERS = 2_000
 # A term that is unrelated to toxicity reaches this G statistic about once in 50,000.
 MIN_EVIDENCE = 18.0
+# In a large sample even everyday words differ significantly, so a marker must also differ by much.
+MIN_ODDS_RATIO = 4.0
 PENALTY = 0.1
 
 _WORD = re.compile(r"\w+")
@@ -159,10 +161,11 @@ def _select_markers(examples: DataFrame, at_most: int) -> list[str]:
         return []
     texts, toxic, rate = F.sum("texts"), F.sum("toxic"), n_toxic / n_texts
     evidence = 2 * (_surprise(toxic, texts * rate) + _surprise(texts - toxic, texts * (1 - rate)))
+    is_telling = toxic * (1 - rate) >= MIN_ODDS_RATIO * (texts - toxic) * rate
     strongest = (
         map_rows(examples, count_texts, "term string, texts long, toxic long")
         .groupBy("term")
-        .agg(F.when(toxic > texts * rate, evidence).alias("evidence"))
+        .agg(F.when(is_telling, evidence).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(at_most)

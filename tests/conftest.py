@@ -17,6 +17,7 @@ pytest.register_assert_rewrite("tests.checks")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.tallyworks.trainingTasks": "2",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -36,6 +36,13 @@ from tests.builders import (
 from tests.checks import assert_rows, configured, duckdb_over, rows_of
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every partition of a stream opens and commits a store of its own in every batch."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def deliver(spark, out):
     """Lands rows and runs a stream over them from its saved progress, as a new process would."""
@@ -288,8 +295,7 @@ def test_batches_leave_no_scratch_folders_and_do_not_scan_what_is_stored(
 
     monkeypatch.setattr(StoredTable, "read_versions", note_scan)
     monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
-    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
-        running = [live.follow("100 milliseconds") for live in (leaders, unmapped)]
+    running = [live.follow("100 milliseconds") for live in (leaders, unmapped)]
     try:
         for n in range(25):
             line = station(n, ("PIN", "Luc", n), code_bureau=str(n % 5))
