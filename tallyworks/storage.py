@@ -4,7 +4,8 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 # Options for streams of files. By default, a file that lands with a week-old timestamp is skipped.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which MLlib is told to use as well.
@@ -45,15 +48,28 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    if removals := _removals.get():
+        removals.callback(filesystem.delete, path, True)
     return filesystem.makeQualified(path).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder, and read that table.
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block as soon as it ends.
+
+    A result that is to outlive the block must go to a folder that was made before it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into an empty scratch folder, by default a new one, and read them.
 
     This cuts the lineage, outlives any executor, and tells the planner the true size of the rows.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

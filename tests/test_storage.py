@@ -34,6 +34,22 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
+    def is_there(rows) -> bool:
+        return storage.exists(spark, rows.inputFiles()[0])
+
+    folder = storage.scratch_folder(spark)
+    with storage.short_lived_scratch():
+        outer = storage.materialize(spark.range(2))
+        with pytest.raises(RuntimeError), storage.short_lived_scratch():
+            inner = storage.materialize(outer)
+            raise RuntimeError("a made-up failure")
+        assert is_there(outer) and not is_there(inner)
+        result = storage.materialize(outer, folder)
+    assert not is_there(outer)
+    assert rows_of(storage.materialize(result)) == [(0,), (1,)]
+
+
 def test_the_shared_folder_is_the_one_that_the_session_names():
     cluster = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///made-up"})
     assert storage.shared_folder(cluster) == "hdfs:///made-up"
