@@ -6,7 +6,8 @@ paths, in which the sets with the longest common prefix stand side by side. Spar
 spreads a crowded region over many tasks.
 
 Two sets of similarity s share the first :data:`MIN_DEPTH` labels of no tree with probability
-(1 - s**3)**24, which is 3e-8 at 0.8 and 4e-5 at 0.7.
+(1 - s**3)**24, which is 3e-8 at 0.8 and 4e-5 at 0.7. Regions deepen by a label at about a hundred
+million sets and again at thirty billion, which at 0.8 raises it to at most 3e-6 and 7e-5.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import store
@@ -49,6 +50,13 @@ def signature(members: np.ndarray) -> tuple[bytes, bytes]:
     return paths.tobytes(), np.packbits(labels & 1).tobytes()
 
 
+def each_path() -> Column:
+    """A row for each tree, with its ``path`` out of the column ``paths``."""
+    starts = F.expr(f"sequence(1, {TREES * _PATH_BYTES}, {_PATH_BYTES})")
+    paths = F.transform(starts, lambda start: F.substring("paths", start, _PATH_BYTES))
+    return F.explode(paths).alias("path")
+
+
 def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` of ``(doc_id, paths, sketch)`` rows that may be ``threshold`` similar.
 
@@ -63,10 +71,7 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     def walk_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _walk(batches, max_distance)
 
-    starts = F.explode(F.expr(f"sequence(1, {TREES * _PATH_BYTES}, {_PATH_BYTES})"))
-    entries = signatures.withColumn("start", starts).selectExpr(
-        "doc_id", f"substring(paths, start, {_PATH_BYTES}) AS path", "sketch"
-    )
+    entries = signatures.select("doc_id", each_path(), "sketch")
     found = store(entries.orderBy("path", "doc_id").mapInArrow(walk_trees, _FOUND))
     # The seams hold a fixed few entries per partition, however many sets there are.
     seams = found.where("partner IS NULL").drop("partner").distinct().repartition(1)

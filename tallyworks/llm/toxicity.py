@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import join_by_id, store
+from tallyworks.llm.lsh_forest import TREES, each_path, signature
+from tallyworks.llm.near_dedup import SHINGLE_WORDS, shingle_set
 from tallyworks.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from tallyworks.llm.tasks import annotate, map_rows
 from tallyworks.llm.words import text_bytes
@@ -59,9 +61,10 @@ def fit_toxicity(
     grade, those that a first fit scores above their median go one grade up.
 
     Rows with a null id or grade teach nothing. Repeated ids and texts count once, with their
-    highest grade. With a single grade the model always gives that grade, and with none it gives 0.
+    highest grade, and so do near copies that have the same grade. With a single grade the model
+    always gives that grade, and with none it gives 0.
     """
-    examples = store(_training_examples(docs, grades, max_training_docs))
+    examples = _without_near_copies(store(_training_examples(docs, grades, max_training_docs)))
     markers = _select_markers(examples, max_markers)
     counts, given = _marker_counts(examples, markers)
     if not len(given):
@@ -142,6 +145,26 @@ def _training_examples(docs: DataFrame, grades: DataFrame, at_most: int) -> Data
     )
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Of texts that have the same grade and share a whole MinHash path, keep one.
+
+    Otherwise every word of a much-copied toxic text would pass for a marker, and displace the rest.
+    """
+    keyed = examples.withColumn("doc_id", F.xxhash64("text"))
+    signed = annotate(
+        keyed, lambda text: signature(shingle_set(text, SHINGLE_WORDS))[:1], "paths binary"
+    )
+    first_everywhere = (
+        signed.select("doc_id", "grade", each_path())
+        .groupBy(F.xxhash64("grade", "path"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") == TREES)
+    )
+    return join_by_id(keyed, first_everywhere, "left_semi").drop("doc_id")
+
+
 def _select_markers(examples: DataFrame, at_most: int) -> list[str]:
     """The terms that are most significantly more widespread among toxic texts than among others."""
 

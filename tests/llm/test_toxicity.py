@@ -9,7 +9,7 @@ from tallyworks.llm.ordinal import SparseRows, fit_cumulative_link
 from tallyworks.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.builders import data_folder
 from tests.checks import assert_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import ODD_ROWS, edited, prose
 
 GRADES = "doc_id long, grade int"
 RESULT = "severity", "grade", "toxicity", "toxic"
@@ -42,6 +42,17 @@ def test_grades_of_unseen_texts_follow_their_insults(frame, docs_of):
         assert row.grade == row.doc_id % 3 == round(row.severity) and row.toxic == (row.grade > 0)
 
 
+def test_a_much_copied_toxic_text_does_not_displace_the_real_markers(frame, docs_of):
+    texts = [f"{prose(n, 40)} {INSULTS[n % 4 == 0]}" for n in range(160)]
+    original = prose("original", 300)
+    texts += [f"{edited(original, n, 1)} {INSULTS[2]}" for n in range(80)]
+    grades = frame([(n, int(n % 4 == 0 or n >= 160)) for n in range(240)], GRADES)
+    model = fit_toxicity(docs_of(*texts), grades, max_markers=20)
+    assert set(model.weights) == {"blo*", "blor*", "blorf*", "blorf"}
+    verdicts = score_toxicity(docs_of(original, "such a blorf"), model)
+    assert rows_of(verdicts, "doc_id", "toxic") == [(0, False), (1, True)]
+
+
 def test_the_job_finds_held_out_toxic_documents(spark, medium_data, tmp_path):
     labels = jobs.read_corpus_table(spark, medium_data, "labels")
     docs, held_out = jobs.read_corpus_table(spark, medium_data), F.col("doc_id") % 4 == 0
