@@ -7,6 +7,7 @@ share these rules, and each states its own besides:
 - An empty table gives an empty result with the usual columns.
 - Other columns are never read. An operator that returns the documents keeps them, except that its
   own result columns replace any of the same name.
+- The documents may be read several times, so they should come from a stored table.
 - Intermediate tables go to the session's shared folder, so a lost executor costs only its tasks.
 """
 

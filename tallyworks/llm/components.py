@@ -4,6 +4,9 @@ A task folds each bounded batch of its links into stars. A node that lands in se
 their centres, and that much smaller graph is solved the same way. Links of near copies arrive
 close together, so two or three levels usually do, with one aggregate each. A hub needs no special
 care: every batch reduces it to one row before anything is shuffled.
+
+Links are sorted before they are cut into batches. A task that runs again after a failure then makes
+the same stars, so it does not matter which of its attempts a later task has read.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,10 @@ LINKS_PER_BATCH = 1 << 20
 
 def component_roots(links: DataFrame, batch_size: int = LINKS_PER_BATCH) -> DataFrame:
     """For undirected links ``(a, b)``, each ``node`` with ``root``, the lowest node it reaches."""
+    return _roots_of_sorted(links.select("a", "b").sortWithinPartitions("b", "a"), batch_size)
+
 
+def _roots_of_sorted(links: DataFrame, batch_size: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for batch in batches:
@@ -46,7 +52,8 @@ def component_roots(links: DataFrame, batch_size: int = LINKS_PER_BATCH) -> Data
     batches = -(-2 * n_links // batch_size)
     ends = F.array_distinct(F.array(*(F.pmod(F.xxhash64(end), F.lit(batches)) for end in "ab")))
     dealt = between.withColumn("batch", F.explode(ends)).hint("rebalance", "batch")
-    above = component_roots(dealt.sortWithinPartitions("batch"), batch_size).toDF("root", "top")
+    in_order = dealt.sortWithinPartitions("batch", "a", "b")
+    above = _roots_of_sorted(in_order, batch_size).toDF("root", "top")
     return join_lookup(lowest, above, "root", "left").selectExpr("node", "nvl(top, root) AS root")
 
 
