@@ -7,11 +7,13 @@ sample of graded documents and then applied to every document where it lies.
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import log1p
 
+import ahocorasick
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from tallyworks.llm.frames import join_by_id, store
 from tallyworks.llm.lsh_forest import TREES, each_path, signature
 from tallyworks.llm.near_dedup import SHINGLE_WORDS, shingle_set
 from tallyworks.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
-from tallyworks.llm.tasks import annotate, map_rows
-from tallyworks.llm.words import text_bytes
+from tallyworks.llm.parcels import begins_run
+from tallyworks.llm.tasks import annotate
+from tallyworks.llm.words import plain_text, text_bytes
 
 MAX_TRAINING_DOCS = 40_000
 MAX_MARKERS = 2_000
@@ -31,10 +34,10 @@ MIN_EVIDENCE = 18.0
 MIN_ODDS_RATIO = 4.0
 PENALTY = 0.1
 
-_WORD = re.compile(r"\w+")
+_NON_ASCII_MARK = re.compile(r"[^\x00-\x7f\w]")
 _SHORTEST_STEM = 3
 _LONGEST_STEM = 7
-_TERMS_IN_MEMORY = 500_000
+_TEXTS_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -104,28 +107,44 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     return annotate(docs, grade, "severity double, grade int, toxicity double, toxic boolean")
 
 
-def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+def _spaced(text: bytes) -> str:
+    """A text in lower case, with a space for every character that is no letter or digit."""
+    plain = plain_text(text).decode(errors="replace")
+    return plain if plain.isascii() else _NON_ASCII_MARK.sub(" ", plain.lower())
 
 
-def _count_terms(words: Mapping[str, int]) -> dict[str, int]:
-    """The counts of words, and those of their beginnings, which are written like ``wor*``."""
-    terms = dict(words)
-    for word, count in words.items():
-        for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1):
-            stem = word[:length] + "*"
-            terms[stem] = terms.get(stem, 0) + count
-    return terms
+def _terms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems of each length, like ``wor*``; empty for a shorter word."""
+    yield words
+    for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1):
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.less(pc.utf8_length(words), length), "", stems)
+
+
+def _count_texts(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each ``term`` of some examples, with how many ``texts`` and ``toxic`` texts hold it."""
+    texts = pc.ascii_split_whitespace(pa.array(map(_spaced, examples["text"].to_pylist())))
+    words, owners = texts.flatten().dictionary_encode(), pc.list_parent_indices(texts).to_numpy()
+    is_toxic = examples["grade"].to_numpy() > 0
+    for terms in map(pc.dictionary_encode, _terms(words.dictionary)):
+        numbers = terms.indices.take(words.indices).to_numpy().astype(np.int64)
+        cells = np.sort(numbers * len(examples) + owners)
+        term, text = np.divmod(cells[begins_run(cells)], len(examples))
+        in_all = np.bincount(term)
+        in_toxic = np.bincount(term[is_toxic[text]], minlength=len(in_all))
+        yield pa.record_batch({"term": terms.dictionary, "texts": in_all, "toxic": in_toxic})
 
 
 def _marker_counter(markers: Iterable[str]) -> Callable[[bytes], dict[str, int]]:
-    """A function that counts the markers in a text. It skips words that begin like none of them."""
-    wanted = frozenset(markers)
-    beginnings = {marker[:_SHORTEST_STEM] for marker in wanted}
+    """A function that counts all the markers in one pass over a text."""
+    automaton = ahocorasick.Automaton()
+    for marker in markers:
+        automaton.add_word(f" {marker} ".removesuffix("* "), marker)
+    automaton.make_automaton()
 
     def count_markers(text: bytes) -> dict[str, int]:
-        words = Counter([word for word in _words(text) if word[:_SHORTEST_STEM] in beginnings])
-        return {term: count for term, count in _count_terms(words).items() if term in wanted}
+        found = automaton.iter(f" {_spaced(text)} ") if len(automaton) else ()
+        return Counter(marker for _, marker in found)
 
     return count_markers
 
@@ -168,16 +187,10 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 def _select_markers(examples: DataFrame, at_most: int) -> list[str]:
     """The terms that are most significantly more widespread among toxic texts than among others."""
 
-    def count_texts(rows: Iterator[tuple]) -> Iterator[tuple]:
-        in_all, in_toxic = Counter(), Counter()
-        for text, grade in rows:
-            terms = _count_terms(Counter(_words(text))).keys()
-            in_all.update(terms)
-            in_toxic.update(terms if grade > 0 else ())
-            if len(in_all) >= _TERMS_IN_MEMORY:
-                yield from ((term, n, in_toxic[term]) for term, n in in_all.items())
-                in_all, in_toxic = Counter(), Counter()
-        yield from ((term, n, in_toxic[term]) for term, n in in_all.items())
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                yield from _count_texts(batch.slice(start, _TEXTS_AT_ONCE))
 
     n_texts, n_toxic = examples.selectExpr("count(*)", "count_if(grade > 0)").first()
     if n_toxic in (0, n_texts):
@@ -186,7 +199,8 @@ def _select_markers(examples: DataFrame, at_most: int) -> list[str]:
     evidence = 2 * (_surprise(toxic, texts * rate) + _surprise(texts - toxic, texts * (1 - rate)))
     is_telling = toxic * (1 - rate) >= MIN_ODDS_RATIO * (texts - toxic) * rate
     strongest = (
-        map_rows(examples, count_texts, "term string, texts long, toxic long")
+        examples.mapInArrow(count_texts, "term string, texts long, toxic long")
+        .where("term != ''")
         .groupBy("term")
         .agg(F.when(is_telling, evidence).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)

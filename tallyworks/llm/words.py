@@ -42,9 +42,14 @@ def find_words(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def plain_text(text: bytes) -> bytes:
+    """A text as its plain words, with only spaces between them."""
+    return text.translate(_TO_PLAIN)
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """The plain words of a text."""
-    return text.translate(_TO_PLAIN).split()
+    return plain_text(text).split()
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:

@@ -33,6 +33,13 @@ def test_a_worked_example(docs_of):
     assert_rows(scored.select(*RESULT), [(1.25, 0, 0.5, False), (2.25, 4, 0.75, True)])
 
 
+def test_markers_count_as_whole_words_or_as_their_beginnings(docs_of):
+    model = ToxicityModel({"blé*": 1.0, "snarg": 1.0}, grades=(0, 1), thresholds=(0.0,))
+    docs = docs_of("abléd snargs unsnarg", "«BLÉRF»", "snarg snarg,snarg", "blé\N{EM DASH}Snarg")
+    scored = score_toxicity(docs, model).select("doc_id", "toxicity")
+    assert_rows(scored, enumerate([1 / 2, 2 / 3, 4 / 5, 4 / 5]))
+
+
 def test_grades_of_unseen_texts_follow_their_insults(frame, docs_of):
     docs = docs_of(*(f"{prose(n, 40)} {INSULTS[n % 3]}" for n in range(150)))
     grades = frame([(n, n % 3) for n in range(120)], GRADES)
