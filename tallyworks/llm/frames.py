@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.words import text_bytes, whole_text
-from tallyworks.storage import materialize
+from tallyworks.storage import materialize, scratch_folder, short_lived_scratch
 
 # A hash table of this many ids takes some 50 MB.
 MAX_BROADCAST_IDS = 1_000_000
@@ -14,7 +14,7 @@ MAX_BROADCAST_IDS = 1_000_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once.
 
     Otherwise the shuffle files of all steps would pile up until the next garbage collection.
@@ -23,11 +23,18 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`store` what ``compute`` returns, and remove the tables that it stored on the way."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch():
+        return store(compute(), folder)
+
+
 def store_narrow(rows: DataFrame) -> DataFrame:
     """:func:`store` for rows of a few numbers, in one file per core rather than many tiny ones."""
     return store(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))

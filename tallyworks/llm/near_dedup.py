@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.components import component_roots
-from tallyworks.llm.frames import identified_texts, join_by_id, store, text_key, unused_name
+from tallyworks.llm.frames import (
+    identified_texts,
+    join_by_id,
+    store,
+    store_outcome,
+    text_key,
+    unused_name,
+)
 from tallyworks.llm.lsh_forest import candidate_pairs, signature
 from tallyworks.llm.set_links import SETS_PER_BLOCK, spanning_links
 from tallyworks.llm.tasks import map_rows
@@ -85,7 +92,9 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, one stays. Apart from that, rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, min_percent)
+    groups = store_outcome(
+        docs.sparkSession, lambda: near_duplicate_groups(docs, shingle_words, min_percent)
+    )
     kept = join_by_id(docs, groups.where("NOT kept").select("doc_id"), "left_anti")
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept

@@ -25,6 +25,7 @@ from tallyworks.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from tallyworks.llm.parcels import begins_run
 from tallyworks.llm.tasks import annotate
 from tallyworks.llm.words import plain_text, text_bytes
+from tallyworks.storage import short_lived_scratch
 
 MAX_TRAINING_DOCS = 40_000
 MAX_MARKERS = 2_000
@@ -67,9 +68,10 @@ def fit_toxicity(
     highest grade, and so do near copies that have the same grade. With a single grade the model
     always gives that grade, and with none it gives 0.
     """
-    examples = _without_near_copies(store(_training_examples(docs, grades, max_training_docs)))
-    markers = _select_markers(examples, max_markers)
-    counts, given = _marker_counts(examples, markers)
+    with short_lived_scratch():
+        examples = _without_near_copies(store(_training_examples(docs, grades, max_training_docs)))
+        markers = _select_markers(examples, max_markers)
+        counts, given = _marker_counts(examples, markers)
     if not len(given):
         return ToxicityModel({}, (0,), ())
     features = counts._replace(values=np.log1p(counts.values))
