@@ -10,12 +10,13 @@ extra columns pass through unchanged, whatever their names.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import find_contamination
-from tallyworks.llm.frames import store
+from tallyworks.llm.frames import store_outcome
 from tallyworks.llm.jobs import read_corpus_table, toxicity_model
 from tallyworks.llm.near_dedup import drop_near_duplicates
 from tallyworks.llm.packing import pack_pieces
@@ -78,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all :data:`STAGES` to the folder's documents, storing each result as Parquet."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
