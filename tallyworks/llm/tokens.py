@@ -19,8 +19,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 BYTES_PER_TOKEN = 4
 
-# Together these keep a worker's cache of words near 150 MB.
-_CACHED_WORDS = 1_000_000
+# Together these keep a worker's cache of words near 75 MB.
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
 
 # Latin-1 letters, and the punctuation after them. Such words need no normalizing but for case.
