@@ -1,6 +1,7 @@
 """DataFrame helpers that several corpus operators share. None of them runs Python in a task."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,22 @@ from tallyworks.storage import materialize, scratch_folder, short_lived_scratch
 # A hash table of this many ids takes some 50 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Otherwise the shuffle files of all steps would pile up until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once.
-
-    Otherwise the shuffle files of all steps would pile up until the next garbage collection.
-    """
+    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _WHILE_STORING.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows, folder)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -75,7 +75,7 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     found = store(entries.orderBy("path", "doc_id").mapInArrow(walk_trees, _FOUND))
     # The seams hold a fixed few entries per partition, however many sets there are.
     seams = found.where("partner IS NULL").drop("partner").distinct().repartition(1)
-    across = seams.sortWithinPartitions("path", "doc_id").mapInArrow(walk_trees, _FOUND)
+    across = store(seams.sortWithinPartitions("path", "doc_id").mapInArrow(walk_trees, _FOUND))
     return (
         found.unionByName(across)
         .where("partner IS NOT NULL")

@@ -53,7 +53,7 @@ def spanning_links(sets: DataFrame, min_percent: int, block_size: int) -> DataFr
         .join(roots, "node", "left")
         .withColumns({"node": F.coalesce("root", "node"), "share": share})
     )
-    more = _link_blocks(_meetings(store(merged)), ["low", "high"], min_percent)
+    more = store(_link_blocks(_meetings(store(merged)), ["low", "high"], min_percent))
     return (
         links.join(split, "neighbourhood", "left_anti")
         .unionByName(more)

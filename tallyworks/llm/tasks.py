@@ -1,4 +1,8 @@
-"""Running small Python functions over the rows of a DataFrame, in Arrow batches of bounded size."""
+"""Running small Python functions over the rows of a DataFrame, in Arrow batches of bounded size.
+
+Each Python step of a task needs a worker process, which the executor then keeps. So the operators
+put a shuffle or a stored table between any two such steps, and one worker per core is enough.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, starmap
@@ -55,6 +59,9 @@ def map_rows(
 
 
 def _as_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    # A worker outlives its tasks, and each of its allocators would hold on to its own peak.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns))
 
