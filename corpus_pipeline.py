@@ -10,7 +10,6 @@ extra columns pass through unchanged, whatever their names.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,11 +75,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all :data:`STAGES` to the folder's documents, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all :data:`STAGES` to the folder's documents, storing each result as Parquet.
+
+    A result is removed as soon as the next one is stored, so the corpus is not kept five times.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_corpus_table(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return store_outcome(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:
