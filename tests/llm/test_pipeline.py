@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyworks.storage import materialize
+from tallyworks.storage import glob, materialize, shared_folder
 from tests.builders import data_folder
 from tests.checks import rows_of
 from tests.llm.corpus import edited, prose
@@ -47,7 +47,10 @@ def test_each_stage_acts_on_its_own_cases_only(spark, folder):
 
 
 def test_a_whole_run_packs_exactly_the_documents_that_are_left(spark, folder):
+    scratch = f"{shared_folder(spark)}/tallyworks-scratch/*"
+    n_tables = len(glob(spark, scratch))
     packed = corpus_pipeline.run(spark, folder)
+    assert len(glob(spark, scratch)) == n_tables + 1
     assert rows_of(packed, "doc_id") == list(zip([*CLEAN, 52, 53, 56]))
     assert packed.where("offset + length > 2048 OR ids_crc32 != crc32(token_ids)").isEmpty()
 
