@@ -6,8 +6,8 @@ paths, in which the sets with the longest common prefix stand side by side. Spar
 spreads a crowded region over many tasks.
 
 Two sets of similarity s share the first :data:`MIN_DEPTH` labels of no tree with probability
-(1 - s**3)**24, which is 3e-8 at 0.8 and 4e-5 at 0.7. Regions deepen by a label at about a hundred
-million sets and again at thirty billion, which at 0.8 raises it to at most 3e-6 and 7e-5.
+(1 - s**3)**24, which is 3e-8 at 0.8 and 4e-5 at 0.7. If they share them with so many others that
+the region deepens, they may never meet. Such sets are reported as crowded, for an exact search.
 """
 
 from collections.abc import Iterator
@@ -63,6 +63,10 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     In each tree, a set is paired with its two neighbours and with the rest of its region, unless
     their sketches show them to be far apart. So a crowd of similar sets is chained together by a
     number of pairs that is linear in its size.
+
+    Where more than :data:`REGION_SIZE` sets share the first :data:`MIN_DEPTH` labels, less similar
+    ones can stand between two partners. Each set of such a crowd is also paired with itself, once,
+    to tell that its partners among these sets must be looked for in another way.
     """
     differing = (1 - threshold) / 2
     deviation = sqrt(_HASHES * differing * (1 - differing))
@@ -76,11 +80,8 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     # The seams hold a fixed few entries per partition, however many sets there are.
     seams = found.where("partner IS NULL").drop("partner").distinct().repartition(1)
     across = store(seams.sortWithinPartitions("path", "doc_id").mapInArrow(walk_trees, _FOUND))
-    return (
-        found.unionByName(across)
-        .where("partner IS NOT NULL")
-        .selectExpr("doc_id AS a", "partner AS b")
-    )
+    pairs = found.unionByName(across).selectExpr("doc_id AS a", "partner AS b")
+    return pairs.where("a != b").union(pairs.where("a = b").distinct())
 
 
 def region_depths(common: np.ndarray) -> np.ndarray:
@@ -114,7 +115,8 @@ def _pairs(entries: pa.RecordBatch, max_distance: float) -> pa.RecordBatch:
     common = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1) - 1
     depths = region_depths(common)
 
-    lefts, rights = [], []
+    crowded = doc_ids[depths > MIN_DEPTH]
+    lefts, rights = [crowded], [crowded]
     shared, needed = common, MIN_DEPTH
     for step in range(1, REGION_SIZE):
         rows = np.flatnonzero(shared >= needed)

@@ -3,7 +3,8 @@
 1. Documents with the same shingles are folded into the one with the lowest id.
 2. An LSH forest pairs up the remaining sets, and chains of such pairs form neighbourhoods.
 3. Links are confirmed on the full sets within each neighbourhood.
-4. The connected components of the confirmed links are the groups.
+4. Sets in crowded parts of the forest are also joined exactly, across neighbourhoods.
+5. The connected components of the confirmed links are the groups.
 """
 
 from collections.abc import Iterator
@@ -18,11 +19,13 @@ from tallyworks.llm.frames import (
     identified_texts,
     join_by_id,
     store,
+    store_narrow,
     store_outcome,
     text_key,
     unused_name,
 )
 from tallyworks.llm.lsh_forest import candidate_pairs, signature
+from tallyworks.llm.prefix_join import links_across
 from tallyworks.llm.set_links import SETS_PER_BLOCK, spanning_links
 from tallyworks.llm.tasks import map_rows
 from tallyworks.llm.words import window_hashes, word_hashes
@@ -32,6 +35,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 _SIGNED = "doc_id long, text_key long, n_shingles long, digest binary, paths binary, sketch binary"
+_PACKED_SETS = "neighbourhood long, doc_id long, members binary"
+_LISTED_SETS = "neighbourhood long, doc_id long, members array<long>"
 
 
 def near_duplicate_groups(
@@ -59,6 +64,10 @@ def near_duplicate_groups(
         for neighbourhood, doc_id, text in rows:
             yield neighbourhood, doc_id, shingle_set(text, shingle_words).tobytes()
 
+    def list_members(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for neighbourhood, doc_id, text in rows:
+            yield neighbourhood, doc_id, shingle_set(text, shingle_words).view(np.int64)
+
     signed = store(
         last_per_key(map_rows(texts, sign, _SIGNED), ["doc_id"], ["n_shingles", "text_key"])
     )
@@ -66,18 +75,28 @@ def near_duplicate_groups(
     originals = distinct.selectExpr("digest", "doc_id AS b")
     copies = signed.selectExpr("digest", "doc_id AS a").join(originals, "digest").select("a", "b")
 
-    chained = component_roots(candidate_pairs(distinct, min_percent / 100))
-    wanted = chained.toDF("doc_id", "neighbourhood").join(
-        distinct.selectExpr("doc_id", "text_key AS wanted_key"), "doc_id"
-    )
-    neighbours = (
-        join_by_id(texts, wanted, "inner")
-        .where("text_key = wanted_key")
-        .select("neighbourhood", "doc_id", "text")
-    )
-    sets = store(map_rows(neighbours, list_sets, "neighbourhood long, doc_id long, members binary"))
-
-    roots = component_roots(spanning_links(sets, min_percent, block_size).union(copies))
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.toDF("doc_id", "neighbourhood").join(
+            distinct.selectExpr("doc_id", "text_key AS wanted_key"), "doc_id"
+        )
+        return (
+            join_by_id(texts, wanted, "inner")
+            .where("text_key = wanted_key")
+            .select("neighbourhood", "doc_id", "text")
+        )
+
+    pairs = candidate_pairs(distinct, min_percent / 100)
+    chained = component_roots(pairs.where("a != b"))
+    sets = store(map_rows(texts_of(chained), list_sets, _PACKED_SETS))
+    links = spanning_links(sets, min_percent, block_size).union(copies)
+
+    crowded = store_narrow(pairs.where("a = b").selectExpr("a AS node"))
+    if not crowded.isEmpty():
+        placed = crowded.join(chained, "node", "left").selectExpr("node", "nvl(root, node)")
+        crowd = store(map_rows(texts_of(placed), list_members, _LISTED_SETS))
+        links = links.union(links_across(crowd, min_percent))
+
+    roots = component_roots(links)
     return (
         signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id")

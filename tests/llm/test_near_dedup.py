@@ -1,19 +1,24 @@
 """Near-duplicate groups, against comparing all pairs."""
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from tallyworks.llm import lsh_forest, set_links
+from tallyworks.llm import lsh_forest, prefix_join, set_links
 from tallyworks.llm.components import component_roots
 from tallyworks.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, shingle_set
 from tests.checks import assert_rows, configured, rows_of
 from tests.llm.corpus import ODD_ROWS, duplicate_groups, edited, prose
 
 SIGNATURES = "doc_id long, paths binary, sketch binary"
+SETS = "neighbourhood long, doc_id long, members array<long>"
 SCATTERED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "60",
 }
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
 def signed(texts: list[str]) -> list[tuple]:
@@ -92,6 +97,41 @@ def test_a_crowd_that_only_shares_a_template_is_not_compared_across_blocks(docs_
     assert groups.where("kept").count() == 200 and left_over == [0]
 
 
+def test_a_pair_is_found_among_very_many_documents_that_share_its_passage(spark):
+    passage = " ".join(f"shared{n}" for n in range(101))
+    own = "transform(sequence(1, IF(id < 2, 12, 80)), n -> concat('tail', id, 'w', n))"
+    docs = spark.range(2 + 100_000).selectExpr(
+        "id AS doc_id", f"concat_ws(' ', '{passage}', {own}) AS text"
+    )
+    groups = near_duplicate_groups(docs, shingle_words=2)
+    assert rows_of(groups.where("NOT kept")) == [(1, 112, 0, False)]
+
+
+@pytest.mark.parametrize("settings", [SCATTERED, TINY_BATCHES])
+def test_every_set_of_a_crowd_is_reported_wherever_the_tree_is_cut(spark, frame, settings):
+    size = lsh_forest.REGION_SIZE
+    texts = [prose("fits", 50)] * size + [prose("crowded", 50)] * (size + 1)
+    with configured(spark, settings):
+        pairs = lsh_forest.candidate_pairs(frame(signed(texts), SIGNATURES), 0.8)
+        assert rows_of(pairs.where("a = b")) == [(n, n) for n in range(size, len(texts))]
+
+
+@pytest.mark.parametrize("min_percent", [50, 80, 100])
+def test_the_prefix_join_loses_no_link(frame, min_percent):
+    draw = random.Random(min_percent)
+    sets = [set(draw.choices(range(20), range(1, 21), k=draw.randint(1, 30))) for _ in range(400)]
+    sets = [members | {-n} if n % 3 else members for n, members in enumerate(sets + sets[:20])]
+    sets.append(sets[0])
+    expected = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if a % 50 != b % 50 and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b])
+    ]
+    rows = [(n % 50, n, list(members)) for n, members in enumerate(sets)]
+    links = prefix_join.links_across(frame(rows, SETS), min_percent).collect()
+    assert expected and sorted(tuple(sorted(link)) for link in links) == expected
+
+
 def test_odd_rows_and_no_rows(odd_docs):
     longest_last = sorted(ODD_ROWS, key=lambda row: len(row[1] or ""))
     expected = duplicate_groups((row for row in longest_last if row[0] is not None), 5)
