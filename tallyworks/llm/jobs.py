@@ -32,8 +32,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names or quotes."""
-    return licenses.scan_licenses(read_corpus_table(spark, data_dir)).drop("matches")
+    """The licenses that each document names or quotes, on one line or wrapped over several."""
+    docs = read_corpus_table(spark, data_dir)
+    return licenses.scan_licenses(docs, join_wrapped=True).drop("matches")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

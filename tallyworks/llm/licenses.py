@@ -56,6 +56,9 @@ MIN_CONTAINMENT_PERCENT = 90
 # Templates are broadcast and their words are constants of the plan.
 MAX_TEMPLATE_WORDS = 100_000
 
+# A block that is blank or ends a sentence, apart from quotes, brackets and comment marks.
+_FINISHED = r"(?:^|[.!?])[^.!?,;:\p{L}\p{N}]*+\z"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -63,6 +66,7 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     min_percent: int = MIN_CONTAINMENT_PERCENT,
     block_separator: str = "\n",
+    join_wrapped: bool = False,
 ) -> DataFrame:
     """Label each document with the licenses that its text names or quotes.
 
@@ -78,6 +82,10 @@ def scan_licenses(
     Blocks lie between matches of the pattern ``block_separator``. A match gives no label if another
     in its block has all its words and more, as the Lesser GPL has those of the GPL. Matches that
     tie all count. A text without words has no labels.
+
+    With ``join_wrapped``, each run of blocks up to one that is blank or ends a sentence is also
+    matched as a whole, so a notice may be wrapped over any number of lines. These runs are numbered
+    after the text's last block.
     """
     word_sets = [(label, set(_words_of(text))) for label, text in templates]
     if not word_sets or not all(words for _, words in word_sets) or not 0 < min_percent <= 100:
@@ -87,7 +95,8 @@ def scan_licenses(
     vocabulary = sorted(set().union(*(words for _, words in word_sets)))
 
     scanned = store(_scan_texts(docs, vocabulary, phrases, block_separator))
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
+    compared = F.concat("blocks", _wrapped_runs()) if join_wrapped else F.col("blocks")
+    blocks = scanned.select("row", F.posexplode(compared).alias("block", "words"))
     matches = _containment_join(blocks, word_sets, _rank_by_rarity(blocks, vocabulary), min_percent)
     return scanned.join(_findings(matches), "row", "left").select(
         "doc_id",
@@ -126,9 +135,24 @@ def _scan_texts(
 
     blocks = F.split(lower_ascii(whole_text()), block_separator)
     block_words = F.transform(blocks, lambda block: find_words(block, PLAIN_WORD))
-    return docs.select("doc_id", F.inline(F.array(let(block_words, summarize)))).withColumn(
-        "row", F.monotonically_increasing_id()
-    )
+    finished = F.transform(blocks, lambda block: block.rlike(_FINISHED)).alias("finished")
+    summaries = docs.select("doc_id", finished, F.inline(F.array(let(block_words, summarize))))
+    return summaries.withColumn("row", F.monotonically_increasing_id())
+
+
+def _wrapped_runs() -> Column:
+    """The words of each run of several ``blocks`` in which none but the last is ``finished``."""
+
+    def runs_up_to(ends: Column) -> Column:
+        def words_up_to(end: Column, n: Column) -> Column:
+            start = F.coalesce(F.get(ends, n - 1), F.lit(0))
+            words = F.array_distinct(F.flatten(F.slice("blocks", start + 1, end - start)))
+            return F.when(end - start > 1, words)
+
+        return F.array_compact(F.transform(ends, words_up_to))
+
+    ends = F.array_compact(F.transform("finished", lambda finished, n: F.when(finished, n + 1)))
+    return let(F.array_append(ends, F.size("blocks")), runs_up_to)
 
 
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:

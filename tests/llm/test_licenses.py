@@ -1,6 +1,7 @@
 """License scans, against comparing every line with every template."""
 
 import random
+import textwrap
 
 import pytest
 
@@ -70,6 +71,31 @@ def test_the_job_matches_brute_force(spark, medium_data, stored):
     assert_rows(jobs.license_scan(spark, medium_data), expected)
 
 
+def test_the_job_finds_notices_wrapped_over_any_number_of_lines(spark, docs_of, tmp_path):
+    # These documents are made up for the test, around the public wordings of the notices.
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version."
+    )
+    labels = {
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3": "gpl-3",
+        textwrap.fill(header, 70): "gpl-3",
+        "Intro.\r\n * " + "\r\n * ".join(textwrap.wrap(header, 20)) + "\r\nmore\r\n": "gpl-3",
+        "GNU\nLesser\nGeneral\nPublic\nLicense,\nversion\n3": "lgpl-3",
+        "GNU General Public License version 3\nGNU Lesser General Public\nLicense version 3": (
+            "gpl-3,lgpl-3"
+        ),
+        'They "all came."\nShe knew her rights\nand reserved a seat.': "",
+        "# all rights\n#\n# reserved seats": "",
+        "": "",
+        None: "",
+    }
+    docs_of(*labels).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, label, float(bool(label))) for n, label in enumerate(labels.values())]
+    assert rows_of(jobs.license_scan(spark, str(tmp_path)), "doc_id", "labels", "score") == expected
+
+
 def test_odd_rows_and_no_rows(odd_docs):
     assert_rows(scan_licenses(odd_docs), [scanned(*row) for row in ODD_ROWS])
     assert scan_licenses(odd_docs.limit(0)).collect() == []
