@@ -11,7 +11,7 @@ from tallyworks.analysis.stations import with_turnout
 from tallyworks.cleaning import presidential
 from tallyworks.cleaning.presidential import REPORT_ORDER, ROUND, STATION
 from tallyworks.functions.numbers import ratio, total
-from tallyworks.operators.slots import for_each_slot, slots_of
+from tallyworks.operators.slots import for_each_slot, slot_columns, slots_of
 from tallyworks.session import run_together
 from tallyworks.sources.station_files import STATION_COUNTS
 from tallyworks.sources.versions import StoredTable
@@ -147,13 +147,18 @@ def district_leaders(lines: DataFrame, folder: str, rules: DataFrame) -> LiveTab
 
 
 def _station_reports(lines: DataFrame) -> DataFrame:
-    """Each station's latest ``report``: a struct in which a later report compares higher."""
+    """Each station's latest ``report``: a struct in which a later report compares higher.
+
+    A report ends with its last slot that has votes, but always keeps the first.
+    """
     slots = slots_of(lines, needed=("nom", "voix"))
     entries = for_each_slot("struct({nom} AS nom, {voix} AS voix)", slots)
-    packed = lines.withColumn("slots", F.expr(f"array({', '.join(entries)})"))
-    return presidential.latest_district_reports(packed, ["slots"]).select(
-        *REPORT_KEY, F.struct(*REPORT_ORDER, "code_circonscription", "slots").alias("report")
-    )
+    votes = for_each_slot("{voix}", slots)
+    ends = (f"IF({voix} IS NULL, 1, {place})" for place, voix in enumerate(votes, 1))
+    filled = f"slice(array({', '.join(entries)}), 1, greatest(1, {', '.join(ends)}))"
+    report = F.struct(*REPORT_ORDER, "code_circonscription", F.expr(filled).alias("slots"))
+    latest = presidential.latest_district_reports(lines, slot_columns(("nom", "voix"), slots))
+    return latest.select(*REPORT_KEY, report.alias("report"))
 
 
 def _signed_reports(reports: DataFrame) -> DataFrame:

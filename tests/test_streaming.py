@@ -177,6 +177,19 @@ def test_a_recount_takes_back_the_earlier_votes(frame, deliver):
     assert leaders_after(moved, station(1, code_bureau="1")) == [(2, 1, "Unknown", 8, 8)]
 
 
+def test_a_report_is_remembered_without_its_empty_last_slots(spark, frame, deliver, out):
+    rules = frame([("ORME", None, "G"), ("LE SAULE", None, "D")], RULES)
+    lines = [
+        station(1, ("ORME", "Lise", 7)),
+        station(2, None, ("LE SAULE", "Noé", 9)),
+        station(3, ("ORME", "Lise", None)),
+    ]
+    leaders = deliver(partial(presidential.district_leaders, rules=rules), frame(lines, STATIONS))
+    assert rows_of(leaders.drop("annee", "tour")) == [(1, 3, "D", 9, 16)]
+    kept = StoredTable(spark, f"{out}/thinned/rows").read().select("report.*")
+    assert rows_of(kept.select("line_id", F.size("slots"))) == [(1, 1), (2, 2), (3, 1)]
+
+
 @pytest.mark.parametrize("name", ["district_totals", "district_leaders"])
 def test_a_batch_that_fails_after_its_write_is_not_counted_twice(
     spark, small_data, deliver, monkeypatch, name
